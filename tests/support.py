@@ -39,6 +39,12 @@ def read_pandas(folder: str, table: str) -> pd.DataFrame:
     return pd.read_parquet(f"{folder}/{table}.parquet")
 
 
+def usable_readings(folder: str) -> pd.DataFrame:
+    """The raw sensors of a folder's wide export that are nearly complete and not constant."""
+    readings = read_pandas(folder, "wide_runs").filter(regex=r"^s\d")
+    return readings.loc[:, (readings.count() * 50 > len(readings) * 49) & (readings.nunique() > 1)]
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:

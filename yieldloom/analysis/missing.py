@@ -3,50 +3,47 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from yieldloom.functions.readings import known, per_sensor
-from yieldloom.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, hour_start, time_bucket
-from yieldloom.operators.blocks import cut_into_blocks, own_rows
-from yieldloom.operators.fill import Neighbours
+from yieldloom.functions.readings import SLOT, known, per_sensor, slot_name, without_nans
+from yieldloom.functions.times import MICROS_PER_HOUR, hour_start, time_bucket
+from yieldloom.operators.blocks import Blocks, cut_into_blocks, own_rows
+from yieldloom.operators.fill import missing_cells
+from yieldloom.operators.neighbours import Neighbours, add_neighbours, gather_with_known_edges
 from yieldloom.operators.ordering import gather_with_totals
-from yieldloom.operators.transform import with_neighbours
 from yieldloom.schema import RUN_ORDER, sensor_columns
 
-# In long form, every sensor's neighbours are those of this one column.
-_CELL = Neighbours("reading")
-
 
 def carried_readings(feed: DataFrame) -> DataFrame:
     """For every run and sensor, the last known reading carried forward and the next one carried backward."""
-    sensors = sensor_columns(feed)
+    sensors, blocks, gathered = _plant_series(feed)
     carried = []
     for sensor in sensors:
         neighbours = Neighbours(sensor)
         carried += [neighbours.forward.alias(f"{sensor}_forward"), neighbours.backward.alias(f"{sensor}_backward")]
-    return with_neighbours(feed, sensors).select("run_id", "run_time", *carried)
+    return own_rows(add_neighbours(gathered, blocks, sensors)).select("run_id", "run_time", *carried)
 
 
 def fill_audit(feed: DataFrame) -> DataFrame:
     """One row per missing reading: the value that the transform gives it, by which rule, and the time bridged."""
-    cells = _neighbour_cells(feed, "{v} IS NULL", ("v", "v0", "t0", "v1", "t1", "tied"))
-    span = F.when(_CELL.fill_rule == "linear", _CELL.expr("{t1} - {t0}") / MICROS_PER_SECOND)
-    return cells.select(
-        "run_id",
-        "sensor_id",
-        "run_time",
-        _CELL.fill_rule.alias("fill_rule"),
-        _CELL.interpolated.alias("filled"),
-        span.alias("span_seconds"),
-    )
+    sensors, blocks, gathered = _plant_series(feed)
+    cells = own_rows(missing_cells(gathered, blocks, sensors)).withColumn("sensor_id", slot_name(sensors))
+    return cells.select("run_id", "sensor_id", "run_time", "fill_rule", "filled", "span_seconds")
 
 
 def interpolation_errors(feed: DataFrame) -> DataFrame:
     """Per sensor, the mean error made if each known reading were interpolated, or carried forward, instead."""
-    cells = _neighbour_cells(feed, "true", ("v", "v0", "t0", "v1", "t1"))
-    testable = _CELL.expr("{v} IS NOT NULL AND {t0} < {t} AND {t} < {t1}")
-    return cells.groupBy("sensor_id").agg(
-        F.count_if(testable).alias("tested"),
-        F.avg(F.when(testable, _CELL.expr("abs({v} - {line})"))).alias("linear_error"),
-        F.avg(F.when(testable, _CELL.expr("abs({v} - {v0})"))).alias("carry_error"),
+    sensors, blocks, gathered = _plant_series(feed)
+    template = "if({t0} < {t} AND {t} < {t1}, struct(abs({v} - {line}) AS linear, abs({v} - {v0}) AS carry), NULL)"
+    errors = ", ".join(Neighbours(sensor).sql(template) for sensor in sensors)
+    return (
+        own_rows(add_neighbours(gathered, blocks, sensors))
+        .selectExpr(f"posexplode(array({errors})) AS ({SLOT}, error)")
+        .groupBy(SLOT)
+        .agg(
+            F.count("error.carry").alias("tested"),
+            F.avg("error.linear").alias("linear_error"),
+            F.avg("error.carry").alias("carry_error"),
+        )
+        .select(slot_name(sensors).alias("sensor_id"), "tested", "linear_error", "carry_error")
     )
 
 
@@ -103,11 +100,8 @@ def hourly_levels(feed: DataFrame) -> DataFrame:
     return anchored.select("sensor_id", hour_start(F.col("hour")).alias("hour_start"), "readings", level)
 
 
-def _neighbour_cells(feed: DataFrame, condition: str, parts: tuple[str, ...]) -> DataFrame:
-    """One row per run and sensor that meets a `Neighbours` condition, with the named parts as those of `_CELL`."""
+def _plant_series(feed: DataFrame) -> tuple[list[str], Blocks, DataFrame]:
+    """The feed's sensors, and its timed runs as one series: cut into blocks, and gathered for filling."""
     sensors = sensor_columns(feed)
-    fields = ", ".join(f"{{{part}}} AS " + _CELL.sql(f"{{{part}}}") for part in parts)
-    cells = ", ".join(Neighbours(sensor).sql(f"struct('{sensor}' AS sensor_id, {fields})") for sensor in sensors)
-    wanted = " OR ".join(Neighbours(sensor).sql(condition) for sensor in sensors)
-    runs = with_neighbours(feed, sensors).where(wanted)
-    return runs.selectExpr("run_id", "run_time", _CELL.sql("{t}"), f"inline(array({cells}))").where(_CELL.sql(condition))
+    blocks = cut_into_blocks(without_nans(feed.dropna(subset=["run_time"]), sensors), RUN_ORDER)
+    return sensors, blocks, gather_with_known_edges(blocks, sensors)

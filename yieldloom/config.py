@@ -3,6 +3,9 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
+# Filling tracks which of a run's sensors are missing in the bits of one 64-bit integer.
+MAX_SENSORS = 63
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -31,8 +34,10 @@ class Settings:
     min_periods: int = 1
 
     def __post_init__(self) -> None:
-        if self.n_sensors < 1 or self.n_feature_sensors < 0:
-            raise ValueError("n_sensors must be positive and n_feature_sensors must not be negative")
+        if not 1 <= self.n_sensors <= MAX_SENSORS:
+            raise ValueError(f"n_sensors must lie between 1 and {MAX_SENSORS}")
+        if self.n_feature_sensors < 0:
+            raise ValueError("n_feature_sensors must not be negative")
         if not 0 < self.max_missing <= 1:
             raise ValueError("max_missing must be a share above 0 and at most 1")
         if self.gap_threshold <= timedelta(0):
@@ -47,5 +52,10 @@ class Settings:
         """The gap threshold in microseconds."""
         return self.gap_threshold // timedelta(microseconds=1)
 
+    @property
+    def lookback(self) -> int:
+        """How many earlier runs a run's rolling features depend on."""
+        return max(1, self.window_rows - 1)
+
 
 DEFAULTS = Settings()

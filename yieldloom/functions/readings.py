@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldloom.config import DEFAULTS, Settings
+from yieldloom.config import DEFAULTS, MAX_SENSORS, Settings
 from yieldloom.schema import quoted
 
 # In long form, the position of a reading's sensor in the list that was unpivoted.
@@ -38,6 +38,13 @@ def missing_readings(sensors: Sequence[str]) -> Column:
     return count_true([known(sensor).isNull() for sensor in sensors])
 
 
+def missing_mask(sensors: Sequence[str]) -> Column:
+    """An integer in which bit i is set if the i-th sensor's reading is null."""
+    if len(sensors) > MAX_SENSORS:
+        raise ValueError(f"at most {MAX_SENSORS} sensors can be filled at once, not {len(sensors)}")
+    return F.expr(" | ".join(f"nvl2({quoted(sensor)}, 0L, {1 << bit}L)" for bit, sensor in enumerate(sensors)))
+
+
 def passed(settings: Settings = DEFAULTS) -> Column:
     """1 if `pass_fail` holds the pass code, else 0. A missing or unknown code is a failure."""
     return F.col("pass_fail").eqNullSafe(settings.pass_code).cast("int")

@@ -14,9 +14,6 @@ MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
-MONTH_PATTERN = "yyyy-MM"
-DAY_PATTERN = "yyyy-MM-dd"
-
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -55,8 +52,8 @@ def month_start(time: Column) -> Column:
     return F.trunc(time.cast("date"), "month")
 
 
-def period_label(time: Column, pattern: str = MONTH_PATTERN) -> Column:
-    """The calendar period of a time or date as text that sorts chronologically, by default `yyyy-MM`."""
+def period_label(time: Column, pattern: str = "yyyy-MM") -> Column:
+    """The calendar period of a time or date as text that sorts chronologically."""
     return F.date_format(time.cast("date"), pattern)
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldloom.config import DEFAULTS, Settings
-from yieldloom.operators.transform import fill_and_derive, filled_flag, recode_feed, split_unplaceable
+from yieldloom.operators.fill import filled_flag
+from yieldloom.operators.transform import fill_and_derive, recode_feed, split_unplaceable
 from yieldloom.schema import sensor_columns
 from yieldloom.sources.store import MonthlyTable
 from yieldloom.sources.tables import replace_table

@@ -1,7 +1,7 @@
 """The extract stage: reduce a raw export to time, the selected sensors renamed by rank, and the outcome."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from yieldloom.config import DEFAULTS, Settings
 from yieldloom.functions.fields import is_missing, to_number
-from yieldloom.functions.readings import known, passed, unknown_outcome
+from yieldloom.functions.readings import constant_array, known, passed, unknown_outcome
 from yieldloom.operators.selection import Selection, profile_sensors, reading_moments, select_sensors, with_eligibility
 from yieldloom.schema import RUN_COLUMNS, sensor_names
 from yieldloom.sources.csv_lines import Delivery, named_field
@@ -36,7 +36,8 @@ class Extract:
 
 def extract(raw: DataFrame, settings: Settings = DEFAULTS) -> Extract:
     """Extract from a wide table, whose numeric columns other than the run's own are the candidate sensors."""
-    return _reduce(raw, select_sensors(profile_sensors(raw, settings=settings), settings), known, settings)
+    selection = select_sensors(profile_sensors(raw, settings=settings), settings)
+    return _reduce(raw, selection, map(known, selection.source_columns), settings)
 
 
 def extract_delivery(delivery: Delivery, settings: Settings = DEFAULTS) -> Extract:
@@ -55,7 +56,10 @@ def extract_delivery(delivery: Delivery, settings: Settings = DEFAULTS) -> Extra
         .withColumn("runs", F.lit(runs.count()))
     )
     selection = select_sensors(with_eligibility(moments, settings), settings)
-    return _reduce(runs, selection, lambda name: to_number(named_field(name)), settings)
+    names = selection.source_columns
+    picked = F.transform(constant_array(names, "string"), lambda name: to_number(named_field(name)))
+    readings = (F.col("picked")[slot] for slot in range(len(names)))
+    return _reduce(runs.withColumn("picked", picked), selection, readings, settings)
 
 
 def summarise_export(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -71,8 +75,8 @@ def summarise_export(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     )
 
 
-def _reduce(raw: DataFrame, selection: Selection, reading: Callable[[str], Column], settings: Settings) -> Extract:
+def _reduce(raw: DataFrame, selection: Selection, readings: Iterable[Column], settings: Settings) -> Extract:
     slots = dict.fromkeys(sensor_names(settings.n_sensors), F.lit(None).cast("double"))
-    slots |= {sensor.sensor_id: reading(sensor.source_column) for sensor in selection.sensors}
-    readings = (value.alias(name) for name, value in slots.items())
-    return Extract(raw.select("run_id", "run_time", *readings, passed(settings).alias("passed")), selection)
+    slots |= zip(selection.sensor_ids, readings, strict=True)
+    named = (reading.alias(name) for name, reading in slots.items())
+    return Extract(raw.select("run_id", "run_time", *named, passed(settings).alias("passed")), selection)

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from yieldloom.config import DEFAULTS, Settings
 from yieldloom.functions.readings import known_sql
-from yieldloom.functions.times import MONTH_PATTERN, period_label
+from yieldloom.operators.fill import filled_flag
 from yieldloom.operators.rolling import feature_columns
-from yieldloom.operators.transform import fill_and_derive, filled_flag, recode_feed, split_unplaceable
+from yieldloom.operators.transform import fill_and_derive, recode_feed, split_unplaceable
 from yieldloom.schema import RUN_ORDER, sensor_columns
 from yieldloom.session import run_concurrently, small_frame
 from yieldloom.sources.scratch import checkpoint
@@ -63,14 +63,16 @@ class IncrementalFacts:
     Args:
         spark: The session.
         root: The folder of the table.
-        period_pattern: `MONTH_PATTERN`, or `DAY_PATTERN` where rewriting a month for a late run costs too much.
+        period_days: The days in one partition, which is the least that a late run makes a batch rewrite. It must
+            stay the same for the life of the table.
         settings: Outcome codes and feature rules.
     """
 
-    def __init__(self, spark: SparkSession, root: str, period_pattern: str = MONTH_PATTERN, settings: Settings = DEFAULTS):
+    def __init__(self, spark: SparkSession, root: str, period_days: int = 7, settings: Settings = DEFAULTS):
         self._spark = spark
         self._settings = settings
-        self._period = period_label(F.col("run_time"), period_pattern)
+        day = F.col("run_time").cast("date")
+        self._period = F.date_sub(day, F.pmod(F.unix_date(day), F.lit(period_days))).cast("string")
         self._facts = VersionedTable(spark, f"{root}/fact_process_readings")
         self._coverage = VersionedTable(spark, f"{root}/coverage")
         self._quarantine = VersionedTable(spark, f"{root}/quarantine")
@@ -94,7 +96,7 @@ class IncrementalFacts:
             self.load_batch(start.year * 100 + start.month, batch)
 
     def load_batch(self, batch_id: int, feed: DataFrame) -> list[str]:
-        """Add a batch of new runs and return the periods that were written. A loaded batch id is skipped.
+        """Add a batch of new runs and return the first days of the periods written. A loaded id is skipped.
 
         The facts are written last, in one step. A batch that stops before that can simply be loaded again.
         """
@@ -115,7 +117,7 @@ class IncrementalFacts:
             ],
         )
         coverage = {period: stored.get(period, Coverage()) + added.get(period, Coverage()) for period in stored | added}
-        needs = {period: periods_needed(period, coverage, max(1, self._settings.window_rows - 1)) for period in coverage}
+        needs = {period: periods_needed(period, coverage, self._settings.lookback) for period in coverage}
         reached = {period for period, needed in needs.items() if needed & added.keys()}
         inputs = set().union(*(needs[period] for period in reached)) & stored.keys()
 

@@ -12,7 +12,7 @@ from yieldloom.sources.tables import replace_table
 
 # The loss is the balanced mean log loss plus this multiple of the sum of squared coefficients.
 RIDGE_PENALTY = 0.005
-CONVERGENCE_TOLERANCE = 1e-12
+CONVERGENCE_TOLERANCE = 1e-10
 MAX_ITERATIONS = 300
 
 _TABLE_SCHEMA = "position int, feature string, mean double, scale double, coefficient double, intercept double"

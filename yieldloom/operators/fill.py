@@ -1,166 +1,86 @@
-"""Fill missing readings from the known readings around them.
+"""Fill missing readings by time-weighted interpolation.
 
-A sensor can be silent for any number of blocks, so a fixed overlap is not enough. Instead one aggregation
-finds the known readings at the edges of every block, and those few points are lent to the blocks that need
-them. Each block then sees, for every sensor, the same nearest known readings as one global window would, and
-the runs are shuffled once.
-
-All functions here expect blocks ordered by (time, id) whose missing readings are null, not NaN.
+Few readings are missing, and only the known ones next to them matter. Those cells alone go through the
+neighbour windows, in long form, and the results are patched into the runs. That costs a fraction of windowing
+every sensor of every run. All of it happens inside the gathered blocks, without a further shuffle.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from yieldloom.functions.readings import SLOT, long_readings
-from yieldloom.functions.times import epoch_micros
-from yieldloom.operators.blocks import BLOCK, HOME, LAST, Blocks
+from yieldloom.functions.readings import SLOT, long_readings, missing_mask
+from yieldloom.functions.times import MICROS_PER_SECOND
+from yieldloom.operators.blocks import BLOCK, Blocks
+from yieldloom.operators.neighbours import Neighbours, add_neighbours
 from yieldloom.schema import quoted
 
-_MICROS = "_micros"
-_MASK_BITS = 62
-
-
-@dataclass(frozen=True)
-class Neighbours:
-    """Expressions over the nearest known readings of one sensor, valid on the result of `gather_with_neighbours`."""
-
-    sensor: str
-
-    def sql(self, template: str) -> str:
-        """Expand the placeholders of a SQL template to this sensor's columns.
-
-        `{v}`, `{t}`: the run's own reading, and its time in microseconds.
-        `{v0}`, `{t0}`: the nearest known reading before the run. `{v1}`, `{t1}`: the nearest after it.
-        `{tied}`: the last known reading among all runs with the run's time.
-        `{line}`: the straight line from (t0, v0) to (t1, v1), taken at t.
-        """
-        names = {part: quoted(f"_{part}_{self.sensor}") for part in ("v0", "t0", "v1", "t1", "tied")}
-        names |= {"v": quoted(self.sensor), "t": _MICROS}
-        line = "({v0} + try_divide(({v1} - {v0}) * ({t} - {t0}), {t1} - {t0}))".format(**names)
-        return template.format(line=line, **names)
-
-    def expr(self, template: str) -> Column:
-        """`sql` as a column."""
-        return F.expr(self.sql(template))
-
-    @property
-    def forward(self) -> Column:
-        """The last known reading at or before the run."""
-        return self.expr("coalesce({v}, {v0})")
-
-    @property
-    def backward(self) -> Column:
-        """The first known reading at or after the run."""
-        return self.expr("coalesce({v}, {v1})")
-
-    @property
-    def interpolated(self) -> Column:
-        """The reading if known, else the value that `fill_rule` selects. It never extrapolates."""
-        return self.expr("coalesce({v}, if({v0} IS NULL, {v1}, coalesce({tied}, {line}, {v0})))")
-
-    @property
-    def fill_rule(self) -> Column:
-        """The name of the first rule that applies to a missing reading."""
-        return self.expr(
-            """CASE WHEN {v0} IS NULL AND {v1} IS NULL THEN 'none'
-                    WHEN {v0} IS NULL THEN 'leading'
-                    WHEN {tied} IS NOT NULL THEN 'same_time'
-                    WHEN {v1} IS NULL THEN 'trailing'
-                    ELSE 'linear' END"""
-        )
+_CELL = Neighbours("reading")
 
+# The first rule that fits decides a missing reading's value. Nothing is extrapolated.
+_FILL_RULE = """CASE WHEN {v0} IS NULL AND {v1} IS NULL THEN 'none'
+                     WHEN {v0} IS NULL THEN 'leading'
+                     WHEN {tied} IS NOT NULL THEN 'same_time'
+                     WHEN {v1} IS NULL THEN 'trailing'
+                     ELSE 'linear' END"""
+_FILLED = """CASE fill_rule WHEN 'leading' THEN {v1}
+                            WHEN 'same_time' THEN {tied}
+                            WHEN 'trailing' THEN {v0}
+                            WHEN 'linear' THEN {line} END"""
 
-def gather_with_neighbours(blocks: Blocks, sensors: Sequence[str]) -> DataFrame:
-    """Gather the blocks and add the columns behind `Neighbours`. Spark prunes those that are not used."""
-    time, run = blocks.order
-    partition = "PARTITION BY " + ", ".join((BLOCK, *blocks.series))
-    # Looking ahead is written as looking back in reverse order: Spark recomputes a frame that ends at
-    # UNBOUNDED FOLLOWING for every row, which is quadratic.
-    frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    later = f" OVER ({partition} ORDER BY {time} DESC, {run} DESC {frame})"
-    earlier = f" OVER ({partition} ORDER BY {time}, {run} {frame})"
-    same_time = f" OVER ({partition}, {time})"
-    passes = (
-        ("last({v}, true)" + later + " AS {v1}", "min(nvl2({v}, {t}, NULL))" + later + " AS {t1}"),
-        ("max_by({v}, nvl2({v}, " + run + ", NULL))" + same_time + " AS {tied}",),
-        ("last({v}, true)" + earlier + " AS {v0}", "max(nvl2({v}, {t}, NULL))" + earlier + " AS {t0}"),
-    )
-    gathered = blocks.gather(_lent_readings(blocks, sensors))
-    gathered = gathered.withColumn(_MICROS, epoch_micros(F.col(time)).cast("double"))
-    for templates in passes:
-        gathered = gathered.selectExpr("*", *(Neighbours(sensor).sql(sql) for sql in templates for sensor in sensors))
-    return gathered
 
+def filled_flag(sensor: str) -> str:
+    """The name of the column that says whether a sensor's reading was missing before filling."""
+    return f"{sensor}_filled"
 
-def _edge_readings(blocks: Blocks, sensors: Sequence[str]) -> DataFrame:
-    """For each sensor and stretch (the rows of a series that go to the same blocks), three known points.
 
-    `head` is the first, `tail` the last, and `tied` the last that has the time of `head`. The id inside `tied`
-    is inverted, so that the smallest struct is the earliest time's highest id. All are null without any known.
+def missing_cells(gathered: DataFrame, blocks: Blocks, sensors: Sequence[str]) -> DataFrame:
+    """One row per missing reading: the run's other columns, `slot`, `fill_rule`, `filled` and `span_seconds`.
 
-    Rows that miss the same sensors are first reduced together. Most rows miss none, so this compares each row
-    three times instead of three times per sensor.
+    `gathered` comes from `gather_with_known_edges`.
     """
-    time, run = blocks.order
-    stretch = [*blocks.series, HOME, LAST]
-    row = F.struct(time, run, *sensors)
-    extremes = F.array(F.min(row), F.max(row), F.min_by(row, F.struct(time, F.bitwise_not(run))))
-    candidates = (
-        blocks.rows.groupBy(*stretch, *_missing_masks(sensors))
-        .agg(extremes.alias("_extremes"))
-        .select(*stretch, F.inline("_extremes"))
+    time, _ = blocks.order
+    identity = [column for column in gathered.columns if column not in sensors]
+    beside = F.lag("_missing", 1, 0).over(blocks.window).bitwiseOR(F.lead("_missing", 1, 0).over(blocks.window))
+    missing_at_time = F.bit_or("_missing").over(Window.partitionBy(BLOCK, *blocks.series, time))
+    # A known reading matters if it is next to a missing one, or closes a time at which one is missing.
+    runs = (
+        gathered.withColumn("_missing", missing_mask(sensors))
+        .withColumns({"_beside": beside, "_next_time": F.lead(time).over(blocks.window)})
+        .withColumn("_at_time", missing_at_time)
+        .withColumn("_matters", F.expr(f"_missing | _beside | if(_next_time = {time}, 0L, _at_time)"))
+        .where("_matters <> 0")
     )
-
-    def point(run_id: Column) -> Column:
-        return F.when(F.col("reading").isNotNull(), F.struct(F.col(time).alias("at"), run_id.alias("id"), "reading"))
-
+    cells = long_readings(runs, sensors, [*identity, "_matters"]).where(f"getbit(_matters, {SLOT}) = 1")
     return (
-        long_readings(candidates, sensors, [*stretch, time, run])
-        .groupBy(*stretch, SLOT)
-        .agg(
-            F.min(point(F.col(run))).alias("head"),
-            F.max(point(F.col(run))).alias("tail"),
-            F.min(point(F.bitwise_not(run))).alias("tied"),
+        add_neighbours(cells, blocks, ["reading"], [SLOT])
+        .where("reading IS NULL")
+        .withColumn("fill_rule", _CELL.expr(_FILL_RULE))
+        .select(
+            *identity,
+            SLOT,
+            "fill_rule",
+            _CELL.expr(_FILLED).alias("filled"),
+            (_CELL.expr("if(fill_rule = 'linear', {t1} - {t0}, NULL)") / MICROS_PER_SECOND).alias("span_seconds"),
         )
     )
 
 
-def _missing_masks(sensors: Sequence[str]) -> list[Column]:
-    """Bit masks that say which of the sensors a row misses."""
-    groups = (sensors[start : start + _MASK_BITS] for start in range(0, len(sensors), _MASK_BITS))
-    masks = (" | ".join(f"nvl2({quoted(name)}, 0L, {1 << bit}L)" for bit, name in enumerate(group)) for group in groups)
-    return [F.expr(mask).alias(f"_missing_{number}") for number, mask in enumerate(masks)]
-
-
-def _lent_readings(blocks: Blocks, sensors: Sequence[str]) -> DataFrame:
-    """The known points that blocks need from outside, as runs in which every other sensor is missing.
-
-    A stretch lends its `tail` forward up to the next stretch with a known reading, and its `head` and `tied`
-    backward down to the previous one. The windows hold at most two rows per block.
-    """
-    time, run = blocks.order
-    series = Window.partitionBy(*blocks.series, SLOT)
-    ascending = series.orderBy(HOME, LAST)
-    descending = series.orderBy(F.desc(HOME), F.desc(LAST))
-    has_known = F.col("head").isNotNull()
-    previous_known = F.max(F.when(has_known, F.col(HOME))).over(ascending.rowsBetween(Window.unboundedPreceding, -1))
-    next_known = F.min(F.when(has_known, F.col(LAST))).over(descending.rowsBetween(Window.unboundedPreceding, -1))
-    edges = _edge_readings(blocks, sensors).withColumns(
-        {
-            "tied": F.min("tied").over(descending),
-            "reach_from": F.coalesce(previous_known, F.min(HOME).over(ascending)),
-            "reach_to": F.coalesce(next_known, F.max(LAST).over(descending)),
-        }
-    )
-    tied = F.col("tied").withField("id", F.bitwise_not("tied.id"))
-    points = F.when(F.col(BLOCK) < F.col(HOME), F.array("head", tied)).when(F.col(BLOCK) > F.col(LAST), F.array("tail"))
-    lent = (
-        edges.where(has_known)
-        .withColumn(BLOCK, F.explode(F.sequence("reach_from", "reach_to")))
-        .select(*blocks.series, BLOCK, SLOT, F.inline(points))
+def interpolate(gathered: DataFrame, blocks: Blocks, sensors: Sequence[str]) -> DataFrame:
+    """The runs of `gather_with_known_edges` with their missing readings filled, and a `filled_flag` per sensor."""
+    identity = {column: f"_patch_{column}" for column in gathered.columns if column not in sensors}
+    values = ", ".join(f"max(if({SLOT} = {slot}, filled, NULL))" for slot in range(len(sensors)))
+    patches = missing_cells(gathered, blocks, sensors).groupBy(*identity).agg(F.expr(f"array({values}) AS _patch"))
+
+    # The sort key alone identifies a run. Matching on the other columns too means that both sides of the join
+    # need the same columns of `gathered`, so Spark serves them from one shuffle.
+    key = (BLOCK, *blocks.series, *blocks.order)
+    same_run = [f"{column} = {identity[column]}" for column in key]
+    same_run += [f"{quoted(column)} <=> {quoted(alias)}" for column, alias in identity.items() if column not in key]
+    patched = gathered.join(patches.withColumnsRenamed(identity).hint("merge"), F.expr(" AND ".join(same_run)), "left")
+    return patched.selectExpr(
+        *map(quoted, identity),
+        *(f"coalesce({sensor}, _patch[{slot}]) AS {sensor}" for slot, sensor in enumerate(sensors)),
+        *(f"{sensor} IS NULL AS {filled_flag(sensor)}" for sensor in sensors),
     )
-    readings = (f"if({SLOT} = {slot}, reading, NULL) AS {quoted(sensor)}" for slot, sensor in enumerate(sensors))
-    return lent.selectExpr(*blocks.series, BLOCK, f"at AS {time}", f"id AS {run}", *readings)

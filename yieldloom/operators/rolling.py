@@ -56,5 +56,5 @@ def add_rolling_features(
     with_std: bool = False,
 ) -> DataFrame:
     """Add the rolling features of `sensors` to already filled runs, in one shuffle."""
-    blocks = cut_into_blocks(runs, RUN_ORDER, series, lookback=max(1, settings.window_rows - 1))
+    blocks = cut_into_blocks(runs, RUN_ORDER, series, lookback=settings.lookback)
     return own_rows(blocks.gather().withColumns(feature_expressions(sensors, blocks.window, settings, with_std)))

@@ -48,6 +48,11 @@ class Selection:
         """The new names, `sensor_01` onward."""
         return [sensor.sensor_id for sensor in self.sensors]
 
+    @property
+    def source_columns(self) -> list[str]:
+        """The names in the export, in the same order."""
+        return [sensor.source_column for sensor in self.sensors]
+
     def dimension(self, spark: SparkSession) -> DataFrame:
         """The sensor dimension: which sensors were kept and why."""
         return small_frame(

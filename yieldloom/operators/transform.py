@@ -8,16 +8,12 @@ from pyspark.sql import functions as F
 from yieldloom.config import DEFAULTS, Settings
 from yieldloom.functions.readings import passed, without_nans
 from yieldloom.operators.blocks import cut_into_blocks, own_rows
-from yieldloom.operators.fill import Neighbours, gather_with_neighbours
+from yieldloom.operators.fill import filled_flag, interpolate
+from yieldloom.operators.neighbours import gather_with_known_edges
 from yieldloom.operators.rolling import feature_expressions
 from yieldloom.schema import RUN_ORDER, sensor_columns
 
 
-def filled_flag(sensor: str) -> str:
-    """The name of the column that says whether a sensor's reading was filled rather than measured."""
-    return f"{sensor}_filled"
-
-
 def split_unplaceable(runs: DataFrame, series: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Separate the runs that have a place in a series from those that lack one, which get a `reason`."""
     required = [*series, "run_time"]
@@ -30,12 +26,6 @@ def recode_feed(feed: DataFrame, series: Sequence[str] = (), settings: Settings
     return feed.select("run_id", *series, "run_time", *sensor_columns(feed), passed(settings).alias("passed"))
 
 
-def with_neighbours(runs: DataFrame, sensors: Sequence[str], series: Sequence[str] = ()) -> DataFrame:
-    """The runs that have a place in a series, ready for the expressions of `Neighbours`."""
-    placeable, _ = split_unplaceable(without_nans(runs, sensors), series)
-    return own_rows(gather_with_neighbours(cut_into_blocks(placeable, RUN_ORDER, series), sensors))
-
-
 def fill_and_derive(
     runs: DataFrame, series: Sequence[str] = (), settings: Settings = DEFAULTS, flag_fills: bool = False
 ) -> DataFrame:
@@ -45,17 +35,14 @@ def fill_and_derive(
     with its own. Every partition of the result is a sorted time range of its series.
 
     Args:
-        runs: Runs that all have a time. Columns other than `sensor_01` onward pass through.
+        runs: Runs that all have a time and a series. Columns other than `sensor_01` onward pass through.
         series: Columns that tell independent series apart, such as the tool.
         settings: Frame length and number of feature sensors.
         flag_fills: Whether to add a `filled_flag` column per sensor.
     """
     sensors = sensor_columns(runs)
-    leading = sensors[: settings.n_feature_sensors]
-    lookback = max(1, settings.window_rows - 1) if leading else 0
-    blocks = cut_into_blocks(without_nans(runs, sensors), RUN_ORDER, series, lookback=lookback)
-    flags = {filled_flag(sensor): F.col(sensor).isNull() for sensor in sensors} if flag_fills else {}
-    fills = {sensor: Neighbours(sensor).interpolated for sensor in sensors}
-    features = feature_expressions(leading, blocks.window, settings)
-    derived = gather_with_neighbours(blocks, sensors).withColumns(flags).withColumns(fills).withColumns(features)
+    blocks = cut_into_blocks(without_nans(runs, sensors), RUN_ORDER, series, lookback=settings.lookback)
+    features = feature_expressions(sensors[: settings.n_feature_sensors], blocks.window, settings)
+    derived = interpolate(gather_with_known_edges(blocks, sensors), blocks, sensors).withColumns(features)
+    flags = map(filled_flag, sensors) if flag_fills else ()
     return own_rows(derived).select(*runs.columns, *features, *flags)

@@ -9,9 +9,8 @@ from yieldloom.jobs import elt, etl
 from yieldloom.jobs.extract import extract, summarise_export
 from yieldloom.jobs.incremental import IncrementalFacts
 from yieldloom.jobs.upsert import CorrectableRuns
-from yieldloom.operators.selection import Selection
 from yieldloom.operators.transform import fill_and_derive, recode_feed, split_unplaceable
-from yieldloom.schema import sensor_columns
+from yieldloom.plans.workspace import new_store, stored_tables
 from yieldloom.session import spread
 from yieldloom.sources.csv_export import ExportFormat, write_export
 from yieldloom.sources.csv_lines import parse_delivery
@@ -20,18 +19,6 @@ from yieldloom.sources.store import QUARANTINE_TABLE, StarSchema, Store, in_time
 from yieldloom.sources.tables import read_table
 
 
-def new_store(spark: SparkSession) -> Store:
-    """An empty store in the cluster's shared folder."""
-    return Store(spark, new_folder(spark, "store"))
-
-
-def stored_tables(spark: SparkSession, data_dir: str) -> StarSchema:
-    """The stored history and the quality log as a star schema."""
-    runs = read_table(spark, data_dir, "stored_runs")
-    dimension = Selection.made_earlier(sensor_columns(runs)).dimension(spark)
-    return StarSchema(runs, dimension, read_table(spark, data_dir, "quality_findings"))
-
-
 def etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the wide runs as CSV, load that folder with the whole batch job, and return the stored fact table."""
     source, store = new_folder(spark, "export"), new_store(spark)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yieldloom.analysis import failures
 from yieldloom.jobs import publish
-from yieldloom.plans.loads import stored_tables
+from yieldloom.plans.workspace import stored_tables
 from yieldloom.sources.scratch import new_folder
 from yieldloom.sources.tables import read_table
 

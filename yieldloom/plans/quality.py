@@ -7,7 +7,7 @@ from yieldloom.analysis import extremes, findings, timeline
 from yieldloom.jobs.quartile_summaries import quartiles_by_period, store_monthly_summaries
 from yieldloom.operators.outliers import FENCE_COLUMNS, approximate_fences, count_outliers, exact_fences
 from yieldloom.operators.validate import quality_log
-from yieldloom.plans.loads import new_store
+from yieldloom.plans.workspace import new_store
 from yieldloom.schema import raw_sensor_columns, sensor_columns
 from yieldloom.sources.scratch import new_folder
 from yieldloom.sources.store import QUALITY_TABLE

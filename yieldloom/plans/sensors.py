@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yieldloom.analysis import change_points, sensors
 from yieldloom.operators.selection import profile_sensors, select_sensors
-from yieldloom.plans.loads import new_store
+from yieldloom.plans.workspace import new_store
 from yieldloom.sources.store import SENSOR_TABLE
 from yieldloom.sources.tables import read_table
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from yieldloom.analysis import missing, timeline, trends
 from yieldloom.config import DEFAULTS
 from yieldloom.operators.rolling import add_rolling_features
-from yieldloom.plans.loads import new_store
+from yieldloom.plans.workspace import new_store
 from yieldloom.schema import LEADING_SENSOR, sensor_names
 from yieldloom.sources.tables import read_table
 

@@ -25,6 +25,8 @@ def build_session(app_name: str = "yieldloom", options: dict[str, str] | None =
         "spark.ui.enabled": "false",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # One transform generates more classes than the default 100, so repeated batches would compile them anew.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # Recording the Python call site of every column expression slows plan building severalfold.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

@@ -16,6 +16,7 @@ from yieldloom.config import DEFAULTS, Settings
 from yieldloom.functions.fields import is_missing, is_number, to_number, to_time
 from yieldloom.functions.readings import passed
 from yieldloom.operators.joins import join_lookup
+from yieldloom.session import spread
 from yieldloom.sources.csv_export import STANDARD_FORMAT, ExportFormat
 from yieldloom.sources.scratch import checkpoint, stage
 
@@ -42,7 +43,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select((F.col("read_id") + F.col("shift")).alias("line_id"), "file_name", "line_text")
 
 
-def named_field(name: str) -> Column:
+def named_field(name: str | Column) -> Column:
     """The trimmed field of a parsed line under a header name, null if the header or the line lacks it."""
     return F.trim(F.get("fields", (F.array_position("header", name) - 1).cast("int")))
 
@@ -124,7 +125,7 @@ def parse_delivery(lines: DataFrame, export: ExportFormat = STANDARD_FORMAT) ->
     names = F.transform(F.split("text", ","), lambda name: F.trim(name))
     headers = checkpoint(firsts.select("file_name", "header_id", names.alias("header")))
 
-    body = join_lookup(lines, headers, ["file_name"]).where(F.col("line_id") != F.col("header_id"))
+    body = join_lookup(spread(lines), headers, ["file_name"]).where(F.col("line_id") != F.col("header_id"))
     surplus = F.size("fields") - F.size("header")
     status = (
         F.when(F.trim("line_text") == "", "blank_line")

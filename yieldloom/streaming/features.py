@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from yieldloom.functions.readings import without_nans
 from yieldloom.operators.blocks import cut_into_blocks, own_rows
-from yieldloom.operators.fill import Neighbours, gather_with_neighbours
+from yieldloom.operators.neighbours import Neighbours, add_neighbours, gather_with_known_edges
 from yieldloom.operators.rolling import feature_expressions
 from yieldloom.schema import sensor_columns
 from yieldloom.sources.versioned import VERSION
@@ -35,12 +35,13 @@ class LiveFeatures(StreamJob):
         """Append a batch's features, then store the rows that the next batch has to look back on."""
         features, recent = self._table("features"), self._table("recent_runs")
         sensors = sensor_columns(runs)
-        lookback = max(1, self.settings.window_rows - 1)
+        lookback = self.settings.lookback
         carried = recent.latest(before=batch_id) if recent.versions(before=batch_id) else runs.limit(0)
 
         series = runs.withColumn("is_new", F.lit(True)).unionByName(carried.withColumn("is_new", F.lit(False)))
         blocks = cut_into_blocks(series, ARRIVAL_ORDER, ["tool_id"], lookback=lookback)
-        filled = gather_with_neighbours(blocks, sensors).withColumns({sensor: Neighbours(sensor).forward for sensor in sensors})
+        gathered = add_neighbours(gather_with_known_edges(blocks, sensors), blocks, sensors)
+        filled = gathered.withColumns({sensor: Neighbours(sensor).forward for sensor in sensors})
         derived = feature_expressions(sensors, blocks.window, self.settings)
         features.write(batch_id, own_rows(filled.withColumns(derived)).where("is_new").select(*runs.columns, *derived))
 
