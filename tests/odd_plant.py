@@ -22,6 +22,9 @@ NOTABLE_TIMES = [
     "2024-06-30T23:30:00.250000",
 ]
 
+# Made-up remarks with the characters that break naive CSV handling.
+REMARKS = ['a "quoted", text', "two\nlines", "ends in \\", "cr\r\nlf", "lone\rreturn", "", None]
+
 # Deliberately broken CSV files, made up for the tests.
 CSV_FILES = {
     "only_header.csv": ["Time,0,unused,Pass/Fail"],
@@ -46,10 +49,13 @@ CSV_FILES = {
 
 
 def write_tables(folder: Path) -> None:
-    """Write all seven tables as `<name>.parquet`."""
+    """Write all seven tables as folders `<name>.parquet` of several files, so that partial results are merged."""
     builders = (tool_runs, stored_runs, run_updates, wide_runs, csv_lines, quality_findings, fab_tools)
     for seed, build in enumerate(builders):
-        pq.write_table(build(np.random.default_rng(seed)), folder / f"{build.__name__}.parquet")
+        table, path = build(np.random.default_rng(seed)), folder / f"{build.__name__}.parquet"
+        path.mkdir()
+        for number, part in enumerate(np.array_split(np.arange(table.num_rows), [11, 58, 141])):
+            pq.write_table(table.take(part), path / f"part-{number}.parquet")
 
 
 def tool_runs(random: np.random.Generator, n: int = 420) -> pa.Table:
@@ -132,8 +138,7 @@ def wide_runs(random: np.random.Generator, n: int = 280) -> pa.Table:
             "run_time": _times(random, n),
             **{f"s{number:03d}": readings for number, readings in enumerate(sensors)},
             "recipe": random.integers(0, 10**6, n).astype(str),
-            # Made-up remarks with the characters that break naive CSV handling.
-            "remark": pa.array(random.choice(['a "quoted", text', "two\nlines", "ends in \\", "cr\r\nlf", "", None], n)),
+            "remark": pa.array(random.choice(REMARKS, n)),
             "pass_fail": _outcome_codes(random, n),
         }
     )
@@ -168,7 +173,8 @@ def quality_findings(random: np.random.Generator, n: int = 240) -> pa.Table:
 
 
 def fab_tools(_: np.random.Generator) -> pa.Table:
-    return pa.table({"tool_id": [1, 2, 3, 9], "tool_name": ["a", "a", "b", None], "site": ["North", "north", None, "South"]})
+    sites = ["North", "north", None, "South"]
+    return pa.table({"tool_id": [1, 2, 3, 9], "tool_name": ["a", "a", "b", None], "site": sites})
 
 
 def _times(random: np.random.Generator, n: int) -> np.ndarray:
@@ -183,7 +189,7 @@ def _times(random: np.random.Generator, n: int) -> np.ndarray:
 def _readings(random: np.random.Generator, n: int) -> np.ndarray:
     values = np.round(random.standard_t(3, (n, 12)) * np.arange(12, 0, -1) * 16) / 4
     values[:, 8] += 98_000
-    values[:, 9] = 100.25
+    values[:, 9] = 100.3
     values[:, 11] *= random.random(n) < 0.1
     return values
 

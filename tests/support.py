@@ -1,6 +1,8 @@
 """Helpers for building small inputs and comparing results."""
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -8,7 +10,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 TABLES = ("wide_runs", "csv_lines", "tool_runs", "run_updates", "stored_runs", "quality_findings", "fab_tools")
 
@@ -45,17 +48,33 @@ def usable_readings(folder: str) -> pd.DataFrame:
     return readings.loc[:, (readings.count() * 50 > len(readings) * 49) & (readings.nunique() > 1)]
 
 
+@contextmanager
+def stop_at(table: str) -> Iterator[None]:
+    """Make the enclosed job fail just before it writes the named table, and require that it does."""
+    write = DataFrameWriter.parquet
+
+    def write_or_stop(writer: DataFrameWriter, path: str, **options) -> None:
+        if table in Path(path).parts:
+            raise InterruptedError("stopped by the test")
+        write(writer, path, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(DataFrameWriter, "parquet", write_or_stop)
+        yield
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:
         for table in TABLES:
-            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+            path = Path(folder, f"{table}.parquet")
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
         return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table, rtol: float = 1e-7, atol: float = 1e-9) -> None:
     """Require equal columns, types and rows, in any row order. Floats may differ by rounding, but null is not NaN."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     floats = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     order = [(name, "ascending") for name in sorted(actual.column_names, key=floats.__contains__)]
@@ -66,4 +85,5 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, rtol: float = 1e-7,
             np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), rtol, atol, err_msg=name)
         elif not actual[name].equals(expected[name]):
             pairs = zip(actual.to_pylist(), expected.to_pylist(), strict=True)
-            raise AssertionError(f"{name} differs, first in {next(pair for pair in pairs if pair[0][name] != pair[1][name])}")
+            first = next((got, wanted) for got, wanted in pairs if got[name] != wanted[name])
+            raise AssertionError(f"{name} differs, first in {first}")

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, data_dir, read_pandas, rows, to_pandas, usable_readings
+from tests.support import data_dir, read_pandas, rows, to_pandas, usable_readings
 from yieldloom.models.evaluation import score_metrics
 from yieldloom.models.features import UNDERSAMPLING, TrainingSet
 from yieldloom.models.importance import sensor_importance
@@ -21,9 +21,14 @@ from yieldloom.sources.tables import read_table
 SENSORS = sensor_names(12)
 
 
+def spread(features: pd.DataFrame) -> pd.Series:
+    """Each column's standard deviation, NaN for a constant one."""
+    return features.std().where(features.nunique() > 1)
+
+
 def newton_probabilities(training: pd.DataFrame, tested: pd.DataFrame, features: list[str]) -> np.ndarray:
     """Failure probabilities from the exact minimum of the balanced, penalised log loss."""
-    mean, scale = training[features].mean(), training[features].std().replace(0, np.nan)
+    mean, scale = training[features].mean(), spread(training[features])
     x, new = (((runs[features] - mean) / scale).fillna(0).assign(one=1).to_numpy() for runs in (training, tested))
     failed = 1 - training.passed.to_numpy()
     weight = np.where(failed, 0.5 / failed.sum(), 0.5 / (1 - failed).sum())
@@ -112,7 +117,8 @@ def test_undersampling_keeps_all_failures_and_about_as_many_passes(spark):
 
 
 def test_auc_counts_ties_half(spark):
-    scored = small_frame(spark, [(0, 0.9), (0, 0.4), (1, 0.4), (1, 0.1), (1, 0.6), (0, None)], "passed int, score double")
+    scores = [(0, 0.9), (0, 0.4), (1, 0.4), (1, 0.1), (1, 0.6), (0, None)]
+    scored = small_frame(spark, scores, "passed int, score double")
     assert tuple(score_metrics(scored).first()) == pytest.approx((4.5 / 6, 0.5, 0.5))
 
 
@@ -166,7 +172,7 @@ def test_stepwise_selection_has_no_steps_if_every_run_passed(spark, odd_dir):
 
 def test_regimes_are_a_good_k_means_solution(spark, plant_dir):
     runs = history(plant_dir).merge(to_pandas(learning.operating_regimes(spark, plant_dir)))
-    points = ((runs[SENSORS] - runs[SENSORS].mean()) / runs[SENSORS].std()).fillna(0)
+    points = ((runs[SENSORS] - runs[SENSORS].mean()) / spread(runs[SENSORS])).fillna(0)
 
     def distances(labels) -> np.ndarray:
         return np.square(points.to_numpy()[:, None] - points.groupby(labels).mean().to_numpy()).sum(axis=2)
@@ -183,8 +189,8 @@ def test_regimes_are_a_good_k_means_solution(spark, plant_dir):
 
 
 def test_regimes_are_as_few_as_the_distinct_points(spark, tmp_path):
-    runs = [(run_id, at("2024-01-01"), reading, int(reading < 5)) for run_id, reading in enumerate([0.1] * 5 + [7.3] * 2)]
-    frame = small_frame(spark, runs, "run_id long, run_time timestamp_ntz, sensor_01 double, passed int")
+    runs = [(run_id, reading, int(reading < 5)) for run_id, reading in enumerate([0.1] * 5 + [7.3] * 2)]
+    frame = small_frame(spark, runs, "run_id long, sensor_01 double, passed int")
     assert rows(find_regimes(frame, f"{tmp_path}/summary").groupBy("regime").count()) == [(1, 5), (2, 2)]
     summary = spark.read.parquet(f"{tmp_path}/summary")
     assert rows(summary, "regime", "runs", "failure_rate_pct") == [(1, 5, 0.0), (2, 2, 100.0)]

@@ -1,5 +1,7 @@
 """The days on which a sensor's level shifted, found by binary segmentation of its daily means."""
 
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -34,11 +36,11 @@ def level_shifts(runs: DataFrame, steps: int = 5) -> DataFrame:
 
         bounds, found = [0, len(days)], []
         for step in range(1, steps + 1):
-            options = pd.concat(cuts_within(start, stop) for start, stop in zip(bounds, bounds[1:]))
+            options = pd.concat(cuts_within(start, stop) for start, stop in pairwise(bounds))
             if not options["gain"].max() > 0:
                 break
             cut = (options["gain"] >= options["gain"].max() * (1 - TIE_TOLERANCE)).idxmax()
-            found.append((days["sensor_id"][0], step, days["day"][cut], *options.loc[cut, ["mean_before", "mean_after"]]))
+            found.append((days.sensor_id[0], step, days.day[cut], options.mean_before[cut], options.mean_after[cut]))
             bounds = sorted([*bounds, cut])
         return pd.DataFrame(found, columns=["sensor_id", "step", "change_day", "mean_before", "mean_after"])
 

@@ -70,7 +70,7 @@ class _Trimming:
 
     @property
     def kept(self) -> int:
-        return self.stop - self.start
+        return max(0, self.stop - self.start)
 
     def quartile_positions(self) -> list[float]:
         return [self.start + share * (self.kept - 1) for share in (0.25, 0.75)]
@@ -92,7 +92,7 @@ def settled_fences(feed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     sensors = sensor_columns(feed)
     values = stage(long_readings(feed, sensors).dropna().groupBy(SLOT, "reading").count(), "reading-counts")
     ranked = running_totals(values, ["reading"], {"stop": F.col("count")}, [SLOT])
-    ranked = stage(ranked.select(SLOT, "reading", (F.col("stop") - F.col("count")).alias("start"), "stop"), "reading-ranks")
+    ranked = stage(ranked.withColumn("start", F.col("stop") - F.col("count")).drop("count"), "reading-ranks")
 
     totals = dict(values.groupBy(SLOT).sum("count").collect())
     states = [_Trimming(known=totals.get(slot, 0), stop=totals.get(slot, 0)) for slot in range(len(sensors))]
@@ -102,7 +102,7 @@ def settled_fences(feed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         for slot, state in unsettled.items():
             state.fences = fence_limits(*quartiles[slot], settings)
         inside = _ranks_between(ranked, {slot: state.fences for slot, state in unsettled.items()})
-        trimmed = {slot for slot, state in unsettled.items() if state.trim_to(*inside.get(slot, (state.start, state.start)))}
+        trimmed = {slot for slot, state in unsettled.items() if state.trim_to(*inside.get(slot, (0, 0)))}
         unsettled = {slot: states[slot] for slot in trimmed if states[slot].kept}
 
     return small_frame(
@@ -133,6 +133,8 @@ def _values_at(ranked: DataFrame, positions: Mapping[int, Sequence[float]]) -> d
 
 def _ranks_between(ranked: DataFrame, fences: Mapping[int, tuple[float, float]]) -> dict[int, tuple[int, int]]:
     """The range of ranks that each slot's readings within its fences occupy."""
-    inside = " OR ".join(f"({SLOT} = {slot} AND reading BETWEEN {low!r}D AND {high!r}D)" for slot, (low, high) in fences.items())
+    inside = " OR ".join(
+        f"({SLOT} = {slot} AND reading BETWEEN {low!r}D AND {high!r}D)" for slot, (low, high) in fences.items()
+    )
     ranges = ranked.where(inside).groupBy(SLOT).agg(F.min("start"), F.max("stop"))
     return {slot: (start, stop) for slot, start, stop in ranges.collect()}

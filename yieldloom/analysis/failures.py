@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldloom.config import DEFAULTS, Settings
-from yieldloom.functions.readings import SLOT, count_true, long_readings, passed, slot_name
+from yieldloom.functions.readings import SLOT, count_true, has, long_readings, passed, slot_name
 from yieldloom.functions.stats import percentage, rounded_percentage
 from yieldloom.functions.times import MICROS_PER_HOUR, micros_between, month_start, period_label
 from yieldloom.operators.blocks import cut_into_blocks, own_rows
@@ -55,7 +55,7 @@ def failure_rate_rollup(feed: DataFrame, tools: DataFrame, settings: Settings =
 
     Runs are counted per tool before they meet the tool list, so a busy tool is one row in the join.
     """
-    timed = feed.dropna(subset=["run_time"]).withColumn("passed", passed(settings))
+    timed = feed.where(has("run_time")).withColumn("passed", passed(settings))
     per_tool = _by_month(timed, "tool_id").join(tools.select("tool_id", "site"), "tool_id", "left")
     grain = F.when(F.grouping("site") == 1, "plant").when(F.grouping("tool_id") == 1, "site").otherwise("tool")
     levels = ["month", "site", "tool_id"]
@@ -63,7 +63,8 @@ def failure_rate_rollup(feed: DataFrame, tools: DataFrame, settings: Settings =
         grain.alias("grain"), F.sum("runs").alias("runs"), F.sum("failures").alias("failures")
     )
     rate = rounded_percentage(F.col("failures"), F.col("runs")).alias("failure_rate_pct")
-    return totals.select(period_label(F.col("month")).alias("month"), "grain", "site", "tool_id", "runs", "failures", rate)
+    month = period_label(F.col("month")).alias("month")
+    return totals.select(month, "grain", "site", "tool_id", "runs", "failures", rate)
 
 
 def highest_failures(runs: DataFrame, limit: int = 15, sensor: str = LEADING_SENSOR) -> DataFrame:
@@ -85,14 +86,16 @@ def failures_by_extremity(runs: DataFrame) -> DataFrame:
         extremity = F.abs(reading - row["median"]) / (row.q3 - row.q1) if row else F.lit(None).cast("double")
         return F.struct(extremity.alias("extremity"), F.lit(-slot).alias("preference"), reading.alias("reading"))
 
+    most_extreme = F.array_max(F.array(*map(candidate, range(len(sensors)))))
     extremes = (
         runs.where(F.col("passed") == 0)
-        .select("run_id", "run_time", F.inline(F.array(F.array_max(F.array(*map(candidate, range(len(sensors))))))))
-        .dropna(subset=["extremity"])
+        .select("run_id", "run_time", F.inline(F.array(most_extreme)))
+        .where(has("extremity"))
         .withColumns({SLOT: -F.col("preference"), "descending": -F.col("extremity")})
     )
     ranked = with_rank(stage(extremes, "extreme-failures"), ["descending"], "extremity_rank")
-    return ranked.select("run_id", "run_time", slot_name(sensors).alias("sensor_id"), "reading", "extremity", "extremity_rank")
+    sensor_id = slot_name(sensors).alias("sensor_id")
+    return ranked.select("run_id", "run_time", sensor_id, "reading", "extremity", "extremity_rank")
 
 
 def failure_rate_by_decile(runs: DataFrame) -> DataFrame:
@@ -107,7 +110,7 @@ def failure_rate_by_decile(runs: DataFrame) -> DataFrame:
     cuts = order_statistics(runs, sensors, ranks, [Fraction(tenth, 10) for tenth in tenths])
     decile = 1 + count_true([F.col("reading") > F.col(cut) for cut in ranks])
     deciles = (
-        join_sensor_table(long_readings(runs, sensors, ["passed"]).dropna(subset=["reading"]), cuts)
+        join_sensor_table(long_readings(runs, sensors, ["passed"]).where(has("reading")), cuts)
         .groupBy(SLOT, decile.alias("decile"))
         .agg(F.min("reading").alias("lowest"), F.max("reading").alias("highest"), *outcome_counts())
     )
@@ -130,7 +133,7 @@ def failure_lift_by_state(feed: DataFrame, settings: Settings = DEFAULTS) -> Dat
 def time_between_failures(runs: DataFrame) -> DataFrame:
     """Per tool, the mean and exact median hours between consecutive failures, and the most failures in a row."""
     tool = ["tool_id"]
-    on_tools = runs.dropna(subset=tool).select(*tool, *RUN_ORDER, "passed")
+    on_tools = runs.where(has(*tool)).select(*tool, *RUN_ORDER, "passed")
     # Failures are in a row exactly if the same number of passes precedes them.
     numbered = running_totals(on_tools, RUN_ORDER, {"passes_before": F.col("passed")}, tool)
     streaks = numbered.where(F.col("passed") == 0).groupBy(*tool, "passes_before").count()

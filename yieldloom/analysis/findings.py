@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yieldloom.functions.readings import has
 from yieldloom.operators.blocks import cut_into_blocks, own_rows
 from yieldloom.operators.joins import join_lookup
 from yieldloom.operators.ordering import with_position, with_rank
@@ -27,9 +28,8 @@ def totals_by_category(log: DataFrame) -> DataFrame:
     """Findings totalled by the leading lowercase letters of the check's name, smallest total first."""
     category = F.regexp_extract("check_name", "^[a-z]*", 0).alias("category")
     totals = log.groupBy(category).agg(F.sum(F.zeroifnull("finding_count")).alias("total"))
-    return with_position(checkpoint(totals).where(F.col("category") != ""), ["total", "category"]).withColumn(
-        "position", F.col("position").cast("int")
-    )
+    numbered = with_position(checkpoint(totals).where(F.col("category") != ""), ["total", "category"])
+    return numbered.withColumn("position", F.col("position").cast("int"))
 
 
 def changes_between_loads(log: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def changes_between_loads(log: DataFrame) -> DataFrame:
     appears on one side only then needs no outer join.
     """
     load = ["tool_id", "loaded_at", "load_id"]
-    entries = log.dropna(subset=["tool_id"])
+    entries = log.where(has("tool_id"))
     blocks = cut_into_blocks(checkpoint(entries.select(*load).distinct()), load[1:], load[:1], lookback=1, lookahead=1)
     neighbours = {
         "is_first": F.lag("load_id").over(blocks.window).isNull(),
@@ -48,7 +48,7 @@ def changes_between_loads(log: DataFrame) -> DataFrame:
     }
     loads = checkpoint(own_rows(blocks.gather().withColumns(neighbours)))
 
-    checks = entries.dropna(subset=["check_name"]).distinct().select(*load, "check_name", F.zeroifnull("finding_count").alias("cases"))
+    checks = entries.where(has("check_name")).distinct().withColumn("cases", F.zeroifnull("finding_count"))
     counted = join_lookup(checks, loads, load).selectExpr(
         "tool_id",
         "check_name",
@@ -58,7 +58,7 @@ def changes_between_loads(log: DataFrame) -> DataFrame:
     before, after = F.col("previous_total"), F.col("total")
     trend = F.when(before == 0, "new").when(after == 0, "gone").when(after > before, "worse").otherwise("better")
     return (
-        counted.dropna(subset=["load_id"])
+        counted.where(has("load_id"))
         .groupBy(*load, "check_name")
         .agg(F.sum(before).alias("previous_total"), F.sum(after).alias("total"))
         .where(before != after)

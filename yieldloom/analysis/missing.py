@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from yieldloom.functions.readings import SLOT, known, per_sensor, slot_name, without_nans
+from yieldloom.functions.readings import SLOT, has, known, per_sensor, slot_name, without_nans
 from yieldloom.functions.times import MICROS_PER_HOUR, hour_start, time_bucket
 from yieldloom.operators.blocks import Blocks, cut_into_blocks, own_rows
 from yieldloom.operators.fill import missing_cells
@@ -55,12 +55,14 @@ def dropouts(feed: DataFrame) -> DataFrame:
     """
     sensors = sensor_columns(feed)
     flags = (known(sensor).isNotNull().alias(sensor) for sensor in sensors)
-    on_tools = feed.dropna(subset=["tool_id", "run_time"]).select("tool_id", *RUN_ORDER, *flags)
+    on_tools = feed.where(has("tool_id", "run_time")).select("tool_id", *RUN_ORDER, *flags)
     blocks = cut_into_blocks(on_tools, RUN_ORDER, ["tool_id"], lookahead=1)
     counted = gather_with_totals(blocks, {f"{sensor}_known": F.col(sensor).cast("int") for sensor in sensors})
     runs = own_rows(counted.withColumn("next_time", F.lead("run_time").over(blocks.window)))
 
-    cells = ", ".join(f"struct('{sensor}' AS sensor_id, {sensor} AS is_known, {sensor}_known AS stretch)" for sensor in sensors)
+    cells = ", ".join(
+        f"struct('{sensor}' AS sensor_id, {sensor} AS is_known, {sensor}_known AS stretch)" for sensor in sensors
+    )
     missing = runs.selectExpr("tool_id", *RUN_ORDER, "next_time", f"inline(array({cells}))").where(~F.col("is_known"))
     stretches = missing.groupBy("tool_id", "sensor_id", "stretch").agg(
         F.min(F.struct(*RUN_ORDER)).alias("first"),
@@ -83,7 +85,7 @@ def hourly_levels(feed: DataFrame) -> DataFrame:
 
     The runs are aggregated first, so the windows hold one row per hour of the calendar.
     """
-    timed = feed.dropna(subset=["run_time"]).withColumn("hour", time_bucket(F.col("run_time"), MICROS_PER_HOUR))
+    timed = feed.where(has("run_time")).withColumn("hour", time_bucket(F.col("run_time"), MICROS_PER_HOUR))
     active = per_sensor(timed, sensor_columns(feed), {"readings": "count({})", "level": "avg({})"}, ["hour"])
 
     ascending = Window.partitionBy("sensor_id").orderBy("hour")
@@ -91,7 +93,12 @@ def hourly_levels(feed: DataFrame) -> DataFrame:
     hours = (
         active.withColumn("idle_hours", F.coalesce(F.lead("hour").over(ascending) - F.col("hour") - 1, F.lit(0)))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), "idle_hours")))
-        .selectExpr("sensor_id", "hour + offset AS hour", "if(offset = 0, readings, 0) AS readings", "if(offset = 0, level, NULL) AS level")
+        .selectExpr(
+            "sensor_id",
+            "hour + offset AS hour",
+            "if(offset = 0, readings, 0) AS readings",
+            "if(offset = 0, level, NULL) AS level",
+        )
     )
     point = F.when(F.col("readings") > 0, F.struct("hour", "level"))
     anchored = hours.withColumns({"a": F.last(point, True).over(ascending), "b": F.last(point, True).over(descending)})
@@ -103,5 +110,5 @@ def hourly_levels(feed: DataFrame) -> DataFrame:
 def _plant_series(feed: DataFrame) -> tuple[list[str], Blocks, DataFrame]:
     """The feed's sensors, and its timed runs as one series: cut into blocks, and gathered for filling."""
     sensors = sensor_columns(feed)
-    blocks = cut_into_blocks(without_nans(feed.dropna(subset=["run_time"]), sensors), RUN_ORDER)
+    blocks = cut_into_blocks(without_nans(feed.where(has("run_time")), sensors), RUN_ORDER)
     return sensors, blocks, gather_with_known_edges(blocks, sensors)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from yieldloom.config import DEFAULTS, Settings
-from yieldloom.functions.readings import SLOT, long_readings, passed, per_sensor, slot_name
-from yieldloom.functions.stats import comparable, correlation, zero_if_negligible
+from yieldloom.functions.readings import SLOT, has, long_readings, passed, per_sensor, slot_name
+from yieldloom.functions.stats import SPREAD_SQL, comparable, correlation, zero_if_negligible
 from yieldloom.functions.times import month_start, period_label
 from yieldloom.operators.covariance import pairwise_correlations
 from yieldloom.operators.ordering import number_few
@@ -43,7 +43,10 @@ def screen_against_outcome(raw: DataFrame, settings: Settings = DEFAULTS) -> Dat
     return (
         long_readings(raw, sensors, [passed(settings).alias("passed")])
         .groupBy(SLOT)
-        .agg(F.count(reading).alias("known_runs"), *(zero_if_negligible(value).alias(name) for name, value in figures.items()))
+        .agg(
+            F.count(reading).alias("known_runs"),
+            *(zero_if_negligible(value).alias(name) for name, value in figures.items()),
+        )
         .select(slot_name(sensors).alias("column_name"), "known_runs", *figures)
     )
 
@@ -88,7 +91,7 @@ def selection_by_month(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     overall = with_sensor_ids(pool_profiles(monthly, settings), settings=settings)
     # One row per column of the export.
     overall_names = F.broadcast(overall.select("column_name", F.col("sensor_id").alias("overall_sensor_id")))
-    selected = with_sensor_ids(monthly, ["_month"], settings).dropna(subset=["sensor_id"])
+    selected = with_sensor_ids(monthly, ["_month"], settings).where(has("sensor_id"))
     return selected.join(overall_names, "column_name").select(
         period_label(F.col("_month")).alias("month"),
         "sensor_id",
@@ -101,9 +104,9 @@ def selection_by_month(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 def monthly_drift(feed: DataFrame, history: DataFrame) -> DataFrame:
     """Each month's level and spread of every sensor, in standard deviations of the stored history."""
     sensors = sensor_columns(feed)
-    baseline = per_sensor(history, sensors, {"usual_mean": "avg({})", "usual_spread": "stddev_samp({})"})
-    timed = feed.dropna(subset=["run_time"]).withColumn("month", month_start(F.col("run_time")))
-    measures = {"readings": "count({})", "mean_reading": "avg({})", "spread": "stddev_samp({})"}
+    baseline = per_sensor(history, sensors, {"usual_mean": "avg({})", "usual_spread": SPREAD_SQL})
+    timed = feed.where(has("run_time")).withColumn("month", month_start(F.col("run_time")))
+    measures = {"readings": "count({})", "mean_reading": "avg({})", "spread": SPREAD_SQL}
     # The baseline has one row per sensor.
     months = per_sensor(timed, sensors, measures, ["month"]).join(F.broadcast(baseline), "sensor_id")
     return months.select(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from yieldloom.analysis.failures import outcome_counts
 from yieldloom.config import DEFAULTS, Settings
-from yieldloom.functions.readings import passed, without_nans
+from yieldloom.functions.readings import has, passed, without_nans
 from yieldloom.functions.times import (
     MICROS_PER_SECOND,
     duration_text,
@@ -34,16 +34,16 @@ def production_order(feed: DataFrame) -> DataFrame:
 def shared_times(feed: DataFrame) -> DataFrame:
     """Times that several runs share. Fewer `distinct_runs` than `runs` means that a run was sent twice."""
     sensors = sensor_columns(feed)
-    timed = without_nans(feed.dropna(subset=["run_time"]), sensors)
+    timed = without_nans(feed.where(has("run_time")), sensors)
     copies = timed.groupBy("run_time", "tool_id", "pass_fail", *sensors).count()
     times = copies.groupBy("run_time").agg(F.sum("count").alias("runs"), F.count("*").alias("distinct_runs"))
-    return times.where(F.col("runs") > 1).select("run_time", "runs", (F.col("runs") - 1).alias("extra_runs"), "distinct_runs")
+    return times.where("runs > 1").selectExpr("run_time", "runs", "runs - 1 AS extra_runs", "distinct_runs")
 
 
 def estimated_shared_times(feed: DataFrame) -> DataFrame:
     """Estimate duplicate times per tool, for each month and for `all`, from sketches instead of a shuffle of times."""
     months = (
-        feed.dropna(subset=["tool_id", "run_time"])
+        feed.where(has("tool_id", "run_time"))
         .groupBy("tool_id", month_start(F.col("run_time")).alias("month"))
         .agg(F.count("*").alias("runs"), F.hll_sketch_agg(F.xxhash64("run_time"), DISTINCT_SKETCH_BITS).alias("times"))
     )

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from yieldloom.config import DEFAULTS, Settings
-from yieldloom.functions.readings import outcome_label, per_sensor, slot_name
-from yieldloom.functions.stats import sample_variance
+from yieldloom.functions.readings import has, outcome_label, per_sensor, slot_name
+from yieldloom.functions.stats import SPREAD_SQL, sample_variance
 from yieldloom.operators.blocks import cut_into_blocks, own_rows
 from yieldloom.operators.joins import join_lookup
 from yieldloom.operators.ordering import with_position
@@ -29,15 +29,18 @@ def change_among_few(runs: DataFrame, sensor: str = LEADING_SENSOR) -> DataFrame
     return runs.select("run_id", "run_time", "passed", sensor).withColumns(_change(sensor, Window.orderBy(*RUN_ORDER)))
 
 
-def rolling_average_among_few(runs: DataFrame, sensor: str = LEADING_SENSOR, settings: Settings = DEFAULTS) -> DataFrame:
+def rolling_average_among_few(
+    runs: DataFrame, sensor: str = LEADING_SENSOR, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The rolling average recomputed from the readings of runs that were limited to a handful, in one task."""
-    return runs.select("run_id", "run_time", sensor).withColumn(*_recomputed_mean(sensor, Window.orderBy(*RUN_ORDER), settings))
+    name, recomputed = _recomputed_mean(sensor, Window.orderBy(*RUN_ORDER), settings)
+    return runs.select("run_id", "run_time", sensor, recomputed.alias(name))
 
 
 def crosscheck_rolling_mean(fact: DataFrame, sensor: str = LEADING_SENSOR, settings: Settings = DEFAULTS) -> DataFrame:
     """Recompute the rolling mean from a fact table's readings, and say for every run whether the feature `agrees`."""
     stored = mean_column(sensor, settings)
-    blocks = cut_into_blocks(fact.select("run_id", "run_time", sensor, stored), RUN_ORDER, lookback=settings.window_rows - 1)
+    blocks = cut_into_blocks(fact.select("run_id", "run_time", sensor, stored), RUN_ORDER, lookback=settings.lookback)
     name, recomputed = _recomputed_mean(sensor, blocks.window, settings)
     close = F.abs(F.col(stored) - F.col(name)) <= AGREEMENT_TOLERANCE * F.greatest(F.lit(1.0), F.abs(name))
     agrees = F.coalesce(close, F.col(stored).eqNullSafe(F.col(name)))
@@ -80,21 +83,21 @@ def readings_before_outcome(runs: DataFrame, depth: int = 10) -> DataFrame:
     Each run looks ahead for the outcomes that follow it. That windows one column instead of every sensor.
     """
     sensors = sensor_columns(runs)
-    on_tools = runs.dropna(subset=["tool_id"]).select("tool_id", *RUN_ORDER, "passed", *sensors)
+    on_tools = runs.where(has("tool_id")).select("tool_id", *RUN_ORDER, "passed", *sensors)
     blocks = cut_into_blocks(on_tools, RUN_ORDER, ["tool_id"], lookahead=depth)
     outcomes = F.array(*(F.lead("passed", steps).over(blocks.window) for steps in range(depth + 1)))
     pairs = (
         own_rows(blocks.gather().withColumn("outcomes", outcomes))
         .select(*sensors, F.posexplode("outcomes").alias("runs_before", "passed"))
-        .dropna(subset=["passed"])
+        .where(has("passed"))
     )
-    measures = {"pairs": "count(*)", "mean_reading": "avg({})", "std_reading": "stddev_samp({})"}
+    measures = {"pairs": "count(*)", "mean_reading": "avg({})", "std_reading": SPREAD_SQL}
     return per_sensor(pairs, sensors, measures, ["passed", "runs_before"])
 
 
 def ewma_chart(runs: DataFrame, sensor: str = LEADING_SENSOR, weight: float = 0.2, sigmas: float = 3.0) -> DataFrame:
     """Smooth a sensor on each tool, and flag the runs where it strays beyond the tool's control limits."""
-    on_tools = runs.dropna(subset=["tool_id"]).select("run_id", "tool_id", "run_time", sensor)
+    on_tools = runs.where(has("tool_id")).select("run_id", "tool_id", "run_time", sensor)
     limit = F.sqrt(sample_variance(F.col(sensor)) * (sigmas**2 * weight / (2 - weight)))
     limits = checkpoint(on_tools.groupBy("tool_id").agg(F.avg(sensor).alias("centre"), limit.alias("limit")))
     smoothed = join_lookup(with_ewma(on_tools, sensor, weight, ["tool_id"]), limits, ["tool_id"])

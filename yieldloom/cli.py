@@ -38,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("yieldloom").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except (etl.NoUsableSensorError, IncompleteLoadError) as error:
+    except (etl.TooFewSensorsError, IncompleteLoadError, FileExistsError) as error:
         log.error("%s", error)
         return 1
     return 0

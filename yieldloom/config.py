@@ -13,6 +13,7 @@ class Settings:
 
     Attributes:
         n_sensors: How many raw sensors selection keeps.
+        min_sensors: A load stops with an error if fewer sensors than this qualify.
         max_missing: A sensor qualifies only if its missing share is strictly below this.
         gap_threshold: A pause strictly longer than this is a freshness gap.
         pass_code: Raw outcome code of a passed run. Every other code counts as a failure.
@@ -24,6 +25,7 @@ class Settings:
     """
 
     n_sensors: int = 12
+    min_sensors: int = 1
     max_missing: float = 0.02
     gap_threshold: timedelta = timedelta(hours=6)
     pass_code: int = -1
@@ -36,6 +38,8 @@ class Settings:
     def __post_init__(self) -> None:
         if not 1 <= self.n_sensors <= MAX_SENSORS:
             raise ValueError(f"n_sensors must lie between 1 and {MAX_SENSORS}")
+        if not 0 <= self.min_sensors <= self.n_sensors:
+            raise ValueError("min_sensors must lie between 0 and n_sensors")
         if self.n_feature_sensors < 0:
             raise ValueError("n_feature_sensors must not be negative")
         if not 0 < self.max_missing <= 1:

@@ -28,6 +28,11 @@ def without_nans(runs: DataFrame, sensors: Sequence[str]) -> DataFrame:
     return runs.withColumns({sensor: known(sensor) for sensor in sensors})
 
 
+def has(*columns: str) -> Column:
+    """Whether none of the columns is null. Unlike `dropna`, this filter is pushed down to Parquet."""
+    return F.expr(" AND ".join(f"{quoted(column)} IS NOT NULL" for column in columns) or "true")
+
+
 def count_true(conditions: Sequence[Column]) -> Column:
     """How many of the conditions hold in a row. A null condition does not hold."""
     return sum((F.when(condition, 1).otherwise(0) for condition in conditions), F.lit(0))
@@ -78,7 +83,9 @@ def long_readings(runs: DataFrame, sensors: Sequence[str], keep: Sequence[str |
     return cells.withColumn("reading", known("reading"))
 
 
-def per_sensor(runs: DataFrame, sensors: Sequence[str], measures: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
+def per_sensor(
+    runs: DataFrame, sensors: Sequence[str], measures: Mapping[str, str], by: Sequence[str] = ()
+) -> DataFrame:
     """Aggregate a dozen or so sensors side by side, and return one row per `sensor_id` and group.
 
     `measures` maps output names to SQL aggregates in which `{}` stands for the sensor's known reading.

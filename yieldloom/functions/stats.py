@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The square root of `sample_variance`, as a SQL template in which `{}` stands for the value.
+SPREAD_SQL = "CASE WHEN max({}) > min({}) THEN stddev_samp({}) WHEN count({}) > 1 THEN 0D END"
+
 
 def percentage(part: Column, whole: Column) -> Column:
     """100 * part / whole, unrounded."""
@@ -15,13 +18,17 @@ def rounded_percentage(part: Column, whole: Column) -> Column:
 
 
 def sample_variance(value: Column) -> Column:
-    """Aggregate: the sample variance, exactly 0 if all values are equal and null with fewer than two."""
+    """Aggregate: the sample variance, exactly 0 if all values are equal and null with fewer than two.
+
+    `var_samp` alone can leave a constant such as 100.3 a trace of variance when it merges partial results.
+    """
     return F.when(F.max(value) > F.min(value), F.var_samp(value)).when(F.count(value) > 1, 0.0)
 
 
 def correlation(x: Column, y: Column) -> Column:
-    """Aggregate: Pearson's r over the rows where both are known. Unlike `corr`, it tolerates a constant side."""
-    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x)) * F.sqrt(F.regr_syy(y, x)))
+    """Aggregate: Pearson's r over the rows where both are known. It is null if either is constant over them."""
+    x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
+    return F.try_divide(F.covar_samp(x, y), F.sqrt(sample_variance(x)) * F.sqrt(sample_variance(y)))
 
 
 def comparable(statistic: Column) -> Column:

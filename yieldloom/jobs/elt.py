@@ -20,10 +20,10 @@ def build_layers(feed: DataFrame, root: str, settings: Settings = DEFAULTS) -> D
 
     Returns the monthly table as stored.
     """
-    timed, _ = split_unplaceable(replace_table(feed, f"{root}/{LANDED_TABLE}"))
-    cleaned = MonthlyTable(feed.sparkSession, f"{root}/{CLEANED_TABLE}")
+    timed, _ = split_unplaceable(replace_table(feed, root, LANDED_TABLE))
+    cleaned = MonthlyTable(feed.sparkSession, root, CLEANED_TABLE)
     cleaned.replace(fill_and_derive(recode_feed(timed, settings=settings), settings=settings, flag_fills=True))
-    return replace_table(monthly_fill_effect(cleaned.read_with_month()), f"{root}/{MART_TABLE}")
+    return replace_table(monthly_fill_effect(cleaned.read_with_month()), root, MART_TABLE)
 
 
 def monthly_fill_effect(cleaned: DataFrame) -> DataFrame:

@@ -17,14 +17,14 @@ from yieldloom.schema import sensor_columns
 from yieldloom.session import run_concurrently
 from yieldloom.sources.csv_export import STANDARD_FORMAT, ExportFormat, read_export
 from yieldloom.sources.csv_lines import parse_delivery
-from yieldloom.sources.scratch import stage
-from yieldloom.sources.store import QUALITY_TABLE, StarSchema, Store
+from yieldloom.sources.scratch import checkpoint, stage
+from yieldloom.sources.store import StarSchema, Store
 
 log = logging.getLogger(__name__)
 
 
-class NoUsableSensorError(ValueError):
-    """No column of the export is numeric, nearly complete and varying."""
+class TooFewSensorsError(ValueError):
+    """Too few columns of the export are numeric, nearly complete and varying."""
 
 
 @dataclass(frozen=True)
@@ -66,7 +66,12 @@ def load_delivery(
 
 def audit_sensors(tables: StarSchema) -> DataFrame:
     """Set the three stored tables side by side, one row per sensor, to show that they describe the same load."""
-    measures = {"fact_rows": "count(*)", "stored_nulls": "count_if({} IS NULL)", "lowest": "min({})", "highest": "max({})"}
+    measures = {
+        "fact_rows": "count(*)",
+        "stored_nulls": "count_if({} IS NULL)",
+        "lowest": "min({})",
+        "highest": "max({})",
+    }
     stored = per_sensor(tables.fact, sensor_columns(tables.fact), measures)
     null_check = F.col("check_name") == F.concat(F.lit(NULL_CHECK_PREFIX), "sensor_id")
     logged_nulls = F.zeroifnull("finding_count").alias("logged_nulls")
@@ -76,9 +81,11 @@ def audit_sensors(tables: StarSchema) -> DataFrame:
 
 def _staged(extracted: Extract, settings: Settings) -> Extract:
     """Store the narrow extract. This fixes its run ids, and later passes need not parse the wide source again."""
-    if not extracted.selection.sensors:
-        raise NoUsableSensorError(
-            f"no sensor qualifies: every column is text, constant or at least {settings.max_missing:.1%} missing"
+    found = len(extracted.selection.sensors)
+    if found < settings.min_sensors:
+        raise TooFewSensorsError(
+            f"{found} sensors qualify, but the load needs {settings.min_sensors}: a sensor must be numeric, "
+            f"not constant and under {settings.max_missing:.1%} missing"
         )
     return replace(extracted, runs=stage(extracted.runs, "extract"))
 
@@ -90,7 +97,7 @@ def _validate_and_store(extracted: Extract, quarantine: DataFrame, store: Store,
         store.spark,
         [
             extracted.report,
-            lambda: quality_log(extracted.runs, sensors, settings=settings),
+            lambda: checkpoint(quality_log(extracted.runs, sensors, settings=settings)),
             lambda: fill_and_derive(timed, settings=settings),
         ],
     )
@@ -98,7 +105,7 @@ def _validate_and_store(extracted: Extract, quarantine: DataFrame, store: Store,
 
     counts = {}
     # The log has at most two rows per sensor and two more.
-    for finding in sorted(store.read_table(QUALITY_TABLE).collect()):
+    for finding in sorted(findings.collect()):
         log.info("[%s] %s: %d, %s", finding.severity, finding.check_name, finding.finding_count, finding.action_text)
         counts[finding.check_name] = finding.finding_count
     return LoadSummary(extracted.selection, passes, failures, counts)

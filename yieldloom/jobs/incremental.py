@@ -24,6 +24,8 @@ from yieldloom.sources.versioned import VERSION, VersionedTable
 
 log = logging.getLogger(__name__)
 
+_COVERAGE_SCHEMA = "period string, runs long, known array<string>"
+
 
 @dataclass(frozen=True)
 class Coverage:
@@ -87,9 +89,11 @@ class IncrementalFacts:
         return self._quarantine.read(self._facts.versions()).withColumnRenamed(VERSION, "batch")
 
     def load_by_arrival_quarter(self, feed: DataFrame) -> None:
-        """Load a feed's finished quarters of `arrived_at`, oldest first, skipping those loaded before."""
+        """Load a feed by quarter of `arrived_at`, oldest first. A quarter is loaded once, so pass only whole ones."""
         arrival = F.col("arrived_at").cast("date")
         quarters = feed.select(F.trunc(arrival, "quarter").alias("start")).distinct().collect()
+        if not quarters and not self._facts.versions():
+            self.load_batch(0, feed)
         for start in sorted(row.start for row in quarters):
             since, until = (F.add_months(F.lit(start), months).cast("timestamp_ntz") for months in (0, 3))
             batch = feed.where((F.col("arrived_at") >= since) & (F.col("arrived_at") < until))
@@ -124,14 +128,15 @@ class IncrementalFacts:
         revised = checkpoint(self._recompute(runs, inputs).where(F.col("period").isin(sorted(reached))))
         changed = sorted(row.period for row in revised.where("changed").select("period").distinct().collect())
         rewritten = revised.where(F.col("period").isin(changed)).drop("changed")
-        self._facts.write(batch_id, rewritten.sortWithinPartitions("period", *RUN_ORDER), "period")
+        # Written without partitions, a batch that has no rows still records the table's schema.
+        self._facts.write(batch_id, rewritten.sortWithinPartitions("period", *RUN_ORDER), "period" if changed else None)
         log.info("Batch %d wrote %d of %d periods", batch_id, len(changed), len(coverage))
         return changed
 
     def _record_coverage(self, batch_id: int, runs: DataFrame) -> dict[str, Coverage]:
         names = ", ".join(f"if(count({known_sql(sensor)}) > 0, '{sensor}', NULL)" for sensor in sensor_columns(runs))
         rows = runs.groupBy(self._period).agg(F.count("*"), F.expr(f"array_compact(array({names}))")).collect()
-        self._coverage.write(batch_id, small_frame(self._spark, rows, "period string, runs long, known array<string>").coalesce(1))
+        self._coverage.write(batch_id, small_frame(self._spark, rows, _COVERAGE_SCHEMA).coalesce(1))
         return _total_coverage(rows)
 
     def _recompute(self, new_runs: DataFrame, stored_periods: set[str]) -> DataFrame:
@@ -141,10 +146,11 @@ class IncrementalFacts:
         runs = new_runs.withColumn("stored_as", F.lit(None).cast("long"))
         if stored_periods:
             stored = self._facts.latest_partitions("period", stored_periods).withColumn("stored_as", fingerprint)
-            measured = stored.withColumns({sensor: F.when(~F.col(filled_flag(sensor)), F.col(sensor)) for sensor in sensors})
-            runs = runs.unionByName(measured.select(*runs.columns))
+            measured = {sensor: F.expr(f"if({filled_flag(sensor)}, NULL, {sensor})") for sensor in sensors}
+            runs = runs.unionByName(stored.withColumns(measured).select(*runs.columns))
         facts = fill_and_derive(runs, settings=self._settings, flag_fills=True)
-        return facts.withColumns({"period": self._period, "changed": ~fingerprint.eqNullSafe(F.col("stored_as"))}).drop("stored_as")
+        changed = ~fingerprint.eqNullSafe(F.col("stored_as"))
+        return facts.withColumns({"period": self._period, "changed": changed}).drop("stored_as")
 
     def _fingerprint(self, sensors: Sequence[str]) -> Column:
         """A 64-bit hash of everything that the transform computes for a row."""

@@ -100,7 +100,7 @@ def chart_digest(charts: Mapping[str, DataFrame]) -> DataFrame:
 
 def _publish(tables: StarSchema, outputs: Mapping[str, Callable[[], DataFrame]], folder: str) -> dict[str, DataFrame]:
     def write(name: str) -> DataFrame:
-        return replace_table(outputs[name](), f"{folder}/{name}")
+        return replace_table(outputs[name](), folder, name)
 
     stored = run_concurrently(tables.fact.sparkSession, [partial(write, name) for name in outputs])
     return dict(zip(outputs, stored, strict=True))

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldloom.functions.readings import slot_name
+from yieldloom.functions.readings import has, slot_name
 from yieldloom.functions.times import month_start, period_label
 from yieldloom.operators.quantiles import QUARTILES, merge_sketches, sketch_quantile, sketch_readings
 from yieldloom.schema import sensor_columns
-from yieldloom.sources.tables import replace_table
+from yieldloom.sources.tables import write_table
 
 # A sketch of this k takes about 20 KB, and its ranks are within 0.35% at 99% confidence, also after merging.
 SUMMARY_SKETCH_K = 800
@@ -16,14 +16,14 @@ SUMMARY_SKETCH_K = 800
 def store_monthly_summaries(feed: DataFrame, path: str) -> DataFrame:
     """Write one quantile sketch per sensor and month with known readings, and return the stored table."""
     sensors = sensor_columns(feed)
-    timed = feed.dropna(subset=["run_time"]).withColumn("month", month_start(F.col("run_time")))
+    timed = feed.where(has("run_time")).withColumn("month", month_start(F.col("run_time")))
     sketches = sketch_readings(timed, sensors, SUMMARY_SKETCH_K, ["month"]).where(F.col("known_count") > 0)
-    return replace_table(sketches.select(slot_name(sensors).alias("sensor_id"), "month", "sketch"), path)
+    return write_table(sketches.select(slot_name(sensors).alias("sensor_id"), "month", "sketch"), path)
 
 
 def quartiles_by_period(summaries: DataFrame) -> DataFrame:
     """Approximate quartiles per sensor for each month, each year and `all`, from the stored summaries alone."""
     month = F.col("month")
-    periods = summaries.withColumn("period", F.explode(F.array(period_label(month), period_label(month, "yyyy"), F.lit("all"))))
-    merged = merge_sketches(periods, ["sensor_id", "period"], SUMMARY_SKETCH_K)
+    period = F.explode(F.array(period_label(month), period_label(month, "yyyy"), F.lit("all")))
+    merged = merge_sketches(summaries.withColumn("period", period), ["sensor_id", "period"], SUMMARY_SKETCH_K)
     return merged.withColumns({name: sketch_quantile(share) for name, share in QUARTILES.items()}).drop("sketch")

@@ -40,8 +40,12 @@ class CorrectableRuns:
 
     def initialise(self, runs: DataFrame) -> None:
         """Store the original runs, unless the table exists already."""
-        original = {"issued_at": F.lit(None).cast("timestamp_ntz"), "update_id": F.lit(None).cast("long")}
-        self._snapshots.write(0, without_nans(runs, sensor_columns(runs)).withColumns(original | {"withdrawn": F.lit(False)}))
+        original = {
+            "issued_at": F.lit(None).cast("timestamp_ntz"),
+            "update_id": F.lit(None).cast("long"),
+            "withdrawn": F.lit(False),
+        }
+        self._snapshots.write(0, without_nans(runs, sensor_columns(runs)).withColumns(original))
 
     def read(self) -> DataFrame:
         """The current runs, each with the `update_id` that gave its values, null for an original."""
@@ -71,7 +75,7 @@ class CorrectableRuns:
         if effects:
             self._changes.write(self._last_version() + 1, changes.select(*current.columns))
         counts = MergeCounts(**{name: count for name, count in effects.items() if name})
-        log.info("Merged updates: %d inserted, %d replaced, %d removed", counts.inserted, counts.replaced, counts.removed)
+        log.info("Merged updates: %d inserted, %d replaced, %d removed", *counts)
         return counts
 
     def compact(self) -> None:

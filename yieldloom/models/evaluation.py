@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yieldloom.functions.readings import has
 from yieldloom.operators.ordering import running_totals
 from yieldloom.sources.scratch import checkpoint
 
@@ -16,7 +17,7 @@ def score_metrics(scored: DataFrame, by: Sequence[str] = (), threshold: float =
     ties counting half. It follows from a running count of passes over the distinct scores, without any pairs.
     """
     tallies = (
-        scored.dropna(subset=["score"])
+        scored.where(has("score"))
         .groupBy(*by, "score")
         .agg(F.count_if(F.col("passed") == 1).alias("passes"), F.count_if(F.col("passed") == 0).alias("failures"))
     )

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldloom.config import DEFAULTS, Settings
-from yieldloom.functions.readings import known_sql
+from yieldloom.functions.readings import SLOT, known_sql, long_readings
+from yieldloom.functions.stats import sample_variance
 from yieldloom.functions.times import month_start, wall_clock
 from yieldloom.operators.rolling import add_rolling_features, change_column, feature_columns
 from yieldloom.schema import RUN_ORDER, sensor_columns
@@ -35,11 +36,20 @@ class Scaling:
             for feature, mean, scale in zip(self.features, self.means, self.scales, strict=True)
         ]
 
+    @property
+    def axes(self) -> list[str]:
+        """The names of the columns that `with_axes` adds."""
+        return [f"_z{slot}" for slot in range(len(self.features))]
+
+    def with_axes(self, runs: DataFrame) -> DataFrame:
+        """Add the standardised features as the columns `axes`."""
+        named = (f"{sql} AS {axis}" for sql, axis in zip(self.standardised_sql(), self.axes, strict=True))
+        return runs.selectExpr("*", *named)
+
     def with_vector(self, runs: DataFrame, *keep: str) -> DataFrame:
         """The `keep` columns and the standardised features as the MLlib vector `features`."""
-        names = [f"_z{number}" for number in range(len(self.features))]
-        scaled = runs.selectExpr(*keep, *(f"{sql} AS {name}" for sql, name in zip(self.standardised_sql(), names, strict=True)))
-        return VectorAssembler(inputCols=names, outputCol="features").transform(scaled).select(*keep, "features")
+        assembler = VectorAssembler(inputCols=self.axes, outputCol="features")
+        return assembler.transform(self.with_axes(runs)).select(*keep, "features")
 
 
 @dataclass(frozen=True)
@@ -54,14 +64,16 @@ class TrainingSet:
     @classmethod
     def of(cls, runs: DataFrame, features: Sequence[str]) -> "TrainingSet":
         """Describe the runs in one pass."""
-
-        def each(aggregate: str) -> str:
-            return f"array({', '.join(f'coalesce({aggregate}({known_sql(name)}), 0D)' for name in features)})"
-
-        passes, failures, means, scales = runs.selectExpr(
-            "count_if(passed = 1)", "count_if(passed = 0)", each("avg"), each("stddev_samp")
-        ).first()
-        return cls(runs, passes, failures, Scaling(tuple(features), tuple(means), tuple(scales)))
+        reading, outcome = F.col("reading"), F.col("passed")
+        per_feature = long_readings(runs, features, ["passed"]).groupBy(SLOT).agg(
+            F.count_if(outcome == 1),
+            F.count_if(outcome == 0),
+            F.zeroifnull(F.avg(reading)),
+            F.zeroifnull(F.sqrt(sample_variance(reading))),
+        )
+        rows = sorted(per_feature.collect()) or [(slot, 0, 0, 0.0, 0.0) for slot in range(len(features))]
+        _, passes, failures, means, scales = zip(*rows, strict=True)
+        return cls(runs, passes[0], failures[0], Scaling(tuple(features), means, scales))
 
     @property
     def has_both_outcomes(self) -> bool:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from yieldloom.models.features import WEIGHTING, Scaling, TrainingSet
 from yieldloom.session import small_frame
-from yieldloom.sources.tables import replace_table
+from yieldloom.sources.tables import write_table
 
-TREES = 60
+TREES = 40
+RUN_SHARE_PER_TREE = 0.7
 MAX_DEPTH = 6
 # Failures are rare and heavily weighted. A leaf needs this share of the weight, so that it cannot fit just one.
 MIN_LEAF_WEIGHT_SHARE = 0.01
@@ -24,6 +25,7 @@ def forest_estimator(feature_subset: str = "sqrt") -> RandomForestClassifier:
     return RandomForestClassifier(
         weightCol="weight",
         numTrees=TREES,
+        subsamplingRate=RUN_SHARE_PER_TREE,
         maxDepth=MAX_DEPTH,
         minWeightFractionPerNode=MIN_LEAF_WEIGHT_SHARE,
         featureSubsetStrategy=feature_subset,
@@ -53,12 +55,12 @@ class ForestModel:
         return cls(Scaling(features, means, scales), trees)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the trees and the scaling of their inputs."""
+        """Write the trees and the scaling of their inputs to a new folder."""
         if self.trees:
-            self.trees.write().overwrite().save(f"{path}/trees")
+            self.trees.save(f"{path}/trees")
         columns = zip(self.scaling.features, self.scaling.means, self.scaling.scales, strict=True)
         rows = [(position, *row, self.trees is not None) for position, row in enumerate(columns)]
-        replace_table(small_frame(spark, rows, _SCALING_SCHEMA).coalesce(1), f"{path}/scaling")
+        write_table(small_frame(spark, rows, _SCALING_SCHEMA).coalesce(1), f"{path}/scaling")
 
     def score(self, runs: DataFrame, *keep: str) -> DataFrame:
         """The `keep` columns and a `score` from 0 to 1 that rises with the risk of failure."""

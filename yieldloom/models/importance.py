@@ -24,7 +24,8 @@ def sensor_importance(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     Missing readings take the sensor's mean, and constant or empty sensors have importance 0. `sensor_id` is the
     name that selection by variance gives the sensor, so important sensors without one are those it throws away.
     """
-    profile = sorted(with_sensor_ids(profile_sensors(raw, settings=settings), settings=settings).collect(), key=lambda s: s.column_name)
+    profile = with_sensor_ids(profile_sensors(raw, settings=settings), settings=settings).collect()
+    profile.sort(key=lambda sensor: sensor.column_name)
     varying = [sensor for sensor in profile if sensor.variance]
     importance = dict.fromkeys((sensor.column_name for sensor in profile), 0.0)
 

@@ -24,7 +24,8 @@ def principal_components(raw: DataFrame, components: int = 10, settings: Setting
     """The leading components' eigenvalues and loadings. Each is signed so that its largest loading is positive."""
     usable = usable_sensors(raw, settings)
     names = [sensor.column_name for sensor in usable]
-    eigenvalues, vectors = np.linalg.eigh(to_correlation(scatter_matrix(raw, names, [sensor.mean for sensor in usable])))
+    scatter = scatter_matrix(raw, names, [sensor.mean for sensor in usable])
+    eigenvalues, vectors = np.linalg.eigh(to_correlation(scatter))
     rows = []
     for component in range(1, min(components, len(names)) + 1):
         eigenvalue, vector = float(eigenvalues[-component]), vectors[:, -component]
@@ -33,9 +34,8 @@ def principal_components(raw: DataFrame, components: int = 10, settings: Setting
             (component, name, eigenvalue, eigenvalue / len(names), loading)
             for name, loading in zip(names, loadings.tolist(), strict=True)
         ]
-    return small_frame(
-        raw.sparkSession, rows, "component int, column_name string, eigenvalue double, explained_share double, loading double"
-    )
+    schema = "component int, column_name string, eigenvalue double, explained_share double, loading double"
+    return small_frame(raw.sparkSession, rows, schema)
 
 
 def stepwise_selection(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from yieldloom.models.features import WEIGHTING, Scaling, TrainingSet
 from yieldloom.session import small_frame
-from yieldloom.sources.tables import replace_table
+from yieldloom.sources.tables import write_table
 
 # The loss is the balanced mean log loss plus this multiple of the sum of squared coefficients.
 RIDGE_PENALTY = 0.005
@@ -49,18 +49,18 @@ class LogisticModel:
         return cls(Scaling(features, means, scales), coefficients, intercepts[0])
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model as a table with each feature's scaling and coefficient."""
+        """Write the model as a new table with each feature's scaling and coefficient."""
         columns = zip(self.scaling.features, self.scaling.means, self.scaling.scales, self.coefficients, strict=True)
         rows = [(position, *row, self.intercept) for position, row in enumerate(columns)]
-        replace_table(small_frame(spark, rows, _TABLE_SCHEMA).coalesce(1), path)
+        write_table(small_frame(spark, rows, _TABLE_SCHEMA).coalesce(1), path)
 
     @property
     def log_odds(self) -> Column:
         """The log odds of failure as a native expression, usable on batches and streams alike."""
         if self.intercept is None:
             return F.lit(None).cast("double")
-        terms = (f"({weight!r}D) * {sql}" for weight, sql in zip(self.coefficients, self.scaling.standardised_sql(), strict=True))
-        return F.expr(" + ".join(terms)) + self.intercept
+        terms = zip(self.coefficients, self.scaling.standardised_sql(), strict=True)
+        return F.expr(" + ".join(f"({weight!r}D) * {sql}" for weight, sql in terms)) + self.intercept
 
     def score(self, runs: DataFrame, *keep: str) -> DataFrame:
         """The `keep` columns and the probability of failure as `score`."""

@@ -11,7 +11,7 @@ from yieldloom.models.features import Scaling, TrainingSet
 from yieldloom.operators.covariance import scatter_matrix, to_correlation
 from yieldloom.schema import sensor_columns
 from yieldloom.session import small_frame
-from yieldloom.sources.tables import replace_table
+from yieldloom.sources.tables import write_table
 
 # The 99.9% point of the chi-square distribution with twelve degrees of freedom.
 TWELVE_SENSOR_LIMIT = 32.909
@@ -41,13 +41,14 @@ class NormalOperation:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "NormalOperation":
         """Read a model written by `save`."""
-        _, sensors, means, covariance = zip(*sorted(spark.read.schema(_TABLE_SCHEMA).parquet(path).collect()), strict=True)
+        rows = sorted(spark.read.schema(_TABLE_SCHEMA).parquet(path).collect())
+        _, sensors, means, covariance = zip(*rows, strict=True)
         return cls(sensors, means, np.array(covariance))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write one row per sensor with its mean and its row of the covariance matrix."""
         rows = zip(range(len(self.sensors)), self.sensors, self.means, self.covariance.tolist(), strict=True)
-        replace_table(small_frame(spark, rows, _TABLE_SCHEMA).coalesce(1), path)
+        write_table(small_frame(spark, rows, _TABLE_SCHEMA).coalesce(1), path)
 
     def score(self, runs: DataFrame, limit: float = TWELVE_SENSOR_LIMIT) -> DataFrame:
         """Each run's squared Mahalanobis distance as `score`, and whether it is `flagged` for exceeding `limit`.
@@ -60,10 +61,12 @@ class NormalOperation:
             scored = runs.withColumn("score", F.lit(None).cast("double"))
         else:
             scaling = Scaling(self.sensors, self.means, tuple(np.sqrt(np.diag(self.covariance)).tolist()))
-            standardised = (f"{sql} AS z{slot}" for slot, sql in enumerate(scaling.standardised_sql()))
-            axes = (" + ".join(f"({weight!r}D) * z{slot}" for slot, weight in enumerate(row) if weight) for row in whitening.tolist())
-            score = F.expr(" + ".join(f"pow({axis}, 2)" for axis in axes))
-            scored = runs.selectExpr("run_id", "missing_readings", *standardised).withColumn("score", score)
+            decorrelated = (
+                " + ".join(f"({weight!r}D) * {axis}" for weight, axis in zip(row, scaling.axes, strict=True) if weight)
+                for row in whitening.tolist()
+            )
+            score = F.expr(" + ".join(f"pow({coordinate}, 2)" for coordinate in decorrelated))
+            scored = scaling.with_axes(runs).withColumn("score", score)
         flagged = F.coalesce(F.col("score") > limit, F.lit(False))
         return scored.select("run_id", "missing_readings", "score", flagged.alias("flagged"))
 

@@ -8,7 +8,7 @@ on all runs, with one aggregation per step. That usually takes two or three pass
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldloom.analysis.failures import outcome_counts
@@ -16,7 +16,7 @@ from yieldloom.functions.readings import constant_array
 from yieldloom.functions.stats import percentage
 from yieldloom.models.features import TrainingSet, hashed_share
 from yieldloom.schema import sensor_columns
-from yieldloom.sources.tables import replace_table
+from yieldloom.sources.tables import write_table
 
 SEED_SAMPLE_ROWS = 5000
 SEED_STARTS = 30
@@ -34,37 +34,48 @@ def find_regimes(runs: DataFrame, summary_path: str, regimes: int = 4) -> DataFr
     """
     sensors = sensor_columns(runs)
     history = TrainingSet.of(runs, sensors)
-    axes = [f"_z{slot}" for slot in range(len(sensors))]
-    points = runs.withColumns(dict(zip(axes, map(F.expr, history.scaling.standardised_sql()), strict=True)))
+    points, axes = history.scaling.with_axes(runs), history.scaling.axes
+    labelled, means = _refine(points, axes, _seed_centres(points, axes, history, regimes), regimes)
 
-    centres = _seed_centres(points, axes, history, regimes)
+    summary = labelled.groupBy("regime").agg(*outcome_counts(), *(F.avg(sensor).alias(sensor) for sensor in sensors))
+    write_table(summary.withColumn("failure_rate_pct", percentage(F.col("failures"), F.col("runs"))), summary_path)
+    distance = F.get(_squared_distances(axes, means), F.col("regime") - 1)
+    return labelled.select("run_id", "regime", distance.alias("squared_distance"))
+
+
+def _refine(points: DataFrame, axes: Sequence[str], centres: np.ndarray, regimes: int) -> tuple[DataFrame, np.ndarray]:
+    """Lloyd's steps over all runs. Returns the runs with their `regime`, and the regimes' means in that order."""
+    mean = F.array(*map(F.avg, axes)).alias("mean")
     for _ in range(MAX_STEPS):
         assigned = _assign(points, axes, centres)
-        clusters = assigned.groupBy("cluster").agg(F.count("*").alias("size"), F.array(*map(F.avg, axes)).alias("mean")).collect()
-        clusters.sort(key=lambda cluster: (-cluster.size, cluster.cluster))
-        ids, means = [cluster.cluster for cluster in clusters], np.array([cluster.mean for cluster in clusters]).reshape(-1, len(axes))
+        clusters = assigned.groupBy("cluster").agg(F.count("*").alias("size"), mean).collect()
+        clusters.sort(key=lambda row: (-row.size, row.cluster))
+        largest_first = [row.cluster for row in clusters]
+        means = np.array([row.mean for row in clusters]).reshape(-1, len(axes))
         extra = _farthest_point(points, axes, means) if 0 < len(means) < regimes else []
-        if not extra and np.square(means - centres[ids]).sum(axis=1).max(initial=0) <= SETTLED_SHIFT:
+        if not extra and np.square(means - centres[largest_first]).sum(axis=1).max(initial=0) <= SETTLED_SHIFT:
             break
         centres = np.vstack([means, *extra])
-
-    labelled = assigned.withColumn("regime", F.array_position(constant_array(ids, "int"), F.col("cluster")).cast("int"))
-    summary = labelled.groupBy("regime").agg(*outcome_counts(), *(F.avg(sensor).alias(sensor) for sensor in sensors))
-    replace_table(summary.withColumn("failure_rate_pct", percentage(F.col("failures"), F.col("runs"))), summary_path)
-    distance = F.element_at(F.expr(_distances_sql(axes, means)), F.col("regime"))
-    return labelled.select("run_id", "regime", distance.alias("squared_distance"))
+    regime = F.array_position(constant_array(largest_first, "int"), F.col("cluster")).cast("int")
+    return assigned.withColumn("regime", regime), means
 
 
-def _distances_sql(axes: Sequence[str], centres: np.ndarray) -> str:
-    sums = (" + ".join(f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(axes, centre, strict=True)) for centre in centres.tolist())
-    return f"CAST(array({', '.join(sums)}) AS ARRAY<DOUBLE>)"
+def _squared_distances(axes: Sequence[str], centres: np.ndarray) -> Column:
+    """An array of a run's squared distance to each centre."""
+    sums = (
+        " + ".join(f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(axes, centre, strict=True))
+        for centre in centres.tolist()
+    )
+    return F.expr(f"CAST(array({', '.join(sums)}) AS ARRAY<DOUBLE>)")
 
 
 def _assign(points: DataFrame, axes: Sequence[str], centres: np.ndarray) -> DataFrame:
     """Add the index of the nearest centre as `cluster`, and the squared `distance` to it."""
-    measured = points.withColumn("_distances", F.expr(_distances_sql(axes, centres)))
-    nearest = F.array_min("_distances")
-    return measured.withColumns({"distance": nearest, "cluster": (F.array_position("_distances", nearest) - 1).cast("int")})
+    return (
+        points.withColumn("_distances", _squared_distances(axes, centres))
+        .withColumn("distance", F.array_min("_distances"))
+        .withColumn("cluster", (F.array_position("_distances", F.col("distance")) - 1).cast("int"))
+    )
 
 
 def _farthest_point(points: DataFrame, axes: Sequence[str], centres: np.ndarray) -> list[list[float]]:
@@ -93,7 +104,9 @@ def _seed_centres(points: DataFrame, axes: Sequence[str], history: TrainingSet,
     return min(starts, key=lambda start: start[0])[1]
 
 
-def _weighted_k_means(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
+def _weighted_k_means(
+    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> tuple[float, np.ndarray]:
     """The cost and centres of one k-means++ start."""
     centres, odds, nearest = [], weights, np.inf
     while len(centres) < k and odds.any():
@@ -104,7 +117,8 @@ def _weighted_k_means(points: np.ndarray, weights: np.ndarray, k: int, random: n
     centres, labels = np.array(centres), None
     for _ in range(MAX_STEPS):
         previous = labels
-        _, labels = np.unique((np.square(centres).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1), return_inverse=True)
+        closest = (np.square(centres).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
+        _, labels = np.unique(closest, return_inverse=True)
         if np.array_equal(labels, previous):
             break
         members = (labels == np.arange(labels.max() + 1)[:, None]) * weights

@@ -1,15 +1,16 @@
 """Train, test and choose failure models. Every model is judged on runs later than those it learned from."""
 
 import logging
-from collections.abc import Mapping
 from datetime import date
 from functools import partial, reduce
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldloom.config import DEFAULTS, Settings
+from yieldloom.functions.readings import has
 from yieldloom.models.evaluation import balanced_log_loss, score_metrics
 from yieldloom.models.features import (
     UNDERSAMPLING,
@@ -24,7 +25,7 @@ from yieldloom.models.forest import ForestModel
 from yieldloom.models.logistic import LogisticModel
 from yieldloom.schema import sensor_columns
 from yieldloom.session import run_concurrently, small_frame
-from yieldloom.sources.tables import replace_table
+from yieldloom.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
@@ -37,10 +38,20 @@ _SELECTION_SCHEMA = (
 )
 
 
+class _Validation(NamedTuple):
+    """How a candidate did over the folds on which it could be measured."""
+
+    folds: int = 0
+    mean_auc: float | None = None
+    worst_auc: float | None = None
+    mean_precision: float | None = None
+    mean_recall: float | None = None
+
+
 def train_and_test(runs: DataFrame, family: str, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Train one of `MODEL_FAMILIES` on all but the last three months, and score those with the saved copy.
 
-    Writes `model`, `scores` and `metrics` under `folder`, and returns the scores: `run_id`, `passed`, `score`.
+    Writes `model`, `scores` and `metrics` under a new `folder`, and returns `run_id`, `passed` and `score`.
     """
     spark = runs.sparkSession
     table, features = feature_table(runs, settings)
@@ -48,8 +59,8 @@ def train_and_test(runs: DataFrame, family: str, folder: str, settings: Settings
     MODEL_FAMILIES[family].fit(TrainingSet.of(earlier, features)).save(spark, f"{folder}/model")
 
     model = MODEL_FAMILIES[family].load(spark, f"{folder}/model")
-    scores = replace_table(model.score(held_out, "run_id", "passed"), f"{folder}/scores")
-    metrics = replace_table(score_metrics(scores), f"{folder}/metrics").first()
+    scores = write_table(model.score(held_out, "run_id", "passed"), f"{folder}/scores")
+    metrics = write_table(score_metrics(scores), f"{folder}/metrics").first()
     log.info("Held-out %s model: AUC %s, precision %s, recall %s", family, *metrics)
     return scores
 
@@ -99,15 +110,15 @@ def select_model(runs: DataFrame, folder: str, months: int = 3, settings: Settin
         scores = MODEL_FAMILIES[family].fit(training[month], balancing).score(folds[month][1], "passed")
         return scores.withColumns({"model": F.lit(family), "balancing": F.lit(balancing), "month": F.lit(month)})
 
-    scored = run_concurrently(spark, [partial(score_fold, *candidate, month) for candidate in candidates for month in folds])
-    results = _average_over_folds(reduce(DataFrame.unionByName, scored)) if scored else {}
-    best = max((candidate for candidate in candidates if candidate in results), key=lambda c: results[c][1], default=None)
+    trials = [partial(score_fold, *candidate, month) for candidate in candidates for month in folds]
+    results = _average_over_folds(reduce(DataFrame.unionByName, run_concurrently(spark, trials))) if trials else {}
+    best = max(sorted(results), key=lambda candidate: results[candidate].mean_auc, default=None)
     if best:
         family, balancing = best
         MODEL_FAMILIES[family].fit(TrainingSet.of(table, features), balancing).save(spark, f"{folder}/{family}")
-        log.info("Selected the %s model with %s: mean AUC %.3f", family, balancing, results[best][1])
-    rows = [(*candidate, *results.get(candidate, (0, None, None, None, None)), candidate == best) for candidate in candidates]
-    return replace_table(small_frame(spark, rows, _SELECTION_SCHEMA).coalesce(1), f"{folder}/comparison")
+        log.info("Selected the %s model with %s: mean AUC %.3f", family, balancing, results[best].mean_auc)
+    rows = [(*candidate, *results.get(candidate, _Validation()), candidate == best) for candidate in candidates]
+    return write_table(small_frame(spark, rows, _SELECTION_SCHEMA).coalesce(1), f"{folder}/comparison")
 
 
 def _monthly_folds(runs: DataFrame, months: int) -> dict[str, tuple[DataFrame, DataFrame]]:
@@ -119,8 +130,10 @@ def _monthly_folds(runs: DataFrame, months: int) -> dict[str, tuple[DataFrame, D
     }
 
 
-def _average_over_folds(scored: DataFrame) -> Mapping[tuple[str, str], tuple]:
-    """By (model, balancing): the folds that could be measured, mean and worst AUC, mean precision and recall."""
-    folds = score_metrics(scored, ["model", "balancing", "month"]).dropna(subset=["auc"])
-    averages = folds.groupBy("model", "balancing").agg(F.count("*"), F.avg("auc"), F.min("auc"), F.avg("precision"), F.avg("recall"))
-    return {(row.model, row.balancing): tuple(row[2:]) for row in averages.collect()}
+def _average_over_folds(scored: DataFrame) -> dict[tuple[str, str], _Validation]:
+    """The validation result of each (model, balancing)."""
+    folds = score_metrics(scored, ["model", "balancing", "month"]).where(has("auc"))
+    averages = folds.groupBy("model", "balancing").agg(
+        F.count("*"), F.avg("auc"), F.min("auc"), F.avg("precision"), F.avg("recall")
+    )
+    return {(family, balancing): _Validation(*figures) for family, balancing, *figures in averages.collect()}

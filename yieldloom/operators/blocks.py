@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from yieldloom.functions.readings import count_true
 from yieldloom.session import rows_per_task
 
 HOME = "_home_block"
@@ -30,6 +31,7 @@ MIN_BLOCK_ROWS = 500
 MIN_SAMPLES_PER_BLOCK = 64
 MAX_OVERLAP_SHARE = 0.05
 
+_KEY = "_sort_key"
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -99,20 +101,23 @@ def cut_into_blocks(
     stride = max(MIN_SAMPLES_PER_BLOCK, math.ceil((lookback + lookahead) / MAX_OVERLAP_SHARE))
     stride = min(stride, max(1, math.ceil(total / wanted)))
 
-    shifts = {HOME: 0, FIRST: lookahead, LAST: -lookback}
     sampled = {}
     if wanted > 1:
         sample = rows.select(*key).sample(min(1.0, wanted * stride / total), seed=0)
-        sampled = _keys_by_rank(sample, stride, {shift % stride for shift in shifts.values()})
-    starts = [rank for rank in range(stride, wanted * stride, stride) if rank in sampled]
+        sampled = _keys_by_rank(sample, stride, {shift % stride for shift in (-lookback, 0, lookahead)})
+    starts = [rank for rank in range(stride, wanted * stride, stride) if rank + lookahead in sampled]
 
-    for name, shift in shifts.items():
-        if name != HOME and shift == 0:
-            rows = rows.withColumn(name, F.col(HOME))
-            continue
-        ranks = (max(0, start + shift) for start in starts)
-        rows = _count_cuts_reached(rows, key, [sampled[rank] for rank in ranks if rank in sampled], name)
-    return Blocks(rows, tuple(series), tuple(order), len(starts) + 1)
+    def cuts(shift: int) -> list[str]:
+        return [sampled[max(0, start + shift)] for start in starts]
+
+    located = _locate(rows.withColumn(_KEY, F.struct(*key)), cuts(0))
+    # An overlap reaches beyond the adjacent block only if blocks are tiny.
+    early, late = _key_array(located, cuts(-lookback)), _key_array(located, cuts(lookahead))
+    home = F.col(HOME)
+    ahead = [F.col(_KEY) >= F.get(early, home + step) for step in range(math.ceil(lookback / stride))]
+    behind = [F.col(_KEY) < F.get(late, home - 1 - step) for step in range(math.ceil(lookahead / stride))]
+    reach = {FIRST: home - count_true(behind), LAST: home + count_true(ahead)}
+    return Blocks(located.withColumns(reach).drop(_KEY), tuple(series), tuple(order), len(starts) + 1)
 
 
 def _keys_by_rank(sample: DataFrame, stride: int, remainders: set[int]) -> dict[int, str]:
@@ -125,14 +130,15 @@ def _keys_by_rank(sample: DataFrame, stride: int, remainders: set[int]) -> dict[
     return dict(picked.select("rank", F.to_json("key", _EXACT_JSON)).collect())
 
 
-def _count_cuts_reached(rows: DataFrame, key: list[str], cuts: list[str], name: str) -> DataFrame:
-    """Add the number of sorted `cuts` at or below each row's key, by binary search with one step per level."""
-    level_type = ArrayType(rows.select(*key).schema)
-    row_key = F.struct(*key)
-    rows = rows.withColumn(name, F.lit(0))
+def _locate(keyed: DataFrame, cuts: list[str]) -> DataFrame:
+    """Add `HOME`, the number of sorted `cuts` at or below a row's key, by binary search with one step per level."""
+    keyed = keyed.withColumn(HOME, F.lit(0))
     for depth in reversed(range(len(cuts).bit_length())):
         step = 1 << depth
-        level = F.from_json(F.lit(f"[{','.join(cuts[step - 1 :: 2 * step])}]"), level_type, _EXACT_JSON)
-        reached = F.when(row_key >= F.get(level, F.col(name)), 1).otherwise(0)
-        rows = rows.withColumn(name, F.col(name) * 2 + reached)
-    return rows
+        midpoint = F.get(_key_array(keyed, cuts[step - 1 :: 2 * step]), F.col(HOME))
+        keyed = keyed.withColumn(HOME, F.col(HOME) * 2 + F.when(F.col(_KEY) >= midpoint, 1).otherwise(0))
+    return keyed
+
+
+def _key_array(keyed: DataFrame, keys: list[str]) -> Column:
+    return F.from_json(F.lit(f"[{','.join(keys)}]"), ArrayType(keyed.schema[_KEY].dataType), _EXACT_JSON)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldloom.functions.readings import SLOT, long_readings, readings_array
-from yieldloom.session import spread
+from yieldloom.session import consolidate, spread
 
 CENTRE_SAMPLE_ROWS = 400
 
@@ -32,19 +32,10 @@ def pairwise_correlations(runs: DataFrame, sensors: Sequence[str]) -> DataFrame:
 
     names = ["n", "sum_ab", "sum_a", "sum_b", "sum_aa", "sum_bb"]
     totals = _summed_products(runs, sensors, _typical_readings(runs, sensors), names, products).where("a < b")
-    return totals.selectExpr(
-        "a",
-        "b",
-        "CAST(n AS BIGINT) AS shared_runs",
-        "n * sum_ab - sum_a * sum_b AS together",
-        "n * sum_aa - sum_a * sum_a AS spread_a",
-        "n * sum_bb - sum_b * sum_b AS spread_b",
-    ).selectExpr(
-        "a",
-        "b",
-        "shared_runs",
-        "if(spread_a > 0 AND spread_b > 0, greatest(-1D, least(1D, together / sqrt(spread_a) / sqrt(spread_b))), NULL) AS r",
-    )
+    spread_a, spread_b = F.expr("n * sum_aa - sum_a * sum_a"), F.expr("n * sum_bb - sum_b * sum_b")
+    r = F.expr("n * sum_ab - sum_a * sum_b") / F.sqrt(spread_a) / F.sqrt(spread_b)
+    defined = F.when((spread_a > 0) & (spread_b > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    return totals.select("a", "b", F.col("n").cast("long").alias("shared_runs"), defined.alias("r"))
 
 
 def scatter_matrix(runs: DataFrame, columns: Sequence[str], means: Sequence[float]) -> np.ndarray:
@@ -96,5 +87,5 @@ def _summed_products(
             yield pa.record_batch([a.astype("int32"), b.astype("int32"), *totals[:, a, b]], names=["a", "b", *names])
 
     schema = ", ".join(["a int", "b int", *(f"{name} double" for name in names)])
-    partial = spread(runs.select(readings_array(columns).alias("readings"))).mapInArrow(multiply, schema)
-    return partial.groupBy("a", "b").agg(*(F.sum(name).alias(name) for name in names))
+    packed = consolidate(spread(runs.select(readings_array(columns).alias("readings"))))
+    return packed.mapInArrow(multiply, schema).groupBy("a", "b").agg(*(F.sum(name).alias(name) for name in names))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from yieldloom.config import DEFAULTS, Settings
+from yieldloom.functions.readings import has
 from yieldloom.functions.times import MICROS_PER_SECOND, micros_between, time_bucket
 
 
@@ -20,7 +21,7 @@ def activity_spans(
     """Per series and time bucket with runs: `first_time`, `last_time` and any further aggregate `measures`."""
     bucket = time_bucket(F.col("run_time"), settings.gap_micros).alias("bucket")
     return (
-        runs.dropna(subset=[*series, "run_time"])
+        runs.where(has(*series, "run_time"))
         .groupBy(*series, bucket)
         .agg(F.min("run_time").alias("first_time"), F.max("run_time").alias("last_time"), *measures)
     )

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldloom.functions.readings import SLOT, missing_mask, readings_array
+from yieldloom.functions.readings import SLOT, has, missing_mask, readings_array
 from yieldloom.functions.times import epoch_micros
 from yieldloom.operators.blocks import BLOCK, HOME, LAST, Blocks
 from yieldloom.schema import quoted
@@ -85,10 +85,13 @@ def gather_with_known_edges(blocks: Blocks, sensors: Sequence[str]) -> DataFrame
         .selectExpr(*blocks.series, BLOCK, SLOT, f"inline({points})")
         .selectExpr(*blocks.series, BLOCK, f"at AS {time}", f"id AS {run}", *readings)
     )
-    return blocks.gather(checkpoint(lent))
+    # A later join would infer this filter for one of its sides only, and the two could then not share a shuffle.
+    return blocks.gather(checkpoint(lent)).where(has(*blocks.series))
 
 
-def add_neighbours(gathered: DataFrame, blocks: Blocks, columns: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+def add_neighbours(
+    gathered: DataFrame, blocks: Blocks, columns: Sequence[str], within: Sequence[str] = ()
+) -> DataFrame:
     """Add what `Neighbours` needs for each of `columns`, optionally `within` further partition columns.
 
     Spark prunes the window expressions that end up unused.

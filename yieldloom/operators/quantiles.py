@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from yieldloom.functions.readings import SLOT, known_sql, long_readings
 from yieldloom.operators.joins import join_lookup
 from yieldloom.operators.ordering import running_totals
-from yieldloom.session import rows_per_task
+from yieldloom.session import consolidate, rows_per_task
 from yieldloom.sources.scratch import checkpoint
 
 QUARTILES = {"q1": Fraction(1, 4), "median": Fraction(1, 2), "q3": Fraction(3, 4)}
@@ -33,7 +33,8 @@ def sketch_readings(runs: DataFrame, sensors: Sequence[str], k: int, by: Sequenc
     """One KLL `sketch` of the known readings, and their exact `known_count`, per group and sensor slot."""
     sketches = ", ".join(f"kll_sketch_agg_double({known_sql(sensor)}, {k})" for sensor in sensors)
     partial = (
-        runs.withColumn("_merge_group", F.spark_partition_id() % MERGE_GROUPS)
+        consolidate(runs)
+        .withColumn("_merge_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy(*by, "_merge_group")
         .agg(F.expr(f"array({sketches})").alias("_sketches"))
         .select(*by, F.posexplode_outer("_sketches").alias(SLOT, "sketch"))
@@ -86,16 +87,18 @@ def order_statistics(
         .agg(F.count("reading").alias("_count"))
     )
 
+    # A bracket holds at most its two margins plus the sketch's error at both ends.
+    order = ["_value", "_lumped"]
     largest_group = brackets.agg(F.max("known_count")).first()[0] or 0
     if largest_group * 4 * BRACKET_MARGIN * len(near) <= rows_per_task(runs.sparkSession):
-        totals = counts.withColumn("_through", F.sum("_count").over(Window.partitionBy(*group).orderBy("_value", "_lumped")))
+        totals = counts.withColumn("_through", F.sum("_count").over(Window.partitionBy(*group).orderBy(*order)))
     else:
-        totals = running_totals(checkpoint(counts), ["_value", "_lumped"], {"_through": F.col("_count")}, group)
+        totals = running_totals(checkpoint(counts), order, {"_through": F.col("_count")}, group)
 
     missed = F.raise_error("a quantile sketch exceeded its error margin; running the job again draws a new one")
     value = F.when(F.col("_lumped"), missed).otherwise(F.col("_value"))
-    first_rank = F.col("_through") - F.col("_count")
-    picks = (F.max(F.when((first_rank <= rank) & (rank < F.col("_through")), value)).alias(name) for name, rank in ranks.items())
+    first_rank, last_rank = F.col("_through") - F.col("_count"), F.col("_through") - 1
+    picks = (F.max(F.when(rank.between(first_rank, last_rank), value)).alias(name) for name, rank in ranks.items())
     return totals.groupBy(*group, "known_count").agg(*picks)
 
 

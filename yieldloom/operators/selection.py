@@ -121,5 +121,5 @@ def with_sensor_ids(profile: DataFrame, by: Sequence[str] = (), settings: Settin
 def select_sensors(profile: DataFrame, settings: Settings = DEFAULTS) -> Selection:
     """Fetch the selection from an ungrouped profile. It must be known before the extract can be planned."""
     ranked = with_sensor_ids(profile, settings=settings).select("sensor_id", "column_name", "variance").collect()
-    kept = sorted((SelectedSensor(*row) for row in ranked if row.sensor_id), key=lambda s: (len(s.sensor_id), s.sensor_id))
+    kept = sorted(SelectedSensor(*row) for row in ranked if row.sensor_id)
     return Selection(tuple(kept), SELECTION_RULE.format(percent=settings.max_missing * 100, candidates=len(ranked)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldloom.config import DEFAULTS, Settings
-from yieldloom.functions.readings import passed, without_nans
+from yieldloom.functions.readings import has, passed, without_nans
 from yieldloom.operators.blocks import cut_into_blocks, own_rows
 from yieldloom.operators.fill import filled_flag, interpolate
 from yieldloom.operators.neighbours import gather_with_known_edges
@@ -18,7 +18,7 @@ def split_unplaceable(runs: DataFrame, series: Sequence[str] = ()) -> tuple[Data
     """Separate the runs that have a place in a series from those that lack one, which get a `reason`."""
     required = [*series, "run_time"]
     reason = F.coalesce(*(F.when(F.col(column).isNull(), f"missing {column}") for column in required))
-    return runs.dropna(subset=required), runs.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return runs.where(has(*required)), runs.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
 def recode_feed(feed: DataFrame, series: Sequence[str] = (), settings: Settings = DEFAULTS) -> DataFrame:

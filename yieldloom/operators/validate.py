@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldloom.config import DEFAULTS, Settings
+from yieldloom.functions.readings import has
 from yieldloom.functions.times import duration_text
 from yieldloom.operators.gaps import activity_spans, with_idle_time
 from yieldloom.operators.outliers import count_outliers, exact_fences
@@ -32,9 +33,10 @@ def quality_log(
     result has the `series` columns, `check_name`, `severity`, `finding_count` and `action_text`. A check that
     finds nothing leaves no row.
     """
-    if series:
-        runs = runs.dropna(subset=list(series))
-    findings = _time_findings(runs, series, settings).unionByName(_reading_findings(runs, sensors, series, settings))
+    runs = runs.where(has(*series))
+    findings = _time_findings(runs, series, settings)
+    if sensors:
+        findings = findings.unionByName(_reading_findings(runs, sensors, series, settings))
     return findings.where(F.col("finding_count") > 0)
 
 
@@ -44,7 +46,11 @@ def _time_findings(runs: DataFrame, series: Sequence[str], settings: Settings) -
     totals = (
         with_idle_time(spans, series, settings)
         .groupBy(*series)
-        .agg(F.sum("extra_runs").alias("extra_runs"), F.count_if("is_gap").alias("gaps"), F.max("idle_micros").alias("longest"))
+        .agg(
+            F.sum("extra_runs").alias("extra_runs"),
+            F.count_if("is_gap").alias("gaps"),
+            F.max("idle_micros").alias("longest"),
+        )
     )
     largest_gap = F.concat(F.lit(GAP_ACTION_PREFIX), duration_text(F.col("longest")))
     findings = F.array(

@@ -10,13 +10,15 @@ from yieldloom.sources.tables import read_table
 
 def failure_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failure probabilities that a class-weighted logistic regression gives the last three months' runs."""
-    scores = training.train_and_test(read_table(spark, data_dir, "stored_runs"), "logistic", new_folder(spark, "logistic"))
+    runs = read_table(spark, data_dir, "stored_runs")
+    scores = training.train_and_test(runs, "logistic", new_folder(spark, "logistic"))
     return scores.withColumnRenamed("score", "failure_probability")
 
 
 def failure_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failure scores that a class-weighted random forest gives the last three months' runs."""
-    scores = training.train_and_test(read_table(spark, data_dir, "stored_runs"), "forest", new_folder(spark, "forest"))
+    runs = read_table(spark, data_dir, "stored_runs")
+    scores = training.train_and_test(runs, "forest", new_folder(spark, "forest"))
     return scores.withColumnRenamed("score", "failure_score")
 
 

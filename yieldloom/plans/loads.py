@@ -5,17 +5,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yieldloom.config import Settings
 from yieldloom.jobs import elt, etl
 from yieldloom.jobs.extract import extract, summarise_export
 from yieldloom.jobs.incremental import IncrementalFacts
 from yieldloom.jobs.upsert import CorrectableRuns
 from yieldloom.operators.transform import fill_and_derive, recode_feed, split_unplaceable
 from yieldloom.plans.workspace import new_store, stored_tables
+from yieldloom.schema import sensor_columns
 from yieldloom.session import spread
 from yieldloom.sources.csv_export import ExportFormat, write_export
 from yieldloom.sources.csv_lines import parse_delivery
 from yieldloom.sources.scratch import new_folder
-from yieldloom.sources.store import QUARANTINE_TABLE, StarSchema, Store, in_time_ranges
+from yieldloom.sources.store import QUARANTINE_TABLE, StarSchema, in_time_ranges
 from yieldloom.sources.tables import read_table
 
 
@@ -31,9 +33,10 @@ def etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def etl_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the dirty CSV files with the whole batch job, and return each stored reading with its source column."""
     store = new_store(spark)
-    selection = etl.load_delivery(read_table(spark, data_dir, "csv_lines"), store).selection
+    etl.load_delivery(read_table(spark, data_dir, "csv_lines"), store, settings=Settings(min_sensors=0))
     tables = store.read()
-    readings = tables.fact.unpivot(["run_id", "run_time", "passed"], selection.sensor_ids, "sensor_id", "reading")
+    sensors = sensor_columns(tables.fact)
+    readings = tables.fact.unpivot(["run_id", "run_time", "passed"], sensors, "sensor_id", "reading")
     # The dimension has one row per selected sensor.
     named = readings.join(F.broadcast(tables.sensors), "sensor_id")
     return named.select(F.col("run_id").alias("line_id"), "sensor_id", "source_column", "run_time", "reading", "passed")
@@ -88,6 +91,11 @@ def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.replace_table("readings", delivery.readings())
 
 
+def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered line that a load would reject, whole and with the reason, to send back to its supplier."""
+    return parse_delivery(read_table(spark, data_dir, "csv_lines")).quarantine
+
+
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of every delivered file before loading it."""
     return parse_delivery(read_table(spark, data_dir, "csv_lines")).audit()

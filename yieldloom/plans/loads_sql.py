@@ -35,6 +35,10 @@ _FIELDS = f"""(
 
 CSV_INGEST = f"SELECT line_id, column_name, file_name, run_time, reading, passed FROM {_FIELDS}"
 
+CSV_QUARANTINE = f"""
+SELECT line_id, file_name, if(len(fields) > len(header), 'overlong_line', 'bad_time_line') AS reason, line_text
+FROM {_LINES} WHERE run_time IS NULL AND NOT is_header AND fields <> ['']"""
+
 CSV_FILE_AUDIT = f"""
 SELECT file_name, CAST(max(len(header)) AS INTEGER) AS header_fields,
        count(*) FILTER (kind = 'blank') AS blank_lines, count(*) FILTER (kind = 'overlong') AS overlong_lines,

@@ -31,7 +31,8 @@ def failure_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failure_rate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly failure rate broken down from the whole plant to sites and tools."""
-    return failures.failure_rate_rollup(read_table(spark, data_dir, "tool_runs"), read_table(spark, data_dir, "fab_tools"))
+    feed, tools = read_table(spark, data_dir, "tool_runs"), read_table(spark, data_dir, "fab_tools")
+    return failures.failure_rate_rollup(feed, tools)
 
 
 def failure_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

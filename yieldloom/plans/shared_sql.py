@@ -24,13 +24,14 @@ def cells(source: str) -> str:
     return f"(SELECT * FROM {source} UNPIVOT INCLUDE NULLS (reading FOR sensor_id IN ({each('{s}')})))"
 
 
-NAN_FREE = each("if(isnan({s}), NULL, {s}) AS {s}")
+# DuckDB can fold `isnan` to false from Parquet statistics, which leave NaN out.
+NAN_FREE = each("if(isfinite({s}), {s}, NULL) AS {s}")
 FEED = f"(SELECT * REPLACE ({NAN_FREE}), {PASSED} AS passed FROM tool_runs)"
 TIMED_FEED = f"(SELECT * FROM {FEED} WHERE run_time IS NOT NULL)"
 TOOL_FEED = f"(SELECT * FROM {TIMED_FEED} WHERE tool_id IS NOT NULL)"
 
 WIDE_CELLS = f"""(
-    SELECT run_id, run_time, {PASSED} AS passed, column_name, if(isnan(raw), NULL, raw) AS reading
+    SELECT run_id, run_time, {PASSED} AS passed, column_name, if(isfinite(raw), raw, NULL) AS reading
     FROM (SELECT run_id, run_time, pass_fail, COLUMNS('^s[0-9]+$') FROM wide_runs)
     UNPIVOT INCLUDE NULLS (raw FOR column_name IN (COLUMNS('^s[0-9]+$'))))"""
 

@@ -17,6 +17,7 @@ DEFAULT_ROWS_PER_TASK = 2_000_000
 BROADCAST_BYTES_KEY = "spark.yieldloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_CONCURRENT_JOBS = 8
+MIN_SUMMARY_TASKS = 8192
 
 
 def build_session(app_name: str = "yieldloom", options: dict[str, str] | None = None) -> SparkSession:
@@ -49,6 +50,11 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores) if frame.rdd.getNumPartitions() * 2 <= cores else frame
 
 
+def consolidate(frame: DataFrame) -> DataFrame:
+    """Let each task read many splits of a huge input, for work that emits a large summary per task."""
+    return frame.coalesce(max(MIN_SUMMARY_TASKS, 4 * frame.sparkSession.sparkContext.defaultParallelism))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A DataFrame of a few local rows. Passing them through Arrow avoids starting Python workers."""
     schema = StructType.fromDDL(ddl)

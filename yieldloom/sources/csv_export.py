@@ -5,7 +5,7 @@ For deliveries whose files have differing headers or broken lines, see `csv_line
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, NumericType, StringType, StructField, StructType
 
@@ -15,6 +15,8 @@ from yieldloom.schema import RUN_COLUMNS, quoted
 # Keeps written files small enough for one task, since a file with quoted line breaks cannot be split.
 ROWS_PER_FILE = 50_000
 
+_DIALECT = {"header": True, "escape": '"'}
+
 
 @dataclass(frozen=True)
 class ExportFormat:
@@ -92,13 +94,13 @@ def write_export(raw: DataFrame, path: str, export: ExportFormat = STANDARD_FORM
     """Write raw runs as a new folder of CSV files, and return the schema with which to read them."""
     rows = (raw if export.id_column else raw.drop("run_id")).withColumnsRenamed(export.headers)
     time_pattern = export.time_pattern or "yyyy-MM-dd HH:mm:ss.SSSSSS"
-    rows.write.options(header=True, escape='"', timestampNTZFormat=time_pattern, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    rows.write.options(**_DIALECT, timestampNTZFormat=time_pattern, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
     text_columns = {field.name for field in rows.schema if not isinstance(field.dataType, NumericType)}
     return _file_schema(rows.columns, text_columns, export)
 
 
-def _reader(spark: SparkSession, export: ExportFormat):
-    return spark.read.options(header=True, escape='"', multiLine=export.multiline)
+def _reader(spark: SparkSession, export: ExportFormat) -> DataFrameReader:
+    return spark.read.options(**_DIALECT, multiLine=export.multiline)
 
 
 def _file_schema(names: list[str], text_columns: set[str], export: ExportFormat) -> StructType:

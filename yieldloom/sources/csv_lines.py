@@ -107,7 +107,8 @@ class Delivery:
             F.count("*").alias("fields"),
         )
         named = self.headers.select(F.explode("header").alias("column_name")).where(self._is_measured())
-        columns = named.groupBy("column_name").agg(F.count("*").alias("files")).join(kinds, "column_name", "left").fillna(0)
+        files = named.groupBy("column_name").agg(F.count("*").alias("files"))
+        columns = files.join(kinds, "column_name", "left").fillna(0)
         text_fields = F.col("fields") - F.col("missing_fields") - F.col("numeric_fields")
         inferred_type = F.when(text_fields > 0, "string").otherwise("double")
         return columns.withColumns({"text_fields": text_fields, "inferred_type": inferred_type}).drop("fields")
@@ -121,7 +122,9 @@ def parse_delivery(lines: DataFrame, export: ExportFormat = STANDARD_FORMAT) ->
 
     A line is a run unless it has more fields than the header or no real time. A short line lacks its last fields.
     """
-    firsts = lines.groupBy("file_name").agg(F.min("line_id").alias("header_id"), F.min_by("line_text", "line_id").alias("text"))
+    firsts = lines.groupBy("file_name").agg(
+        F.min("line_id").alias("header_id"), F.min_by("line_text", "line_id").alias("text")
+    )
     names = F.transform(F.split("text", ","), lambda name: F.trim(name))
     headers = checkpoint(firsts.select("file_name", "header_id", names.alias("header")))
 

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yieldloom.sources.tables import write_table
+
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
@@ -37,6 +39,4 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 def stage(frame: DataFrame, label: str) -> DataFrame:
     """Compute a large intermediate once, as Parquet, so that later passes read only the columns they need."""
-    folder = new_folder(frame.sparkSession, label)
-    frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    return write_table(frame, new_folder(frame.sparkSession, label))

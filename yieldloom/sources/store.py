@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from yieldloom.functions.times import period_label, wall_clock
 from yieldloom.schema import RUN_ORDER
 from yieldloom.sources import files
-from yieldloom.sources.tables import read_with_recorded_schema, record_schema, replace_table
+from yieldloom.sources.tables import claim_table, read_with_recorded_schema, record_schema, replace_table
 
 FACT_TABLE = "fact_process_readings"
 SENSOR_TABLE = "dim_sensor"
@@ -52,7 +52,8 @@ class MonthlyTable:
     """
 
     spark: SparkSession
-    path: str
+    root: str
+    name: str
 
     def replace(self, runs: DataFrame) -> None:
         """Write the runs in place of all earlier months.
@@ -61,8 +62,9 @@ class MonthlyTable:
         Otherwise every task writes a file for every month.
         """
         ordered = runs.withColumn("month", period_label(F.col("run_time"))).sortWithinPartitions("month", *RUN_ORDER)
-        ordered.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").parquet(self.path)
-        record_schema(ordered, self.path)
+        path = claim_table(self.spark, self.root, self.name)
+        ordered.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").parquet(path)
+        record_schema(ordered, path)
 
     def read(self) -> DataFrame:
         """All stored runs."""
@@ -70,7 +72,7 @@ class MonthlyTable:
 
     def read_with_month(self) -> DataFrame:
         """All stored runs, with their `month` (yyyy-MM)."""
-        return read_with_recorded_schema(self.spark, self.path)
+        return read_with_recorded_schema(self.spark, f"{self.root}/{self.name}")
 
     def between(self, start: datetime, end: datetime) -> DataFrame:
         """The runs at or after `start` and strictly before `end`."""
@@ -94,7 +96,7 @@ class Store:
     @property
     def fact(self) -> MonthlyTable:
         """The fact table."""
-        return MonthlyTable(self.spark, f"{self.root}/{FACT_TABLE}")
+        return MonthlyTable(self.spark, self.root, FACT_TABLE)
 
     def load(self, tables: StarSchema, quarantine: DataFrame | None = None) -> None:
         """Replace the three tables, and the rows set aside from them if there is a `quarantine`."""
@@ -115,20 +117,21 @@ class Store:
     def reconcile(self) -> DataFrame:
         """Count what is stored: each month of the fact table, with its time span and failures, and the others whole."""
         tables = self.read()
-        described = self.fact.read_with_month().groupBy(F.lit(FACT_TABLE).alias("table_name"), F.col("month").alias("slice")).agg(
+        months = self.fact.read_with_month().withColumn("table_name", F.lit(FACT_TABLE))
+        described = months.groupBy("table_name", F.col("month").alias("slice")).agg(
             F.count("*").alias("row_count"),
             F.min("run_time").alias("first_time"),
             F.max("run_time").alias("last_time"),
             F.count_if(F.col("passed") == 0).alias("failures"),
         )
         for name, table in ((SENSOR_TABLE, tables.sensors), (QUALITY_TABLE, tables.quality_log)):
-            whole = table.agg(F.lit(name).alias("table_name"), F.lit("all").alias("slice"), F.count("*").alias("row_count"))
+            whole = table.selectExpr(f"'{name}' AS table_name", "'all' AS slice", "count(*) AS row_count")
             described = described.unionByName(whole, allowMissingColumns=True)
         return described
 
     def replace_table(self, name: str, frame: DataFrame) -> DataFrame:
         """Replace one unpartitioned table and return it as stored."""
-        return replace_table(frame, f"{self.root}/{name}")
+        return replace_table(frame, self.root, name)
 
     def read_table(self, name: str) -> DataFrame:
         """One unpartitioned table."""

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from yieldloom.sources import files
 
 _SCHEMA_FILE = "_schema.json"
+_OWNERSHIP_FOLDER = "_tables"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,12 +16,32 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def replace_table(frame: DataFrame, path: str) -> DataFrame:
-    """Write a table in place of its earlier contents, and return it as stored."""
+def write_table(frame: DataFrame, path: str) -> DataFrame:
+    """Write a new table and return it as stored. It is an error if the path exists."""
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def replace_table(frame: DataFrame, root: str, name: str) -> DataFrame:
+    """Write the table `name` under `root` in place of its earlier contents, and return it as stored."""
+    path = claim_table(frame.sparkSession, root, name)
     frame.write.mode("overwrite").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def claim_table(spark: SparkSession, root: str, name: str) -> str:
+    """The path of a table that may be replaced, because it is new or was created by this package.
+
+    A mistyped root must not cost anyone their data, so any other folder of that name is refused.
+    """
+    path, mark = f"{root}/{name}", f"{root}/{_OWNERSHIP_FOLDER}/{name}"
+    if not files.exists(spark, mark):
+        if files.exists(spark, path):
+            raise FileExistsError(f"{path} was not written by yieldloom and will not be replaced")
+        files.write_text(spark, mark, "")
+    return path
+
+
 def record_schema(frame: DataFrame, path: str) -> None:
     """Keep a partitioned table's schema in its folder. Without rows, such a table has no file to take it from."""
     files.write_text(frame.sparkSession, f"{path}/{_SCHEMA_FILE}", frame.schema.json())

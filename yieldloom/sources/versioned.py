@@ -1,6 +1,7 @@
 """Parquet output for jobs that write batch after batch and may be stopped at any moment."""
 
 import re
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -10,16 +11,17 @@ from yieldloom.sources import files
 
 VERSION = "version"
 
-_VERSION_FOLDER = re.compile(rf"/{VERSION}=(\d+)/([^/]+)$")
+_SUCCESS_MARK = re.compile(rf"(?P<folder>.*/{VERSION}=(?P<version>\d+)/attempt=[^/]+)/_SUCCESS")
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """One folder per batch, `<path>/version=<n>`, which counts once Spark has put its `_SUCCESS` file there.
+    """One folder per batch, `<path>/version=<n>/attempt=<id>`, which counts once it holds Spark's `_SUCCESS` file.
 
-    A batch that stops halfway is invisible and is overwritten by its retry. A batch that is replayed after it
-    finished is skipped. Finished versions never change, so a batch can safely read the ones before it. There
-    must be only one writer.
+    An attempt that stops halfway stays invisible, and its retry gets a folder of its own. A batch that is
+    replayed after it finished is skipped. Nothing is ever changed or deleted, so a batch can safely read the
+    ones before it. There must be only one writer.
     """
 
     spark: SparkSession
@@ -27,39 +29,42 @@ class VersionedTable:
 
     def versions(self, before: int | None = None) -> list[int]:
         """The finished versions in ascending order, optionally only those below `before`."""
-        finished = sorted(version for version, _ in self._entries("_SUCCESS"))
-        return [version for version in finished if before is None or version < before]
+        return sorted(version for version in self._folders() if before is None or version < before)
 
-    def write(self, version: int, frame: DataFrame, partition_by: str | None = None) -> None:
-        """Store a batch's output, unless that version is already finished."""
-        if files.matching_paths(self.spark, f"{self._folder(version)}/_SUCCESS"):
-            return
-        options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        frame.write.options(**options).parquet(self._folder(version), mode="overwrite", partitionBy=partition_by)
+    def write(self, version: int, frame: DataFrame, partition_by: str | None = None) -> bool:
+        """Store a batch's output unless that version is already finished, and say whether it was written."""
+        if self._folders(str(version)):
+            return False
+        folder = f"{self.path}/{VERSION}={version}/attempt={uuid.uuid4()}"
+        frame.write.options(**_WRITE_OPTIONS).parquet(folder, partitionBy=partition_by)
+        return True
 
     def read(self, versions: Iterable[int] | None = None) -> DataFrame:
-        """The rows of the given versions, by default all finished ones, with their `version`."""
-        return self._read([self._folder(version) for version in (self.versions() if versions is None else versions)])
+        """The rows of the given finished versions, by default all, with their `version`."""
+        folders = self._folders()
+        return self._read([folders[version] for version in (folders if versions is None else versions)])
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The rows of the newest version, for a table whose versions are whole snapshots."""
         return self.read(self.versions(before)[-1:]).drop(VERSION)
 
-    def latest_partitions(self, column: str, only: Iterable[str] | None = None, before: int | None = None) -> DataFrame:
+    def latest_partitions(self, column: str, only: Iterable[str] | None = None) -> DataFrame:
         """The newest copy of each partition, for a table whose versions hold only the partitions that changed."""
-        finished = set(self.versions(before))
-        newest = {name: version for version, name in sorted(self._entries(f"{column}=*")) if version in finished}
+        versions = {folder: version for version, folder in self._folders().items()}
+        copies = (path.rsplit("/", 1) for path in files.matching_paths(self.spark, f"{self.path}/*/*/{column}=*"))
+        finished = sorted((versions[folder], name, folder) for folder, name in copies if folder in versions)
+        newest = {name: f"{folder}/{name}" for _, name, folder in finished}
+        if not newest:
+            return self.latest().drop(column)
         wanted = newest.keys() if only is None else newest.keys() & {f"{column}={value}" for value in only}
-        return self._read([f"{self._folder(newest[name])}/{name}" for name in sorted(wanted)]).drop(VERSION, column)
+        return self._read([newest[name] for name in sorted(wanted)]).drop(VERSION, column)
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
             raise FileNotFoundError(f"{self.path} holds no finished batch with such rows")
-        return self.spark.read.option("basePath", self.path).parquet(*folders)
+        return self.spark.read.option("basePath", self.path).parquet(*folders).drop("attempt")
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/{VERSION}={version}"
-
-    def _entries(self, pattern: str) -> list[tuple[int, str]]:
-        matches = map(_VERSION_FOLDER.search, files.matching_paths(self.spark, f"{self.path}/{VERSION}=*/{pattern}"))
-        return [(int(match[1]), match[2]) for match in matches if match]
+    def _folders(self, version_pattern: str = "*") -> dict[int, str]:
+        """The folder of each finished version."""
+        marks = files.matching_paths(self.spark, f"{self.path}/{VERSION}={version_pattern}/attempt=*/_SUCCESS")
+        return {int(match["version"]): match["folder"] for match in map(_SUCCESS_MARK.fullmatch, marks) if match}

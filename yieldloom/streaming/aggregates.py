@@ -1,11 +1,13 @@
 """Jobs that keep a summary current as runs stream in, however late and in whatever order they come."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from yieldloom.analysis.failures import outcome_counts
-from yieldloom.functions.readings import passed, per_sensor
+from yieldloom.functions.readings import has, passed, per_sensor
 from yieldloom.functions.stats import rounded_percentage
 from yieldloom.functions.times import wall_clock
 from yieldloom.operators.gaps import activity_spans, gaps_between
@@ -22,13 +24,13 @@ class DailyFailureRate(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         days = (
-            stream.dropna(subset=["tool_id", "run_time"])
+            stream.where(has("tool_id", "run_time"))
             .withColumn("passed", passed(self.settings))
             .groupBy("tool_id", F.col("run_time").cast("date").alias("run_day"))
             .agg(*outcome_counts())
             .withColumn("failure_rate_pct", rounded_percentage(F.col("failures"), F.col("runs")))
         )
-        return self._checkpointed(days, "update").foreachBatch(lambda changed, batch_id: self._table("days").write(batch_id, changed))
+        return self._checkpointed(days, "update").foreachBatch(partial(self._store_aggregate, "days"))
 
     def read(self) -> DataFrame:
         return latest_per_key(self._table("days").read(), ["tool_id", "run_day"], [VERSION]).drop(VERSION)
@@ -38,13 +40,14 @@ class ToolPauses(StreamJob):
     """Each tool's freshness gaps. They are derived anew from its activity spans, so late runs can close them."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self._checkpointed(activity_spans(stream, ["tool_id"], self.settings), "complete").foreachBatch(self._store)
+        spans = activity_spans(stream, ["tool_id"], self.settings)
+        return self._checkpointed(spans, "complete").foreachBatch(self._store)
 
     def read(self) -> DataFrame:
         return self._table("gaps").latest()
 
     def _store(self, spans: DataFrame, batch_id: int) -> None:
-        self._table("gaps").write(batch_id, gaps_between(spans, ["tool_id"], self.settings).drop("gap_micros"))
+        self._store_aggregate("gaps", gaps_between(spans, ["tool_id"], self.settings).drop("gap_micros"), batch_id)
 
 
 class SensorSelection(StreamJob):
@@ -57,7 +60,7 @@ class SensorSelection(StreamJob):
         return self._table("profile").latest()
 
     def _store(self, profile: DataFrame, batch_id: int) -> None:
-        self._table("profile").write(batch_id, with_sensor_ids(profile, settings=self.settings))
+        self._store_aggregate("profile", with_sensor_ids(profile, settings=self.settings), batch_id)
 
 
 class QualityCounters(StreamJob):
@@ -68,7 +71,7 @@ class QualityCounters(StreamJob):
     """
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self._checkpointed(stream.dropna(subset=["run_time"])).foreachBatch(self.process_batch)
+        return self._checkpointed(stream.where(has("run_time"))).foreachBatch(self.process_batch)
 
     def read(self) -> DataFrame:
         totals = self._table("increments").read().groupBy("run_day", "check_name", F.lit(SEVERITY).alias("severity"))
@@ -84,9 +87,17 @@ class QualityCounters(StreamJob):
             times = times.join(seen.read(earlier).where(in_span), "run_time", "left_anti")
         seen.write(batch_id, times)
 
-        day = F.col("run_time").cast("date")
-        counts = per_sensor(runs.withColumn("run_day", day), sensor_columns(runs), {"cases": "count_if({} IS NULL)"}, ["run_day"])
-        missing = counts.select("run_day", F.concat(F.lit(NULL_CHECK_PREFIX), "sensor_id").alias("check_name"), "cases")
-        signed = runs.select("run_time", F.lit(1).alias("sign")).union(seen.read([batch_id]).select("run_time", F.lit(-1)))
-        duplicates = signed.groupBy(day.alias("run_day")).agg(F.lit(DUPLICATE_CHECK).alias("check_name"), F.sum("sign").alias("cases"))
-        self._table("increments").write(batch_id, missing.unionByName(duplicates).where(F.col("cases") > 0))
+        increments = _missing_by_day(runs).unionByName(_duplicates_by_day(runs, seen.read([batch_id])))
+        self._table("increments").write(batch_id, increments.where(F.col("cases") > 0))
+
+
+def _missing_by_day(runs: DataFrame) -> DataFrame:
+    dated = runs.withColumn("run_day", F.col("run_time").cast("date"))
+    counts = per_sensor(dated, sensor_columns(runs), {"cases": "count_if({} IS NULL)"}, ["run_day"])
+    return counts.select("run_day", F.concat(F.lit(NULL_CHECK_PREFIX), "sensor_id").alias("check_name"), "cases")
+
+
+def _duplicates_by_day(runs: DataFrame, new_times: DataFrame) -> DataFrame:
+    signed = runs.selectExpr("run_time", "1 AS sign").union(new_times.selectExpr("run_time", "-1 AS sign"))
+    days = signed.groupBy(F.col("run_time").cast("date").alias("run_day"))
+    return days.agg(F.lit(DUPLICATE_CHECK).alias("check_name"), F.sum("sign").alias("cases"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from yieldloom.functions.readings import without_nans
+from yieldloom.functions.readings import has, without_nans
 from yieldloom.operators.blocks import cut_into_blocks, own_rows
 from yieldloom.operators.neighbours import Neighbours, add_neighbours, gather_with_known_edges
 from yieldloom.operators.rolling import feature_expressions
@@ -25,7 +25,7 @@ class LiveFeatures(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         sensors = sensor_columns(stream)[: self.settings.n_feature_sensors]
-        runs = stream.dropna(subset=["tool_id"]).select("run_id", "tool_id", "arrived_at", *sensors)
+        runs = stream.where(has("tool_id")).select("run_id", "tool_id", "arrived_at", *sensors)
         return self._checkpointed(without_nans(runs, sensors)).foreachBatch(self.process_batch)
 
     def read(self) -> DataFrame:

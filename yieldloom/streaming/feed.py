@@ -1,14 +1,17 @@
 """The file feed that the streaming jobs read, and a way to backfill them from a stored table."""
 
 from collections.abc import Callable
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 
-def read_feed(spark: SparkSession, inbox: str, schema: StructType | str, max_files_per_batch: int | None = None) -> DataFrame:
+def read_feed(
+    spark: SparkSession, inbox: str, schema: StructType | str, max_files_per_batch: int | None = None
+) -> DataFrame:
     """Follow a folder into which Parquet files with the declared schema are delivered."""
     limit = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
     return spark.readStream.schema(schema).options(**limit).parquet(inbox)
@@ -22,16 +25,19 @@ def catch_up(writer: DataStreamWriter) -> None:
 def backfill(
     table: DataFrame, clock: str, inbox: str, job: Callable[[DataFrame], DataStreamWriter], instalments: int = 3
 ) -> None:
-    """Feed a stored table through a streaming job in instalments that cover equal spans of the `clock` column.
+    """Feed a stored table through a streaming job, in instalments that cover equal spans of a never-null `clock`.
 
     The job stops after each instalment and resumes from its checkpoint for the next. It thus sees them strictly
     in order, which a file source does not guarantee for files that are delivered together.
     """
-    first, last = table.agg(F.min(clock), F.max(clock)).first()
-    cuts = [] if first is None else sorted({first + (last - first) * step // instalments for step in range(1, instalments)})
-    limits = [F.lit(str(cut)).cast(table.schema[clock].dataType) for cut in cuts]
-    for after, through in zip([None, *limits], [*limits, None], strict=True):
-        instalment = table if after is None else table.where(F.col(clock) > after)
-        instalment = instalment if through is None else instalment.where((F.col(clock) <= through) | F.col(clock).isNull())
-        instalment.write.mode("append").parquet(inbox)
+    for in_span in _equal_spans(table, clock, instalments):
+        table.where(in_span).write.mode("append").parquet(inbox)
         catch_up(job(read_feed(table.sparkSession, inbox, table.schema)))
+
+
+def _equal_spans(table: DataFrame, clock: str, count: int) -> list[Column]:
+    """Conditions that divide the rows into up to `count` consecutive spans of a time or integer column."""
+    first, last = table.agg(F.min(clock), F.max(clock)).first()
+    cuts = set() if first is None else {first + (last - first) * step // count for step in range(1, count)}
+    reached = [F.col(clock) <= F.lit(str(cut)).cast(table.schema[clock].dataType) for cut in sorted(cuts)]
+    return [~earlier & current for earlier, current in pairwise([F.lit(False), *reached, F.lit(True)])]

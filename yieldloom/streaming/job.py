@@ -32,5 +32,11 @@ class StreamJob(ABC):
     def _checkpointed(self, output: DataFrame, mode: str = "append") -> DataStreamWriter:
         return output.writeStream.outputMode(mode).option("checkpointLocation", f"{self.root}/checkpoint")
 
+    def _store_aggregate(self, table: str, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch of a streaming aggregation."""
+        if not self._table(table).write(batch_id, rows):
+            # The batch is a replay. Spark only commits the aggregation's state if it is computed all the same.
+            rows.write.format("noop").mode("append").save()
+
     def _table(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/{name}")

@@ -29,7 +29,8 @@ class AppendingJob(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         output = self.output(stream)
         record_schema(output, self._path)
-        return self._checkpointed(output).format("parquet").partitionBy(*self.partition_columns).option("path", self._path)
+        sink = self._checkpointed(output).format("parquet").option("path", self._path)
+        return sink.partitionBy(*self.partition_columns)
 
     def read(self) -> DataFrame:
         return read_with_recorded_schema(self.spark, self._path)
@@ -71,7 +72,8 @@ class OutlierAlerts(AppendingJob):
         is_outlier = outlier_conditions(self._table("fences").latest(), sorted(sensor_columns(runs)))
         outliers = count_true(list(is_outlier.values()))
         names = F.concat_ws(",", *(F.when(condition, sensor) for sensor, condition in is_outlier.items()))
-        return runs.where(outliers > 0).select("run_id", "tool_id", "run_time", outliers.alias("outliers"), names.alias("sensors"))
+        alerts = runs.where(outliers > 0)
+        return alerts.select("run_id", "tool_id", "run_time", outliers.alias("outliers"), names.alias("sensors"))
 
 
 class FailureScoring(AppendingJob):
@@ -83,4 +85,5 @@ class FailureScoring(AppendingJob):
 
     def output(self, runs: DataFrame) -> DataFrame:
         counted = runs.withColumn("missing_readings", missing_readings(self._model.scaling.features))
-        return self._model.score(counted, "run_id", "missing_readings").withColumnRenamed("score", "failure_probability")
+        scores = self._model.score(counted, "run_id", "missing_readings")
+        return scores.withColumnRenamed("score", "failure_probability")
