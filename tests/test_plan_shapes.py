@@ -52,6 +52,8 @@ def test_the_failure_ranking_limits_before_it_ranks(spark):
     assert plan.index("Window") < plan.index("TakeOrderedAndProject") and "EqualTo(passed,0)" in plan
 
 
-def test_all_raw_sensors_are_profiled_in_one_scan_with_partial_aggregation(spark):
+def test_profiling_reads_each_raw_sensor_once_and_aggregates_before_its_one_shuffle(spark, configure):
+    configure({"spark.sql.debug.maxToStringFields": 1000})
     plan = executed_plan(sensors.sensor_profile(spark, data_dir("sf0.001")))
-    assert plan.count("FileScan") == plan.count("- Exchange") == 1 and "partial_var_samp" in plan
+    assert sorted(re.findall(r"(s\d{3}):double", plan)) == [f"s{number:03d}" for number in range(590)]
+    assert plan.count("- Exchange") == 1 and "partial_var_samp" in plan and "Batched: false" not in plan

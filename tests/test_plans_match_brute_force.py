@@ -41,7 +41,7 @@ def test_iterative_fences_settle_where_repeated_trimming_does(spark, plant_dir):
         kept, trims, fences = feed[sensor].dropna(), 0, (None, None)
         while len(kept):
             q1, q3 = np.percentile(kept, [25, 75])
-            fences = (4 * q1 - 3 * q3, 4 * q3 - 3 * q1)
+            fences = (q1 - 3 * (q3 - q1), q3 + 3 * (q3 - q1))
             if kept.between(*fences).all():
                 break
             kept, trims = kept[kept.between(*fences)], trims + 1

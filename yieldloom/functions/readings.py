@@ -1,7 +1,8 @@
 """Expressions over sensor readings and run outcomes."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from yieldloom.schema import quoted
 # In long form, the position of a reading's sensor in the list that was unpivoted.
 SLOT = "slot"
 
+# Leaves room for a few key columns under `spark.sql.codegen.maxFields`, which is 100.
+SENSORS_PER_SCAN = 90
+
 
 def known_sql(column: str) -> str:
     """`known` as SQL text, for expressions that span hundreds of columns."""
@@ -70,19 +74,41 @@ def readings_array(sensors: Sequence[str]) -> Column:
     return F.expr(f"CAST(array({', '.join(map(quoted, sensors))}) AS ARRAY<DOUBLE>)")
 
 
-def long_readings(runs: DataFrame, sensors: Sequence[str], keep: Sequence[str | Column] = ()) -> DataFrame:
+def long_readings(
+    runs: DataFrame, sensors: Sequence[str], keep: Sequence[str | Column] = (), columnar: bool = True
+) -> DataFrame:
     """One row per run and sensor: the `keep` columns, `slot` and `reading` (null if missing).
 
     Aggregating this form by the integer slot stays inside whole-stage code generation, which Spark gives up
     on for hundreds of separate aggregates. Use `slot_name` on the aggregated rows to get the names back.
+    Unset `columnar` for a source such as CSV, which would be parsed whole for each of `in_sensor_slices`.
     """
-    packed = runs.select(*keep, readings_array(sensors).alias("_readings"))
-    # Plain posexplode would add an emptiness filter that builds every row's array a second time.
-    explode = F.posexplode_outer if sensors else F.posexplode
-    cells = packed.select(*packed.columns[:-1], explode("_readings").alias(SLOT, "reading"))
+
+    def unpivot(names: Sequence[str]) -> DataFrame:
+        packed = runs.select(*keep, readings_array(names).alias("_readings"))
+        # Plain posexplode would add an emptiness filter that builds every row's array a second time.
+        explode = "posexplode_outer" if names else "posexplode"
+        return packed.selectExpr(*map(quoted, packed.columns[:-1]), f"{explode}(_readings) AS ({SLOT}, reading)")
+
+    cells = in_sensor_slices(sensors, unpivot) if columnar else unpivot(sensors)
     return cells.withColumn("reading", known("reading"))
 
 
+def in_sensor_slices(sensors: Sequence[str], by_slot: Callable[[Sequence[str]], DataFrame]) -> DataFrame:
+    """Apply `by_slot` to slices of a long sensor list, and unite the results with their slots renumbered.
+
+    Each slice reads only its own Parquet columns, so no byte is read twice. The slices run side by side even
+    within one row group, and each is narrow enough for Spark's vectorised scan.
+    """
+    if len(sensors) <= SENSORS_PER_SCAN:
+        return by_slot(sensors)
+    slices = (
+        by_slot(sensors[start : start + SENSORS_PER_SCAN]).withColumn(SLOT, F.expr(f"{SLOT} + {start}"))
+        for start in range(0, len(sensors), SENSORS_PER_SCAN)
+    )
+    return reduce(DataFrame.union, slices)
+
+
 def per_sensor(
     runs: DataFrame, sensors: Sequence[str], measures: Mapping[str, str], by: Sequence[str] = ()
 ) -> DataFrame:

@@ -45,12 +45,15 @@ def load_export(
     settings: Settings = DEFAULTS,
 ) -> LoadSummary:
     """Replace the store's tables with a load of the CSV file or folder at `source`."""
-    return load_table(read_export(store.spark, source, export, schema), store, settings)
+    return load_table(read_export(store.spark, source, export, schema), store, settings, columnar=False)
 
 
-def load_table(raw: DataFrame, store: Store, settings: Settings = DEFAULTS) -> LoadSummary:
-    """Replace the store's tables with a load of a wide table. Runs without a time go to the quarantine."""
-    extracted = _staged(extract(raw, settings), settings)
+def load_table(raw: DataFrame, store: Store, settings: Settings = DEFAULTS, columnar: bool = True) -> LoadSummary:
+    """Replace the store's tables with a load of a wide table. Runs without a time go to the quarantine.
+
+    Unset `columnar` if the table's source cannot read one column without the others.
+    """
+    extracted = _staged(extract(raw, settings, columnar), settings)
     _, untimed = split_unplaceable(extracted.runs)
     return _validate_and_store(extracted, untimed, store, settings)
 

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldloom.config import DEFAULTS, Settings
@@ -34,9 +34,9 @@ class Extract:
         return passes, failures
 
 
-def extract(raw: DataFrame, settings: Settings = DEFAULTS) -> Extract:
+def extract(raw: DataFrame, settings: Settings = DEFAULTS, columnar: bool = True) -> Extract:
     """Extract from a wide table, whose numeric columns other than the run's own are the candidate sensors."""
-    selection = select_sensors(profile_sensors(raw, settings=settings), settings)
+    selection = select_sensors(profile_sensors(raw, settings=settings, columnar=columnar), settings)
     return _reduce(raw, selection, map(known, selection.source_columns), settings)
 
 
@@ -51,9 +51,10 @@ def extract_delivery(delivery: Delivery, settings: Settings = DEFAULTS) -> Extra
         delivery.cells()
         .withColumn("reading", to_number(field))
         .groupBy("column_name")
-        .agg(*reading_moments(), F.count_if(~is_missing(field)).alias("present"))
-        .where(F.col("present") == F.col("known_count"))
-        .withColumn("runs", F.lit(runs.count()))
+        .agg(*reading_moments(), F.count("*").alias("fields"), F.count_if(~is_missing(field)).alias("present"))
+        # The window holds one row per column. Every run has a time, so the fullest column counts the runs.
+        .withColumn("runs", F.max("fields").over(Window.partitionBy()))
+        .where(delivery.is_measured & (F.col("present") == F.col("known_count")))
     )
     selection = select_sensors(with_eligibility(moments, settings), settings)
     names = selection.source_columns
@@ -64,7 +65,7 @@ def extract_delivery(delivery: Delivery, settings: Settings = DEFAULTS) -> Extra
 
 def summarise_export(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row of headline counts, including the failures that are really missing or unknown outcome codes."""
-    selection = extract(raw, settings).selection
+    selection = select_sensors(profile_sensors(raw, settings=settings), settings)
     return raw.agg(
         F.count("*").alias("runs"),
         F.count_if(passed(settings) == 1).alias("passes"),

@@ -19,7 +19,7 @@ from yieldloom.operators.rolling import feature_columns
 from yieldloom.operators.transform import fill_and_derive, recode_feed, split_unplaceable
 from yieldloom.schema import RUN_ORDER, sensor_columns
 from yieldloom.session import run_concurrently, small_frame
-from yieldloom.sources.scratch import checkpoint
+from yieldloom.sources.scratch import checkpoint, stage
 from yieldloom.sources.versioned import VERSION, VersionedTable
 
 log = logging.getLogger(__name__)
@@ -90,14 +90,14 @@ class IncrementalFacts:
 
     def load_by_arrival_quarter(self, feed: DataFrame) -> None:
         """Load a feed by quarter of `arrived_at`, oldest first. A quarter is loaded once, so pass only whole ones."""
-        arrival = F.col("arrived_at").cast("date")
-        quarters = feed.select(F.trunc(arrival, "quarter").alias("start")).distinct().collect()
-        if not quarters and not self._facts.versions():
-            self.load_batch(0, feed)
-        for start in sorted(row.start for row in quarters):
-            since, until = (F.add_months(F.lit(start), months).cast("timestamp_ntz") for months in (0, 3))
-            batch = feed.where((F.col("arrived_at") >= since) & (F.col("arrived_at") < until))
-            self.load_batch(start.year * 100 + start.month, batch)
+        batch_id = F.expr("year(date(arrived_at)) * 10 + quarter(date(arrived_at))")
+        pending = feed.withColumn("batch", batch_id).where(~F.col("batch").isin(self._facts.versions()))
+        # One pass divides the feed, so that the passes of a batch read only its own runs.
+        batches = stage(pending, "arrivals", partition_by="batch")
+        for (number,) in sorted(batches.select("batch").distinct().collect()):
+            self.load_batch(number, batches.where(F.col("batch") == number).drop("batch"))
+        if not self._facts.versions():
+            self.load_batch(0, feed.limit(0))
 
     def load_batch(self, batch_id: int, feed: DataFrame) -> list[str]:
         """Add a batch of new runs and return the first days of the periods written. A loaded id is skipped.

@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yieldloom.functions.readings import SLOT, known_sql, long_readings
+from yieldloom.functions.readings import SLOT, in_sensor_slices, known_sql, long_readings
 from yieldloom.operators.joins import join_lookup
 from yieldloom.operators.ordering import running_totals
 from yieldloom.session import consolidate, rows_per_task
@@ -31,15 +31,14 @@ MERGE_GROUPS = 256
 
 def sketch_readings(runs: DataFrame, sensors: Sequence[str], k: int, by: Sequence[str] = ()) -> DataFrame:
     """One KLL `sketch` of the known readings, and their exact `known_count`, per group and sensor slot."""
-    sketches = ", ".join(f"kll_sketch_agg_double({known_sql(sensor)}, {k})" for sensor in sensors)
-    partial = (
-        consolidate(runs)
-        .withColumn("_merge_group", F.spark_partition_id() % MERGE_GROUPS)
-        .groupBy(*by, "_merge_group")
-        .agg(F.expr(f"array({sketches})").alias("_sketches"))
-        .select(*by, F.posexplode_outer("_sketches").alias(SLOT, "sketch"))
-    )
-    return merge_sketches(partial, [*by, SLOT], k)
+    grouped = consolidate(runs).withColumn("_merge", F.spark_partition_id() % MERGE_GROUPS).groupBy(*by, "_merge")
+
+    def sketch_side_by_side(names: Sequence[str]) -> DataFrame:
+        sketches = ", ".join(f"kll_sketch_agg_double({known_sql(name)}, {k})" for name in names)
+        wide = grouped.agg(F.expr(f"array({sketches}) AS _sketches"))
+        return wide.select(*by, F.posexplode_outer("_sketches").alias(SLOT, "sketch"))
+
+    return merge_sketches(in_sensor_slices(sensors, sketch_side_by_side), [*by, SLOT], k)
 
 
 def merge_sketches(sketches: DataFrame, by: Sequence[str], k: int) -> DataFrame:

@@ -62,13 +62,17 @@ class Selection:
         ).coalesce(1)
 
 
-def profile_sensors(raw: DataFrame, by: Sequence[str] = (), settings: Settings = DEFAULTS) -> DataFrame:
+def profile_sensors(
+    raw: DataFrame, by: Sequence[str] = (), settings: Settings = DEFAULTS, columnar: bool = True
+) -> DataFrame:
     """Per group and raw sensor (`column_name`): `runs`, the `reading_moments` and eligibility.
 
-    One scan covers all sensors, and each task shuffles one row per group and sensor. `raw` may be a stream.
+    Every reading is read once, and each task shuffles one row per group and sensor. `raw` may be a stream.
+    `columnar` is as for `long_readings`.
     """
     sensors = raw_sensor_columns(raw)
-    moments = long_readings(raw, sensors, by).groupBy(*by, SLOT).agg(F.count("*").alias("runs"), *reading_moments())
+    readings = long_readings(raw, sensors, by, columnar)
+    moments = readings.groupBy(*by, SLOT).agg(F.count("*").alias("runs"), *reading_moments())
     return with_eligibility(moments.withColumn("column_name", slot_name(sensors)).drop(SLOT), settings)
 
 

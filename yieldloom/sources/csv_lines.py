@@ -73,19 +73,25 @@ class Delivery:
         rejected = self.lines.where(F.col("run_time").isNull() & (F.col("status") != "blank_line"))
         return rejected.select("line_id", "file_name", F.col("status").alias("reason"), "line_text")
 
+    @property
+    def is_measured(self) -> Column:
+        """Whether `column_name` is neither the time nor the outcome."""
+        return ~F.col("column_name").isin(self.export.time_column, self.export.outcome_column)
+
     def cells(self, *keep: str | Column) -> DataFrame:
-        """One row per run and measured column of its file: `keep`, `column_name` and the trimmed `field`."""
+        """One row per run and column of its file: `keep`, `column_name` and the trimmed `field`."""
         runs = self.runs.select(*keep, "header", "fields")
         kept = runs.columns[:-2]
         cells = runs.select(*kept, "fields", F.posexplode_outer("header").alias("position", "column_name"))
         field = F.trim(F.get("fields", F.col("position"))).alias("field")
-        return cells.where(self._is_measured()).select(*kept, "column_name", field)
+        return cells.select(*kept, "column_name", field)
 
     def readings(self, settings: Settings = DEFAULTS) -> DataFrame:
         """The runs as typed readings in long form. A field that is not a decimal number gives a null reading."""
         cells = self.cells("line_id", "file_name", "run_time", passed(settings).alias("passed"))
         reading = to_number(F.col("field")).alias("reading")
-        return cells.select("line_id", "column_name", "file_name", "run_time", reading, "passed")
+        measured = cells.where(self.is_measured)
+        return measured.select("line_id", "column_name", "file_name", "run_time", reading, "passed")
 
     def audit(self) -> DataFrame:
         """Per file, its header width, how many lines have each status, and the period that its runs cover."""
@@ -106,16 +112,13 @@ class Delivery:
             F.count_if(is_number(field)).alias("numeric_fields"),
             F.count("*").alias("fields"),
         )
-        named = self.headers.select(F.explode("header").alias("column_name")).where(self._is_measured())
+        named = self.headers.select(F.explode("header").alias("column_name")).where(self.is_measured)
         files = named.groupBy("column_name").agg(F.count("*").alias("files"))
         columns = files.join(kinds, "column_name", "left").fillna(0)
         text_fields = F.col("fields") - F.col("missing_fields") - F.col("numeric_fields")
         inferred_type = F.when(text_fields > 0, "string").otherwise("double")
         return columns.withColumns({"text_fields": text_fields, "inferred_type": inferred_type}).drop("fields")
 
-    def _is_measured(self) -> Column:
-        return ~F.col("column_name").isin(self.export.time_column, self.export.outcome_column)
-
 
 def parse_delivery(lines: DataFrame, export: ExportFormat = STANDARD_FORMAT) -> Delivery:
     """Read every line by the header of its own file, which is the file's line with the lowest id.

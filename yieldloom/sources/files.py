@@ -1,4 +1,4 @@
-"""Small marker files and listings, through Hadoop's file system API so that any cluster storage works."""
+"""Small marker files, listings and renames, through Hadoop's file system API so that any cluster storage works."""
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +36,15 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that does not exist yet."""
+    file_system, origin = _locate(spark, source)
+    _, destination = _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(origin, destination):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that match a glob pattern."""
     file_system, location = _locate(spark, pattern)

@@ -37,6 +37,6 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame, label: str) -> DataFrame:
+def stage(frame: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute a large intermediate once, as Parquet, so that later passes read only the columns they need."""
-    return write_table(frame, new_folder(frame.sparkSession, label))
+    return write_table(frame, new_folder(frame.sparkSession, label), partition_by)

@@ -1,20 +1,23 @@
 """The file feed that the streaming jobs read, and a way to backfill them from a stored table."""
 
 from collections.abc import Callable
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from yieldloom.functions.readings import count_true
+from yieldloom.sources import files
+from yieldloom.sources.scratch import new_folder
+
 
 def read_feed(
     spark: SparkSession, inbox: str, schema: StructType | str, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow a folder into which Parquet files with the declared schema are delivered."""
+    """Follow a folder, and its subfolders, into which Parquet files with the declared schema are delivered."""
     limit = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
-    return spark.readStream.schema(schema).options(**limit).parquet(inbox)
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit).parquet(inbox)
 
 
 def catch_up(writer: DataStreamWriter) -> None:
@@ -22,22 +25,27 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def backfill(
-    table: DataFrame, clock: str, inbox: str, job: Callable[[DataFrame], DataStreamWriter], instalments: int = 3
-) -> None:
-    """Feed a stored table through a streaming job, in instalments that cover equal spans of a never-null `clock`.
+def backfill(table: DataFrame, clock: str, job: Callable[[DataFrame], DataStreamWriter], instalments: int = 3) -> None:
+    """Feed a stored table through a streaming job, in instalments that cover equal spans of the `clock` column.
 
     The job stops after each instalment and resumes from its checkpoint for the next. It thus sees them strictly
     in order, which a file source does not guarantee for files that are delivered together.
     """
-    for in_span in _equal_spans(table, clock, instalments):
-        table.where(in_span).write.mode("append").parquet(inbox)
-        catch_up(job(read_feed(table.sparkSession, inbox, table.schema)))
-
-
-def _equal_spans(table: DataFrame, clock: str, count: int) -> list[Column]:
-    """Conditions that divide the rows into up to `count` consecutive spans of a time or integer column."""
+    spark = table.sparkSession
+    folder = new_folder(spark, "backfill")
+    pending, inbox = f"{folder}/pending", f"{folder}/inbox"
+    number = count_true([F.col(clock) > cut for cut in _even_cuts(table, clock, instalments)])
+    table.withColumn("instalment", number).write.partitionBy("instalment").parquet(pending)
+    for instalment in range(instalments):
+        if files.exists(spark, f"{pending}/instalment={instalment}"):
+            files.move(spark, f"{pending}/instalment={instalment}", f"{inbox}/{instalment}")
+        else:
+            table.limit(0).write.parquet(f"{inbox}/{instalment}")
+        catch_up(job(read_feed(spark, inbox, table.schema)))
+
+
+def _even_cuts(table: DataFrame, clock: str, spans: int) -> list[Column]:
+    """The values that divide the range of a time or integer column into equal spans."""
     first, last = table.agg(F.min(clock), F.max(clock)).first()
-    cuts = set() if first is None else {first + (last - first) * step // count for step in range(1, count)}
-    reached = [F.col(clock) <= F.lit(str(cut)).cast(table.schema[clock].dataType) for cut in sorted(cuts)]
-    return [~earlier & current for earlier, current in pairwise([F.lit(False), *reached, F.lit(True)])]
+    cuts = [] if first is None else [first + (last - first) * step // spans for step in range(1, spans)]
+    return [F.lit(str(cut)).cast(table.schema[clock].dataType) for cut in cuts]
