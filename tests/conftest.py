@@ -31,16 +31,19 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture
 def configure(spark):
     """A function that sets session options for the rest of one test."""
-    changed = set()
+    originals = {}
 
     def set_options(options: dict) -> None:
-        changed.update(options)
         for key, value in options.items():
+            originals.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, str(value))
 
     yield set_options
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in originals.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture(scope="session")

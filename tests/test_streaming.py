@@ -11,15 +11,15 @@ from yieldloom.sources.tables import read_table
 from yieldloom.streaming.aggregates import DailyFailureRate, QualityCounters, ToolPauses
 from yieldloom.streaming.corrections import Corrections
 from yieldloom.streaming.features import LiveFeatures
-from yieldloom.streaming.feed import catch_up, read_feed
-from yieldloom.streaming.job import StreamJob
+from yieldloom.streaming.feed import read_feed
+from yieldloom.streaming.job import MAX_STATE_PARTITIONS, StreamJob
 from yieldloom.streaming.per_run import RunIngest
 
 EARLY = "arrived_at < TIMESTAMP_NTZ '2024-03-12'"
 
 
 def resume(job: StreamJob, schema) -> None:
-    catch_up(job.writer(read_feed(job.spark, f"{job.root}/inbox", schema)))
+    job.catch_up(read_feed(job.spark, f"{job.root}/inbox", schema))
 
 
 def deliver(job: StreamJob, runs: DataFrame) -> None:
@@ -71,6 +71,13 @@ def test_corrections_may_arrive_newest_first_and_twice(spark, odd_dir, tmp_path)
     assert_same_table(job.read().toArrow(), run_sql(loads_sql.UPSERT_RUN_UPDATES, odd_dir))
 
 
+def test_small_state_gets_few_partitions_and_the_session_keeps_its_own(spark, odd_dir, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": 5000})
+    deliver(DailyFailureRate(spark, str(tmp_path)), read_table(spark, odd_dir, "tool_runs"))
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == MAX_STATE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
 def test_late_runs_split_and_then_close_a_gap(spark, tmp_path):
     job = ToolPauses(spark, str(tmp_path))
 

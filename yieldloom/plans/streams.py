@@ -72,7 +72,7 @@ def stream_upsert_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _backfill(job: StreamJob, data_dir: str, table: str) -> None:
-    backfill(read_table(job.spark, data_dir, table), _RECEIPT_ORDER[table], job.writer)
+    backfill(read_table(job.spark, data_dir, table), _RECEIPT_ORDER[table], job)
 
 
 def _backfilled(job: StreamJob, data_dir: str, table: str) -> DataFrame:

@@ -22,7 +22,9 @@ from yieldloom.streaming.job import StreamJob
 class DailyFailureRate(StreamJob):
     """Each tool's daily failure rate. A batch stores only the days that it changed."""
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
+    keeps_state = True
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
         days = (
             stream.where(has("tool_id", "run_time"))
             .withColumn("passed", passed(self.settings))
@@ -39,7 +41,9 @@ class DailyFailureRate(StreamJob):
 class ToolPauses(StreamJob):
     """Each tool's freshness gaps. They are derived anew from its activity spans, so late runs can close them."""
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
+    keeps_state = True
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
         spans = activity_spans(stream, ["tool_id"], self.settings)
         return self._checkpointed(spans, "complete").foreachBatch(self._store)
 
@@ -53,7 +57,9 @@ class ToolPauses(StreamJob):
 class SensorSelection(StreamJob):
     """The profile of all raw sensors and the current selection. The state is a few moments per sensor."""
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
+    keeps_state = True
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return self._checkpointed(profile_sensors(stream, settings=self.settings), "complete").foreachBatch(self._store)
 
     def read(self) -> DataFrame:
@@ -70,7 +76,7 @@ class QualityCounters(StreamJob):
     are a table instead, of which a batch reads only the span that it covers. Each batch stores its increments.
     """
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return self._checkpointed(stream.where(has("run_time"))).foreachBatch(self.process_batch)
 
     def read(self) -> DataFrame:

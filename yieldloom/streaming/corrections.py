@@ -19,7 +19,7 @@ class Corrections(StreamJob):
         """The stored runs. Initialise them before the job starts."""
         return CorrectableRuns(self.spark, f"{self.root}/runs")
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return self._checkpointed(stream).foreachBatch(lambda updates, _: self.target.merge(updates))
 
     def read(self) -> DataFrame:

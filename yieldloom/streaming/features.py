@@ -23,7 +23,7 @@ class LiveFeatures(StreamJob):
     Batches must be delivered in order of `arrived_at`.
     """
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
         sensors = sensor_columns(stream)[: self.settings.n_feature_sensors]
         runs = stream.where(has("tool_id")).select("run_id", "tool_id", "arrived_at", *sensors)
         return self._checkpointed(without_nans(runs, sensors)).foreachBatch(self.process_batch)

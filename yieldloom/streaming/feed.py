@@ -1,15 +1,13 @@
 """The file feed that the streaming jobs read, and a way to backfill them from a stored table."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from yieldloom.functions.readings import count_true
 from yieldloom.sources import files
 from yieldloom.sources.scratch import new_folder
+from yieldloom.streaming.job import StreamJob
 
 
 def read_feed(
@@ -20,12 +18,7 @@ def read_feed(
     return spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit).parquet(inbox)
 
 
-def catch_up(writer: DataStreamWriter) -> None:
-    """Start a job from its checkpoint, process everything delivered so far, and stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
-
-
-def backfill(table: DataFrame, clock: str, job: Callable[[DataFrame], DataStreamWriter], instalments: int = 3) -> None:
+def backfill(table: DataFrame, clock: str, job: StreamJob, instalments: int = 3) -> None:
     """Feed a stored table through a streaming job, in instalments that cover equal spans of the `clock` column.
 
     The job stops after each instalment and resumes from its checkpoint for the next. It thus sees them strictly
@@ -41,7 +34,7 @@ def backfill(table: DataFrame, clock: str, job: Callable[[DataFrame], DataStream
             files.move(spark, f"{pending}/instalment={instalment}", f"{inbox}/{instalment}")
         else:
             table.limit(0).write.parquet(f"{inbox}/{instalment}")
-        catch_up(job(read_feed(spark, inbox, table.schema)))
+        job.catch_up(read_feed(spark, inbox, table.schema))
 
 
 def _even_cuts(table: DataFrame, clock: str, spans: int) -> list[Column]:

@@ -3,11 +3,16 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from yieldloom.config import DEFAULTS, Settings
 from yieldloom.sources.versioned import VersionedTable
 
+# Spark writes a state file per shuffle partition in every batch and never merges partitions. The state is small.
+MAX_STATE_PARTITIONS = 16
+
+_PARTITIONS_KEY = "spark.sql.shuffle.partitions"
+
 
 class StreamJob(ABC):
     """A streaming job whose output is exactly-once, through Spark's file sink or a `VersionedTable`.
@@ -16,19 +21,38 @@ class StreamJob(ABC):
     bounded by tools, sensors and the calendar. Anything that grows with the runs is kept in tables.
     """
 
+    keeps_state = False
+
     def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULTS):
         self.spark = spark
         self.root = root
         self.settings = settings
 
-    @abstractmethod
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The job over `stream`, ready to be given a trigger and started."""
+    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+        """Start from the checkpoint, with a trigger as for `DataStreamWriter.trigger`."""
+        writer = self._writer(stream).trigger(**trigger)
+        partitions = self.spark.conf.get(_PARTITIONS_KEY)
+        if not self.keeps_state or int(partitions) <= MAX_STATE_PARTITIONS:
+            return writer.start()
+        # A query copies the session's settings when it starts, so the session can have its own back at once.
+        self.spark.conf.set(_PARTITIONS_KEY, MAX_STATE_PARTITIONS)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(_PARTITIONS_KEY, partitions)
+
+    def catch_up(self, stream: DataFrame) -> None:
+        """Process everything delivered so far, and stop."""
+        self.start(stream, availableNow=True).awaitTermination()
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The stored result of all finished batches."""
 
+    @abstractmethod
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        """The job over `stream`, complete but for its trigger."""
+
     def _checkpointed(self, output: DataFrame, mode: str = "append") -> DataStreamWriter:
         return output.writeStream.outputMode(mode).option("checkpointLocation", f"{self.root}/checkpoint")
 

@@ -26,7 +26,7 @@ class AppendingJob(StreamJob):
     def output(self, runs: DataFrame) -> DataFrame:
         """The rows to append for these runs."""
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
         output = self.output(stream)
         record_schema(output, self._path)
         sink = self._checkpointed(output).format("parquet").option("path", self._path)
