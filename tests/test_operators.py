@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import at, rows, to_pandas
-from yieldloom.operators.blocks import cut_into_blocks, own_rows
+from yieldloom.operators.blocks import HOME, cut_into_blocks, own_rows
 from yieldloom.operators.joins import join_lookup, latest_per_key
 from yieldloom.operators.ordering import with_position, with_rank
 from yieldloom.operators.outliers import count_outliers, exact_fences
@@ -56,11 +56,18 @@ def test_a_tool_with_a_stuck_clock_is_spread_over_balanced_blocks(spark, configu
     runs = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, 7, id % 50) AS tool", "if(id % 3 = 0, 0, id) AS time")
     blocks = cut_into_blocks(runs, ["time", "id"], ["tool"], lookback=9, lookahead=2)
     sizes = [size for _, size in rows(blocks.gather().groupBy(F.spark_partition_id()).count())]
-    assert len(sizes) >= 28 and max(sizes) < 2 * 3000
+    assert len(sizes) == 30 and max(sizes) < 1.4 * 3000
     assert sum(sizes) < 1.1 * 90_000
     assert own_rows(blocks.gather()).count() == 90_000
 
 
+def test_no_block_is_oversized_even_among_thousands(spark, configure):
+    configure({ROWS_PER_TASK_KEY: 500})
+    blocks = cut_into_blocks(spark.range(2_000_000), ["id"])
+    sizes = blocks.rows.groupBy(HOME).count().agg(F.count("*").alias("blocks"), F.max("count").alias("largest")).first()
+    assert sizes.blocks == blocks.count == 4000 and sizes.largest < 1.5 * 500
+
+
 def test_positions_and_ranks_order_nulls_first_and_text_by_code_point(spark, configure):
     configure({ROWS_PER_TASK_KEY: 2})
     names = [None, None, "", 'B"', "a", "a", "a", "é", "ｚ", "😀"]

@@ -20,7 +20,7 @@ def write_lines(path: Path, *lines: str) -> str:
 
 
 def test_missing_marks_leave_a_column_numeric_and_stray_text_does_not(spark, tmp_path):
-    marks = ["", "NA", "null", "N/A", " 2.5 "]
+    marks = ["", "NA", "null", "#N/A", " 2.5 "]
     lines = [f"-1.0,{mark},,{'OVER' if mark == 'NA' else 1},2024-03-10 02:30:00" for mark in marks]
     raw = read_export(spark, write_lines(tmp_path / "runs.csv", "Pass/Fail,0,1,2,Time", *lines))
     assert raw_sensor_columns(raw) == ["0", "1"]

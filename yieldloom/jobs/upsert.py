@@ -60,7 +60,9 @@ class CorrectableRuns:
         candidates = without_nans(updates, sensor_columns(updates)).select(*current.columns)
         # Staged winners have a known size. If they are few, Spark broadcasts them and the runs are not shuffled.
         winners = stage(latest_per_key(candidates, ["run_id"], PRECEDENCE), "winning-updates")
-        stored = current.join(winners, "run_id", "left_semi").select(
+        # Run ids rise with receipt, so this range lets recent corrections skip the files of older runs.
+        in_reach = current.where(F.col("run_id").between(*winners.agg(F.min("run_id"), F.max("run_id")).first()))
+        stored = in_reach.join(winners, "run_id", "left_semi").select(
             "run_id", F.struct(*PRECEDENCE).alias("stored_version"), (~F.col("withdrawn")).alias("was_present")
         )
         is_newer = F.coalesce(F.struct(*PRECEDENCE) > F.col("stored_version"), F.lit(True))

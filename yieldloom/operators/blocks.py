@@ -12,6 +12,7 @@ recomputed after an executor is lost assigns it to the same block again.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ BLOCK = "_block"
 # Bounds the sample, the list of cuts and every per-block summary. Beyond it, blocks grow and spill instead.
 MAX_BLOCKS = 65_536
 MIN_BLOCK_ROWS = 500
-MIN_SAMPLES_PER_BLOCK = 64
+MIN_SAMPLES_PER_BLOCK = 128
 MAX_OVERLAP_SHARE = 0.05
 
 _KEY = "_sort_key"
@@ -94,40 +95,56 @@ def cut_into_blocks(
     a cheap, deterministic view of one.
     """
     key = [*series, *order]
-    spark = rows.sparkSession
-    total = rows.count()
-    spread = min(spark.sparkContext.defaultParallelism, total // MIN_BLOCK_ROWS)
-    wanted = min(max(1, spread, math.ceil(total / rows_per_task(spark))), MAX_BLOCKS)
-    stride = max(MIN_SAMPLES_PER_BLOCK, math.ceil((lookback + lookahead) / MAX_OVERLAP_SHARE))
-    stride = min(stride, max(1, math.ceil(total / wanted)))
-
-    sampled = {}
-    if wanted > 1:
-        sample = rows.select(*key).sample(min(1.0, wanted * stride / total), seed=0)
-        sampled = _keys_by_rank(sample, stride, {shift % stride for shift in (-lookback, 0, lookahead)})
-    starts = [rank for rank in range(stride, wanted * stride, stride) if rank + lookahead in sampled]
-
-    def cuts(shift: int) -> list[str]:
-        return [sampled[max(0, start + shift)] for start in starts]
-
-    located = _locate(rows.withColumn(_KEY, F.struct(*key)), cuts(0))
-    # An overlap reaches beyond the adjacent block only if blocks are tiny.
-    early, late = _key_array(located, cuts(-lookback)), _key_array(located, cuts(lookahead))
+    cuts = _sample_cuts(rows.select(*key), lookback, lookahead)
+    located = _locate(rows.withColumn(_KEY, F.struct(*key)), cuts.shifted(0))
+
+    early, late = (_key_array(located, cuts.shifted(shift)) for shift in (-lookback, lookahead))
     home = F.col(HOME)
-    ahead = [F.col(_KEY) >= F.get(early, home + step) for step in range(math.ceil(lookback / stride))]
-    behind = [F.col(_KEY) < F.get(late, home - 1 - step) for step in range(math.ceil(lookahead / stride))]
+    ahead = [F.col(_KEY) >= F.get(early, home + step) for step in range(cuts.blocks_spanned(lookback))]
+    behind = [F.col(_KEY) < F.get(late, home - 1 - step) for step in range(cuts.blocks_spanned(lookahead))]
     reach = {FIRST: home - count_true(behind), LAST: home + count_true(ahead)}
-    return Blocks(located.withColumns(reach).drop(_KEY), tuple(series), tuple(order), len(starts) + 1)
+    return Blocks(located.withColumns(reach).drop(_KEY), tuple(series), tuple(order), len(cuts.ranks) + 1)
 
 
-def _keys_by_rank(sample: DataFrame, stride: int, remainders: set[int]) -> dict[int, str]:
-    """Sort the bounded sample and fetch, as JSON, only the keys that can become cuts."""
-    ranked = sample.select(
-        (F.row_number().over(Window.orderBy(*sample.columns)) - 1).alias("rank"),
-        F.struct(*sample.columns).alias("key"),
+@dataclass(frozen=True)
+class _Cuts:
+    """The `ranks` in a sorted sample at which new blocks begin, and the `keys` at and around them as JSON."""
+
+    ranks: list[int]
+    keys: dict[int, str]
+
+    def shifted(self, shift: int) -> list[str]:
+        """For each cut, the sampled key that many places after it."""
+        return [self.keys[max(0, rank + shift)] for rank in self.ranks]
+
+    def blocks_spanned(self, overlap: int) -> int:
+        """How many blocks an overlap can reach into. It is more than one only if blocks are tiny."""
+        return max((math.ceil(overlap / (stop - start)) for start, stop in pairwise([0, *self.ranks])), default=0)
+
+
+def _sample_cuts(keys: DataFrame, lookback: int, lookahead: int) -> _Cuts:
+    """Sort a bounded sample of the keys, and fetch only those at and around evenly spaced ranks."""
+    spark, total = keys.sparkSession, keys.count()
+    busy_cores = min(spark.sparkContext.defaultParallelism, total // MIN_BLOCK_ROWS)
+    blocks = min(max(busy_cores, math.ceil(total / rows_per_task(spark))), MAX_BLOCKS)
+    if blocks <= 1:
+        return _Cuts([], {})
+
+    per_block = max(MIN_SAMPLES_PER_BLOCK, (lookback + lookahead) / MAX_OVERLAP_SHARE)
+    in_order = Window.orderBy(*keys.columns)
+    ranked = keys.sample(min(1.0, blocks * per_block / total), seed=0).select(
+        (F.row_number().over(in_order) - 1).cast("long").alias("rank"),
+        F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("size"),
+        F.struct(*keys.columns).alias("key"),
     )
-    picked = ranked.where((F.col("rank") % stride).isin(*remainders))
-    return dict(picked.select("rank", F.to_json("key", _EXACT_JSON)).collect())
+
+    def is_cut(offset: int) -> Column:
+        return F.expr(f"pmod((rank + {offset}) * {blocks}, size) < {blocks}")
+
+    usable = is_cut(0) & F.col("rank").between(1, F.col("size") - 1 - lookahead)
+    near_cuts = ranked.where(is_cut(0) | is_cut(lookback) | is_cut(-lookahead))
+    fetched = near_cuts.select("rank", usable.alias("is_cut"), F.to_json("key", _EXACT_JSON).alias("key")).collect()
+    return _Cuts(sorted(row.rank for row in fetched if row.is_cut), {row.rank: row.key for row in fetched})
 
 
 def _locate(keyed: DataFrame, cuts: list[str]) -> DataFrame:

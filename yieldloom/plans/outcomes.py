@@ -21,7 +21,7 @@ def chart_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs, failures and the failure rate of each production month."""
-    return failures.monthly_failure_rate(read_table(spark, data_dir, "stored_runs"))
+    return failures.monthly_failure_rate(read_table(spark, data_dir, "stored_runs")).orderBy("month")
 
 
 def failure_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

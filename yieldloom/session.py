@@ -45,9 +45,13 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a share of an input that has fewer splits than cores. Large inputs are left alone."""
+    """Give every core a share of an input that is only a few small files. Larger inputs are left alone.
+
+    The number of splits does not tell: all splits of a Parquet file but one per row group are empty.
+    """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if frame.rdd.getNumPartitions() * 2 <= cores else frame
+    is_small = frame.rdd.getNumPartitions() <= cores and len(frame.inputFiles()) * 2 <= cores
+    return frame.repartition(cores) if is_small else frame
 
 
 def consolidate(frame: DataFrame) -> DataFrame:

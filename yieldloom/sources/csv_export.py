@@ -15,6 +15,9 @@ from yieldloom.schema import RUN_COLUMNS, quoted
 # Keeps written files small enough for one task, since a file with quoted line breaks cannot be split.
 ROWS_PER_FILE = 50_000
 
+# Further marks of a missing reading that spreadsheets and dataframe libraries write.
+OTHER_MISSING_TOKENS = ("#N/A", "#N/A N/A", "#NA", "<NA>", "n/a", "None", "-NaN", "-nan")
+
 _DIALECT = {"header": True, "escape": '"'}
 
 
@@ -84,9 +87,10 @@ def infer_schema(spark: SparkSession, path: str, export: ExportFormat = STANDARD
     names = text.columns
     if absent := [header for header in export.headers.values() if header not in names]:
         raise ValueError(f"the export at {path} lacks the columns {absent}")
-    cells = text.selectExpr(f"posexplode(array({', '.join(map(quoted, names))})) AS (position, field)")
+    cells = text.selectExpr(f"posexplode_outer(array({', '.join(map(quoted, names))})) AS (position, field)")
     field = F.trim("field")
-    stray = cells.where(~is_missing(field) & ~is_number(field)).select("position").distinct()
+    readable = is_missing(field) | is_number(field) | field.isin(*OTHER_MISSING_TOKENS)
+    stray = cells.where(~readable).select("position").distinct()
     return _file_schema(names, {names[row.position] for row in stray.collect()}, export)
 
 

@@ -37,6 +37,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     # Read ids are consecutive within a split, but Spark hands splits to tasks in no particular order.
     lines = stage(lines, "csv-lines")
     splits = lines.groupBy(*split).agg(F.max("read_id").alias("last_id"), F.count("*").alias("lines"))
+    # The window holds one row per split, a list that Spark itself keeps in memory to plan the scan.
     lines_so_far = F.sum("lines").over(Window.orderBy(*split))
     shifts = checkpoint(splits.select(*split, (lines_so_far - F.col("last_id")).alias("shift")))
     numbered = join_lookup(lines, shifts, split)
