@@ -72,7 +72,7 @@ def test_an_unfinished_version_is_invisible_and_a_finished_one_is_final(spark, t
     assert rows(table.read()) == [(0, 2)]
     table.write(10, spark.range(6, 7))
     table.write(10, spark.range(7, 8))
-    assert (rows(table.latest()), rows(table.latest(before=10))) == ([(6,)], [(0,)])
+    assert (rows(table.latest()), rows(table.read_one(2))) == ([(6,)], [(0,)])
 
 
 def test_only_tables_written_by_the_package_are_replaced(spark, tmp_path):

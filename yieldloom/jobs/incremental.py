@@ -59,6 +59,14 @@ def periods_needed(period: str, coverage: Mapping[str, Coverage], lookback: int)
     return needed
 
 
+def plan_refresh(stored: dict[str, Coverage], added: dict[str, Coverage], lookback: int) -> tuple[set[str], set[str]]:
+    """The periods that the added runs may change, and the stored periods to read for recomputing those."""
+    coverage = {period: stored.get(period, Coverage()) + added.get(period, Coverage()) for period in stored | added}
+    needs = {period: periods_needed(period, coverage, lookback) for period in coverage}
+    reached = {period for period, needed in needs.items() if needed & added.keys()}
+    return reached, set().union(*(needs[period] for period in reached)) & stored.keys()
+
+
 class IncrementalFacts:
     """A fact table, partitioned by period, that takes the raw feed in numbered batches.
 
@@ -120,17 +128,13 @@ class IncrementalFacts:
                 lambda: self._quarantine.write(batch_id, untimed),
             ],
         )
-        coverage = {period: stored.get(period, Coverage()) + added.get(period, Coverage()) for period in stored | added}
-        needs = {period: periods_needed(period, coverage, self._settings.lookback) for period in coverage}
-        reached = {period for period, needed in needs.items() if needed & added.keys()}
-        inputs = set().union(*(needs[period] for period in reached)) & stored.keys()
-
+        reached, inputs = plan_refresh(stored, added, self._settings.lookback)
         revised = checkpoint(self._recompute(runs, inputs).where(F.col("period").isin(sorted(reached))))
         changed = sorted(row.period for row in revised.where("changed").select("period").distinct().collect())
         rewritten = revised.where(F.col("period").isin(changed)).drop("changed")
         # Written without partitions, a batch that has no rows still records the table's schema.
         self._facts.write(batch_id, rewritten.sortWithinPartitions("period", *RUN_ORDER), "period" if changed else None)
-        log.info("Batch %d wrote %d of %d periods", batch_id, len(changed), len(coverage))
+        log.info("Batch %d wrote %d of %d periods", batch_id, len(changed), len(stored | added))
         return changed
 
     def _record_coverage(self, batch_id: int, runs: DataFrame) -> dict[str, Coverage]:

@@ -88,8 +88,8 @@ class CorrectableRuns:
         return max(self._snapshots.versions() + self._changes.versions())
 
     def _current(self) -> DataFrame:
-        snapshot = self._snapshots.latest()
-        folded = self._snapshots.versions()[-1]
+        folded = max(self._snapshots.versions(), default=0)
+        snapshot = self._snapshots.read_one(folded)
         pending = [version for version in self._changes.versions() if version > folded]
         if not pending:
             return snapshot

@@ -18,7 +18,7 @@ def split_unplaceable(runs: DataFrame, series: Sequence[str] = ()) -> tuple[Data
     """Separate the runs that have a place in a series from those that lack one, which get a `reason`."""
     required = [*series, "run_time"]
     reason = F.coalesce(*(F.when(F.col(column).isNull(), f"missing {column}") for column in required))
-    return runs.where(has(*required)), runs.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return runs.where(has(*required)), runs.where(~has(*required)).withColumn("reason", reason)
 
 
 def recode_feed(feed: DataFrame, series: Sequence[str] = (), settings: Settings = DEFAULTS) -> DataFrame:

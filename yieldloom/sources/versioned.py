@@ -44,9 +44,13 @@ class VersionedTable:
         folders = self._folders()
         return self._read([folders[version] for version in (folders if versions is None else versions)])
 
-    def latest(self, before: int | None = None) -> DataFrame:
+    def read_one(self, version: int) -> DataFrame:
+        """The rows of one finished version, found without listing the others."""
+        return self._read(list(self._folders(str(version)).values())).drop(VERSION)
+
+    def latest(self) -> DataFrame:
         """The rows of the newest version, for a table whose versions are whole snapshots."""
-        return self.read(self.versions(before)[-1:]).drop(VERSION)
+        return self.read(self.versions()[-1:]).drop(VERSION)
 
     def latest_partitions(self, column: str, only: Iterable[str] | None = None) -> DataFrame:
         """The newest copy of each partition, for a table whose versions hold only the partitions that changed."""

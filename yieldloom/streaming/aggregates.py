@@ -93,7 +93,7 @@ class QualityCounters(StreamJob):
             times = times.join(seen.read(earlier).where(in_span), "run_time", "left_anti")
         seen.write(batch_id, times)
 
-        increments = _missing_by_day(runs).unionByName(_duplicates_by_day(runs, seen.read([batch_id])))
+        increments = _missing_by_day(runs).unionByName(_duplicates_by_day(runs, seen.read_one(batch_id)))
         self._table("increments").write(batch_id, increments.where(F.col("cases") > 0))
 
 

@@ -36,7 +36,7 @@ class LiveFeatures(StreamJob):
         features, recent = self._table("features"), self._table("recent_runs")
         sensors = sensor_columns(runs)
         lookback = self.settings.lookback
-        carried = recent.latest(before=batch_id) if recent.versions(before=batch_id) else runs.limit(0)
+        carried = recent.read_one(batch_id - 1) if batch_id else runs.limit(0)
 
         series = runs.withColumn("is_new", F.lit(True)).unionByName(carried.withColumn("is_new", F.lit(False)))
         blocks = cut_into_blocks(series, ARRIVAL_ORDER, ["tool_id"], lookback=lookback)
@@ -47,5 +47,5 @@ class LiveFeatures(StreamJob):
 
         # Spark applies a row-number limit in every task before the shuffle, so a busy tool sends only a few rows.
         age = F.row_number().over(Window.partitionBy("tool_id").orderBy(*map(F.desc, ARRIVAL_ORDER)))
-        emitted = features.read([batch_id]).select(*runs.columns).unionByName(carried)
+        emitted = features.read_one(batch_id).select(*runs.columns).unionByName(carried)
         recent.write(batch_id, emitted.withColumn("age", age).where(F.col("age") <= lookback).drop("age"))
