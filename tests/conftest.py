@@ -15,8 +15,6 @@ def spark() -> Iterator[SparkSession]:
     options = {
         "spark.master": "local[4]",
         "spark.driver.memory": "4g",
-        # The optimising JIT compiler never pays off on inputs this small.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         # A zone with daylight saving exposes any function that shifts wall-clock times.
         "spark.sql.session.timeZone": "America/New_York",
