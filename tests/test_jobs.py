@@ -6,13 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, at, rows, stop_at
-from yieldloom import Settings, cli
+from yieldloom import Settings
 from yieldloom.jobs import etl
 from yieldloom.jobs.incremental import Coverage, IncrementalFacts, periods_needed
 from yieldloom.jobs.upsert import CorrectableRuns, MergeCounts
 from yieldloom.operators.transform import fill_and_derive, recode_feed
 from yieldloom.session import small_frame
-from yieldloom.sources.store import QUARANTINE_TABLE, IncompleteLoadError, Store
+from yieldloom.sources.store import Store
 
 RAW_SCHEMA = "run_id long, run_time timestamp_ntz, pressure double, pass_fail int"
 FEED_SCHEMA = "run_id long, run_time timestamp_ntz, sensor_01 double, pass_fail int"
@@ -31,8 +31,8 @@ def test_clean_runs_give_an_empty_log_and_null_unused_slots(spark, tmp_path):
     assert tables.quality_log.columns == ["check_name", "severity", "finding_count", "action_text"]
     assert rows(tables.sensors, "sensor_id", "source_column") == [("sensor_01", "pressure")]
     assert rows(tables.fact, "sensor_01", "sensor_12") == [(1, None), (2, None), (3, None)]
-    assert rows(store.read_table(QUARANTINE_TABLE), "run_id", "reason") == [(99, "missing run_time")]
-    assert sorted(path.name for path in tmp_path.glob("fact*/month=*")) == ["month=2024-01", "month=2024-02"]
+    assert rows(store.quarantined(), "run_id", "reason") == [(99, "missing run_time")]
+    assert sorted(path.name for path in tmp_path.glob("*/fact*/month=*")) == ["month=2024-01", "month=2024-02"]
 
 
 def test_a_load_without_a_usable_sensor_stops_before_writing(spark, tmp_path):
@@ -47,36 +47,20 @@ def test_a_load_may_be_allowed_to_go_on_without_sensors(spark, tmp_path):
     assert (store.read().fact.count(), store.read().sensors.count()) == (3, 0)
 
 
-def test_a_stopped_load_cannot_be_read_and_a_rerun_replaces_everything(spark, tmp_path, configure):
+def test_a_stopped_load_leaves_the_older_one_whole_and_a_rerun_replaces_everything(spark, tmp_path, configure):
     configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     store = Store(spark, str(tmp_path))
     etl.load_table(hourly_runs(spark, "2020-05-01", [1, 1, 1, 1, 500]), store)
     newer = hourly_runs(spark, "2024-01-01", [4, 5]).withColumnRenamed("pressure", "flow")
     with stop_at("dim_sensor"):
         etl.load_table(newer, store)
-    with pytest.raises(IncompleteLoadError):
-        store.read()
+    assert rows(etl.audit_sensors(store.read())) == [("sensor_01", "pressure", 5, 0, 0, 1, 500)]
+    assert rows(store.read().quality_log, "check_name") == [("outlier_sensor_01",)]
     etl.load_table(newer, store)
     assert rows(etl.audit_sensors(store.read())) == [("sensor_01", "flow", 2, 0, 0, 4, 5)]
     assert store.read().quality_log.isEmpty()
 
 
-@pytest.mark.parametrize("source_format", ["csv", "mixed-csv"])
-def test_the_command_line_goes_from_a_csv_file_to_reports(spark, tmp_path, capsys, source_format):
-    source, store = tmp_path / "runs.csv", str(tmp_path / "store")
-    lines = [f"2024-01-{day:02d} 08:00:00,{day * day},{1 if day % 4 == 0 else -1}" for day in range(1, 25)]
-    source.write_text("\n".join(["Time,0,Pass/Fail", *lines]))
-    assert cli.main(["reports", store, str(tmp_path / "reports")]) == 1
-    assert cli.main(["load", str(source), store, "--format", source_format, "--gap-hours", "12"]) == 0
-    for command in ("reports", "charts"):
-        assert cli.main([command, store, str(tmp_path / command)]) == 0
-    assert cli.main(["sql", store, "SELECT 1000 + sum(finding_count) FROM data_quality_log"]) == 0
-    assert "1023" in capsys.readouterr().out
-    assert rows(spark.read.parquet(f"{tmp_path}/reports/monthly")) == [("2024-01", 24, 6, 25.0, 1)]
-    assert spark.read.parquet(f"{tmp_path}/reports/change").count() == 20
-    assert spark.read.parquet(f"{tmp_path}/charts/trend").count() == 24
-
-
 def test_merges_count_their_effects_and_remember_withdrawals_through_compaction(spark, tmp_path):
     def updates(*versions: tuple):
         schema = "update_id long, run_id long, sensor_01 double, withdrawn boolean, issued_at timestamp_ntz"

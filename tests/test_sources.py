@@ -1,4 +1,4 @@
-"""CSV readers, versioned output and scratch space. All file contents are made up for the tests."""
+"""CSV readers, published and versioned output and scratch space. All file contents are made up for the tests."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,8 +9,9 @@ from tests.support import at, rows
 from yieldloom.schema import raw_sensor_columns
 from yieldloom.sources.csv_export import ExportFormat, read_export
 from yieldloom.sources.csv_lines import parse_delivery, read_lines
+from yieldloom.sources.publication import Publication, PublicationError
 from yieldloom.sources.scratch import CHECKPOINT_DIR_KEY, shared_folder
-from yieldloom.sources.tables import read_table, replace_table
+from yieldloom.sources.tables import read_table
 from yieldloom.sources.versioned import VersionedTable
 
 
@@ -75,16 +76,32 @@ def test_an_unfinished_version_is_invisible_and_a_finished_one_is_final(spark, t
     assert (rows(table.latest()), rows(table.read_one(2))) == ([(6,)], [(0,)])
 
 
-def test_only_tables_written_by_the_package_are_replaced(spark, tmp_path):
-    for size in (3, 1):
-        assert replace_table(spark.range(size), str(tmp_path), "monthly").count() == size
+def test_replacing_tables_removes_nothing_and_leaves_open_readers_their_edition(spark, tmp_path):
     (tmp_path / "ranking").mkdir()
     write_lines(tmp_path / "ranking" / "notes.txt", "someone else's")
-    with pytest.raises(FileExistsError):
-        replace_table(spark.range(1), str(tmp_path), "ranking")
+    publication = Publication(spark, str(tmp_path))
+    older = publication.replace({"ranking": spark.range(3)})["ranking"]
+    publication.replace({"ranking": spark.range(1)})
+    assert (older.count(), publication.current().read("ranking").count()) == (3, 1)
     assert (tmp_path / "ranking" / "notes.txt").exists()
 
 
+def test_an_edition_counts_only_once_it_is_finished(spark, tmp_path):
+    publication = Publication(spark, str(tmp_path))
+    with pytest.raises(InterruptedError), publication.new_edition() as stopped:
+        stopped.write("monthly", spark.range(1))
+        raise InterruptedError
+    with pytest.raises(PublicationError):
+        publication.current()
+
+    publication.replace({"monthly": spark.range(2)})
+    with publication.new_edition() as under_way:
+        under_way.write("monthly", spark.range(3))
+        assert publication.current().read("monthly").count() == 2
+        assert publication.superseded() == [stopped.folder]
+    assert publication.current() == under_way and len(publication.superseded()) == 2
+
+
 def cluster_session(options: dict) -> SimpleNamespace:
     """A stand-in for a session on a cluster."""
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)

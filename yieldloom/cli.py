@@ -1,4 +1,4 @@
-"""The command line: load a store, publish its reports and charts, query it, or run a named query."""
+"""The command line: load a store, publish its reports and charts, keep tables current, or run a named query."""
 
 import argparse
 import inspect
@@ -10,16 +10,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yieldloom.config import DEFAULTS, Settings
 from yieldloom.jobs import etl, publish
+from yieldloom.jobs.incremental import IncrementalFacts
+from yieldloom.jobs.upsert import CorrectableRuns
+from yieldloom.models.training import MODEL_FAMILIES, train_and_test
 from yieldloom.plans import learning, loads, outcomes, quality, sensors, series, streams
 from yieldloom.session import build_session
 from yieldloom.sources.csv_export import STANDARD_FORMAT, ExportFormat
 from yieldloom.sources.csv_lines import read_lines
-from yieldloom.sources.store import IncompleteLoadError, Store
+from yieldloom.sources.publication import Publication, PublicationError
+from yieldloom.sources.store import Store
+from yieldloom.streaming.aggregates import DailyFailureRate, QualityCounters, ToolPauses
+from yieldloom.streaming.features import LiveFeatures
+from yieldloom.streaming.feed import feed_schema, read_feed
+from yieldloom.streaming.per_run import RunIngest
 
 log = logging.getLogger(__name__)
 
 SHOWN_ROWS = 30
 
+# The streaming jobs that need nothing but the run feed.
+STREAM_JOBS = {
+    "ingest": RunIngest,
+    "failure-rate": DailyFailureRate,
+    "quality-counters": QualityCounters,
+    "pauses": ToolPauses,
+    "features": LiveFeatures,
+}
+
+Command = Callable[[argparse.Namespace], None]
+AddCommand = Callable[[str, Command], argparse.ArgumentParser]
+
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The queries of `yieldloom.plans` by name."""
@@ -38,13 +58,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("yieldloom").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except (etl.TooFewSensorsError, IncompleteLoadError, FileExistsError) as error:
+    except (etl.TooFewSensorsError, PublicationError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     return 0
 
 
 def _load(arguments: argparse.Namespace) -> None:
+    """Extract, validate, transform and load raw runs, replacing the store's tables."""
     store = Store(build_session(), arguments.store)
     export = ExportFormat(
         arguments.time_column,
@@ -67,6 +88,7 @@ def _load(arguments: argparse.Namespace) -> None:
 
 
 def _reports(arguments: argparse.Namespace) -> None:
+    """Publish the six standard reports of a store."""
     reports = publish.publish_reports(Store(build_session(), arguments.store).read(), arguments.output)
     for name, report in reports.items():
         print(name)
@@ -74,20 +96,64 @@ def _reports(arguments: argparse.Namespace) -> None:
 
 
 def _charts(arguments: argparse.Namespace) -> None:
+    """Publish the chart datasets of a store."""
     publish.publish_charts(Store(build_session(), arguments.store).read(), arguments.output)
 
 
+def _train(arguments: argparse.Namespace) -> None:
+    """Train a failure model on a store, and test it on the last three months."""
+    train_and_test(Store(build_session(), arguments.store).read().fact, arguments.model, arguments.output)
+
+
+def _editions(arguments: argparse.Namespace) -> None:
+    """Print the folder of the current tables, or the folders that they superseded."""
+    publication = Publication(build_session(), arguments.folder)
+    for folder in publication.superseded() if arguments.superseded else [publication.current().folder]:
+        print(folder)
+
+
+def _refresh(arguments: argparse.Namespace) -> None:
+    """Add a batch of the run feed to a fact table, revising the stored rows that late runs affect."""
+    spark = build_session()
+    IncrementalFacts(spark, arguments.table).load_batch(arguments.batch, spark.read.parquet(arguments.source))
+
+
+def _merge(arguments: argparse.Namespace) -> None:
+    """Merge corrections, withdrawals and stragglers into stored raw runs."""
+    spark = build_session()
+    target = CorrectableRuns(spark, arguments.table)
+    if arguments.originals:
+        target.initialise(spark.read.parquet(arguments.originals).drop("arrived_at"))
+    target.merge(spark.read.parquet(arguments.source))
+    if arguments.compact:
+        target.compact()
+
+
+def _stream(arguments: argparse.Namespace) -> None:
+    """Run a streaming job over the run feed, resuming where it last stopped."""
+    spark = build_session()
+    job = STREAM_JOBS[arguments.job](spark, arguments.folder)
+    feed = read_feed(spark, arguments.inbox, feed_schema(arguments.sensors))
+    if arguments.every:
+        job.start(feed, processingTime=arguments.every).awaitTermination()
+    else:
+        job.catch_up(feed)
+
+
 def _sql(arguments: argparse.Namespace) -> None:
+    """Run Spark SQL over the three tables of a store."""
     spark = build_session()
     Store(spark, arguments.store).read().register_views()
     _deliver(spark.sql(arguments.statement), arguments.output)
 
 
 def _query(arguments: argparse.Namespace) -> None:
+    """Run a named query."""
     _deliver(named_queries()[arguments.name](build_session(), arguments.data_dir), arguments.output)
 
 
 def _list_queries(_: argparse.Namespace) -> None:
+    """List the named queries."""
     for name, query in named_queries().items():
         print(f"{name}: {inspect.getdoc(query)}")
 
@@ -101,14 +167,21 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="yieldloom", description=__doc__)
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, action: Callable[[argparse.Namespace], None], summary: str) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=summary, description=summary)
-        subparser.set_defaults(command=action)
+    def add(name: str, command: Command) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
         return subparser
 
-    load = command("load", _load, "extract, validate, transform and load raw runs, replacing the store's tables")
+    _add_store_commands(add)
+    _add_upkeep_commands(add)
+    _add_query_commands(add)
+    return parser
+
+
+def _add_store_commands(add: AddCommand) -> None:
+    load = add("load", _load)
     load.add_argument("source", help="a file or folder of raw runs")
     load.add_argument("store", help="the folder of the store")
     load.add_argument(
@@ -126,18 +199,44 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--max-missing", type=float, default=DEFAULTS.max_missing, help="limit on the missing share")
     load.add_argument("--gap-hours", type=float, default=DEFAULTS.gap_threshold / timedelta(hours=1))
 
-    for name, action, what in (("reports", _reports, "six standard reports"), ("charts", _charts, "chart datasets")):
-        publisher = command(name, action, f"write the {what} of a store")
-        publisher.add_argument("store", help="the folder of the store")
-        publisher.add_argument("output", help="the folder to write under")
+    reports, charts, train = add("reports", _reports), add("charts", _charts), add("train", _train)
+    for reader in (reports, charts, train):
+        reader.add_argument("store", help="the folder of the store")
+        reader.add_argument("output", help="the folder to write under")
+    train.add_argument("--model", choices=MODEL_FAMILIES, default="logistic")
+
+    editions = add("editions", _editions)
+    editions.add_argument("folder", help="a store, or the output folder of reports or charts")
+    editions.add_argument("--superseded", action="store_true", help="list what a retention job may remove")
 
-    sql = command("sql", _sql, "run Spark SQL over the three tables of a store")
+
+def _add_upkeep_commands(add: AddCommand) -> None:
+    refresh = add("refresh", _refresh)
+    refresh.add_argument("source", help="Parquet files with the new runs")
+    refresh.add_argument("table", help="the folder of the fact table")
+    refresh.add_argument("--batch", type=int, required=True, help="a rising number; a loaded one is skipped")
+
+    merge = add("merge", _merge)
+    merge.add_argument("source", help="Parquet files with the updates")
+    merge.add_argument("table", help="the folder of the stored runs")
+    merge.add_argument("--originals", help="Parquet files with the runs that a new table starts from")
+    merge.add_argument("--compact", action="store_true", help="afterwards fold all changes into a new snapshot")
+
+    stream = add("stream", _stream)
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("inbox", help="the folder into which the feed is delivered as Parquet files")
+    stream.add_argument("folder", help="the folder of the job's checkpoint and tables")
+    stream.add_argument("--sensors", type=int, default=DEFAULTS.n_sensors, help="how many sensors the feed has")
+    stream.add_argument("--every", help="keep running at this interval, such as '5 minutes', instead of catching up")
+
+
+def _add_query_commands(add: AddCommand) -> None:
+    sql = add("sql", _sql)
     sql.add_argument("store", help="the folder of the store")
     sql.add_argument("statement")
-    query = command("query", _query, "run a named query")
+    query = add("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of those listed by 'queries'")
     query.add_argument("data_dir", help="the folder of the plant's Parquet tables")
     for reader in (sql, query):
         reader.add_argument("--output", help="a new folder for the whole result; by default its first rows are shown")
-    command("queries", _list_queries, "list the named queries")
-    return parser
+    add("queries", _list_queries)

@@ -7,8 +7,7 @@ from yieldloom.config import DEFAULTS, Settings
 from yieldloom.operators.fill import filled_flag
 from yieldloom.operators.transform import fill_and_derive, recode_feed, split_unplaceable
 from yieldloom.schema import sensor_columns
-from yieldloom.sources.store import MonthlyTable
-from yieldloom.sources.tables import replace_table
+from yieldloom.sources.publication import Publication
 
 LANDED_TABLE = "landed_runs"
 CLEANED_TABLE = "cleaned_runs"
@@ -20,10 +19,11 @@ def build_layers(feed: DataFrame, root: str, settings: Settings = DEFAULTS) -> D
 
     Returns the monthly table as stored.
     """
-    timed, _ = split_unplaceable(replace_table(feed, root, LANDED_TABLE))
-    cleaned = MonthlyTable(feed.sparkSession, root, CLEANED_TABLE)
-    cleaned.replace(fill_and_derive(recode_feed(timed, settings=settings), settings=settings, flag_fills=True))
-    return replace_table(monthly_fill_effect(cleaned.read_with_month()), root, MART_TABLE)
+    with Publication(feed.sparkSession, root).new_edition() as edition:
+        timed, _ = split_unplaceable(edition.write(LANDED_TABLE, feed))
+        cleaned = edition.monthly(CLEANED_TABLE)
+        cleaned.write(fill_and_derive(recode_feed(timed, settings=settings), settings=settings, flag_fills=True))
+        return edition.write(MART_TABLE, monthly_fill_effect(cleaned.read_with_month()))
 
 
 def monthly_fill_effect(cleaned: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from yieldloom.analysis import failures, findings, sensors, trends
 from yieldloom.operators.ordering import number_few
 from yieldloom.schema import RUN_ORDER
 from yieldloom.session import run_concurrently
+from yieldloom.sources.publication import Publication
 from yieldloom.sources.store import StarSchema
-from yieldloom.sources.tables import replace_table
 
 log = logging.getLogger(__name__)
 
@@ -20,7 +20,7 @@ OPENING_RUNS = 20
 
 
 def publish_reports(tables: StarSchema, folder: str) -> dict[str, DataFrame]:
-    """Write the six standard reports under `folder`, each with its lines numbered by `position`.
+    """Replace the six standard reports under `folder`, each with its lines numbered by `position`.
 
     The tables are also registered as views for ad hoc SQL. Returns the reports as stored, by name.
     """
@@ -39,7 +39,7 @@ def publish_reports(tables: StarSchema, folder: str) -> dict[str, DataFrame]:
 
 
 def publish_charts(tables: StarSchema, folder: str) -> dict[str, DataFrame]:
-    """Write the data behind the trend, correlation, timeline and quality charts under `folder`.
+    """Replace the data behind the trend, correlation, timeline and quality charts under `folder`.
 
     Returns the datasets as stored, by name.
     """
@@ -99,10 +99,14 @@ def chart_digest(charts: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _publish(tables: StarSchema, outputs: Mapping[str, Callable[[], DataFrame]], folder: str) -> dict[str, DataFrame]:
-    def write(name: str) -> DataFrame:
-        return replace_table(outputs[name](), folder, name)
+    spark = tables.fact.sparkSession
+    with Publication(spark, folder).new_edition() as edition:
 
-    stored = run_concurrently(tables.fact.sparkSession, [partial(write, name) for name in outputs])
+        def write(name: str) -> DataFrame:
+            return edition.write(name, outputs[name]())
+
+        stored = run_concurrently(spark, [partial(write, name) for name in outputs])
+    log.info("Published %s in %s", ", ".join(outputs), edition.folder)
     return dict(zip(outputs, stored, strict=True))
 
 

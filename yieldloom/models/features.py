@@ -14,8 +14,8 @@ from yieldloom.functions.stats import sample_variance
 from yieldloom.functions.times import month_start, wall_clock
 from yieldloom.operators.rolling import add_rolling_features, change_column, feature_columns
 from yieldloom.schema import RUN_ORDER, sensor_columns
-from yieldloom.session import spread
-from yieldloom.sources.scratch import stage
+from yieldloom.session import leaves_cores_idle, spread
+from yieldloom.sources.scratch import checkpoint, stage
 
 WEIGHTING = "class_weighting"
 UNDERSAMPLING = "undersampling"
@@ -94,7 +94,12 @@ class TrainingSet:
             runs = runs.where(hashed_share("run_id") < share).withColumn("weight", F.lit(1.0))
         else:
             raise ValueError(f"balancing must be {WEIGHTING!r} or {UNDERSAMPLING!r}, not {balancing!r}")
-        return spread(self.scaling.with_vector(runs, "label", "weight"))
+        return ready_for_fitting(self.scaling.with_vector(runs, "label", "weight"))
+
+
+def ready_for_fitting(examples: DataFrame) -> DataFrame:
+    """Spread a small input over the cores once. MLlib would repeat that shuffle for its training summary."""
+    return checkpoint(spread(examples)) if leaves_cores_idle(examples) else examples
 
 
 def balancing_weight(passes: int, failures: int) -> Column:

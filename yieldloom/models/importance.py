@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldloom.config import DEFAULTS, Settings
-from yieldloom.functions.readings import constant_array, passed, readings_array
-from yieldloom.models.features import balancing_weight
+from yieldloom.functions.readings import known_sql, passed
+from yieldloom.models.features import balancing_weight, ready_for_fitting
 from yieldloom.models.forest import forest_estimator
 from yieldloom.operators.selection import profile_sensors, with_sensor_ids
-from yieldloom.session import small_frame, spread
+from yieldloom.session import small_frame
 
 # Few of the hundreds of sensors matter. Each split sees this share of them, so that it usually meets one that does.
 SENSOR_SHARE_PER_SPLIT = "0.15"
@@ -32,14 +32,13 @@ def sensor_importance(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     passes, failures = raw.agg(F.count_if(passed(settings) == 1), F.count_if(passed(settings) == 0)).first()
     if varying and passes and failures:
         names = [sensor.column_name for sensor in varying]
-        means = constant_array([sensor.mean for sensor in varying], "double")
-        imputed = F.zip_with("readings", means, lambda reading, mean: F.nanvl(F.coalesce(reading, mean), mean))
-        examples = spread(raw.select(readings_array(names).alias("readings"), passed(settings).alias("passed"))).select(
-            array_to_vector(imputed).alias("features"),
+        imputed = ", ".join(f"coalesce({known_sql(sensor.column_name)}, {sensor.mean!r}D)" for sensor in varying)
+        examples = raw.select(F.expr(f"array({imputed})").alias("readings"), passed(settings).alias("passed")).select(
+            array_to_vector(F.col("readings")).alias("features"),
             (1.0 - F.col("passed")).alias("label"),
             balancing_weight(passes, failures).alias("weight"),
         )
-        shares = forest_estimator(SENSOR_SHARE_PER_SPLIT).fit(examples).featureImportances.toArray()
+        shares = forest_estimator(SENSOR_SHARE_PER_SPLIT).fit(ready_for_fitting(examples)).featureImportances.toArray()
         importance |= zip(names, np.nan_to_num(shares).tolist(), strict=True)
 
     ranked = sorted(profile, key=lambda sensor: -importance[sensor.column_name])

@@ -6,19 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldloom.config import Settings
-from yieldloom.jobs import elt, etl
+from yieldloom.jobs import elt, etl, stages
 from yieldloom.jobs.extract import extract, summarise_export
 from yieldloom.jobs.incremental import IncrementalFacts
 from yieldloom.jobs.upsert import CorrectableRuns
-from yieldloom.operators.transform import fill_and_derive, recode_feed, split_unplaceable
 from yieldloom.plans.workspace import new_store, stored_tables
 from yieldloom.schema import sensor_columns
 from yieldloom.session import spread
 from yieldloom.sources.csv_export import ExportFormat, write_export
 from yieldloom.sources.csv_lines import parse_delivery
 from yieldloom.sources.scratch import new_folder
-from yieldloom.sources.store import QUARANTINE_TABLE, StarSchema, in_time_ranges
-from yieldloom.sources.tables import read_table
+from yieldloom.sources.store import StarSchema
+from yieldloom.sources.tables import MonthlyTable, in_time_ranges, read_table
 
 
 def etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,12 +55,12 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transform_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed as one plant-wide series, filled and with rolling features. Runs without a time are quarantined."""
-    return _transform(read_table(spark, data_dir, "tool_runs"), [])
+    return stages.transform_feed(read_table(spark, data_dir, "tool_runs"), new_folder(spark, "transform"))
 
 
 def transform_per_tool(spark: SparkSession, data_dir: str) -> DataFrame:
     """`transform_runs` within each tool, so that one machine's values never fill another's readings."""
-    return _transform(read_table(spark, data_dir, "tool_runs"), ["tool_id"])
+    return stages.transform_feed(read_table(spark, data_dir, "tool_runs"), new_folder(spark, "transform"), ["tool_id"])
 
 
 def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,16 +78,14 @@ def time_range_scan(
     end: datetime = datetime(2023, 8, 10),
 ) -> DataFrame:
     """Store the history by month, and fetch the runs from `start` up to `end` without reading other months."""
-    fact = new_store(spark).fact
-    fact.replace(in_time_ranges(read_table(spark, data_dir, "stored_runs")))
+    fact = MonthlyTable(spark, new_folder(spark, "fact"))
+    fact.write(in_time_ranges(read_table(spark, data_dir, "stored_runs")))
     return fact.between(start, end)
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dirty CSV files as typed readings, with unreadable lines in a quarantine, and return the readings."""
-    store, delivery = new_store(spark), parse_delivery(read_table(spark, data_dir, "csv_lines"))
-    store.replace_table(QUARANTINE_TABLE, delivery.quarantine)
-    return store.replace_table("readings", delivery.readings())
+    return stages.ingest_delivery(read_table(spark, data_dir, "csv_lines"), new_folder(spark, "ingest"))
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,9 +123,3 @@ def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def elt_monthly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the feed untouched, clean it in the store, and return monthly figures that show what filling changed."""
     return elt.build_layers(read_table(spark, data_dir, "tool_runs"), new_folder(spark, "layers"))
-
-
-def _transform(feed: DataFrame, series: list[str]) -> DataFrame:
-    placeable, rejected = split_unplaceable(feed, series)
-    new_store(feed.sparkSession).replace_table(QUARANTINE_TABLE, rejected)
-    return fill_and_derive(recode_feed(placeable, series), series)

@@ -4,20 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldloom.analysis import extremes, findings, timeline
+from yieldloom.jobs import stages
 from yieldloom.jobs.quartile_summaries import quartiles_by_period, store_monthly_summaries
 from yieldloom.operators.outliers import FENCE_COLUMNS, approximate_fences, count_outliers, exact_fences
 from yieldloom.operators.validate import quality_log
-from yieldloom.plans.workspace import new_store
 from yieldloom.schema import raw_sensor_columns, sensor_columns
 from yieldloom.sources.scratch import new_folder
-from yieldloom.sources.store import QUALITY_TABLE
 from yieldloom.sources.tables import read_table
 
 
 def validate_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log the feed's duplicate times, missing readings, extreme outliers and freshness gaps, and return the log."""
-    feed = read_table(spark, data_dir, "tool_runs")
-    return new_store(spark).replace_table(QUALITY_TABLE, quality_log(feed, sensor_columns(feed)))
+    return stages.validate_feed(read_table(spark, data_dir, "tool_runs"), new_folder(spark, "validation"))
 
 
 def validate_per_tool(spark: SparkSession, data_dir: str) -> DataFrame:

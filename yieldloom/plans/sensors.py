@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldloom.analysis import change_points, sensors
-from yieldloom.operators.selection import profile_sensors, select_sensors
-from yieldloom.plans.workspace import new_store
-from yieldloom.sources.store import SENSOR_TABLE
+from yieldloom.jobs import stages
+from yieldloom.operators.selection import profile_sensors
+from yieldloom.sources.scratch import new_folder
 from yieldloom.sources.tables import read_table
 
 
@@ -17,8 +17,7 @@ def sensor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the twelve most variable, nearly complete sensors, and store the dimension that says why."""
-    selection = select_sensors(profile_sensors(read_table(spark, data_dir, "wide_runs")))
-    return new_store(spark).replace_table(SENSOR_TABLE, selection.dimension(spark))
+    return stages.catalog_sensors(read_table(spark, data_dir, "wide_runs"), new_folder(spark, "catalog"))
 
 
 def monthly_sensor_selection(spark: SparkSession, data_dir: str) -> DataFrame:

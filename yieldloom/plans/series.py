@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from yieldloom.analysis import missing, timeline, trends
 from yieldloom.config import DEFAULTS
 from yieldloom.operators.rolling import add_rolling_features
-from yieldloom.plans.workspace import new_store
 from yieldloom.schema import LEADING_SENSOR, sensor_names
-from yieldloom.sources.tables import read_table
+from yieldloom.sources.scratch import new_folder
+from yieldloom.sources.tables import MonthlyTable, read_table
 
 
 def chronological_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +59,8 @@ def run_over_run_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_average_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history with its rolling mean, then check that feature against the stored readings."""
-    fact = new_store(spark).fact
-    fact.replace(add_rolling_features(read_table(spark, data_dir, "stored_runs"), [LEADING_SENSOR]))
+    fact = MonthlyTable(spark, new_folder(spark, "fact"))
+    fact.write(add_rolling_features(read_table(spark, data_dir, "stored_runs"), [LEADING_SENSOR]))
     return trends.crosscheck_rolling_mean(fact.read())
 
 

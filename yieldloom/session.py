@@ -44,14 +44,19 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_KEY, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a share of an input that is only a few small files. Larger inputs are left alone.
+def leaves_cores_idle(frame: DataFrame) -> bool:
+    """Whether an input is only a few small files, which a scan may not divide among the cores.
 
-    The number of splits does not tell: all splits of a Parquet file but one per row group are empty.
+    The number of splits alone does not tell: all splits of a Parquet file but one per row group are empty.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    is_small = frame.rdd.getNumPartitions() <= cores and len(frame.inputFiles()) * 2 <= cores
-    return frame.repartition(cores) if is_small else frame
+    return len(frame.inputFiles()) * 2 <= cores and frame.rdd.getNumPartitions() <= cores
+
+
+def spread(frame: DataFrame) -> DataFrame:
+    """Give every core a share of an input that `leaves_cores_idle`. Larger inputs are left alone."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores) if leaves_cores_idle(frame) else frame
 
 
 def consolidate(frame: DataFrame) -> DataFrame:

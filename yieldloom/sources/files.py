@@ -49,3 +49,11 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that match a glob pattern."""
     file_system, location = _locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly inside a folder, none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(location)]

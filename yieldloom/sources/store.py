@@ -1,28 +1,19 @@
 """The star schema on Parquet: a fact table laid out by time, a sensor dimension and a quality log."""
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldloom.functions.times import period_label, wall_clock
-from yieldloom.schema import RUN_ORDER
-from yieldloom.sources import files
-from yieldloom.sources.tables import claim_table, read_with_recorded_schema, record_schema, replace_table
+from yieldloom.session import run_concurrently
+from yieldloom.sources.publication import Publication
 
 FACT_TABLE = "fact_process_readings"
 SENSOR_TABLE = "dim_sensor"
 QUALITY_TABLE = "data_quality_log"
 QUARANTINE_TABLE = "quarantine"
 
-_STATUS_FILE = "_load_status"
-_LOADING, _COMPLETE = "loading", "complete"
-
-
-class IncompleteLoadError(RuntimeError):
-    """The store's tables do not all belong to one finished load."""
-
 
 @dataclass(frozen=True)
 class StarSchema:
@@ -39,103 +30,46 @@ class StarSchema:
         self.quality_log.createOrReplaceTempView(QUALITY_TABLE)
 
 
-def in_time_ranges(runs: DataFrame) -> DataFrame:
-    """Shuffle unordered runs into time ranges. With the id in the key, a busy month or time spans many tasks."""
-    return runs.repartitionByRange(*RUN_ORDER)
-
-
-@dataclass(frozen=True)
-class MonthlyTable:
-    """Runs in one folder per month, sorted by time within each file.
-
-    A time-range read skips other months by folder and other days by Parquet's row-group statistics.
-    """
-
-    spark: SparkSession
-    root: str
-    name: str
-
-    def replace(self, runs: DataFrame) -> None:
-        """Write the runs in place of all earlier months.
-
-        Their partitions should be time ranges, as those of `fill_and_derive` and `in_time_ranges` are.
-        Otherwise every task writes a file for every month.
-        """
-        ordered = runs.withColumn("month", period_label(F.col("run_time"))).sortWithinPartitions("month", *RUN_ORDER)
-        path = claim_table(self.spark, self.root, self.name)
-        ordered.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").parquet(path)
-        record_schema(ordered, path)
+class Store(Publication):
+    """A folder that holds the star schema of the latest finished load.
 
-    def read(self) -> DataFrame:
-        """All stored runs."""
-        return self.read_with_month().drop("month")
-
-    def read_with_month(self) -> DataFrame:
-        """All stored runs, with their `month` (yyyy-MM)."""
-        return read_with_recorded_schema(self.spark, f"{self.root}/{self.name}")
-
-    def between(self, start: datetime, end: datetime) -> DataFrame:
-        """The runs at or after `start` and strictly before `end`."""
-        last = end - timedelta(microseconds=1)
-        in_months = F.col("month").between(period_label(wall_clock(start)), period_label(wall_clock(last)))
-        in_range = F.col("run_time").between(wall_clock(start), wall_clock(last))
-        return self.read_with_month().where(in_months & in_range).drop("month")
-
-
-@dataclass(frozen=True)
-class Store:
-    """A folder that holds the star schema of the latest load.
-
-    Three Parquet tables cannot be swapped at once. A status file marks the store while a load replaces them, so
-    a reader gets an error instead of a mix of two loads. Loading again repairs a load that stopped halfway.
+    A load that stops halfway changes nothing for readers, and running it again needs no clean-up.
     """
 
-    spark: SparkSession
-    root: str
-
-    @property
-    def fact(self) -> MonthlyTable:
-        """The fact table."""
-        return MonthlyTable(self.spark, self.root, FACT_TABLE)
+    optional_tables = frozenset([QUARANTINE_TABLE])
 
     def load(self, tables: StarSchema, quarantine: DataFrame | None = None) -> None:
-        """Replace the three tables, and the rows set aside from them if there is a `quarantine`."""
-        self._set_status(_LOADING)
-        self.fact.replace(tables.fact)
-        self.replace_table(SENSOR_TABLE, tables.sensors)
-        self.replace_table(QUALITY_TABLE, tables.quality_log)
-        if quarantine is not None:
-            self.replace_table(QUARANTINE_TABLE, quarantine)
-        self._set_status(_COMPLETE)
+        """Replace the three tables, and keep the rows set aside from them if there is a `quarantine`."""
+        with self.new_edition() as edition:
+            writes = [
+                partial(edition.monthly(FACT_TABLE).write, tables.fact),
+                partial(edition.write, SENSOR_TABLE, tables.sensors),
+                partial(edition.write, QUALITY_TABLE, tables.quality_log),
+            ]
+            if quarantine is not None:
+                writes.append(partial(edition.write, QUARANTINE_TABLE, quarantine))
+            run_concurrently(self.spark, writes)
 
     def read(self) -> StarSchema:
-        """The tables of the latest load, provided that it finished."""
-        if files.read_text(self.spark, f"{self.root}/{_STATUS_FILE}") != _COMPLETE:
-            raise IncompleteLoadError(f"{self.root} holds no finished load; run the load again")
-        return StarSchema(self.fact.read(), self.read_table(SENSOR_TABLE), self.read_table(QUALITY_TABLE))
+        """The tables of the latest finished load."""
+        edition = self.current()
+        return StarSchema(edition.monthly(FACT_TABLE).read(), edition.read(SENSOR_TABLE), edition.read(QUALITY_TABLE))
+
+    def quarantined(self) -> DataFrame:
+        """The rows that the latest finished load set aside, each with a `reason`."""
+        return self.current().read(QUARANTINE_TABLE)
 
     def reconcile(self) -> DataFrame:
         """Count what is stored: each month of the fact table, with its time span and failures, and the others whole."""
-        tables = self.read()
-        months = self.fact.read_with_month().withColumn("table_name", F.lit(FACT_TABLE))
+        edition = self.current()
+        months = edition.monthly(FACT_TABLE).read_with_month().withColumn("table_name", F.lit(FACT_TABLE))
         described = months.groupBy("table_name", F.col("month").alias("slice")).agg(
             F.count("*").alias("row_count"),
             F.min("run_time").alias("first_time"),
             F.max("run_time").alias("last_time"),
             F.count_if(F.col("passed") == 0).alias("failures"),
         )
-        for name, table in ((SENSOR_TABLE, tables.sensors), (QUALITY_TABLE, tables.quality_log)):
-            whole = table.selectExpr(f"'{name}' AS table_name", "'all' AS slice", "count(*) AS row_count")
+        for name in (SENSOR_TABLE, QUALITY_TABLE):
+            whole = edition.read(name).selectExpr(f"'{name}' AS table_name", "'all' AS slice", "count(*) AS row_count")
             described = described.unionByName(whole, allowMissingColumns=True)
         return described
-
-    def replace_table(self, name: str, frame: DataFrame) -> DataFrame:
-        """Replace one unpartitioned table and return it as stored."""
-        return replace_table(frame, self.root, name)
-
-    def read_table(self, name: str) -> DataFrame:
-        """One unpartitioned table."""
-        return self.spark.read.parquet(f"{self.root}/{name}")
-
-    def _set_status(self, status: str) -> None:
-        files.write_text(self.spark, f"{self.root}/{_STATUS_FILE}", status)

@@ -1,14 +1,18 @@
-"""The plant's Parquet tables, and plain Parquet outputs."""
+"""The plant's Parquet tables, and Parquet outputs that are written once to a new folder."""
 
 import json
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from yieldloom.functions.times import period_label, wall_clock
+from yieldloom.schema import RUN_ORDER
 from yieldloom.sources import files
 
 _SCHEMA_FILE = "_schema.json"
-_OWNERSHIP_FOLDER = "_tables"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,26 +26,6 @@ def write_table(frame: DataFrame, path: str, partition_by: str | None = None) ->
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def replace_table(frame: DataFrame, root: str, name: str) -> DataFrame:
-    """Write the table `name` under `root` in place of its earlier contents, and return it as stored."""
-    path = claim_table(frame.sparkSession, root, name)
-    frame.write.mode("overwrite").parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
-def claim_table(spark: SparkSession, root: str, name: str) -> str:
-    """The path of a table that may be replaced, because it is new or was created by this package.
-
-    A mistyped root must not cost anyone their data, so any other folder of that name is refused.
-    """
-    path, mark = f"{root}/{name}", f"{root}/{_OWNERSHIP_FOLDER}/{name}"
-    if not files.exists(spark, mark):
-        if files.exists(spark, path):
-            raise FileExistsError(f"{path} was not written by yieldloom and will not be replaced")
-        files.write_text(spark, mark, "")
-    return path
-
-
 def record_schema(frame: DataFrame, path: str) -> None:
     """Keep a partitioned table's schema in its folder. Without rows, such a table has no file to take it from."""
     files.write_text(frame.sparkSession, f"{path}/{_SCHEMA_FILE}", frame.schema.json())
@@ -53,3 +37,44 @@ def read_with_recorded_schema(spark: SparkSession, path: str) -> DataFrame:
     if not schema:
         raise FileNotFoundError(f"{path} holds no completely written table")
     return spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(path)
+
+
+def in_time_ranges(runs: DataFrame) -> DataFrame:
+    """Shuffle unordered runs into time ranges. With the id in the key, a busy month or time spans many tasks."""
+    return runs.repartitionByRange(*RUN_ORDER)
+
+
+@dataclass(frozen=True)
+class MonthlyTable:
+    """Runs in one folder per month, sorted by time within each file.
+
+    A time-range read skips other months by folder and other days by Parquet's row-group statistics.
+    """
+
+    spark: SparkSession
+    path: str
+
+    def write(self, runs: DataFrame) -> None:
+        """Write the runs as a new table.
+
+        Their partitions should be time ranges, as those of `fill_and_derive` and `in_time_ranges` are.
+        Otherwise every task writes a file for every month.
+        """
+        ordered = runs.withColumn("month", period_label(F.col("run_time"))).sortWithinPartitions("month", *RUN_ORDER)
+        ordered.write.parquet(self.path, partitionBy="month")
+        record_schema(ordered, self.path)
+
+    def read(self) -> DataFrame:
+        """All stored runs."""
+        return self.read_with_month().drop("month")
+
+    def read_with_month(self) -> DataFrame:
+        """All stored runs, with their `month` (yyyy-MM)."""
+        return read_with_recorded_schema(self.spark, self.path)
+
+    def between(self, start: datetime, end: datetime) -> DataFrame:
+        """The runs at or after `start` and strictly before `end`."""
+        last = end - timedelta(microseconds=1)
+        in_months = F.col("month").between(period_label(wall_clock(start)), period_label(wall_clock(last)))
+        in_range = F.col("run_time").between(wall_clock(start), wall_clock(last))
+        return self.read_with_month().where(in_months & in_range).drop("month")

@@ -15,6 +15,7 @@ from yieldloom.operators.joins import latest_per_key
 from yieldloom.operators.selection import profile_sensors, with_sensor_ids
 from yieldloom.operators.validate import DUPLICATE_CHECK, NULL_CHECK_PREFIX, SEVERITY
 from yieldloom.schema import sensor_columns
+from yieldloom.sources.scratch import stage
 from yieldloom.sources.versioned import VERSION
 from yieldloom.streaming.job import StreamJob
 
@@ -88,15 +89,27 @@ class QualityCounters(StreamJob):
         seen = self._table("seen_times")
         times = runs.select("run_time").distinct()
         if earlier := seen.versions(before=batch_id):
-            first, last = runs.agg(F.min("run_time"), F.max("run_time")).first()
-            in_span = F.col("run_time").between(wall_clock(first), wall_clock(last)) if first else F.lit(False)
-            times = times.join(seen.read(earlier).where(in_span), "run_time", "left_anti")
+            times = _not_yet_seen(times, seen.read(earlier))
         seen.write(batch_id, times)
 
         increments = _missing_by_day(runs).unionByName(_duplicates_by_day(runs, seen.read_one(batch_id)))
         self._table("increments").write(batch_id, increments.where(F.col("cases") > 0))
 
 
+def _not_yet_seen(times: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct `times` of a batch that are not among those `seen` before.
+
+    One late run stretches a batch over weeks of seen times. Staged times have a known size, so if they are few,
+    Spark broadcasts them and those weeks are scanned but not shuffled.
+    """
+    times = stage(times, "batch-times")
+    first, last = times.agg(F.min("run_time"), F.max("run_time")).first()
+    if first is None:
+        return times
+    in_span = seen.where(F.col("run_time").between(wall_clock(first), wall_clock(last)))
+    return times.join(in_span.join(times, "run_time", "left_semi"), "run_time", "left_anti")
+
+
 def _missing_by_day(runs: DataFrame) -> DataFrame:
     dated = runs.withColumn("run_day", F.col("run_time").cast("date"))
     counts = per_sensor(dated, sensor_columns(runs), {"cases": "count_if({} IS NULL)"}, ["run_day"])

@@ -1,15 +1,26 @@
 """The file feed that the streaming jobs read, and a way to backfill them from a stored table."""
 
+from functools import partial
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from yieldloom.functions.readings import count_true
+from yieldloom.config import DEFAULTS
+from yieldloom.schema import sensor_names
+from yieldloom.session import run_concurrently
 from yieldloom.sources import files
 from yieldloom.sources.scratch import new_folder
 from yieldloom.streaming.job import StreamJob
 
 
+def feed_schema(sensors: int = DEFAULTS.n_sensors) -> str:
+    """The declared schema of the live run feed."""
+    readings = ", ".join(f"{sensor} double" for sensor in sensor_names(sensors))
+    return f"run_id long, tool_id long, run_time timestamp_ntz, {readings}, pass_fail int, arrived_at timestamp_ntz"
+
+
 def read_feed(
     spark: SparkSession, inbox: str, schema: StructType | str, max_files_per_batch: int | None = None
 ) -> DataFrame:
@@ -27,18 +38,21 @@ def backfill(table: DataFrame, clock: str, job: StreamJob, instalments: int = 3)
     spark = table.sparkSession
     folder = new_folder(spark, "backfill")
     pending, inbox = f"{folder}/pending", f"{folder}/inbox"
-    number = count_true([F.col(clock) > cut for cut in _even_cuts(table, clock, instalments)])
-    table.withColumn("instalment", number).write.partitionBy("instalment").parquet(pending)
-    for instalment in range(instalments):
-        if files.exists(spark, f"{pending}/instalment={instalment}"):
-            files.move(spark, f"{pending}/instalment={instalment}", f"{inbox}/{instalment}")
-        else:
-            table.limit(0).write.parquet(f"{inbox}/{instalment}")
+    # Rows lie in about the order of their receipt, so each range filter skips most of the table's row groups.
+    spans = _even_spans(table, clock, instalments)
+    writes = (partial(table.where(span).write.parquet, f"{pending}/{number}") for number, span in enumerate(spans))
+    run_concurrently(spark, writes)
+    for number in range(len(spans)):
+        files.move(spark, f"{pending}/{number}", f"{inbox}/{number}")
         job.catch_up(read_feed(spark, inbox, table.schema))
 
 
-def _even_cuts(table: DataFrame, clock: str, spans: int) -> list[Column]:
-    """The values that divide the range of a time or integer column into equal spans."""
+def _even_spans(table: DataFrame, clock: str, count: int) -> list[Column]:
+    """Conditions that divide the range of a time or integer column into equal spans. Nulls go to the first."""
     first, last = table.agg(F.min(clock), F.max(clock)).first()
-    cuts = [] if first is None else [first + (last - first) * step // spans for step in range(1, spans)]
-    return [F.lit(str(cut)).cast(table.schema[clock].dataType) for cut in cuts]
+    if first is None or count == 1:
+        return [F.lit(True)]
+    values = (first + (last - first) * step // count for step in range(1, count))
+    cuts = [F.lit(str(value)).cast(table.schema[clock].dataType) for value in values]
+    at = F.col(clock)
+    return [at.isNull() | (at <= cuts[0]), *((at > low) & (at <= high) for low, high in pairwise(cuts)), at > cuts[-1]]
