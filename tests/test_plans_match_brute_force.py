@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from tests.support import data_dir, read_pandas, to_pandas, usable_readings
-from yieldloom.plans import quality, sensors, series
+from yieldloom.plans import control, quality, sensors
 from yieldloom.schema import sensor_names
 
 SENSORS = sensor_names(12)
@@ -23,7 +23,7 @@ def assert_near_rank(value: float, readings: pd.Series, share: float, slack: flo
 
 def test_ewma_follows_the_recurrence(spark, plant_dir):
     runs = read_pandas(plant_dir, "stored_runs").dropna(subset="tool_id").sort_values(["run_time", "run_id"])
-    result = to_pandas(series.ewma_control_chart(spark, plant_dir)).set_index("run_id")
+    result = to_pandas(control.ewma_control_chart(spark, plant_dir)).set_index("run_id")
     assert len(result) == len(runs)
     for _, tool in runs.groupby("tool_id"):
         smoothed = [tool.sensor_01.iloc[0]]

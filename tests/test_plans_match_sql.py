@@ -4,12 +4,12 @@ import pytest
 
 from tests.support import assert_same_table, run_sql
 from yieldloom.cli import named_queries
-from yieldloom.plans import loads_sql, outcomes_sql, quality_sql, sensors_sql, series_sql, streams_sql
+from yieldloom.plans import control_sql, loads_sql, outcomes_sql, quality_sql, sensors_sql, series_sql, streams_sql
 
 QUERIES = named_queries()
 STATEMENTS = {
     name: getattr(module, name.upper())
-    for module in (loads_sql, quality_sql, series_sql, outcomes_sql, sensors_sql, streams_sql)
+    for module in (loads_sql, quality_sql, series_sql, outcomes_sql, sensors_sql, control_sql, streams_sql)
     for name, query in QUERIES.items()
     if f"{query.__module__}_sql" == module.__name__ and hasattr(module, name.upper())
 }

@@ -39,9 +39,10 @@ def forget_commit(tmp_path, batch_id: int) -> None:
         (DailyFailureRate, "days", streams_sql.STREAM_FAILURE_RATE),
         (ToolPauses, "gaps", streams_sql.STREAM_FRESHNESS_GAPS),
         (QualityCounters, "increments", streams_sql.STREAM_QUALITY_COUNTERS),
+        (QualityCounters, "seen_times", streams_sql.STREAM_QUALITY_COUNTERS),
         (LiveFeatures, "recent_runs", streams_sql.STREAM_ROLLING_FEATURES),
     ],
-    ids=["rate", "pauses", "counters", "features"],
+    ids=["rate", "pauses", "counters", "seen-times", "features"],
 )
 def test_a_stopped_and_then_replayed_batch_counts_once(spark, odd_dir, tmp_path, job_type, last_table, statement):
     job, feed = job_type(spark, str(tmp_path)), read_table(spark, odd_dir, "tool_runs")

@@ -1,18 +1,17 @@
 """How often runs fail, when, where, and with which readings."""
 
-from fractions import Fraction
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldloom.config import DEFAULTS, Settings
-from yieldloom.functions.readings import SLOT, count_true, has, long_readings, passed, slot_name
+from yieldloom.functions.readings import SLOT, has, passed, slot_name
 from yieldloom.functions.stats import percentage, rounded_percentage
 from yieldloom.functions.times import MICROS_PER_HOUR, micros_between, month_start, period_label
 from yieldloom.operators.blocks import cut_into_blocks, own_rows
+from yieldloom.operators.deciles import decile_cuts, readings_by_decile
 from yieldloom.operators.ordering import running_totals, with_rank
 from yieldloom.operators.outliers import classify_readings, exact_fences
-from yieldloom.operators.quantiles import QUARTILES, exact_quantiles, join_sensor_table, order_statistics
+from yieldloom.operators.quantiles import QUARTILES, exact_quantiles
 from yieldloom.schema import LEADING_SENSOR, RUN_ORDER, sensor_columns
 from yieldloom.sources.scratch import stage
 
@@ -99,19 +98,11 @@ def failures_by_extremity(runs: DataFrame) -> DataFrame:
 
 
 def failure_rate_by_decile(runs: DataFrame) -> DataFrame:
-    """The failure rate in each tenth of every sensor's range. Equal readings share a decile.
-
-    At least d tenths of n readings lie strictly below a reading exactly if it exceeds the ceil(d * n / 10)-th
-    lowest. Nine order statistics per sensor thus place every reading, and nothing needs to be ranked.
-    """
+    """The failure rate in each tenth of every sensor's range. Equal readings share a decile."""
     sensors = sensor_columns(runs)
-    tenths = range(1, 10)
-    ranks = {f"cut_{tenth}": F.expr(f"(known_count * {tenth} - 1) DIV 10") for tenth in tenths}
-    cuts = order_statistics(runs, sensors, ranks, [Fraction(tenth, 10) for tenth in tenths])
-    decile = 1 + count_true([F.col("reading") > F.col(cut) for cut in ranks])
     deciles = (
-        join_sensor_table(long_readings(runs, sensors, ["passed"]).where(has("reading")), cuts)
-        .groupBy(SLOT, decile.alias("decile"))
+        readings_by_decile(runs, sensors, decile_cuts(runs, sensors), ["passed"])
+        .groupBy(SLOT, "decile")
         .agg(F.min("reading").alias("lowest"), F.max("reading").alias("highest"), *outcome_counts())
     )
     return _with_rate(deciles.select(slot_name(sensors).alias("sensor_id"), *deciles.columns[1:]))

@@ -1,4 +1,4 @@
-"""Which sensors carry a signal, which repeat each other, and which change over time."""
+"""Which sensors carry a signal, which repeat each other, and how stable their selection is."""
 
 from collections.abc import Iterable, Sequence
 
@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from yieldloom.config import DEFAULTS, Settings
-from yieldloom.functions.readings import SLOT, has, long_readings, passed, per_sensor, slot_name
-from yieldloom.functions.stats import SPREAD_SQL, comparable, correlation, zero_if_negligible
+from yieldloom.functions.readings import SLOT, has, long_readings, passed, slot_name
+from yieldloom.functions.stats import comparable, correlation, zero_if_negligible
 from yieldloom.functions.times import month_start, period_label
 from yieldloom.operators.covariance import pairwise_correlations
 from yieldloom.operators.ordering import number_few
-from yieldloom.operators.selection import pool_profiles, profile_sensors, variance_order, with_sensor_ids
+from yieldloom.operators.selection import merit_order, pool_profiles, profile_sensors, with_sensor_ids
 from yieldloom.schema import raw_sensor_columns, sensor_columns
 from yieldloom.session import small_frame
 from yieldloom.sources.scratch import checkpoint
@@ -54,7 +54,7 @@ def screen_against_outcome(raw: DataFrame, settings: Settings = DEFAULTS) -> Dat
 def usable_sensors(raw: DataFrame, settings: Settings = DEFAULTS) -> list[Row]:
     """The qualifying raw sensors by name, each with `column_name`, `mean` and its `merit` (1 is the most variable)."""
     eligible = profile_sensors(raw, settings=settings).where("eligible")
-    ranked = number_few(eligible, *variance_order())
+    ranked = number_few(eligible, merit_order())
     return sorted(ranked.select("column_name", "mean", F.col("position").alias("merit")).collect())
 
 
@@ -101,24 +101,6 @@ def selection_by_month(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     )
 
 
-def monthly_drift(feed: DataFrame, history: DataFrame) -> DataFrame:
-    """Each month's level and spread of every sensor, in standard deviations of the stored history."""
-    sensors = sensor_columns(feed)
-    baseline = per_sensor(history, sensors, {"usual_mean": "avg({})", "usual_spread": SPREAD_SQL})
-    timed = feed.where(has("run_time")).withColumn("month", month_start(F.col("run_time")))
-    measures = {"readings": "count({})", "mean_reading": "avg({})", "spread": SPREAD_SQL}
-    # The baseline has one row per sensor.
-    months = per_sensor(timed, sensors, measures, ["month"]).join(F.broadcast(baseline), "sensor_id")
-    return months.select(
-        "sensor_id",
-        period_label(F.col("month")).alias("month"),
-        "readings",
-        "mean_reading",
-        F.try_divide(F.col("mean_reading") - F.col("usual_mean"), "usual_spread").alias("shift"),
-        F.try_divide("spread", "usual_spread").alias("spread_ratio"),
-    )
-
-
 def _connected_groups(nodes: int, links: Iterable[Sequence[int]]) -> set[frozenset[int]]:
     groups = {node: frozenset([node]) for node in range(nodes)}
     for a, b in links:

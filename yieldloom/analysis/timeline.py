@@ -1,4 +1,6 @@
-"""The raw feed's record of time: production order, shared times, pauses and the campaigns between them."""
+"""The raw feed's record of time: production order, delays, shared times, pauses and the campaigns between them."""
+
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,11 +18,19 @@ from yieldloom.functions.times import (
 from yieldloom.operators.blocks import cut_into_blocks, own_rows
 from yieldloom.operators.gaps import activity_spans, gaps_between, span_order, with_idle_time
 from yieldloom.operators.ordering import gather_with_totals
+from yieldloom.operators.quantiles import exact_quantiles
 from yieldloom.schema import RUN_ORDER, sensor_columns
 
 # 2^14 registers give a standard error of about 0.8%.
 DISTINCT_SKETCH_BITS = 14
 
+DELAY_QUANTILES = {
+    "shortest_seconds": Fraction(0),
+    "median_seconds": Fraction(1, 2),
+    "p99_seconds": Fraction(99, 100),
+    "longest_seconds": Fraction(1),
+}
+
 
 def production_order(feed: DataFrame) -> DataFrame:
     """Number all runs by time, those without one last, with the seconds since the run before."""
@@ -31,6 +41,17 @@ def production_order(feed: DataFrame) -> DataFrame:
     return own_rows(numbered).drop("untimed")
 
 
+def delays_by_tool(feed: DataFrame) -> DataFrame:
+    """Per tool, the exact `DELAY_QUANTILES` of the time from a run to its receipt.
+
+    The upper ones say how long a period's figures keep changing. A negative delay shows a clock that runs ahead.
+    """
+    delay = seconds_between(F.col("run_time"), F.col("arrived_at")).alias("delay")
+    delays = feed.where(has("tool_id", "run_time")).select("tool_id", delay)
+    quantiles = exact_quantiles(delays, ["delay"], DELAY_QUANTILES, ["tool_id"])
+    return quantiles.select("tool_id", F.col("known_count").alias("runs"), *DELAY_QUANTILES)
+
+
 def shared_times(feed: DataFrame) -> DataFrame:
     """Times that several runs share. Fewer `distinct_runs` than `runs` means that a run was sent twice."""
     sensors = sensor_columns(feed)

@@ -5,15 +5,12 @@ from pyspark.sql import functions as F
 
 from yieldloom.config import DEFAULTS, Settings
 from yieldloom.functions.readings import has, outcome_label, per_sensor, slot_name
-from yieldloom.functions.stats import SPREAD_SQL, sample_variance
+from yieldloom.functions.stats import SPREAD_SQL
 from yieldloom.operators.blocks import cut_into_blocks, own_rows
-from yieldloom.operators.joins import join_lookup
 from yieldloom.operators.ordering import with_position
 from yieldloom.operators.quantiles import FIVE_NUMBERS, exact_quantiles
 from yieldloom.operators.rolling import mean_column
-from yieldloom.operators.smoothing import with_ewma
 from yieldloom.schema import LEADING_SENSOR, RUN_ORDER, sensor_columns
-from yieldloom.sources.scratch import checkpoint
 
 AGREEMENT_TOLERANCE = 1e-9
 
@@ -95,16 +92,6 @@ def readings_before_outcome(runs: DataFrame, depth: int = 10) -> DataFrame:
     return per_sensor(pairs, sensors, measures, ["passed", "runs_before"])
 
 
-def ewma_chart(runs: DataFrame, sensor: str = LEADING_SENSOR, weight: float = 0.2, sigmas: float = 3.0) -> DataFrame:
-    """Smooth a sensor on each tool, and flag the runs where it strays beyond the tool's control limits."""
-    on_tools = runs.where(has("tool_id")).select("run_id", "tool_id", "run_time", sensor)
-    limit = F.sqrt(sample_variance(F.col(sensor)) * (sigmas**2 * weight / (2 - weight)))
-    limits = checkpoint(on_tools.groupBy("tool_id").agg(F.avg(sensor).alias("centre"), limit.alias("limit")))
-    smoothed = join_lookup(with_ewma(on_tools, sensor, weight, ["tool_id"]), limits, ["tool_id"])
-    strays = F.when(F.col("limit") > 0, F.abs(F.col("smoothed") - F.col("centre")) > F.col("limit")).otherwise(False)
-    return smoothed.select("run_id", "tool_id", "run_time", "smoothed", strays.alias("out_of_control"))
-
-
 def _change(sensor: str, window: WindowSpec) -> dict[str, Column]:
     previous = F.lag(sensor).over(window)
     return {f"prev_{sensor}": previous, f"{sensor}_delta": F.col(sensor) - previous}

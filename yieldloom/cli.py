@@ -13,7 +13,7 @@ from yieldloom.jobs import etl, publish
 from yieldloom.jobs.incremental import IncrementalFacts
 from yieldloom.jobs.upsert import CorrectableRuns
 from yieldloom.models.training import MODEL_FAMILIES, train_and_test
-from yieldloom.plans import learning, loads, outcomes, quality, sensors, series, streams
+from yieldloom.plans import control, learning, loads, outcomes, quality, sensors, series, streams
 from yieldloom.session import build_session
 from yieldloom.sources.csv_export import STANDARD_FORMAT, ExportFormat
 from yieldloom.sources.csv_lines import read_lines
@@ -45,7 +45,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The queries of `yieldloom.plans` by name."""
     return {
         name: function
-        for topic in (loads, quality, series, outcomes, sensors, learning, streams)
+        for topic in (loads, quality, series, outcomes, sensors, control, learning, streams)
         for name, function in inspect.getmembers(topic, inspect.isfunction)
         if function.__module__ == topic.__name__ and not name.startswith("_")
     }

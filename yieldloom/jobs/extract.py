@@ -4,7 +4,7 @@ import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldloom.config import DEFAULTS, Settings
@@ -13,6 +13,7 @@ from yieldloom.functions.readings import constant_array, known, passed, unknown_
 from yieldloom.operators.selection import Selection, profile_sensors, reading_moments, select_sensors, with_eligibility
 from yieldloom.schema import RUN_COLUMNS, sensor_names
 from yieldloom.sources.csv_lines import Delivery, named_field
+from yieldloom.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -47,16 +48,16 @@ def extract_delivery(delivery: Delivery, settings: Settings = DEFAULTS) -> Extra
     """
     runs = delivery.runs.withColumnRenamed("line_id", "run_id")
     field = F.col("field")
-    moments = (
+    columns = checkpoint(
         delivery.cells()
         .withColumn("reading", to_number(field))
         .groupBy("column_name")
         .agg(*reading_moments(), F.count("*").alias("fields"), F.count_if(~is_missing(field)).alias("present"))
-        # The window holds one row per column. Every run has a time, so the fullest column counts the runs.
-        .withColumn("runs", F.max("fields").over(Window.partitionBy()))
-        .where(delivery.is_measured & (F.col("present") == F.col("known_count")))
     )
-    selection = select_sensors(with_eligibility(moments, settings), settings)
+    # Every run has a time, so the fullest column counts the runs.
+    run_count = columns.agg(F.max("fields")).scalar()
+    numeric = columns.where(delivery.is_measured & (F.col("present") == F.col("known_count")))
+    selection = select_sensors(with_eligibility(numeric.withColumn("runs", run_count), settings), settings)
     names = selection.source_columns
     picked = F.transform(constant_array(names, "string"), lambda name: to_number(named_field(name)))
     readings = (F.col("picked")[slot] for slot in range(len(names)))

@@ -6,7 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldloom.functions.readings import without_nans
+from yieldloom.config import DEFAULTS, Settings
+from yieldloom.functions.readings import has, passed, without_nans
+from yieldloom.functions.stats import rounded_percentage
+from yieldloom.functions.times import month_start, period_label
 from yieldloom.operators.joins import latest_per_key
 from yieldloom.schema import sensor_columns
 from yieldloom.sources.scratch import checkpoint, stage
@@ -96,3 +99,22 @@ class CorrectableRuns:
         changes = self._changes.read(pending).drop(VERSION)
         untouched = snapshot.join(changes.select("run_id"), "run_id", "left_anti")
         return untouched.unionByName(latest_per_key(changes, ["run_id"], PRECEDENCE))
+
+
+def restated_months(runs: DataFrame, updates: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Preview a merge: each month's runs, failures and rounded failure rate before and after the `updates`."""
+    outcome = ["run_time", "pass_fail"]
+    versions = updates.select("run_id", *outcome, "withdrawn", *PRECEDENCE)
+    winners = stage(latest_per_key(versions, ["run_id"], PRECEDENCE), "winning-updates")
+    originals = runs.select("run_id", *outcome).join(winners.select("run_id", "update_id"), "run_id", "left")
+    both = originals.selectExpr(*outcome, "true AS before", "update_id IS NULL AS after").unionByName(
+        winners.where(~F.col("withdrawn")).selectExpr(*outcome, "false AS before", "true AS after")
+    )
+
+    counts, rates = [], {}
+    for state in ("before", "after"):
+        failed = F.col(state) & (passed(settings) == 0)
+        counts += [F.count_if(state).alias(f"runs_{state}"), F.count_if(failed).alias(f"failures_{state}")]
+        rates[f"failure_rate_pct_{state}"] = rounded_percentage(F.col(f"failures_{state}"), F.col(f"runs_{state}"))
+    months = both.where(has("run_time")).groupBy(month_start(F.col("run_time")).alias("month")).agg(*counts)
+    return months.withColumns({"month": period_label(F.col("month")), **rates})

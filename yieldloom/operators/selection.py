@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from yieldloom.config import DEFAULTS, Settings
 from yieldloom.functions.readings import SLOT, long_readings, slot_name
 from yieldloom.functions.stats import comparable, sample_variance
-from yieldloom.schema import raw_sensor_columns
+from yieldloom.schema import raw_sensor_columns, sensor_names
 from yieldloom.session import small_frame
 
 # The two descriptive texts of the sensor dimension.
@@ -109,21 +109,24 @@ def with_eligibility(moments: DataFrame, settings: Settings = DEFAULTS) -> DataF
     return moments.withColumns({"missing_count": missing, "missing_fraction": fraction, "eligible": eligible})
 
 
-def variance_order() -> list[Column]:
-    """The order of merit among profiled sensors: highest variance first, then the lower name."""
-    return [comparable(F.col("variance")).desc(), F.col("column_name")]
+def merit_order() -> Column:
+    """The sort key of profiled sensors: highest variance first, then the lower name."""
+    return F.struct((-comparable(F.col("variance"))).alias("descending"), "column_name", "variance")
 
 
 def with_sensor_ids(profile: DataFrame, by: Sequence[str] = (), settings: Settings = DEFAULTS) -> DataFrame:
     """Add the `sensor_id` that selection gives each profiled sensor, null if it is not kept."""
     # A window partition here holds one row per column of the export.
-    rank = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("eligible"), *variance_order()))
+    rank = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("eligible"), merit_order()))
     kept = F.col("eligible") & (rank <= settings.n_sensors)
     return profile.withColumn("sensor_id", F.when(kept, F.format_string("sensor_%02d", rank)))
 
 
 def select_sensors(profile: DataFrame, settings: Settings = DEFAULTS) -> Selection:
     """Fetch the selection from an ungrouped profile. It must be known before the extract can be planned."""
-    ranked = with_sensor_ids(profile, settings=settings).select("sensor_id", "column_name", "variance").collect()
-    kept = sorted(SelectedSensor(*row) for row in ranked if row.sensor_id)
-    return Selection(tuple(kept), SELECTION_RULE.format(percent=settings.max_missing * 100, candidates=len(ranked)))
+    # However many names differing headers bring, few are nearly complete: hardly more than an average run has.
+    eligible = F.sort_array(F.collect_list(F.when(F.col("eligible"), merit_order())))
+    candidates, best = profile.agg(F.count("*"), F.slice(eligible, 1, settings.n_sensors)).first()
+    named = zip(sensor_names(len(best)), best, strict=True)
+    kept = tuple(SelectedSensor(sensor_id, sensor.column_name, sensor.variance) for sensor_id, sensor in named)
+    return Selection(kept, SELECTION_RULE.format(percent=settings.max_missing * 100, candidates=candidates))

@@ -9,7 +9,7 @@ from yieldloom.config import Settings
 from yieldloom.jobs import elt, etl, stages
 from yieldloom.jobs.extract import extract, summarise_export
 from yieldloom.jobs.incremental import IncrementalFacts
-from yieldloom.jobs.upsert import CorrectableRuns
+from yieldloom.jobs.upsert import CorrectableRuns, restated_months
 from yieldloom.plans.workspace import new_store, stored_tables
 from yieldloom.schema import sensor_columns
 from yieldloom.session import spread
@@ -29,6 +29,13 @@ def etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().fact
 
 
+def etl_quality_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the wide runs with the whole batch job, and return the stored log of what its checks found."""
+    store = new_store(spark)
+    etl.load_table(read_table(spark, data_dir, "wide_runs"), store, Settings(min_sensors=0))
+    return store.read().quality_log.orderBy("severity", "check_name")
+
+
 def etl_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the dirty CSV files with the whole batch job, and return each stored reading with its source column."""
     store = new_store(spark)
@@ -113,6 +120,11 @@ def upsert_run_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's failure rate before and after the pending corrections, to see which reports need restating."""
+    return restated_months(read_table(spark, data_dir, "tool_runs"), read_table(spark, data_dir, "run_updates"))
+
+
 def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact table one quarter of arrivals at a time, revising the stored rows that late runs affect."""
     facts = IncrementalFacts(spark, new_folder(spark, "incremental"))

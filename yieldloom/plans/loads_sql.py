@@ -1,10 +1,12 @@
 """What the queries of `loads` return, as DuckDB SQL."""
 
+from yieldloom.plans.quality_sql import quality_log
 from yieldloom.plans.shared_sql import (
     EXTRACTED,
     FAILURES,
     MONTH,
     PASSED,
+    ROUNDED_FAILURE_RATE,
     TIMED_FEED,
     TOOL_FEED,
     UPDATED_FEED,
@@ -78,6 +80,11 @@ EXTRACT_RUNS = f"SELECT * FROM {EXTRACTED}"
 
 ETL_END_TO_END = fact_table(EXTRACTED)
 
+ETL_QUALITY_LOG = f"""
+{quality_log(EXTRACTED)} AND (
+    check_name NOT LIKE '%sensor%'
+    OR regexp_extract(check_name, 'sensor_[0-9]+') IN (SELECT sensor_id FROM {wide_profile()}))"""
+
 RUN_SUMMARY = f"""
 SELECT count(*) AS runs, count(*) FILTER (pass_fail = -1) AS passes, runs - passes AS failures,
        failures - count(*) FILTER (pass_fail = 1) AS unlabelled_failures,
@@ -102,6 +109,17 @@ TIME_RANGE_SCAN = "SELECT * FROM stored_runs WHERE run_time >= '2023-05-15 12:00
 
 UPSERT_RUN_UPDATES = f"SELECT * FROM {UPDATED_FEED}"
 
+_MONTHLY_FIGURES = f"{MONTH} AS month, count(*) AS runs, {FAILURES} AS failures, {ROUNDED_FAILURE_RATE} AS rate"
+
+CORRECTION_IMPACT = f"""
+SELECT month, coalesce(a.runs, 0) AS runs_before, coalesce(a.failures, 0) AS failures_before,
+       coalesce(b.runs, 0) AS runs_after, coalesce(b.failures, 0) AS failures_after,
+       a.rate AS failure_rate_pct_before, b.rate AS failure_rate_pct_after
+FROM (SELECT {_MONTHLY_FIGURES} FROM {TIMED_FEED} GROUP BY 1) AS a
+FULL JOIN (
+    SELECT {_MONTHLY_FIGURES} FROM (SELECT *, {PASSED} AS passed FROM {UPDATED_FEED})
+    WHERE run_time IS NOT NULL GROUP BY 1) AS b USING (month)"""
+
 ELT_MONTHLY_MART = f"""
 SELECT sensor_id, {MONTH} AS month, count(*) AS runs, count(*) - count(reading) AS missing_count,
        avg(reading) AS known_mean, avg(filled) AS filled_mean

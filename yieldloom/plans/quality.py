@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldloom.analysis import extremes, findings, timeline
+from yieldloom.analysis import extremes, findings, frozen, timeline
 from yieldloom.jobs import stages
 from yieldloom.jobs.quartile_summaries import quartiles_by_period, store_monthly_summaries
 from yieldloom.operators.outliers import FENCE_COLUMNS, approximate_fences, count_outliers, exact_fences
@@ -39,6 +39,16 @@ def freshness_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.plant_pauses(read_table(spark, data_dir, "tool_runs"))
 
 
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each tool's runs take to arrive, which tells how long a period must stay open for late ones."""
+    return timeline.delays_by_tool(read_table(spark, data_dir, "tool_runs"))
+
+
+def frozen_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of five or more runs in which a tool's sensor repeated one value, as a stuck gauge does."""
+    return frozen.frozen_stretches(read_table(spark, data_dir, "tool_runs"))
+
+
 def outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's exact quartiles and fences, with its counts of missing and extreme readings."""
     feed = read_table(spark, data_dir, "tool_runs")

@@ -1,11 +1,21 @@
 """What the queries of `quality` return, as DuckDB SQL."""
 
 from yieldloom.operators.validate import DUPLICATE_ACTION, GAP_ACTION_PREFIX, NULL_ACTION, OUTLIER_ACTION
-from yieldloom.plans.shared_sql import FEED, SIX_HOURS, TIMED_FEED, duration_text, each, fenced_cells, with_elapsed
+from yieldloom.plans.shared_sql import (
+    FEED,
+    SIX_HOURS,
+    TIMED_FEED,
+    TOOL_FEED,
+    cells,
+    duration_text,
+    each,
+    fenced_cells,
+    with_elapsed,
+)
 
 
-def _findings(series: str) -> str:
-    source = f"(SELECT *, {series} AS series FROM {FEED} WHERE series IS NOT NULL)"
+def _findings(runs: str, series: str) -> str:
+    source = f"(SELECT *, {series} AS series FROM {runs} WHERE series IS NOT NULL)"
     return f"""(
         WITH readings AS {fenced_cells(source, "series, sensor_id")}
         SELECT series, 'duplicate_timestamps' AS check_name,
@@ -19,11 +29,17 @@ def _findings(series: str) -> str:
         FROM {with_elapsed(source, "series")} WHERE elapsed > {SIX_HOURS} GROUP BY series)"""
 
 
-VALIDATE_RUNS = f"""
-SELECT check_name, 'warning' AS severity, finding_count, action_text FROM {_findings("0")} WHERE finding_count > 0"""
+def quality_log(runs: str) -> str:
+    """The log of the four checks over `runs` as one series."""
+    return f"""
+        SELECT check_name, 'warning' AS severity, finding_count, action_text
+        FROM {_findings(runs, "0")} WHERE finding_count > 0"""
+
+
+VALIDATE_RUNS = quality_log(FEED)
 
 VALIDATE_PER_TOOL = f"""
-SELECT series AS tool_id, check_name, finding_count FROM {_findings("tool_id")} WHERE finding_count > 0"""
+SELECT series AS tool_id, check_name, finding_count FROM {_findings(FEED, "tool_id")} WHERE finding_count > 0"""
 
 DUPLICATE_TIMESTAMPS = f"""
 SELECT run_time, count(*) AS runs, count(*) - 1 AS extra_runs,
@@ -35,6 +51,20 @@ SELECT previous_time AS gap_start, run_time AS gap_end, elapsed / 1e6 AS gap_sec
        {duration_text("elapsed")} AS gap_text, elapsed = max(elapsed) OVER () AS is_largest
 FROM {with_elapsed("tool_runs")} WHERE elapsed > {SIX_HOURS}"""
 
+ARRIVAL_DELAYS = f"""
+SELECT tool_id, count(*) AS runs, min(delay) AS shortest_seconds, quantile_cont(delay, 0.5) AS median_seconds,
+       quantile_cont(delay, 0.99) AS p99_seconds, max(delay) AS longest_seconds
+FROM (SELECT tool_id, (epoch_us(arrived_at) - epoch_us(run_time)) / 1e6 AS delay FROM {TOOL_FEED}) GROUP BY tool_id"""
+
+FROZEN_SENSORS = f"""
+SELECT sensor_id, arg_min(run_id, nth) AS first_run_id, tool_id, min(run_time) AS first_time,
+       max(run_time) AS last_time, count(*) AS runs, reading
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY tool_id, sensor_id ORDER BY run_time, run_id) AS nth,
+           nth - row_number() OVER (PARTITION BY tool_id, sensor_id, reading ORDER BY run_time, run_id) AS island
+    FROM {cells(TOOL_FEED)})
+WHERE reading IS NOT NULL GROUP BY sensor_id, tool_id, reading, island HAVING count(*) >= 5"""
+
 OUTLIER_FENCES = f"""
 SELECT sensor_id, count(*) - count(reading) AS null_count, q1, q3, lower_fence, upper_fence,
        count(*) FILTER (is_outlier) AS outlier_count

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yieldloom.analysis import change_points, sensors
+from yieldloom.analysis import change_points, drift, sensors
 from yieldloom.jobs import stages
 from yieldloom.operators.selection import profile_sensors
 from yieldloom.sources.scratch import new_folder
@@ -47,7 +47,12 @@ def redundant_sensor_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's incoming readings against the stored history, to spot sensors that drift or grow noisy."""
-    return sensors.monthly_drift(read_table(spark, data_dir, "tool_runs"), read_table(spark, data_dir, "stored_runs"))
+    return drift.monthly_drift(read_table(spark, data_dir, "tool_runs"), read_table(spark, data_dir, "stored_runs"))
+
+
+def monthly_distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each sensor's readings are still distributed as in the history, which tells when to retrain."""
+    return drift.monthly_stability(read_table(spark, data_dir, "tool_runs"), read_table(spark, data_dir, "stored_runs"))
 
 
 def sensor_change_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,3 +43,26 @@ LEFT JOIN (
     SELECT sensor_id, avg(reading) AS centre, nullif(sqrt({VARIANCE}), 0) AS scale
     FROM {cells("stored_runs")} GROUP BY 1
 ) USING (sensor_id)"""
+
+MONTHLY_DISTRIBUTION_SHIFT = f"""
+WITH history AS (
+    SELECT sensor_id, reading, count(*) OVER (PARTITION BY sensor_id ORDER BY reading) AS through,
+           count(*) OVER (PARTITION BY sensor_id) AS n
+    FROM {cells("stored_runs")}),
+counted AS (
+    SELECT sensor_id, month, least(9, coalesce(10 * through // n, 0)) AS tenth, count(*) AS readings
+    FROM (
+        SELECT sensor_id, {MONTH} AS month, reading FROM {cells(TIMED_FEED)} WHERE reading IS NOT NULL
+        UNION ALL SELECT sensor_id, 'history', reading FROM history) AS placed
+    ASOF LEFT JOIN (SELECT sensor_id AS sensor, reading AS lower, through, n FROM history)
+        ON sensor = sensor_id AND reading > lower
+    GROUP BY ALL),
+shares AS (
+    SELECT sensor_id, month, tenth, total, (coalesce(readings, 0) + 0.5) / (total + 5) AS share
+    FROM (SELECT sensor_id, month, sum(readings) AS total, unnest(range(10)) AS tenth FROM counted GROUP BY 1, 2)
+    LEFT JOIN counted USING (sensor_id, month, tenth))
+SELECT sensor_id, p.month, CAST(p.total AS BIGINT) AS readings,
+       sum((p.share - q.share) * ln(p.share / q.share)) AS stability_index,
+       CASE WHEN stability_index > 0.25 THEN 'major' WHEN stability_index > 0.1 THEN 'moderate' ELSE 'none' END AS shift
+FROM shares AS p JOIN shares AS q USING (sensor_id, tenth)
+WHERE p.month <> 'history' AND q.month = 'history' GROUP BY 1, 2, 3"""

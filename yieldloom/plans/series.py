@@ -82,8 +82,3 @@ def daily_trend_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def pre_failure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether sensors move differently over the ten runs before a failure than before a pass."""
     return trends.readings_before_outcome(read_table(spark, data_dir, "stored_runs"))
-
-
-def ewma_control_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The leading sensor smoothed per tool, signalling sustained shifts too small for the outlier fences."""
-    return trends.ewma_chart(read_table(spark, data_dir, "stored_runs"))

@@ -9,12 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from yieldloom.analysis.failures import outcome_counts
 from yieldloom.functions.readings import has, passed, per_sensor
 from yieldloom.functions.stats import rounded_percentage
-from yieldloom.functions.times import wall_clock
+from yieldloom.functions.times import period_label
 from yieldloom.operators.gaps import activity_spans, gaps_between
 from yieldloom.operators.joins import latest_per_key
 from yieldloom.operators.selection import profile_sensors, with_sensor_ids
 from yieldloom.operators.validate import DUPLICATE_CHECK, NULL_CHECK_PREFIX, SEVERITY
 from yieldloom.schema import sensor_columns
+from yieldloom.sources import files
 from yieldloom.sources.scratch import stage
 from yieldloom.sources.versioned import VERSION
 from yieldloom.streaming.job import StreamJob
@@ -73,8 +74,8 @@ class SensorSelection(StreamJob):
 class QualityCounters(StreamJob):
     """A daily log of duplicate times and missing readings.
 
-    Telling a duplicate needs every time seen so far, which is too much for streaming state. The distinct times
-    are a table instead, of which a batch reads only the span that it covers. Each batch stores its increments.
+    Telling a duplicate needs every time seen so far, which is too much for streaming state. The times are a table
+    instead, of which a batch reads only the months that it touches. Each batch stores its increments.
     """
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -86,28 +87,29 @@ class QualityCounters(StreamJob):
 
     def process_batch(self, runs: DataFrame, batch_id: int) -> None:
         """Count a batch of timed runs. Every run is a duplicate except one for each time not seen before."""
-        seen = self._table("seen_times")
-        times = runs.select("run_time").distinct()
-        if earlier := seen.versions(before=batch_id):
-            times = _not_yet_seen(times, seen.read(earlier))
-        seen.write(batch_id, times)
-
-        increments = _missing_by_day(runs).unionByName(_duplicates_by_day(runs, seen.read_one(batch_id)))
+        distinct = runs.select("run_time").distinct().withColumn("month", period_label(F.col("run_time")))
+        # Staged times have a known size. If they are few, Spark broadcasts them and the seen ones are not shuffled.
+        times = stage(distinct, "batch-times")
+        increments = _missing_by_day(runs).unionByName(_duplicates_by_day(runs, self._unseen(times, batch_id)))
         self._table("increments").write(batch_id, increments.where(F.col("cases") > 0))
+        # The table is only ever asked whether it holds a time, so a replay that appends again does no harm.
+        times.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(
+            self._seen_path, mode="append", partitionBy="month"
+        )
 
-
-def _not_yet_seen(times: DataFrame, seen: DataFrame) -> DataFrame:
-    """The distinct `times` of a batch that are not among those `seen` before.
-
-    One late run stretches a batch over weeks of seen times. Staged times have a known size, so if they are few,
-    Spark broadcasts them and those weeks are scanned but not shuffled.
-    """
-    times = stage(times, "batch-times")
-    first, last = times.agg(F.min("run_time"), F.max("run_time")).first()
-    if first is None:
-        return times
-    in_span = seen.where(F.col("run_time").between(wall_clock(first), wall_clock(last)))
-    return times.join(in_span.join(times, "run_time", "left_semi"), "run_time", "left_anti")
+    def _unseen(self, times: DataFrame, batch_id: int) -> DataFrame:
+        """The `times` that no earlier batch had."""
+        touched = {f"month={row.month}" for row in times.select("month").distinct().collect()}
+        stored = sorted(touched.intersection(files.child_names(self.spark, self._seen_path)))
+        if not stored:
+            return times
+        reader = self.spark.read.schema("run_time timestamp_ntz, batch_id long")
+        seen = reader.parquet(*(f"{self._seen_path}/{month}" for month in stored)).where(F.col("batch_id") < batch_id)
+        return times.join(seen.join(times, "run_time", "left_semi"), "run_time", "left_anti")
+
+    @property
+    def _seen_path(self) -> str:
+        return f"{self.root}/seen_times"
 
 
 def _missing_by_day(runs: DataFrame) -> DataFrame:
