@@ -5,14 +5,17 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, at, rows, stop_at
+from tests.support import assert_same_table, at, rows, run_sql, stop_at
 from yieldloom import Settings
 from yieldloom.jobs import etl
 from yieldloom.jobs.incremental import Coverage, IncrementalFacts, periods_needed
 from yieldloom.jobs.upsert import CorrectableRuns, MergeCounts
 from yieldloom.operators.transform import fill_and_derive, recode_feed
+from yieldloom.plans import loads_sql
 from yieldloom.session import small_frame
+from yieldloom.sources.csv_export import ExportFormat, write_export
 from yieldloom.sources.store import Store
+from yieldloom.sources.tables import read_table
 
 RAW_SCHEMA = "run_id long, run_time timestamp_ntz, pressure double, pass_fail int"
 FEED_SCHEMA = "run_id long, run_time timestamp_ntz, sensor_01 double, pass_fail int"
@@ -35,6 +38,25 @@ def test_clean_runs_give_an_empty_log_and_null_unused_slots(spark, tmp_path):
     assert sorted(path.name for path in tmp_path.glob("*/fact*/month=*")) == ["month=2024-01", "month=2024-02"]
 
 
+def test_a_csv_load_skips_columns_with_stray_text_and_reads_missing_marks_as_missing(spark, tmp_path):
+    # The stray text is made up for the test.
+    fields = ["1,100, 5 ", "#N/A,OVER,6", "3,900,7", "NaN,500,8e0"]
+    lines = [f"2024-01-01 0{hour}:00:00,{readings},-1" for hour, readings in enumerate(fields)]
+    (tmp_path / "runs.csv").write_text("\n".join(["Time,a.b,loud,padded,Pass/Fail", *lines]))
+    store = Store(spark, f"{tmp_path}/store")
+    summary = etl.load_export(f"{tmp_path}/runs.csv", store, settings=Settings(max_missing=0.6))
+    assert (summary.selection.source_columns, summary.findings) == (["a.b", "padded"], {"null_sensor_01": 2})
+    assert rows(store.read().fact, "sensor_02", "sensor_01") == [(5, 1), (6, 2), (7, 3), (8, 3)]
+
+
+def test_an_export_loads_the_same_without_its_schema(spark, odd_dir, tmp_path):
+    export, store = ExportFormat(id_column="run_id", multiline=True), Store(spark, f"{tmp_path}/store")
+    # The recipes are all digits, so only a schema could tell them from a sensor.
+    write_export(read_table(spark, odd_dir, "wide_runs").drop("recipe"), f"{tmp_path}/export", export)
+    etl.load_export(f"{tmp_path}/export", store, export)
+    assert_same_table(store.read().fact.toArrow(), run_sql(loads_sql.ETL_END_TO_END, odd_dir))
+
+
 def test_a_load_without_a_usable_sensor_stops_before_writing(spark, tmp_path):
     with pytest.raises(etl.TooFewSensorsError, match="0 sensors qualify"):
         etl.load_table(hourly_runs(spark, "2024-01-01", [7, 7, 7]), Store(spark, str(tmp_path)))

@@ -9,13 +9,13 @@ from pyspark.sql.types import StructType
 
 from yieldloom.config import DEFAULTS, Settings
 from yieldloom.functions.readings import per_sensor
-from yieldloom.jobs.extract import Extract, extract, extract_delivery
+from yieldloom.jobs.extract import Extract, extract, extract_delivery, extract_untyped
 from yieldloom.operators.selection import Selection
 from yieldloom.operators.transform import fill_and_derive, split_unplaceable
 from yieldloom.operators.validate import NULL_CHECK_PREFIX, quality_log
 from yieldloom.schema import sensor_columns
 from yieldloom.session import run_concurrently
-from yieldloom.sources.csv_export import STANDARD_FORMAT, ExportFormat, read_export
+from yieldloom.sources.csv_export import STANDARD_FORMAT, ExportFormat, read_export, text_schema
 from yieldloom.sources.csv_lines import parse_delivery
 from yieldloom.sources.scratch import checkpoint, stage
 from yieldloom.sources.store import StarSchema, Store
@@ -44,18 +44,18 @@ def load_export(
     schema: StructType | None = None,
     settings: Settings = DEFAULTS,
 ) -> LoadSummary:
-    """Replace the store's tables with a load of the CSV file or folder at `source`."""
-    return load_table(read_export(store.spark, source, export, schema), store, settings, columnar=False)
+    """Replace the store's tables with a load of the CSV file or folder at `source`.
 
+    Without a `schema`, a column is numeric if it holds only numbers and missing marks.
+    """
+    raw = read_export(store.spark, source, export, schema or text_schema(store.spark, source, export))
+    extracted = extract(raw, settings, columnar=False) if schema else extract_untyped(raw, settings)
+    return _load(extracted, store, settings)
 
-def load_table(raw: DataFrame, store: Store, settings: Settings = DEFAULTS, columnar: bool = True) -> LoadSummary:
-    """Replace the store's tables with a load of a wide table. Runs without a time go to the quarantine.
 
-    Unset `columnar` if the table's source cannot read one column without the others.
-    """
-    extracted = _staged(extract(raw, settings, columnar), settings)
-    _, untimed = split_unplaceable(extracted.runs)
-    return _validate_and_store(extracted, untimed, store, settings)
+def load_table(raw: DataFrame, store: Store, settings: Settings = DEFAULTS) -> LoadSummary:
+    """Replace the store's tables with a load of a wide, typed table."""
+    return _load(extract(raw, settings), store, settings)
 
 
 def load_delivery(
@@ -63,8 +63,7 @@ def load_delivery(
 ) -> LoadSummary:
     """Replace the store's tables with a load of dirty CSV lines. Unreadable lines go to the quarantine."""
     delivery = parse_delivery(lines, export)
-    extracted = _staged(extract_delivery(delivery, settings), settings)
-    return _validate_and_store(extracted, delivery.quarantine, store, settings)
+    return _load(extract_delivery(delivery, settings), store, settings, delivery.quarantine)
 
 
 def audit_sensors(tables: StarSchema) -> DataFrame:
@@ -93,9 +92,12 @@ def _staged(extracted: Extract, settings: Settings) -> Extract:
     return replace(extracted, runs=stage(extracted.runs, "extract"))
 
 
-def _validate_and_store(extracted: Extract, quarantine: DataFrame, store: Store, settings: Settings) -> LoadSummary:
+def _load(extracted: Extract, store: Store, settings: Settings, rejected: DataFrame | None = None) -> LoadSummary:
+    """Validate, transform and store. The quarantine takes the source's `rejected` lines, or else the untimed runs."""
+    extracted = _staged(extracted, settings)
     sensors = extracted.selection.sensor_ids
-    timed, _ = split_unplaceable(extracted.runs)
+    timed, untimed = split_unplaceable(extracted.runs)
+    quarantine = untimed if rejected is None else rejected
     (passes, failures), findings, fact = run_concurrently(
         store.spark,
         [

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from yieldloom.config import DEFAULTS, Settings
 from yieldloom.functions.fields import is_missing, to_number
-from yieldloom.functions.readings import constant_array, known, passed, unknown_outcome
+from yieldloom.functions.readings import SLOT, constant_array, known, passed, slot_name, unknown_outcome
 from yieldloom.operators.selection import Selection, profile_sensors, reading_moments, select_sensors, with_eligibility
-from yieldloom.schema import RUN_COLUMNS, sensor_names
+from yieldloom.schema import RUN_COLUMNS, quoted, sensor_names
+from yieldloom.sources.csv_export import marks_missing
 from yieldloom.sources.csv_lines import Delivery, named_field
 from yieldloom.sources.scratch import checkpoint
 
@@ -41,23 +42,32 @@ def extract(raw: DataFrame, settings: Settings = DEFAULTS, columnar: bool = True
     return _reduce(raw, selection, map(known, selection.source_columns), settings)
 
 
+def extract_untyped(raw: DataFrame, settings: Settings = DEFAULTS) -> Extract:
+    """Extract from a wide export whose candidate sensors are still text.
+
+    Parsing is the main cost of a load, so one pass both finds the numeric columns and profiles them.
+    """
+    names = [name for name in raw.columns if name not in RUN_COLUMNS]
+    fields = f"CAST(array({', '.join(map(quoted, names))}) AS ARRAY<STRING>)"
+    cells = raw.selectExpr(f"posexplode_outer({fields}) AS ({SLOT}, field)").withColumn("field", F.trim("field"))
+    columns = _field_moments(cells, SLOT, marks_missing(F.col("field"))).withColumn("column_name", slot_name(names))
+    numeric = columns.where("is_numeric").withColumnRenamed("fields", "runs")
+    selection = select_sensors(with_eligibility(numeric, settings), settings)
+    readings = (to_number(F.trim(quoted(name))) for name in selection.source_columns)
+    return _reduce(raw, selection, readings, settings)
+
+
 def extract_delivery(delivery: Delivery, settings: Settings = DEFAULTS) -> Extract:
     """Extract from CSV files with differing headers. A run's id is that of its line.
 
     A column is missing in every run of a file that lacks it, and one stray text makes it no sensor at all.
     """
     runs = delivery.runs.withColumnRenamed("line_id", "run_id")
-    field = F.col("field")
-    columns = checkpoint(
-        delivery.cells()
-        .withColumn("reading", to_number(field))
-        .groupBy("column_name")
-        .agg(*reading_moments(), F.count("*").alias("fields"), F.count_if(~is_missing(field)).alias("present"))
-    )
+    columns = checkpoint(_field_moments(delivery.cells(), "column_name", is_missing(F.col("field"))))
     # Every run has a time, so the fullest column counts the runs.
     run_count = columns.agg(F.max("fields")).scalar()
-    numeric = columns.where(delivery.is_measured & (F.col("present") == F.col("known_count")))
-    selection = select_sensors(with_eligibility(numeric.withColumn("runs", run_count), settings), settings)
+    numeric = columns.where(delivery.is_measured & F.col("is_numeric")).withColumn("runs", run_count)
+    selection = select_sensors(with_eligibility(numeric, settings), settings)
     names = selection.source_columns
     picked = F.transform(constant_array(names, "string"), lambda name: to_number(named_field(name)))
     readings = (F.col("picked")[slot] for slot in range(len(names)))
@@ -77,6 +87,13 @@ def summarise_export(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     )
 
 
+def _field_moments(cells: DataFrame, column: str, missing: Column) -> DataFrame:
+    """Per `column` of trimmed text cells: the `reading_moments`, the number of `fields` and whether it `is_numeric`."""
+    is_numeric = (F.count_if(~missing) == F.count("reading")).alias("is_numeric")
+    readings = cells.withColumn("reading", to_number(F.col("field")))
+    return readings.groupBy(column).agg(*reading_moments(), F.count("*").alias("fields"), is_numeric)
+
+
 def _reduce(raw: DataFrame, selection: Selection, readings: Iterable[Column], settings: Settings) -> Extract:
     slots = dict.fromkeys(sensor_names(settings.n_sensors), F.lit(None).cast("double"))
     slots |= zip(selection.sensor_ids, readings, strict=True)

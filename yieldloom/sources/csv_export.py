@@ -5,7 +5,7 @@ For deliveries whose files have differing headers or broken lines, see `csv_line
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, NumericType, StringType, StructField, StructType
 
@@ -55,7 +55,7 @@ def read_export(
     """Read a file or folder as raw runs: `run_id`, `run_time`, the other columns and `pass_fail`.
 
     A time that cannot be read becomes null. A file whose header differs from the others is an error. Passing
-    the `schema` from `write_export` or `infer_schema` saves a pass over the files.
+    the `schema` from `write_export`, `infer_schema` or `text_schema` saves a pass over the files.
 
     Ids that are given on reading differ from one pass to the next, so store the runs before relying on them.
     """
@@ -83,17 +83,25 @@ def infer_schema(spark: SparkSession, path: str, export: ExportFormat = STANDARD
 
     Spark's own inference knows one missing mark, and would make text of a sensor that is empty or has an `NA`.
     """
-    text = _reader(spark, export).csv(path)
+    text = _read_text(spark, path, export)
     names = text.columns
-    if absent := [header for header in export.headers.values() if header not in names]:
-        raise ValueError(f"the export at {path} lacks the columns {absent}")
     cells = text.selectExpr(f"posexplode_outer(array({', '.join(map(quoted, names))})) AS (position, field)")
     field = F.trim("field")
-    readable = is_missing(field) | is_number(field) | field.isin(*OTHER_MISSING_TOKENS)
-    stray = cells.where(~readable).select("position").distinct()
+    stray = cells.where(~(marks_missing(field) | is_number(field))).select("position").distinct()
     return _file_schema(names, {names[row.position] for row in stray.collect()}, export)
 
 
+def text_schema(spark: SparkSession, path: str, export: ExportFormat = STANDARD_FORMAT) -> StructType:
+    """A schema from the header alone, which leaves every column as text that is not one of the run's own."""
+    names = _read_text(spark, path, export).columns
+    return _file_schema(names, set(names), export)
+
+
+def marks_missing(field: Column) -> Column:
+    """Whether a trimmed field of an export stands for a missing reading."""
+    return is_missing(field) | field.isin(*OTHER_MISSING_TOKENS)
+
+
 def write_export(raw: DataFrame, path: str, export: ExportFormat = STANDARD_FORMAT) -> StructType:
     """Write raw runs as a new folder of CSV files, and return the schema with which to read them."""
     rows = (raw if export.id_column else raw.drop("run_id")).withColumnsRenamed(export.headers)
@@ -107,6 +115,13 @@ def _reader(spark: SparkSession, export: ExportFormat) -> DataFrameReader:
     return spark.read.options(**_DIALECT, multiLine=export.multiline)
 
 
+def _read_text(spark: SparkSession, path: str, export: ExportFormat) -> DataFrame:
+    text = _reader(spark, export).csv(path)
+    if absent := [header for header in export.headers.values() if header not in text.columns]:
+        raise ValueError(f"the export at {path} lacks the columns {absent}")
+    return text
+
+
 def _file_schema(names: list[str], text_columns: set[str], export: ExportFormat) -> StructType:
     types = dict.fromkeys(text_columns, StringType())
     types |= {export.id_column: LongType(), export.time_column: StringType(), export.outcome_column: DoubleType()}
