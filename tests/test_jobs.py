@@ -83,12 +83,13 @@ def test_a_stopped_load_leaves_the_older_one_whole_and_a_rerun_replaces_everythi
     assert store.read().quality_log.isEmpty()
 
 
-def test_merges_count_their_effects_and_remember_withdrawals_through_compaction(spark, tmp_path):
+@pytest.mark.parametrize("merges_per_digest", [1, 2, 32])
+def test_merges_count_their_effects_and_remember_withdrawals_through_compaction(spark, tmp_path, merges_per_digest):
     def updates(*versions: tuple):
         schema = "update_id long, run_id long, sensor_01 double, withdrawn boolean, issued_at timestamp_ntz"
         return small_frame(spark, [(*version[:4], at(f"2024-01-0{version[4]}")) for version in versions], schema)
 
-    target = CorrectableRuns(spark, str(tmp_path))
+    target = CorrectableRuns(spark, str(tmp_path), merges_per_digest)
     target.initialise(small_frame(spark, [(1, 1.0), (2, 2.0), (3, float("nan"))], "run_id long, sensor_01 double"))
     first = updates(
         (11, 1, 1.1, False, 2), (12, 1, None, False, 2), (13, 2, 0, True, 5), (14, 4, 4, False, 1), (15, 9, 0, True, 5)
@@ -100,6 +101,9 @@ def test_merges_count_their_effects_and_remember_withdrawals_through_compaction(
     assert rows(target.read()) == [(1, None, 12), (3, None, None), (4, 4.0, 14)]
     assert target.merge(updates((10, 2, 2.3, False, 6))) == MergeCounts(inserted=1)
     assert (2, 2.3, 10) in rows(target.read())
+    assert target.merge(updates((18, 4, 0, True, 7), (19, 2, 2.4, False, 5))) == MergeCounts(removed=1)
+    assert rows(target.read()) == [(1, None, 12), (2, 2.3, 10), (3, None, None)]
+    assert len(list(tmp_path.glob("digests/version=*"))) == 3 // merges_per_digest
 
 
 def test_a_late_run_rewrites_only_the_periods_it_changes(spark, tmp_path):

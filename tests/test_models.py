@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import data_dir, read_pandas, rows, to_pandas, usable_readings
@@ -122,14 +123,25 @@ def test_auc_counts_ties_half(spark):
     assert tuple(score_metrics(scored).first()) == pytest.approx((4.5 / 6, 0.5, 0.5))
 
 
+def noise_export(spark, fails) -> DataFrame:
+    """Fifteen independent sensors of falling variance, one with holes, and a constant. `fails` gives the outcome."""
+    raw = pd.DataFrame(np.random.default_rng(0).normal(size=(1500, 15)) * np.arange(15, 0, -1)).add_prefix("s")
+    raw = raw.assign(pass_fail=np.where(fails(raw), 1, -1), flat=3.0, s3=raw.s3.mask(raw.index % 3 == 0))
+    return spark.createDataFrame(raw.assign(run_time=pd.date_range("2024-01-01", periods=len(raw), freq="min")))
+
+
 def test_importance_finds_a_quiet_sensor_with_a_u_shaped_effect(spark):
-    random = np.random.default_rng(0)
-    raw = pd.DataFrame(random.normal(size=(1500, 15)) * np.arange(15, 0, -1)).add_prefix("s")
-    raw = raw.assign(pass_fail=np.where(raw.s14.abs() > 1.7, 1, -1), flat=3.0, s3=raw.s3.mask(raw.index % 3 == 0))
-    result = {row.column_name: row for row in sensor_importance(spark.createDataFrame(raw)).collect()}
+    ranking = sensor_importance(noise_export(spark, lambda raw: raw.s14.abs() > 1.7))
+    result = {row.column_name: row for row in ranking.collect()}
     assert (result["s14"].importance_rank, result["s14"].sensor_id) == (1, None)
     assert result["s14"].importance > 0.5 and result["flat"].importance == 0
     assert sum(row.importance for row in result.values()) == pytest.approx(1)
+    assert result["s14"].held_out_auc > 0.95
+
+
+def test_importance_admits_when_no_sensor_predicts_the_outcome(spark):
+    unrelated = noise_export(spark, lambda raw: raw.index % 4 == 0)
+    assert sensor_importance(unrelated.union(unrelated)).first().held_out_auc == pytest.approx(0.5, abs=0.12)
 
 
 def test_principal_components_are_eigenvectors_of_the_correlation_matrix(spark, plant_dir):

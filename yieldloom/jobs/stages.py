@@ -9,6 +9,7 @@ from yieldloom.operators.selection import profile_sensors, select_sensors
 from yieldloom.operators.transform import fill_and_derive, recode_feed, split_unplaceable
 from yieldloom.operators.validate import quality_log
 from yieldloom.schema import sensor_columns
+from yieldloom.session import run_concurrently
 from yieldloom.sources.csv_export import STANDARD_FORMAT, ExportFormat
 from yieldloom.sources.csv_lines import parse_delivery
 from yieldloom.sources.publication import Publication
@@ -42,8 +43,14 @@ def transform_feed(
 ) -> DataFrame:
     """Quarantine the runs without a time or a `series`, and return the others filled and with rolling features."""
     placeable, rejected = split_unplaceable(feed, series)
-    _publish(folder, QUARANTINE_TABLE, rejected)
-    return fill_and_derive(recode_feed(placeable, series, settings), series, settings)
+    _, fact = run_concurrently(
+        feed.sparkSession,
+        [
+            lambda: _publish(folder, QUARANTINE_TABLE, rejected),
+            lambda: fill_and_derive(recode_feed(placeable, series, settings), series, settings),
+        ],
+    )
+    return fact
 
 
 def _publish(folder: str, name: str, table: DataFrame) -> DataFrame:

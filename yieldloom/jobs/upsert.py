@@ -1,6 +1,7 @@
 """Apply corrections, withdrawals and stragglers to stored raw runs."""
 
 import logging
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ log = logging.getLogger(__name__)
 # Of a run's versions, the one that is highest in these columns wins. The original has nulls and is lowest.
 PRECEDENCE = ("issued_at", "update_id")
 
+MERGES_PER_DIGEST = 32
+
 
 class MergeCounts(NamedTuple):
     """How many runs a merge inserted, replaced and removed."""
@@ -35,10 +38,15 @@ class CorrectableRuns:
     Corrections are few and scattered over the whole history, so rewriting the files that they touch would
     rewrite nearly everything. A merge instead writes only the updates that take effect, and reading lays them
     over the snapshot. Withdrawn runs stay as tombstones, so that an older update cannot bring them back.
+
+    After every `merges_per_digest` merges, all changes since the snapshot are folded into one digest. A stream of
+    small batches therefore does not make each merge open more files than the last.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, merges_per_digest: int = MERGES_PER_DIGEST):
+        self._merges_per_digest = merges_per_digest
         self._snapshots = VersionedTable(spark, f"{root}/snapshots")
+        self._digests = VersionedTable(spark, f"{root}/digests")
         self._changes = VersionedTable(spark, f"{root}/changes")
 
     def initialise(self, runs: DataFrame) -> None:
@@ -78,7 +86,7 @@ class CorrectableRuns:
 
         effects = dict(changes.groupBy("effect").count().collect())
         if effects:
-            self._changes.write(self._last_version() + 1, changes.select(*current.columns))
+            self._append(changes.select(*current.columns))
         counts = MergeCounts(**{name: count for name, count in effects.items() if name})
         log.info("Merged updates: %d inserted, %d replaced, %d removed", *counts)
         return counts
@@ -87,16 +95,31 @@ class CorrectableRuns:
         """Fold the merged changes into a new snapshot, so that reading needs no join."""
         self._snapshots.write(self._last_version(), self._current())
 
+    def _append(self, changes: DataFrame) -> None:
+        version = self._last_version() + 1
+        self._changes.write(version, changes)
+        if version % self._merges_per_digest == 0:
+            self._digests.write(version, latest_per_key(self._changes_since_snapshot(), ["run_id"], PRECEDENCE))
+
+    def _snapshot_version(self) -> int:
+        return max(self._snapshots.versions(), default=0)
+
     def _last_version(self) -> int:
-        return max(self._snapshots.versions() + self._changes.versions())
+        return max(self._changes.versions(), default=0)
+
+    def _changes_since_snapshot(self) -> DataFrame | None:
+        """The latest digest and the merges after it, or None if the snapshot is current."""
+        folded, parts = self._snapshot_version(), []
+        if (digested := max(self._digests.versions(), default=0)) > folded:
+            folded, parts = digested, [self._digests.read_one(digested)]
+        if later := [version for version in self._changes.versions() if version > folded]:
+            parts.append(self._changes.read(later).drop(VERSION))
+        return reduce(DataFrame.unionByName, parts) if parts else None
 
     def _current(self) -> DataFrame:
-        folded = max(self._snapshots.versions(), default=0)
-        snapshot = self._snapshots.read_one(folded)
-        pending = [version for version in self._changes.versions() if version > folded]
-        if not pending:
+        snapshot, changes = self._snapshots.read_one(self._snapshot_version()), self._changes_since_snapshot()
+        if changes is None:
             return snapshot
-        changes = self._changes.read(pending).drop(VERSION)
         untouched = snapshot.join(changes.select("run_id"), "run_id", "left_anti")
         return untouched.unionByName(latest_per_key(changes, ["run_id"], PRECEDENCE))
 

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldloom.models.features import WEIGHTING, Scaling, TrainingSet
@@ -33,6 +33,11 @@ def forest_estimator(feature_subset: str = "sqrt") -> RandomForestClassifier:
     )
 
 
+def failure_score() -> Column:
+    """The forest's vote for failure as `score`, on rows that it has transformed."""
+    return vector_to_array(F.col("probability"))[1].alias("score")
+
+
 @dataclass(frozen=True)
 class ForestModel:
     """Trees over standardised features. Without both outcomes to learn from, `trees` is None."""
@@ -66,5 +71,4 @@ class ForestModel:
         """The `keep` columns and a `score` from 0 to 1 that rises with the risk of failure."""
         if self.trees is None:
             return runs.select(*keep, F.lit(None).cast("double").alias("score"))
-        scored = self.trees.transform(self.scaling.with_vector(runs, *keep))
-        return scored.select(*keep, vector_to_array(F.col("probability"))[1].alias("score"))
+        return self.trees.transform(self.scaling.with_vector(runs, *keep)).select(*keep, failure_score())

@@ -1,21 +1,28 @@
 """Rank all raw sensors by how much a random forest relies on them to tell failures from passes."""
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from yieldloom.config import DEFAULTS, Settings
 from yieldloom.functions.readings import known_sql, passed
-from yieldloom.models.features import balancing_weight, ready_for_fitting
-from yieldloom.models.forest import forest_estimator
+from yieldloom.models.evaluation import score_metrics
+from yieldloom.models.features import balancing_weight, hashed_share, ready_for_fitting
+from yieldloom.models.forest import failure_score, forest_estimator
 from yieldloom.operators.selection import profile_sensors, with_sensor_ids
 from yieldloom.session import small_frame
 
 # Few of the hundreds of sensors matter. Each split sees this share of them, so that it usually meets one that does.
 SENSOR_SHARE_PER_SPLIT = "0.15"
+HELD_OUT_SHARE = 0.2
 
-_SCHEMA = "column_name string, importance double, importance_rank int, missing_fraction double, sensor_id string"
+_SCHEMA = (
+    "column_name string, importance double, importance_rank int, missing_fraction double, sensor_id string, "
+    "held_out_auc double"
+)
 
 
 def sensor_importance(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -23,27 +30,41 @@ def sensor_importance(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 
     Missing readings take the sensor's mean, and constant or empty sensors have importance 0. `sensor_id` is the
     name that selection by variance gives the sensor, so important sensors without one are those it throws away.
+
+    A forest ranks sensors even if none of them matters. `held_out_auc`, the same in every row, says how well it
+    predicts runs that it has not seen: near 0.5, the ranking is noise.
     """
     profile = with_sensor_ids(profile_sensors(raw, settings=settings), settings=settings).collect()
     profile.sort(key=lambda sensor: sensor.column_name)
-    varying = [sensor for sensor in profile if sensor.variance]
-    importance = dict.fromkeys((sensor.column_name for sensor in profile), 0.0)
-
-    passes, failures = raw.agg(F.count_if(passed(settings) == 1), F.count_if(passed(settings) == 0)).first()
-    if varying and passes and failures:
-        names = [sensor.column_name for sensor in varying]
-        imputed = ", ".join(f"coalesce({known_sql(sensor.column_name)}, {sensor.mean!r}D)" for sensor in varying)
-        examples = raw.select(F.expr(f"array({imputed})").alias("readings"), passed(settings).alias("passed")).select(
-            array_to_vector(F.col("readings")).alias("features"),
-            (1.0 - F.col("passed")).alias("label"),
-            balancing_weight(passes, failures).alias("weight"),
-        )
-        shares = forest_estimator(SENSOR_SHARE_PER_SPLIT).fit(ready_for_fitting(examples)).featureImportances.toArray()
-        importance |= zip(names, np.nan_to_num(shares).tolist(), strict=True)
+    shares, auc = _fit_and_test(raw, [sensor for sensor in profile if sensor.variance], settings)
+    importance = {sensor.column_name: 0.0 for sensor in profile} | shares
 
     ranked = sorted(profile, key=lambda sensor: -importance[sensor.column_name])
     rows = [
-        (sensor.column_name, importance[sensor.column_name], rank, sensor.missing_fraction, sensor.sensor_id)
+        (sensor.column_name, importance[sensor.column_name], rank, sensor.missing_fraction, sensor.sensor_id, auc)
         for rank, sensor in enumerate(ranked, start=1)
     ]
     return small_frame(raw.sparkSession, rows, _SCHEMA)
+
+
+def _fit_and_test(raw: DataFrame, sensors: Sequence[Row], settings: Settings) -> tuple[dict[str, float], float | None]:
+    """Each profiled sensor's importance and the held-out AUC. There are neither if nothing can be learned."""
+    # Holding out whole times keeps both copies of a run that was listed twice on the same side.
+    held_out, outcome = hashed_share("run_time") < HELD_OUT_SHARE, passed(settings)
+    passes, failures = raw.where(~held_out).agg(F.count_if(outcome == 1), F.count_if(outcome == 0)).first()
+    if not (sensors and passes and failures):
+        return {}, None
+
+    imputed = ", ".join(f"coalesce({known_sql(sensor.column_name)}, {sensor.mean!r}D)" for sensor in sensors)
+    examples = ready_for_fitting(
+        raw.select(
+            array_to_vector(F.expr(f"array({imputed})")).alias("features"),
+            outcome.alias("passed"),
+            (1.0 - outcome).alias("label"),
+            held_out.alias("held_out"),
+        ).withColumn("weight", balancing_weight(passes, failures))
+    )
+    forest = forest_estimator(SENSOR_SHARE_PER_SPLIT).fit(examples.where(~F.col("held_out")))
+    scores = forest.transform(examples.where("held_out")).select("passed", failure_score())
+    shares = np.nan_to_num(forest.featureImportances.toArray()).tolist()
+    return dict(zip((sensor.column_name for sensor in sensors), shares, strict=True)), score_metrics(scores).first().auc

@@ -27,9 +27,9 @@ class VersionedTable:
     spark: SparkSession
     path: str
 
-    def versions(self, before: int | None = None) -> list[int]:
-        """The finished versions in ascending order, optionally only those below `before`."""
-        return sorted(version for version in self._folders() if before is None or version < before)
+    def versions(self) -> list[int]:
+        """The finished versions in ascending order."""
+        return sorted(self._folders())
 
     def write(self, version: int, frame: DataFrame, partition_by: str | None = None) -> bool:
         """Store a batch's output unless that version is already finished, and say whether it was written."""
