@@ -3,20 +3,21 @@
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path as that system knows it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small text file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(text.encode())
@@ -26,7 +27,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The contents of a small text file, or None if there is none."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)
@@ -38,8 +39,8 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that does not exist yet."""
-    file_system, origin = _locate(spark, source)
-    _, destination = _locate(spark, target)
+    file_system, origin = locate(spark, source)
+    _, destination = locate(spark, target)
     file_system.mkdirs(destination.getParent())
     if file_system.exists(destination) or not file_system.rename(origin, destination):
         raise OSError(f"could not move {source} to {target}")
@@ -47,13 +48,13 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that match a glob pattern."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the files and folders directly inside a folder, none if it does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]
