@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame
 
 from yieldloom.llm import arrays
 from yieldloom.llm.arrays import Batches
-from yieldloom.llm.buckets import through_buckets
+from yieldloom.llm.buckets import salted, through_buckets
 from yieldloom.llm.corpus import total_bytes
 from yieldloom.llm.spans import per_document
 
 FRAGMENTS_PER_BUCKET = 500_000
-_COMBINE_BYTES = 8 << 20
 _TYPICAL_WORD_BYTES = 5
 _POSITION_BITS = np.uint64(0xFFFFFFFF)
 
@@ -62,7 +61,7 @@ class ByteWindows:
     @property
     def anchor(self) -> int:
         """The bytes of an anchor. Longer anchors let less through, but cut the text into more fragments."""
-        return max(self.size * 3 // 5, min(self.size, 8))
+        return max(self.size * 7 // 10, min(self.size, 8))
 
     @property
     def spacing(self) -> float:
@@ -105,37 +104,36 @@ class WordWindows:
 
 
 def _fragment_records(batch: pa.RecordBatch, windows: ByteWindows | WordWindows) -> pa.RecordBatch:
-    """The fragments of a batch, keyed so that a bucket can tell which anchors are shared.
-
-    An anchor that repeats within the batch is known to be shared. One of its fragments goes to the anchor's bucket as
-    a witness, and the others are salted, so that no anchor can crowd a bucket.
-    """
-    parts = []
-    for part in arrays.slices([batch]):
-        rows, *found = windows.fragments(part["text"])
-        parts.append((part["doc_id"].to_numpy()[rows], *found))
-    doc_ids, starts, ends, anchors = map(np.concatenate, zip(*parts, strict=True))
-    kinds = arrays.codes(anchors)
-    counts = np.bincount(kinds)
-    numbers, witnesses = np.arange(len(kinds), dtype=np.int32), np.zeros(len(counts), np.int32)
-    np.maximum.at(witnesses, kinds, numbers)
-    salts = witnesses[kinds] - numbers
+    """The fragments of a batch. A record's anchor is its key with the bits of its `salt` flipped."""
+    rows, starts, ends, anchors = windows.fragments(batch["text"])
     return pa.record_batch(
         {
-            "key": anchors.view(np.int64) ^ salts,
-            "salt": salts,
-            "shared": counts[kinds] > 1,
-            "doc_id": doc_ids,
+            "key": anchors.view(np.int64),
+            "salt": np.zeros(len(rows), np.int32),
+            "shared": np.zeros(len(rows), bool),
+            "doc_id": batch["doc_id"].take(rows),
             "start": starts.astype(np.int32),
             "length": (ends - starts).astype(np.int32),
         }
     )
 
 
+def _mark_shared(records: pa.RecordBatch) -> pa.RecordBatch:
+    """Mark the anchors that repeat among these records. One of each travels on as a witness; the rest are salted."""
+    keys, salts = records["key"].to_numpy(), records["salt"].to_numpy()
+    kinds = arrays.codes(keys)
+    spare = np.ones(len(keys), bool)
+    spare[arrays.first_of_each(kinds)] = False
+    shared = arrays.flags(records["shared"]) | (np.bincount(kinds)[kinds] > 1)
+    marked = salted(records, spare, shared=shared)
+    return marked.set_column(1, "salt", pa.array(salts ^ (marked["key"].to_numpy() ^ keys).astype(np.int32)))
+
+
 def _keep_shared(records: pa.RecordBatch) -> pa.RecordBatch:
-    anchors = records["key"].to_numpy() ^ records["salt"].to_numpy()
-    kinds = arrays.codes(anchors)
-    shared = records["shared"].to_numpy(zero_copy_only=False) | (np.bincount(kinds)[kinds] > 1)
+    keys = records["key"].to_numpy()
+    kinds = arrays.codes(keys)
+    shared = arrays.flags(records["shared"]) | (np.bincount(kinds)[kinds] > 1)
+    anchors = keys ^ records["salt"].to_numpy()
     by_document = {"key": records["doc_id"], "start": records["start"], "length": records["length"], "anchor": anchors}
     return pa.record_batch(by_document).filter(shared)
 
@@ -154,8 +152,8 @@ def shared_fragments(corpus: DataFrame, windows: ByteWindows | WordWindows) -> D
     """
 
     def emit(batches: Batches) -> Batches:
-        return (_fragment_records(batch, windows) for batch in arrays.slices(batches, _COMBINE_BYTES))
+        return (_fragment_records(batch, windows) for batch in arrays.slices(batches))
 
     buckets = int(total_bytes(corpus) / windows.spacing / FRAGMENTS_PER_BUCKET) + 1
     schema = "doc_id long, fragments array<struct<start: int, end: int, anchor: long>>"
-    return through_buckets(corpus, emit, [_keep_shared, _list_fragments], schema, buckets)
+    return through_buckets(corpus, emit, [_keep_shared, _list_fragments], schema, buckets, _mark_shared)

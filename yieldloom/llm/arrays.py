@@ -57,6 +57,18 @@ def codes(values: np.ndarray | pa.Array) -> np.ndarray:
     return pc.dictionary_encode(values).indices.to_numpy().astype(np.int64)
 
 
+def first_of_each(kinds: np.ndarray) -> np.ndarray:
+    """For each of the numbers that `codes` gives, where it first occurs."""
+    firsts = np.full(kinds.max(initial=-1) + 1, len(kinds))
+    np.minimum.at(firsts, kinds, np.arange(len(kinds)))
+    return firsts
+
+
+def flags(column: pa.BooleanArray) -> np.ndarray:
+    """A writable copy of a boolean column without nulls."""
+    return column.to_numpy(zero_copy_only=False, writable=True)
+
+
 def lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """The values as one list per piece."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
@@ -72,17 +84,29 @@ def list_rows(column: pa.ListArray) -> np.ndarray:
     return np.repeat(np.arange(len(column)), pc.list_value_length(column).fill_null(0).to_numpy())
 
 
-def cut_batch(batch: pa.RecordBatch, weights: np.ndarray, limit: int) -> Batches:
-    """Consecutive rows that weigh about `limit` together. A row is never split."""
+def parts(weights: np.ndarray, limit: int) -> list[slice]:
+    """Runs of consecutive items that weigh about `limit` together."""
     cuts = run_starts(np.cumsum(weights + 1, dtype=np.int64) // limit)
-    for first, last in pairwise([*cuts, len(batch)]):
-        yield batch.slice(first, last - first)
+    return [slice(first, last) for first, last in pairwise([*cuts, len(weights)])]
 
 
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Batches:
-    """The rows in batches of about `size` bytes of `text`, so that a task's memory does not follow its input."""
+    """Whole rows in batches of about `size` bytes of `text`, so that a task's memory does not follow its input."""
+    for batch in batches:
+        yield from (batch[part] for part in parts(pc.binary_length(batch["text"]).to_numpy(), size))
+
+
+def buffered(batches: Iterable[pa.RecordBatch], size: int) -> Batches:
+    """Small batches put together until they hold `size` bytes."""
+    held, total = [], 0
     for batch in batches:
-        yield from cut_batch(batch, pc.binary_length(batch["text"]).to_numpy(), size)
+        held.append(batch)
+        total += batch.nbytes
+        if total >= size:
+            yield pa.concat_batches(held)
+            held, total = [], 0
+    if held:
+        yield pa.concat_batches(held)
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

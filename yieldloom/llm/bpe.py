@@ -6,16 +6,14 @@ leaves no hot key, and only the rare words take a shuffle join.
 """
 
 import os
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 
 from yieldloom.llm import arrays
@@ -24,7 +22,8 @@ from yieldloom.llm.corpus import texts
 from yieldloom.llm.staging import Scratch, stage
 from yieldloom.session import broadcast_bytes
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
+_SLICE_TOKENS = 1 << 20
 _SPACING_PROBE = " it's a\tsmall,  spaced\r\ntest \x0b1 2\x0c"
 # Counts are compared on a logarithmic scale with this many steps per doubling, which bounds their histogram.
 _STEPS_PER_DOUBLING = 16
@@ -46,7 +45,7 @@ def _require_independent_words(tokenizer: Tokenizer) -> None:
 
 
 def _count_words(batches: Batches) -> Batches:
-    for batch in arrays.slices(batches, 2 * _SLICE_BYTES):
+    for batch in arrays.slices(batches, 4 * _SLICE_BYTES):
         counts = pc.value_counts(pc.ascii_split_whitespace(batch["text"]).flatten())
         yield pa.record_batch({"word": counts.field("values"), "count": counts.field("counts")})
 
@@ -86,7 +85,7 @@ def _rare_positions(corpus: DataFrame, frequent: Broadcast) -> DataFrame:
         for batch in arrays.slices(batches, _SLICE_BYTES):
             split = pc.ascii_split_whitespace(batch["text"])
             words, bounds = split.flatten(), split.offsets.to_numpy()
-            rare = np.flatnonzero(~pc.is_in(words, frequent.value["word"]).to_numpy(zero_copy_only=False))
+            rare = np.flatnonzero(~arrays.flags(pc.is_in(words, frequent.value["word"])))
             rows = arrays.owners(bounds, rare)
             doc_ids, positions = batch["doc_id"].take(rows), (rare - bounds[rows]).astype(np.int32)
             yield pa.record_batch({"doc_id": doc_ids, "position": positions, "word": words.take(rare)})
@@ -136,57 +135,45 @@ def encode(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text
 
     def assemble(batches: Batches) -> Batches:
         for batch in batches:
-            for part in arrays.cut_batch(batch, batch["size"].to_numpy(), _SLICE_BYTES):
-                yield _place_ids(part, frequent.value)
+            for part in arrays.parts(batch["size"].to_numpy(), _SLICE_BYTES):
+                yield _place_ids(batch[part], frequent.value)
 
     packed = corpus.mapInArrow(_compress, "doc_id long, size int, packed binary")
     return packed.join(rare, "doc_id", "left").mapInArrow(assemble, "doc_id long, ids array<int>")
 
 
-def piece_table(spark: SparkSession, tokenizer: Tokenizer) -> DataFrame:
+def piece_table(tokenizer: Tokenizer) -> pa.RecordBatch:
     """The vocabulary as rows (`id`, `piece`), special tokens included."""
     vocabulary = tokenizer.get_vocab(with_added_tokens=True)
-    return spark.createDataFrame(pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)}))
+    return pa.record_batch({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
 
 
-def _whole_sequences(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Re-cut batches of pieces so that none ends inside a sequence. A sequence begins where `row` is set."""
-    held = []
-    for batch in batches:
-        firsts = pc.indices_nonzero(batch["row"].is_valid())
-        if len(firsts):
-            cut = firsts[-1].as_py()
-            yield pa.concat_batches([*held, batch.slice(0, cut)])
-            held, batch = [], batch.slice(cut)
-        held.append(batch)
-    if held:
-        yield pa.concat_batches(held)
+def _join_pieces(ids: pa.ListArray, table: pa.RecordBatch) -> pa.ListArray:
+    """Inner-join every id to the piece table, keeping the rows and the order."""
+    matches = pc.index_in(ids.flatten(), table["id"])
+    bounds = arrays.bounds_of(pc.list_value_length(ids).fill_null(0).to_numpy())
+    unmatched = np.flatnonzero(arrays.flags(matches.is_null()))
+    return arrays.lists(bounds - np.searchsorted(unmatched, bounds), table["piece"].take(matches.drop_null()))
 
 
 def decode(encoded: DataFrame, tokenizer_path: str, ids_column: str = "ids") -> DataFrame:
     """Add the `decoded` text of each row's ids, as the tokenizer gives it with special tokens kept.
 
-    The ids are exploded and joined to the piece table. That is broadcast, being no larger than the vocabulary, so the
-    pieces stay in their task and in order, and are put together again without a shuffle.
+    The piece table is no larger than the vocabulary, so it is broadcast, and each task hash-joins its ids to it in
+    Arrow. The ids never become rows of their own, and nothing is shuffled.
 
     Null or empty ids give an empty text, and an id that is null or not in the vocabulary is skipped. Every row is
     decoded on its own, repeated or not, and keeps its columns, except that an existing `decoded` is replaced.
     """
     tokenizer = _load(tokenizer_path)
-    decoder, rows = tokenizer.decoder, encoded.drop("decoded")
-
-    def join_pieces(batches: Batches) -> Batches:
-        for batch in _whole_sequences(batches):
-            firsts = pc.indices_nonzero(batch["row"].is_valid()).to_numpy().astype(np.int64)
-            gaps = pc.indices_nonzero(batch["piece"].is_null()).to_numpy().astype(np.int64)
-            bounds = np.append(firsts, len(batch))
-            pieces = arrays.lists(bounds - np.searchsorted(gaps, bounds), batch["piece"].drop_null())
-            decoded = map(decoder.decode, pieces.to_pylist()) if decoder else pc.binary_join(pieces, " ")
-            originals = pa.RecordBatch.from_struct_array(batch["row"].take(firsts).flatten())
-            yield originals.append_column("decoded", pa.array(decoded, pa.string()))
-
-    tokens = rows.select(F.array(F.struct("*")).alias("row"), F.col(ids_column).alias("ids"))
-    tokens = tokens.select("row", F.posexplode_outer("ids").alias("position", "id"))
-    joined = tokens.join(F.broadcast(piece_table(encoded.sparkSession, tokenizer)), "id", "left")
-    pieces = joined.select(F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row")).alias("row"), "piece")
-    return pieces.mapInArrow(join_pieces, StructType([*rows.schema, StructField("decoded", StringType())]))
+    decoder, table = tokenizer.decoder, encoded.sparkSession.sparkContext.broadcast(piece_table(tokenizer))
+
+    def spell(ids: pa.Array) -> pa.Array:
+        decoded = []
+        for part in arrays.parts(pc.list_value_length(ids).fill_null(0).to_numpy(), _SLICE_TOKENS):
+            pieces = _join_pieces(ids[part], table.value)
+            text = pa.array(map(decoder.decode, pieces.to_pylist())) if decoder else pc.binary_join(pieces, " ")
+            decoded.append(text)
+        return pa.concat_arrays(decoded)
+
+    return encoded.withColumn("decoded", F.arrow_udf(spell, "string")(F.col(ids_column).cast("array<int>")))

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from yieldloom.llm.arrays import Batches, mix, run_starts
+from yieldloom.llm.arrays import Batches, buffered, mix, run_starts
 
 Emit = Callable[[Batches], Iterator[pa.RecordBatch]]
 Step = Callable[[pa.RecordBatch], pa.RecordBatch]
@@ -25,7 +25,7 @@ _PACKED = "bucket long, records binary"
 def _pack(records: pa.RecordBatch, buckets: int, stride: int, sender: int) -> pa.RecordBatch:
     """One row per destination. Each run of `stride` buckets shares one destination, which depends on the sender."""
     homes = (mix(records["key"].to_numpy()) % np.uint64(buckets)).astype(np.int64)
-    runs = (homes // stride).astype(np.uint16)
+    runs = (homes // stride).astype(np.min_scalar_type(buckets // stride))
     order = np.argsort(runs, kind="stable")
     records, runs = records.take(order), runs[order]
     cuts = run_starts(runs)
@@ -47,18 +47,6 @@ def _unpack(rows: pa.Table) -> pa.RecordBatch:
     return pa.concat_batches([stream.read_next_batch() for stream in streams])
 
 
-def _buffered(batches: Batches) -> Batches:
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += batch.nbytes
-        if size >= _BUFFER_BYTES:
-            yield pa.concat_batches(held)
-            held, size = [], 0
-    if held:
-        yield pa.concat_batches(held)
-
-
 def _forward(packed: DataFrame, step: Step, buckets: int, stride: int) -> DataFrame:
     def repack(rows: pa.Table) -> pa.Table:
         return pa.table(_pack(step(_unpack(rows)), buckets, stride, rows["bucket"][0].as_py()))
@@ -66,29 +54,49 @@ def _forward(packed: DataFrame, step: Step, buckets: int, stride: int) -> DataFr
     return packed.groupBy("bucket").applyInArrow(repack, _PACKED)
 
 
+def _unchanged(records: pa.RecordBatch) -> pa.RecordBatch:
+    return records
+
+
 def through_buckets(
-    frame: DataFrame, emit: Emit, steps: Sequence[Step], schema: str, buckets: int, fan_out: int = MAX_FAN_OUT
+    frame: DataFrame,
+    emit: Emit,
+    steps: Sequence[Step],
+    schema: str,
+    buckets: int,
+    combine: Step = _unchanged,
+    fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """Turn rows into records with `emit`, then apply each step to one bucket of records at a time.
 
     Records have an integer column `key`, and those with equal keys meet in one bucket. Every step but the last
-    returns records for the next; the last returns rows of `schema`. With more buckets than `fan_out`, records travel
-    in several hops, so that packed rows stay large however many buckets there are.
+    returns records for the next; the last returns rows of `schema`.
+
+    With more buckets than `fan_out`, records travel in several hops, so that packed rows stay large however many
+    buckets there are. `combine` sees the emitted records before each hop. If it leaves one record under each key and
+    salts the rest, a key reaches its bucket about `fan_out` times at most, however hot it is.
     """
     strides = [1]
     while strides[0] * fan_out < buckets:
         strides.insert(0, strides[0] * fan_out)
 
     def send(batches: Batches) -> Batches:
-        for number, records in enumerate(_buffered(emit(batches))):
-            yield _pack(records, buckets, strides[0], TaskContext.get().partitionId() + number)
+        for number, records in enumerate(buffered(emit(batches), _BUFFER_BYTES)):
+            yield _pack(combine(records), buckets, strides[0], TaskContext.get().partitionId() + number)
 
-    def deliver(packed: DataFrame) -> DataFrame:
+    def deliver(packed: DataFrame, on_the_way: Step) -> DataFrame:
         for stride in strides[1:]:
-            packed = _forward(packed, lambda records: records, buckets, stride)
+            packed = _forward(packed, on_the_way, buckets, stride)
         return packed
 
-    packed = deliver(frame.mapInArrow(send, _PACKED))
+    packed = deliver(frame.mapInArrow(send, _PACKED), combine)
     for step in steps[:-1]:
-        packed = deliver(_forward(packed, step, buckets, strides[0]))
+        packed = deliver(_forward(packed, step, buckets, strides[0]), _unchanged)
     return packed.groupBy("bucket").applyInArrow(lambda rows: pa.table(steps[-1](_unpack(rows))), schema)
+
+
+def salted(records: pa.RecordBatch, chosen: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    """The records with the chosen ones scattered over all buckets, and with the given columns replaced."""
+    keys = records["key"].to_numpy()
+    keys = keys ^ (np.cumsum(chosen) * chosen).astype(keys.dtype)
+    return pa.record_batch(dict(zip(records.column_names, records.columns, strict=True)) | columns | {"key": keys})

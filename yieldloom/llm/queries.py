@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 
 from yieldloom.llm import bpe
 from yieldloom.llm.decontamination import find_contamination
+from yieldloom.llm.embedding_dedup import link_embeddings
+from yieldloom.llm.jaccard_join import jaccard_join
+from yieldloom.llm.language import identify_languages
+from yieldloom.llm.language_model import fit_language_model
+from yieldloom.llm.lsh_forest import Forest
+from yieldloom.llm.markup import declared_language, visible_text
 from yieldloom.llm.sharding import assign_shards
 from yieldloom.llm.suffix_array import remove_repeated_bytes
 from yieldloom.llm.suffix_tree import remove_repeated_words
 from yieldloom.llm.token_counts import count_tokens
-from yieldloom.llm.vocabularies import tokenizer_file
+from yieldloom.llm.vocabularies import BYTE_RANKS, WORD_TOKENIZER, tokenizer_file
 from yieldloom.sources.tables import read_table
 
-WORD_TOKENIZER = "word_bpe_49k.json"
-BYTE_RANKS = "byte_bpe_50k.tiktoken"
 N_SHARDS = 24
 
 
@@ -60,6 +64,25 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return digested.select("doc_id", _count("ids").alias("n_tokens"), ids_sha256.alias("ids_sha256"), "decoded_sha256")
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many others share at least 0.8 of their five-word shingles with it, and its class."""
+    return jaccard_join(read_table(spark, data_dir, "documents"), threshold=0.8, forest=Forest(shingle_words=5))
+
+
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector, how many others have a cosine of at least 0.95 with it, its component, and whether it is kept."""
+    return link_embeddings(read_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page from its text, markup and address. The text model learns from the documents."""
+    model = fit_language_model(read_table(spark, data_dir, "documents"))
+    pages = read_table(spark, data_dir, "pages").select(
+        "page_id", "url", visible_text("html").alias("text"), declared_language("html").alias("declared")
+    )
+    return identify_languages(pages, model, id_column="page_id", url_column="url", declared_column="declared")
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in one of 24 shards of nearly equal bytes, with equal texts kept together."""
     return assign_shards(read_table(spark, data_dir, "documents"), n_shards=N_SHARDS).select(

@@ -9,123 +9,215 @@ Two exact reductions keep the sort small. Identical fragments have identical suf
 and the others repeat it. A fragment whose anchor no different fragment has would get unique ranks, and drops out early.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldloom.llm import arrays, spans
-from yieldloom.llm.anchors import FRAGMENTS_PER_BUCKET, ByteWindows, shared_fragments
+from yieldloom.llm.anchors import ByteWindows, shared_fragments
 from yieldloom.llm.arrays import Batches
-from yieldloom.llm.buckets import through_buckets
+from yieldloom.llm.buckets import salted, through_buckets
 from yieldloom.llm.corpus import texts
 from yieldloom.llm.staging import Scratch, stage
 
 MAX_SEED_BYTES = 32
-_FRAGMENTS_PER_SLICE = 1000
-_POSITION = ("doc_id", "start")
+FRAGMENTS_PER_BLOCK = 4096
+_BUCKET_BYTES = 24 << 20
+_SPANS_PER_BUCKET = 500_000
+_RANK_BITS_PER_TASK = 36
 
 
 def doubling_plan(min_bytes: int) -> tuple[int, list[int]]:
     """The length that the first ranks cover, and each round's offset. Together they add up to `min_bytes`."""
     length, offsets = min_bytes, []
-    while length > MAX_SEED_BYTES:
+    while length > MAX_SEED_BYTES or not offsets:
         offsets.insert(0, length // 2)
         length -= length // 2
     return length, offsets
 
 
-def _fragment_texts(batches: Batches) -> Batches:
+def _fragment_records(batches: Batches) -> Batches:
+    """The shared fragments of documents with their texts, keyed by the hash of the text."""
     for batch in arrays.slices(batches):
         data, bounds = arrays.flat_bytes(batch["text"])
         rows, starts, ends = spans.locate(batch["fragments"], bounds)
         fragments = pa.RecordBatch.from_struct_array(batch["fragments"].flatten())
-        fragments = fragments.append_column("number", pa.array(np.arange(len(rows))))
-        for part in arrays.cut_batch(fragments, ends - starts, 4 * arrays.SLICE_BYTES):
-            chosen = part["number"].to_numpy()
-            text = arrays.take_ranges(data, starts[chosen], ends[chosen])
-            doc_ids = batch["doc_id"].take(rows[chosen])
-            yield pa.record_batch({"doc_id": doc_ids, "start": part["start"], "anchor": part["anchor"], "text": text})
-
-
-def _distinct_fragments(corpus: DataFrame, shared: DataFrame) -> DataFrame:
-    """Each different fragment text, at its earliest position."""
-    schema = "doc_id long, start int, anchor long, text binary"
-    fragments = corpus.join(shared, "doc_id").mapInArrow(_fragment_texts, schema)
-    earliest = fragments.groupBy("anchor", "text").agg(F.min(F.struct(*_POSITION)).alias("first"))
-    return earliest.select("first.*", "anchor", "text")
-
-
-def _seeds(fragments: DataFrame, min_bytes: int) -> DataFrame:
-    """The suffixes whose ranks the fragments' windows will need, each with its leading bytes as `key`."""
-    seed, offsets = doubling_plan(min_bytes)
-
-    def unfold(batch: pa.RecordBatch) -> pa.RecordBatch:
-        flat = batch["fragments"].flatten()
-        data, bounds = arrays.flat_bytes(flat.field("text"))
-        needed = np.zeros(len(data), bool)
-        needed[arrays.ranges(bounds[:-1], np.diff(bounds) - min_bytes + 1)] = True
+        fragments = fragments.append_column("doc_id", batch["doc_id"].take(rows))
+        for part in arrays.parts(ends - starts, arrays.SLICE_BYTES):
+            text = arrays.take_ranges(data, starts[part], ends[part])
+            flat, edges = arrays.flat_bytes(text)
+            keys = pa.array(arrays.hash_ranges(flat, edges[:-1], edges[1:]).astype(np.int32))
+            yield fragments[part].append_column("text", text).append_column("key", keys)
+
+
+def _blank_copies(fragments: pa.RecordBatch) -> pa.RecordBatch:
+    """Take the text from each fragment that repeats an earlier one. Such a copy can go to any bucket."""
+    order = np.lexsort((fragments["start"].to_numpy(), fragments["doc_id"].to_numpy()))
+    copies = arrays.flags(fragments["text"].is_valid())
+    order = order[copies[order]]
+    copies[order[arrays.first_of_each(arrays.codes(fragments["text"].take(order)))]] = False
+    return salted(fragments, copies, text=fragments["text"].take(pa.array(np.arange(len(copies)), mask=copies)))
+
+
+def _fragments(corpus: DataFrame, min_bytes: int, scratch: Scratch) -> DataFrame:
+    """The fragments that may hold a repeat. Of equal ones only the earliest has its `text`."""
+    with Scratch(corpus.sparkSession, "anchors") as anchors:
+        shared = anchors.stage(shared_fragments(corpus, ByteWindows(min_bytes)))
+        buckets = (shared.agg(F.sum(F.size("fragments"))).first()[0] or 0) * min_bytes // _BUCKET_BYTES + 1
+        steps = [lambda fragments: _blank_copies(fragments).drop_columns("key")]
+        schema = "start int, end int, anchor long, doc_id long, text binary"
+        marked = corpus.join(shared, "doc_id")
+        return scratch.stage(through_buckets(marked, _fragment_records, steps, schema, buckets, _blank_copies))
+
+
+def _blocks(fragments: DataFrame, scratch: Scratch) -> DataFrame:
+    """The different fragments that share an anchor, in blocks. Similar ones lie together, so many keys combine."""
+    distinct = fragments.where(F.col("text").isNotNull())
+    contested = scratch.stage(distinct.groupBy("anchor").count().where("count > 1"))
+    ordered = distinct.join(contested, "anchor", "left_semi").sortWithinPartitions("anchor")
+    numbered = ordered.drop("anchor").withColumn("number", F.monotonically_increasing_id())
+    return scratch.stage(numbered.withColumn("block", F.expr(f"number div {FRAGMENTS_PER_BLOCK}")))
+
+
+class _Block:
+    """The fragments of one block. A suffix is known by its place: its offset if the fragments are laid end to end."""
+
+    def __init__(self, fragments: pa.Table, min_bytes: int) -> None:
+        self.fragments = fragments.sort_by("number")
+        self.min_bytes = min_bytes
+        self.bounds = arrays.bounds_of(self.fragments["end"].to_numpy() - self.fragments["start"].to_numpy())
+
+    def places(self, offsets: Sequence[int]) -> np.ndarray:
+        """The suffixes whose ranks the block's windows need, if rounds with these offsets are still to come."""
+        needed = np.zeros(self.bounds[-1], bool)
+        needed[arrays.ranges(self.bounds[:-1], np.diff(self.bounds) - self.min_bytes + 1)] = True
         for offset in offsets:
-            needed[offset:] = needed[offset:] | needed[:-offset]
-        sources = np.flatnonzero(needed)
-        origins = (arrays.list_rows(batch["fragments"]) << 32) + flat.field("start").to_numpy() - bounds[:-1]
-        places, firsts = np.unique(np.repeat(origins, np.diff(bounds))[sources] + sources, return_index=True)
-        keys = arrays.take_ranges(data, sources[firsts], sources[firsts] + seed)
-        doc_ids = batch["doc_id"].take(places >> 32)
-        return pa.record_batch({"doc_id": doc_ids, "start": places.astype(np.int32), "key": keys})
-
-    def emit(batches: Batches) -> Batches:
-        for batch in batches:
-            counts = pc.list_value_length(batch["fragments"]).to_numpy()
-            yield from map(unfold, arrays.cut_batch(batch, counts, _FRAGMENTS_PER_SLICE))
-
-    by_document = fragments.groupBy("doc_id").agg(F.collect_list(F.struct("start", "text")).alias("fragments"))
-    return by_document.mapInArrow(emit, "doc_id long, start int, key binary")
-
-
-def _sort_key(suffixes: DataFrame) -> list[str]:
-    return [name for name in suffixes.columns if name not in _POSITION]
-
-
-def _shared_ranks(suffixes: DataFrame) -> DataFrame:
-    """Sort the keys that several suffixes have, and rank them. Counting first means that no key is hot."""
-    key = _sort_key(suffixes)
-    shared = suffixes.groupBy(*key).count().where("count > 1")
-    return shared.orderBy(*key).select(*key, F.monotonically_increasing_id().alias("rank"))
+            needed[np.flatnonzero(needed) + offset] = True
+        return np.flatnonzero(needed)
+
+    def rank_pairs(self, ranked: pa.Table, offsets: Sequence[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Suffixes with their ranks and those `offsets[0]` bytes on. If either has dropped out, the pair is unique."""
+        ranks = np.full(self.bounds[-1], -1)
+        ranks[pc.list_flatten(ranked["places"]).to_numpy()] = pc.list_flatten(ranked["ranks"]).to_numpy()
+        places = self.places(offsets[1:])
+        places = places[(ranks[places] >= 0) & (ranks[places + offsets[0]] >= 0)]
+        return places, ranks[places], ranks[places + offsets[0]]
+
+    def sort_rows(self, places: np.ndarray, kinds: np.ndarray, **key: np.ndarray | pa.Array) -> pa.Table:
+        """One row per distinct key with all its places. A key can thus have no more rows than there are blocks."""
+        order, bounds = np.argsort(kinds), arrays.bounds_of(np.bincount(kinds))
+        firsts = order[bounds[:-1]]
+        return pa.table(
+            {
+                **{name: values.take(firsts) for name, values in key.items()},
+                "block": np.full(len(firsts), self.fragments["block"][0].as_py()),
+                "places": arrays.lists(bounds, places[order].astype(np.int32)),
+            }
+        )
 
 
-def _rank_pairs(ranked: DataFrame, offset: int) -> DataFrame:
-    """Each suffix's rank beside the one `offset` bytes on. Where that one has dropped out, the pair is unique too."""
-    further = Window.partitionBy("doc_id").orderBy("start").rangeBetween(offset, offset)
-    pairs = ranked.select(*_POSITION, F.col("rank").alias("head"), F.first("rank").over(further).alias("tail"))
-    return pairs.where(F.col("tail").isNotNull())
+def _pair_kinds(heads: np.ndarray, tails: np.ndarray) -> np.ndarray:
+    return arrays.codes(arrays.codes(heads) * len(tails) + arrays.codes(tails))
 
 
-def _later_windows(fragments: DataFrame, min_bytes: int, scratch: Scratch) -> DataFrame:
-    """The positions in the fragments whose next `min_bytes` bytes also start at an earlier one."""
-    suffixes = scratch.stage(_seeds(fragments, min_bytes))
-    for offset in doubling_plan(min_bytes)[1]:
-        ranks = scratch.stage(_shared_ranks(suffixes))
-        if ranks.isEmpty():
-            return suffixes.select(*_POSITION).limit(0)
-        suffixes = scratch.stage(_rank_pairs(suffixes.join(ranks, _sort_key(suffixes)), offset))
-    key, position = _sort_key(suffixes), F.struct(*_POSITION)
-    earliest = suffixes.groupBy(*key).agg(F.min(position).alias("first"), F.count("*").alias("count"))
-    repeated = scratch.stage(earliest.where("count > 1"))
-    return suffixes.join(repeated, key).where(position > F.col("first")).select(*_POSITION)
+def _seed_rows(fragments: pa.Table, min_bytes: int) -> pa.Table:
+    """A block's suffixes, keyed by their leading bytes."""
+    seed, offsets = doubling_plan(min_bytes)
+    block = _Block(fragments, min_bytes)
+    data, _ = arrays.flat_bytes(block.fragments["text"].combine_chunks())
+    places = block.places(offsets)
+    leading = np.lib.stride_tricks.sliding_window_view(data, seed)[places]
+    seeds = arrays.binary_array(leading.ravel(), np.arange(len(places) + 1) * seed)
+    return block.sort_rows(places, arrays.codes(seeds), seed=seeds)
+
+
+def _pair_rows(block: _Block, ranked: pa.Table, offsets: Sequence[int]) -> pa.Table:
+    """A block's suffixes, keyed by their rank pairs."""
+    places, heads, tails = block.rank_pairs(ranked, offsets)
+    return block.sort_rows(places, _pair_kinds(heads, tails), head=heads, tail=tails)
+
+
+def _window_rows(block: _Block, ranked: pa.Table, offsets: Sequence[int]) -> pa.Table:
+    """For the last round: the block's earliest window of each rank pair, and spans without a pair for the others."""
+    places, heads, tails = block.rank_pairs(ranked, offsets)
+    owners = arrays.owners(block.bounds, places)
+    doc_ids = block.fragments["doc_id"].to_numpy()[owners]
+    starts = (block.fragments["start"].to_numpy()[owners] + places - block.bounds[owners]).astype(np.int32)
+    windows = {"doc_id": doc_ids, "start": starts, "end": starts + block.min_bytes}
+    order, later = np.lexsort((starts, doc_ids)), np.ones(len(places), bool)
+    later[order[arrays.first_of_each(_pair_kinds(heads, tails)[order])]] = False
+    repeats = pa.table(list(spans.merge(*(column[later] for column in windows.values()))), list(windows))
+    earliest = pa.table(windows | {"head": heads, "tail": tails}).filter(~later)
+    return pa.concat_tables([earliest, repeats], promote_options="default")
+
+
+def _rerank(batches: Batches) -> Batches:
+    """Give the suffixes of sorted rows the rank of their key, and drop those that are alone with it.
+
+    Each batch is read after the last row of the one before, which is ranked again if its key turns out to be shared.
+    """
+    rank, previous = TaskContext.get().partitionId() << _RANK_BITS_PER_TASK, []
+    for batch in batches:
+        rows = pa.concat_batches([*previous, batch])
+        changes = np.zeros(len(rows), bool)
+        for key in rows.drop_columns(["block", "places"]).columns:
+            changes[1:] |= arrays.flags(pc.not_equal(key[1:], key[:-1]))
+        sources = arrays.list_rows(rows["places"])
+        groups = np.cumsum(changes)[sources]
+        ranked = {"block": rows["block"].take(sources), "place": rows["places"].flatten(), "rank": rank + groups}
+        yield pa.record_batch(ranked).filter(np.bincount(groups)[groups] > 1)
+        rank, previous = rank + int(groups[-1]), [rows[-1:]]
+
+
+def _back_to_blocks(batches: Batches) -> Batches:
+    for ranked in arrays.buffered(_rerank(batches), 8 << 20):
+        ranked = ranked.take(np.argsort(ranked["block"].to_numpy(), kind="stable"))
+        firsts = arrays.run_starts(ranked["block"].to_numpy())
+        places, ranks = (arrays.lists(np.append(firsts, len(ranked)), ranked[name]) for name in ("place", "rank"))
+        yield pa.record_batch({"block": ranked["block"].take(firsts), "places": places, "ranks": ranks})
+
+
+def _sort_and_rank(rows: DataFrame, *key: str) -> DataFrame:
+    """Rank suffixes by the key. Only equality of ranks matters, so each partition has a range of ranks to itself."""
+    ordered = rows.repartition(*key).sortWithinPartitions(*key)
+    return ordered.mapInArrow(_back_to_blocks, "block long, places array<int>, ranks array<long>")
+
+
+def _later_windows(blocks: DataFrame, min_bytes: int, scratch: Scratch) -> DataFrame:
+    """Spans (`doc_id`, `start`, `end`) that cover the windows of the blocks that equal an earlier one."""
+    _, offsets = doubling_plan(min_bytes)
+
+    def with_ranks(ranked: DataFrame, make_rows: partial, schema: str) -> DataFrame:
+        together = blocks.drop("text").groupBy("block").cogroup(ranked.groupBy("block"))
+        return together.applyInArrow(lambda fragments, ranks: make_rows(_Block(fragments, min_bytes), ranks), schema)
+
+    located = "block long, places array<int>"
+    seeds = blocks.groupBy("block").applyInArrow(lambda rows: _seed_rows(rows, min_bytes), f"seed binary, {located}")
+    ranked = scratch.stage(_sort_and_rank(seeds, "seed"))
+    while len(offsets) > 1 and not ranked.isEmpty():
+        pairs = with_ranks(ranked, partial(_pair_rows, offsets=offsets), f"head long, tail long, {located}")
+        ranked, offsets = scratch.stage(_sort_and_rank(pairs, "head", "tail")), offsets[1:]
+
+    schema = "doc_id long, start int, end int, head long, tail long"
+    windows = scratch.stage(with_ranks(ranked, partial(_window_rows, offsets=offsets), schema))
+    occurrence = F.row_number().over(Window.partitionBy("head", "tail").orderBy("doc_id", "start"))
+    across_blocks = windows.where(F.col("head").isNotNull()).withColumn("nth", occurrence).where("nth > 1").drop("nth")
+    return across_blocks.union(windows.where(F.col("head").isNull())).select("doc_id", "start", "end")
 
 
 def _repeated_spans(corpus: DataFrame, min_bytes: int) -> DataFrame:
     with Scratch(corpus.sparkSession, "prefix-doubling") as scratch:
-        shared = scratch.stage(shared_fragments(corpus, ByteWindows(min_bytes)))
-        distinct = scratch.stage(_distinct_fragments(corpus, shared))
-        contested = scratch.stage(distinct.groupBy("anchor").count().where("count > 1"))
-        windows = _later_windows(distinct.join(contested, "anchor", "left_semi"), min_bytes, scratch)
-        copies = shared.select("doc_id", F.inline("fragments")).join(distinct, list(_POSITION), "left_anti")
-        covered = windows.withColumn("end", F.col("start") + min_bytes).unionByName(copies.drop("anchor"))
-        covered = scratch.stage(covered.withColumnRenamed("doc_id", "key"))
-        buckets = covered.count() // FRAGMENTS_PER_BUCKET + 1
+        fragments = _fragments(corpus, min_bytes, scratch)
+        windows = _later_windows(_blocks(fragments, scratch), min_bytes, scratch)
+        copies = fragments.where(F.col("text").isNull()).select(windows.columns)
+        covered = windows.union(copies).withColumnRenamed("doc_id", "key")
+        buckets = fragments.count() // _SPANS_PER_BUCKET + 1
         merged = through_buckets(covered, iter, [spans.merge_records], f"doc_id long, {spans.SPANS}", buckets)
         return stage(merged, "repeated-bytes")
 

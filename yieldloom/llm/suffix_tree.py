@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from yieldloom.llm import arrays, spans
 from yieldloom.llm.anchors import WordWindows, shared_fragments
 from yieldloom.llm.arrays import Batches
-from yieldloom.llm.buckets import through_buckets
+from yieldloom.llm.buckets import salted, through_buckets
 from yieldloom.llm.corpus import texts
 from yieldloom.llm.staging import Scratch, stage
 from yieldloom.session import broadcast_bytes
@@ -85,25 +85,31 @@ class _Partitioning:
     shortest: int
     crowded: Broadcast
 
-    def route(self, suffixes: _Suffixes) -> Batches:
-        """Key each suffix by its shortest prefix that is not crowded.
-
-        A prefix that is crowded at full depth is one much-repeated window. Its occurrences in this batch are salted
-        together, which settles all but those in the batch's earliest document. Only these also meet the others.
-        """
-        keys, pending = np.zeros(len(suffixes.firsts), np.int64), np.arange(len(suffixes.firsts))
+    def route(self, suffixes: _Suffixes) -> pa.RecordBatch:
+        """Key each suffix by its shortest prefix that is not crowded. If it has none, it is `hot`."""
+        keys, pending = np.zeros(len(suffixes.firsts), np.int32), np.arange(len(suffixes.firsts))
         crowded = self.crowded.value
         for length, prefixes in enumerate(suffixes.prefix_hashes(), 1):
-            keys[pending] = found = prefixes[pending]
+            found = prefixes[pending]
+            keys[pending] = found >> 32
             if length >= self.shortest:
                 pending = pending[np.searchsorted(crowded, found, "right") > np.searchsorted(crowded, found)]
-        doc_ids, paths = suffixes.doc_ids, suffixes.paths()
-        leaves = pa.record_batch({"doc_id": doc_ids, "start": suffixes.starts, "path": paths})
-        if len(pending):
-            witnesses = pending[~_after_first_document(arrays.codes(paths.take(pending)), doc_ids[pending])]
-            yield leaves.take(witnesses).append_column("key", pa.array(keys[witnesses]))
-            keys[pending] ^= arrays.mix(doc_ids[:1] + suffixes.starts[:1] + 1).view(np.int64)
-        yield leaves.append_column("key", pa.array(keys))
+        hot, later = np.zeros((2, len(keys)), bool)
+        hot[pending] = True
+        places = {"doc_id": suffixes.doc_ids, "start": suffixes.starts}
+        return pa.record_batch({"key": keys, **places, "path": suffixes.paths(), "hot": hot, "later": later})
+
+
+def _thin_hot_nodes(leaves: pa.RecordBatch) -> pa.RecordBatch:
+    """Spread the leaves of deep nodes that have too many for one task.
+
+    Those that come after another document's among these records are settled as `later`, and can go to any bucket.
+    """
+    later = arrays.flags(leaves["later"])
+    unsettled = np.flatnonzero(arrays.flags(leaves["hot"]) & ~later)
+    nodes, settled = arrays.codes(leaves["path"].take(unsettled)), np.zeros(len(later), bool)
+    settled[unsettled] = _after_first_document(nodes, leaves["doc_id"].to_numpy()[unsettled])
+    return salted(leaves, settled, later=later | settled)
 
 
 def _partition_prefixes(stretches: DataFrame, depth: int, subtree_size: int, scratch: Scratch) -> _Partitioning:
@@ -156,25 +162,26 @@ def _after_first_document(nodes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
 def _repeats(leaves: pa.RecordBatch, depth: int) -> pa.RecordBatch:
     suffixes, nodes = _deep_nodes(leaves["path"], depth)
     doc_ids, starts = leaves["doc_id"].to_numpy(), leaves["start"].to_numpy()
-    later = suffixes[_after_first_document(nodes, doc_ids[suffixes])]
+    later = arrays.flags(leaves["later"])
+    later[suffixes] |= _after_first_document(nodes, doc_ids[suffixes])
     ends = starts + pc.binary_length(leaves["path"]).to_numpy()
     return pa.record_batch({"key": doc_ids[later], "start": starts[later], "end": ends[later]})
 
 
 def _repeated_spans(corpus: DataFrame, depth: int, group_size: int) -> DataFrame:
     with Scratch(corpus.sparkSession, "suffix-trees") as scratch:
-        shared = scratch.stage(shared_fragments(corpus, WordWindows(depth)))
+        shared = shared_fragments(corpus, WordWindows(depth))
         schema = "doc_id long, start long, n_words long, text binary"
         stretches = scratch.stage(corpus.join(shared, "doc_id").mapInArrow(_stretches, schema))
         n_suffixes = stretches.agg(F.sum(F.col("n_words") - (depth - 1))).first()[0] or 0
         partitioning = _partition_prefixes(stretches, depth, max(group_size // _SUBTREES_PER_GROUP, 1), scratch)
 
         def emit(batches: Batches) -> Batches:
-            for batch in arrays.slices(batches):
-                yield from partitioning.route(_suffixes(batch, depth))
+            return (partitioning.route(_suffixes(batch, depth)) for batch in arrays.slices(batches))
 
         steps = [lambda leaves: _repeats(leaves, depth), spans.merge_records]
-        found = through_buckets(stretches, emit, steps, f"doc_id long, {spans.SPANS}", n_suffixes // group_size + 1)
+        groups = n_suffixes // group_size + 1
+        found = through_buckets(stretches, emit, steps, f"doc_id long, {spans.SPANS}", groups, _thin_hot_nodes)
         return stage(found, "repeated-words")
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from yieldloom.llm import arrays
 from yieldloom.llm.arrays import Batches
 from yieldloom.llm.corpus import unique_rows
-from yieldloom.llm.vocabularies import load_ranks
+from yieldloom.llm.vocabularies import encode_text, load_ranks
 from yieldloom.session import spread
 
 Splitter = Callable[[str], list[tuple[str, int, int]]]
@@ -71,7 +71,7 @@ def _token_spans(
 
     A token that holds part of a character spans that whole character.
     """
-    ids = [encoding.encode_to_numpy(value, disallowed_special=()) for value in text.to_pylist()]
+    ids = [encode_text(encoding, value) for value in text.to_pylist()]
     data, text_bounds = arrays.flat_bytes(text)
     begun = arrays.bounds_of(data & 0xC0 != 0x80)
     edges = arrays.bounds_of(token_bytes[np.concatenate(ids)])

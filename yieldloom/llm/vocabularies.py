@@ -2,14 +2,25 @@
 
 import base64
 import os
+import re
+from functools import cache
+from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import tiktoken
 
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
+WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
 # How byte-level BPE vocabularies split a text before merging.
-BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
+
+# The pattern matcher has a bounded stack, which a run of a million blanks overflows unless the text ends with it.
+_LONG_RUN = 100_000
+_BLANK = r"[^\S\x1c-\x1f]"
+_LONG_BLANK_RUN = re.compile(f"(?<!{_BLANK}){_BLANK}{{{_LONG_RUN},}}+(?=.)", re.DOTALL)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -20,8 +31,16 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder, name))
 
 
+@cache
 def load_ranks(path: str, pattern: str = BYTE_BPE_PATTERN) -> tiktoken.Encoding:
     """A byte-level BPE from a file with one base64 token and its rank per line. It has no special tokens."""
     lines = map(bytes.split, Path(path).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     return tiktoken.Encoding(Path(path).stem, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+def encode_text(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a whole text. It is cut only before the last blank of a very long run, where the pattern cuts too."""
+    cuts = [run.end() - 1 for run in _LONG_BLANK_RUN.finditer(text)] if len(text) > _LONG_RUN else []
+    pieces = (text[start:end] for start, end in pairwise([0, *cuts, len(text)]))
+    return np.concatenate([encoding.encode_to_numpy(piece, disallowed_special=()) for piece in pieces])
