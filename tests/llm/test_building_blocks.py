@@ -3,7 +3,6 @@
 import random
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -19,8 +18,7 @@ from yieldloom.session import small_frame
 @pytest.mark.parametrize("fan_out", [1024, 3], ids=["one hop", "three hops"])
 def test_buckets_lose_no_record_and_spread_a_hot_key(spark, fan_out):
     def keep_one_per_key(records):
-        spare = np.ones(len(records), bool)
-        spare[arrays.first_of_each(arrays.codes(records["key"]))] = False
+        spare = ~arrays.is_first(arrays.codes(records["key"]))
         return salted(records, spare & (records["value"].to_numpy() == 0))
 
     def summarise(records):

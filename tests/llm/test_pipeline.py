@@ -37,7 +37,7 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
         11: passage,
     }
     pd.DataFrame({"item_id": [1], "text": [question]}).to_parquet(tmp_path / "benchmark.parquet")
-    rows = [(key, text, "en" if key < 10 else None, None, text and len(text)) for key, text in texts.items()]
+    rows = [(key, text, "en" if key < 10 else None, None, len(text or "")) for key, text in texts.items()]
     docs = small_frame(spark, [*rows, rows[0], (None, base, "en", "web", 1)], DOCUMENTS)
     docs = docs.selectExpr("1 AS kept", "*", "map(1, 2) AS spans", "'x' AS `a.b`", "2 AS row")
 

@@ -52,6 +52,13 @@ def test_repeated_bytes_of_a_tiny_alphabet_match_brute_force(spark, min_bytes):
     assert_bytes_match(spark, [(n, "".join(chance.choices(pieces, k=3 * n))) for n in range(30)], min_bytes)
 
 
+def test_a_line_in_very_many_contexts_is_spread_and_still_matched(spark, monkeypatch):
+    monkeypatch.setattr(suffix_array, "_BUCKET_BYTES", 20_000)
+    line = prose(1, 40).encode()[:88].decode(errors="ignore")
+    rows = [(n, f"{prose(n % 37, 3)} {line} {prose(n % 41, 3)}") for n in range(1200)]
+    assert_bytes_match(spark, rows, 100)
+
+
 def test_doubling_ends_early_when_all_ranks_are_unique(spark):
     assert_bytes_match(spark, [(seed, prose(seed, 80)) for seed in range(5)], 400)
 

@@ -11,15 +11,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from yieldloom.llm import arrays
+from yieldloom.llm import arrays, spans
 from yieldloom.llm.arrays import Batches
 from yieldloom.llm.buckets import salted, through_buckets
 from yieldloom.llm.corpus import total_bytes
-from yieldloom.llm.spans import per_document
+from yieldloom.llm.staging import Scratch
 
-FRAGMENTS_PER_BUCKET = 500_000
+_FRAGMENTS_PER_BUCKET = 500_000
 _TYPICAL_WORD_BYTES = 5
 _POSITION_BITS = np.uint64(0xFFFFFFFF)
 
@@ -104,12 +105,10 @@ class WordWindows:
 
 
 def _fragment_records(batch: pa.RecordBatch, windows: ByteWindows | WordWindows) -> pa.RecordBatch:
-    """The fragments of a batch. A record's anchor is its key with the bits of its `salt` flipped."""
     rows, starts, ends, anchors = windows.fragments(batch["text"])
     return pa.record_batch(
         {
             "key": anchors.view(np.int64),
-            "salt": np.zeros(len(rows), np.int32),
             "shared": np.zeros(len(rows), bool),
             "doc_id": batch["doc_id"].take(rows),
             "start": starts.astype(np.int32),
@@ -120,40 +119,36 @@ def _fragment_records(batch: pa.RecordBatch, windows: ByteWindows | WordWindows)
 
 def _mark_shared(records: pa.RecordBatch) -> pa.RecordBatch:
     """Mark the anchors that repeat among these records. One of each travels on as a witness; the rest are salted."""
-    keys, salts = records["key"].to_numpy(), records["salt"].to_numpy()
-    kinds = arrays.codes(keys)
-    spare = np.ones(len(keys), bool)
-    spare[arrays.first_of_each(kinds)] = False
+    kinds = arrays.codes(records["key"])
     shared = arrays.flags(records["shared"]) | (np.bincount(kinds)[kinds] > 1)
-    marked = salted(records, spare, shared=shared)
-    return marked.set_column(1, "salt", pa.array(salts ^ (marked["key"].to_numpy() ^ keys).astype(np.int32)))
+    return salted(records, ~arrays.is_first(kinds), shared=shared)
 
 
-def _keep_shared(records: pa.RecordBatch) -> pa.RecordBatch:
-    keys = records["key"].to_numpy()
-    kinds = arrays.codes(keys)
-    shared = arrays.flags(records["shared"]) | (np.bincount(kinds)[kinds] > 1)
-    anchors = keys ^ records["salt"].to_numpy()
-    by_document = {"key": records["doc_id"], "start": records["start"], "length": records["length"], "anchor": anchors}
-    return pa.record_batch(by_document).filter(shared)
+def _shared_spans(records: pa.RecordBatch) -> pa.RecordBatch:
+    kinds = arrays.codes(records["key"])
+    shared = records.filter(arrays.flags(records["shared"]) | (np.bincount(kinds)[kinds] > 1))
+    ends = pc.add(shared["start"], shared["length"])
+    return pa.record_batch({"key": shared["doc_id"], "start": shared["start"], "end": ends})
 
 
-def _list_fragments(records: pa.RecordBatch) -> pa.RecordBatch:
-    doc_ids, starts, lengths, anchors = (column.to_numpy() for column in records.columns)
-    fragments = arrays.structs(start=starts, end=starts + lengths, anchor=anchors)
-    order = np.lexsort((starts, doc_ids))
-    return per_document(doc_ids[order], "fragments", fragments.take(order))
+def _cut_stretches(batches: Batches) -> Batches:
+    for batch in arrays.slices(batches):
+        data, bounds = arrays.flat_bytes(batch["text"])
+        rows, starts, ends = spans.locate(batch["spans"], bounds)
+        text = arrays.take_ranges(data, starts, ends)
+        yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), "start": starts - bounds[rows], "text": text})
 
 
-def shared_fragments(corpus: DataFrame, windows: ByteWindows | WordWindows) -> DataFrame:
-    """Per document that has any, the `fragments` (`start`, `end`, `anchor`) whose anchor occurs more than once.
+def shared_stretches(corpus: DataFrame, windows: ByteWindows | WordWindows, scratch: Scratch) -> DataFrame:
+    """The parts (`doc_id`, `start`, `text`) of documents that consist of fragments whose anchor occurs more than once.
 
-    Every occurrence of every repeated window lies in exactly one of them.
+    Every occurrence of every repeated window lies wholly in one of them.
     """
 
     def emit(batches: Batches) -> Batches:
         return (_fragment_records(batch, windows) for batch in arrays.slices(batches))
 
-    buckets = int(total_bytes(corpus) / windows.spacing / FRAGMENTS_PER_BUCKET) + 1
-    schema = "doc_id long, fragments array<struct<start: int, end: int, anchor: long>>"
-    return through_buckets(corpus, emit, [_keep_shared, _list_fragments], schema, buckets, _mark_shared)
+    steps, schema = [_shared_spans, spans.merge_records], f"doc_id long, {spans.SPANS}"
+    buckets = int(total_bytes(corpus) / windows.spacing / _FRAGMENTS_PER_BUCKET) + 1
+    shared = scratch.stage(through_buckets(corpus, emit, steps, schema, buckets, _mark_shared))
+    return scratch.stage(corpus.join(shared, "doc_id").mapInArrow(_cut_stretches, "doc_id long, start long, text binary"))

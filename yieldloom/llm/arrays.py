@@ -57,11 +57,11 @@ def codes(values: np.ndarray | pa.Array) -> np.ndarray:
     return pc.dictionary_encode(values).indices.to_numpy().astype(np.int64)
 
 
-def first_of_each(kinds: np.ndarray) -> np.ndarray:
-    """For each of the numbers that `codes` gives, where it first occurs."""
-    firsts = np.full(kinds.max(initial=-1) + 1, len(kinds))
-    np.minimum.at(firsts, kinds, np.arange(len(kinds)))
-    return firsts
+def is_first(kinds: np.ndarray) -> np.ndarray:
+    """Whether each of the numbers that `codes` gives is the first of its kind."""
+    positions, firsts = np.arange(len(kinds)), np.full(kinds.max(initial=-1) + 1, len(kinds))
+    np.minimum.at(firsts, kinds, positions)
+    return firsts[kinds] == positions
 
 
 def flags(column: pa.BooleanArray) -> np.ndarray:

@@ -8,12 +8,6 @@ from yieldloom.llm.arrays import binary_array, bounds_of, list_rows, lists, rang
 SPANS = "spans array<struct<start: int, end: int>>"
 
 
-def per_document(doc_ids: np.ndarray, name: str, items: pa.Array) -> pa.RecordBatch:
-    """One row per document with the list of its items, which must be sorted by document."""
-    firsts = run_starts(doc_ids)
-    return pa.record_batch({"doc_id": doc_ids[firsts], name: lists(np.append(firsts, len(doc_ids)), items)})
-
-
 def merge(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Unite the spans of a document that overlap or touch. The result is sorted by document and start."""
     documents, rows = np.unique(doc_ids, return_inverse=True)
@@ -27,7 +21,9 @@ def merge(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np
 def merge_records(records: pa.RecordBatch) -> pa.RecordBatch:
     """Rows (`doc_id`, `spans`) from records (`key`, `start`, `end`) that are keyed by document."""
     doc_ids, starts, ends = merge(*(records[name].to_numpy() for name in ("key", "start", "end")))
-    return per_document(doc_ids, "spans", structs(start=starts, end=ends))
+    firsts = run_starts(doc_ids)
+    spans = lists(np.append(firsts, len(doc_ids)), structs(start=starts, end=ends))
+    return pa.record_batch({"doc_id": doc_ids[firsts], "spans": spans})
 
 
 def locate(spans: pa.ListArray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

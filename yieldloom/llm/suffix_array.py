@@ -20,15 +20,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldloom.llm import arrays, spans
-from yieldloom.llm.anchors import ByteWindows, shared_fragments
+from yieldloom.llm.anchors import ByteWindows, shared_stretches
 from yieldloom.llm.arrays import Batches
 from yieldloom.llm.buckets import salted, through_buckets
-from yieldloom.llm.corpus import texts
+from yieldloom.llm.corpus import texts, total_bytes
 from yieldloom.llm.staging import Scratch, stage
 
 MAX_SEED_BYTES = 32
 FRAGMENTS_PER_BLOCK = 4096
 _BUCKET_BYTES = 24 << 20
+_HOT_VARIANTS = 64
 _SPANS_PER_BUCKET = 500_000
 _RANK_BITS_PER_TASK = 36
 
@@ -42,46 +43,75 @@ def doubling_plan(min_bytes: int) -> tuple[int, list[int]]:
     return length, offsets
 
 
-def _fragment_records(batches: Batches) -> Batches:
-    """The shared fragments of documents with their texts, keyed by the hash of the text."""
-    for batch in arrays.slices(batches):
-        data, bounds = arrays.flat_bytes(batch["text"])
-        rows, starts, ends = spans.locate(batch["fragments"], bounds)
-        fragments = pa.RecordBatch.from_struct_array(batch["fragments"].flatten())
-        fragments = fragments.append_column("doc_id", batch["doc_id"].take(rows))
-        for part in arrays.parts(ends - starts, arrays.SLICE_BYTES):
-            text = arrays.take_ranges(data, starts[part], ends[part])
-            flat, edges = arrays.flat_bytes(text)
-            keys = pa.array(arrays.hash_ranges(flat, edges[:-1], edges[1:]).astype(np.int32))
-            yield fragments[part].append_column("text", text).append_column("key", keys)
-
-
-def _blank_copies(fragments: pa.RecordBatch) -> pa.RecordBatch:
-    """Take the text from each fragment that repeats an earlier one. Such a copy can go to any bucket."""
+def _fragment_records(stretches: pa.RecordBatch, windows: ByteWindows) -> Batches:
+    """The fragments of stretches with their texts, keyed by anchor."""
+    data, bounds = arrays.flat_bytes(stretches["text"])
+    fragments = windows.fragments(stretches["text"])
+    for part in arrays.parts(fragments.ends - fragments.starts, arrays.SLICE_BYTES):
+        rows, starts, ends, anchors = (column[part] for column in fragments)
+        origins = stretches["start"].to_numpy()[rows]
+        yield pa.record_batch(
+            {
+                "key": anchors.view(np.int64),
+                "contested": np.zeros(len(rows), bool),
+                "doc_id": stretches["doc_id"].take(rows),
+                "start": (origins + starts).astype(np.int32),
+                "end": (origins + ends).astype(np.int32),
+                "text": arrays.take_ranges(data, bounds[rows] + starts, bounds[rows] + ends),
+            }
+        )
+
+
+def _originals(fragments: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Which fragments are the earliest with their text, and how many different texts each one's anchor has."""
     order = np.lexsort((fragments["start"].to_numpy(), fragments["doc_id"].to_numpy()))
-    copies = arrays.flags(fragments["text"].is_valid())
-    order = order[copies[order]]
-    copies[order[arrays.first_of_each(arrays.codes(fragments["text"].take(order)))]] = False
-    return salted(fragments, copies, text=fragments["text"].take(pa.array(np.arange(len(copies)), mask=copies)))
-
-
-def _fragments(corpus: DataFrame, min_bytes: int, scratch: Scratch) -> DataFrame:
-    """The fragments that may hold a repeat. Of equal ones only the earliest has its `text`."""
-    with Scratch(corpus.sparkSession, "anchors") as anchors:
-        shared = anchors.stage(shared_fragments(corpus, ByteWindows(min_bytes)))
-        buckets = (shared.agg(F.sum(F.size("fragments"))).first()[0] or 0) * min_bytes // _BUCKET_BYTES + 1
-        steps = [lambda fragments: _blank_copies(fragments).drop_columns("key")]
-        schema = "start int, end int, anchor long, doc_id long, text binary"
-        marked = corpus.join(shared, "doc_id")
-        return scratch.stage(through_buckets(marked, _fragment_records, steps, schema, buckets, _blank_copies))
-
-
-def _blocks(fragments: DataFrame, scratch: Scratch) -> DataFrame:
-    """The different fragments that share an anchor, in blocks. Similar ones lie together, so many keys combine."""
-    distinct = fragments.where(F.col("text").isNotNull())
-    contested = scratch.stage(distinct.groupBy("anchor").count().where("count > 1"))
-    ordered = distinct.join(contested, "anchor", "left_semi").sortWithinPartitions("anchor")
-    numbered = ordered.drop("anchor").withColumn("number", F.monotonically_increasing_id())
+    original = arrays.flags(fragments["text"].is_valid())
+    order = order[original[order]]
+    original[order] = arrays.is_first(arrays.codes(fragments["text"].take(order)))
+    anchors = arrays.codes(fragments["key"])
+    return original, np.bincount(anchors, original)[anchors]
+
+
+def _only(texts: pa.Array, kept: np.ndarray) -> pa.Array:
+    return texts.take(pa.array(np.arange(len(kept)), mask=~kept))
+
+
+def _thin(fragments: pa.RecordBatch) -> pa.RecordBatch:
+    """Salt the fragments whose fate is plain already: copies, which lose their text, and the variants of a hot anchor.
+
+    One variant travels on, to tell the anchor's bucket that it is contested.
+    """
+    original, variants = _originals(fragments)
+    hot, spare = original & (variants > _HOT_VARIANTS), ~original
+    spare[hot] = ~arrays.is_first(arrays.codes(fragments["key"].filter(hot)))
+    contested = arrays.flags(fragments["contested"]) | hot
+    contested |= np.isin(fragments["key"], fragments["key"].filter(contested))
+    return salted(fragments, spare, contested=contested, text=_only(fragments["text"], original))
+
+
+def _copies_and_contested(fragments: pa.RecordBatch) -> pa.RecordBatch:
+    """The copies without text, and the contested fragments. These are sorted by anchor, so that many keys combine."""
+    original, variants = _originals(fragments)
+    anchors = fragments["key"].to_numpy()
+    elsewhere = np.isin(anchors, anchors[arrays.flags(fragments["contested"])])
+    contested = np.flatnonzero(original & ((variants > 1) | elsewhere))
+    chosen = np.append(contested[np.argsort(anchors[contested])], np.flatnonzero(~original))
+    places = fragments.select(["doc_id", "start", "end"])
+    return places.append_column("text", _only(fragments["text"], original)).take(chosen)
+
+
+def _fragments(corpus: DataFrame, windows: ByteWindows, scratch: Scratch) -> DataFrame:
+    """The copies, and with their `text` the fragments that have to be sorted, each with a `number` and a `block`."""
+
+    def emit(batches: Batches) -> Batches:
+        for batch in arrays.slices(batches):
+            yield from _fragment_records(batch, windows)
+
+    stretches = shared_stretches(corpus, windows, scratch)
+    buckets = int(total_bytes(stretches) / windows.spacing * windows.size / _BUCKET_BYTES) + 1
+    schema = "doc_id long, start int, end int, text binary"
+    fragments = through_buckets(stretches, emit, [_copies_and_contested], schema, buckets, _thin)
+    numbered = fragments.withColumn("number", F.monotonically_increasing_id())
     return scratch.stage(numbered.withColumn("block", F.expr(f"number div {FRAGMENTS_PER_BLOCK}")))
 
 
@@ -151,7 +181,7 @@ def _window_rows(block: _Block, ranked: pa.Table, offsets: Sequence[int]) -> pa.
     starts = (block.fragments["start"].to_numpy()[owners] + places - block.bounds[owners]).astype(np.int32)
     windows = {"doc_id": doc_ids, "start": starts, "end": starts + block.min_bytes}
     order, later = np.lexsort((starts, doc_ids)), np.ones(len(places), bool)
-    later[order[arrays.first_of_each(_pair_kinds(heads, tails)[order])]] = False
+    later[order] = ~arrays.is_first(_pair_kinds(heads, tails)[order])
     repeats = pa.table(list(spans.merge(*(column[later] for column in windows.values()))), list(windows))
     earliest = pa.table(windows | {"head": heads, "tail": tails}).filter(~later)
     return pa.concat_tables([earliest, repeats], promote_options="default")
@@ -213,8 +243,8 @@ def _later_windows(blocks: DataFrame, min_bytes: int, scratch: Scratch) -> DataF
 
 def _repeated_spans(corpus: DataFrame, min_bytes: int) -> DataFrame:
     with Scratch(corpus.sparkSession, "prefix-doubling") as scratch:
-        fragments = _fragments(corpus, min_bytes, scratch)
-        windows = _later_windows(_blocks(fragments, scratch), min_bytes, scratch)
+        fragments = _fragments(corpus, ByteWindows(min_bytes), scratch)
+        windows = _later_windows(fragments.where(F.col("text").isNotNull()), min_bytes, scratch)
         copies = fragments.where(F.col("text").isNull()).select(windows.columns)
         covered = windows.union(copies).withColumnRenamed("doc_id", "key")
         buckets = fragments.count() // _SPANS_PER_BUCKET + 1

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldloom.llm import arrays, spans
-from yieldloom.llm.anchors import WordWindows, shared_fragments
+from yieldloom.llm.anchors import WordWindows, shared_stretches
 from yieldloom.llm.arrays import Batches
 from yieldloom.llm.buckets import salted, through_buckets
 from yieldloom.llm.corpus import texts
@@ -62,20 +62,9 @@ def _suffixes(stretches: pa.RecordBatch, depth: int) -> _Suffixes:
     return _Suffixes(words, firsts, np.repeat(stretches["doc_id"].to_numpy(), counts), starts.astype(np.int32), depth)
 
 
-def _stretches(batches: Batches) -> Batches:
-    """The parts of each document that its shared fragments cover."""
+def _count_words(batches: Batches) -> Batches:
     for batch in arrays.slices(batches):
-        data, bounds = arrays.flat_bytes(batch["text"])
-        rows, starts, ends = spans.merge(*spans.locate(batch["fragments"], bounds))
-        text = arrays.take_ranges(data, starts, ends)
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(rows),
-                "start": starts - bounds[rows],
-                "n_words": np.diff(arrays.split_words(text).word_bounds),
-                "text": text,
-            }
-        )
+        yield pa.record_batch({"words": [len(arrays.split_words(batch["text"]).starts)]})
 
 
 @dataclass(frozen=True)
@@ -170,10 +159,8 @@ def _repeats(leaves: pa.RecordBatch, depth: int) -> pa.RecordBatch:
 
 def _repeated_spans(corpus: DataFrame, depth: int, group_size: int) -> DataFrame:
     with Scratch(corpus.sparkSession, "suffix-trees") as scratch:
-        shared = shared_fragments(corpus, WordWindows(depth))
-        schema = "doc_id long, start long, n_words long, text binary"
-        stretches = scratch.stage(corpus.join(shared, "doc_id").mapInArrow(_stretches, schema))
-        n_suffixes = stretches.agg(F.sum(F.col("n_words") - (depth - 1))).first()[0] or 0
+        stretches = shared_stretches(corpus, WordWindows(depth), scratch)
+        n_suffixes = stretches.select("text").mapInArrow(_count_words, "words long").agg(F.sum("words")).first()[0] or 0
         partitioning = _partition_prefixes(stretches, depth, max(group_size // _SUBTREES_PER_GROUP, 1), scratch)
 
         def emit(batches: Batches) -> Batches:
