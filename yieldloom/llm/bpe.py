@@ -6,13 +6,14 @@ leaves no hot key, and only the rare words take a shuffle join.
 """
 
 import os
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -22,11 +23,14 @@ from yieldloom.llm.corpus import texts
 from yieldloom.llm.staging import Scratch, stage
 from yieldloom.session import broadcast_bytes
 
-_SLICE_BYTES = 4 << 20
-_SLICE_TOKENS = 1 << 20
+_SLICE_BYTES = 1 << 20
+_COUNTING_BYTES = 16 << 20
+_SLICE_TOKENS = 1 << 19
 _SPACING_PROBE = " it's a\tsmall,  spaced\r\ntest \x0b1 2\x0c"
 # Counts are compared on a logarithmic scale with this many steps per doubling, which bounds their histogram.
 _STEPS_PER_DOUBLING = 16
+# A hash and two offsets.
+_ENTRY_BYTES = 16
 
 
 def _load(path: str) -> Tokenizer:
@@ -45,7 +49,7 @@ def _require_independent_words(tokenizer: Tokenizer) -> None:
 
 
 def _count_words(batches: Batches) -> Batches:
-    for batch in arrays.slices(batches, 4 * _SLICE_BYTES):
+    for batch in arrays.slices(batches, _COUNTING_BYTES):
         counts = pc.value_counts(pc.ascii_split_whitespace(batch["text"]).flatten())
         yield pa.record_batch({"word": counts.field("values"), "count": counts.field("counts")})
 
@@ -66,16 +70,38 @@ def word_table(corpus: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return words.mapInArrow(encode, "word string, count long, ids array<int>")
 
 
-def _split_by_frequency(words: DataFrame) -> tuple[Broadcast, DataFrame]:
-    """Broadcast the most frequent words that fit the session's limit together. Return the others as a table."""
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    data, bounds = arrays.flat_bytes(pc.binary_join_element_wise(words, "", " "))
+    return arrays.hash_ranges(data, bounds[:-1], bounds[1:])
+
+
+def _frequent_words(words: DataFrame) -> Broadcast:
+    """The most frequent words that fit the session's broadcast limit together, with their `ids`, sorted by `hash`."""
     level = F.floor(F.log2("count") * _STEPS_PER_DOUBLING)
-    sizes = words.groupBy(level.alias("level")).agg(F.sum(F.octet_length("word") + 4 * F.size("ids") + 8).alias("size"))
+    size = F.octet_length("word") + 4 * F.size("ids") + _ENTRY_BYTES
+    sizes = words.groupBy(level.alias("level")).agg(F.sum(size).alias("size"))
     totals = sizes.withColumn("total", F.sum("size").over(Window.orderBy(F.desc("level"))))
     overflow = totals.where(F.col("total") > broadcast_bytes(words.sparkSession)).agg(F.max("level")).first()[0]
-    is_frequent = level > (-1 if overflow is None else overflow)
-    frequent = words.where(is_frequent).select("word", "ids").toArrow()
-    columns = {name: frequent[name].combine_chunks() for name in frequent.column_names}
-    return words.sparkSession.sparkContext.broadcast(columns), words.where(~is_frequent).select("word", "ids")
+    frequent = words.where(level > (-1 if overflow is None else overflow)).select("word", "ids").toArrow()
+    word, ids = (column.combine_chunks() for column in frequent.columns)
+    entries = pa.record_batch({"hash": _word_hashes(word), "word": word, "ids": ids})
+    return words.sparkSession.sparkContext.broadcast(entries.sort_by("hash"))
+
+
+def _look_up(words: pa.Array, frequent: pa.RecordBatch) -> pa.ListArray:
+    """The ids of each word, null for one that is not frequent."""
+    if not len(frequent):
+        return pa.nulls(len(words), frequent["ids"].type)
+    entries = np.searchsorted(frequent["hash"].to_numpy(), _word_hashes(words)).clip(max=len(frequent) - 1)
+    absent = arrays.flags(pc.not_equal(frequent["word"].take(entries), words))
+    return frequent["ids"].take(pa.array(entries, mask=absent))
+
+
+def _split(text: pa.Array, frequent: pa.RecordBatch) -> tuple[np.ndarray, pa.DictionaryArray, pa.ListArray]:
+    """The boundaries between the texts' words, those words, and the ids of the distinct ones that are frequent."""
+    split = pc.ascii_split_whitespace(text)
+    words = split.flatten().dictionary_encode()
+    return split.offsets.to_numpy(), words, _look_up(words.dictionary, frequent)
 
 
 def _rare_positions(corpus: DataFrame, frequent: Broadcast) -> DataFrame:
@@ -83,12 +109,11 @@ def _rare_positions(corpus: DataFrame, frequent: Broadcast) -> DataFrame:
 
     def emit(batches: Batches) -> Batches:
         for batch in arrays.slices(batches, _SLICE_BYTES):
-            split = pc.ascii_split_whitespace(batch["text"])
-            words, bounds = split.flatten(), split.offsets.to_numpy()
-            rare = np.flatnonzero(~arrays.flags(pc.is_in(words, frequent.value["word"])))
-            rows = arrays.owners(bounds, rare)
+            bounds, words, ids = _split(batch["text"], frequent.value)
+            rare = np.flatnonzero(arrays.flags(ids.is_null().take(words.indices)))
+            rows, word = arrays.owners(bounds, rare), words.take(rare).dictionary_decode()
             doc_ids, positions = batch["doc_id"].take(rows), (rare - bounds[rows]).astype(np.int32)
-            yield pa.record_batch({"doc_id": doc_ids, "position": positions, "word": words.take(rare)})
+            yield pa.record_batch({"doc_id": doc_ids, "position": positions, "word": word})
 
     return corpus.mapInArrow(emit, "doc_id long, position int, word string")
 
@@ -101,17 +126,36 @@ def _compress(batches: Batches) -> Batches:
         yield pa.record_batch({"doc_id": batch["doc_id"], "size": pc.binary_length(batch["text"]), "packed": packed})
 
 
-def _place_ids(batch: pa.RecordBatch, frequent: dict[str, pa.Array]) -> pa.RecordBatch:
+def _place_ids(batch: pa.RecordBatch, frequent: pa.RecordBatch) -> pa.ListArray:
     """Line up the ids of each document's words, taking those of rare words from their joined positions."""
     text = pa.array(map(zstandard.ZstdDecompressor().decompress, batch["packed"].to_pylist()), pa.binary())
-    split = pc.ascii_split_whitespace(text.view(pa.string()))
-    bounds, rare = split.offsets.to_numpy(), batch["rare"].flatten()
-    entries = pc.index_in(split.flatten(), frequent["word"]).fill_null(-1).to_numpy().copy()
+    bounds, words, ids = _split(text.view(pa.string()), frequent)
+    entries, rare = words.indices.to_numpy().copy(), batch["rare"].flatten()
     places = bounds[arrays.list_rows(batch["rare"])] + rare.field("position").to_numpy()
-    entries[places] = len(frequent["word"]) + np.arange(len(rare))
-    by_word = pa.concat_arrays([frequent["ids"], rare.field("ids").cast(frequent["ids"].type)]).take(entries)
-    ids = arrays.lists(by_word.offsets.to_numpy()[bounds], by_word.values)
-    return pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+    entries[places] = len(ids) + np.arange(len(rare))
+    by_word = pa.concat_arrays([ids, rare.field("ids").cast(ids.type)]).take(entries)
+    return arrays.lists(by_word.offsets.to_numpy()[bounds], by_word.values)
+
+
+def _encoded(corpus: DataFrame, tokenizer: Tokenizer, columns: Callable[[pa.ListArray], dict], schema: str) -> DataFrame:
+    """Per document, its `doc_id` and the `columns` that are made from its ids."""
+    _require_independent_words(tokenizer)
+    corpus = corpus.withColumn("text", F.make_valid_utf8("text"))
+    with Scratch(corpus.sparkSession, "word-table") as scratch:
+        words = scratch.stage(word_table(corpus, tokenizer))
+        frequent = _frequent_words(words)
+        placed = scratch.stage(_rare_positions(corpus, frequent).join(words, "word").drop("word", "count"))
+        by_document = placed.groupBy("doc_id").agg(F.collect_list(F.struct("position", "ids")).alias("rare"))
+        rare = stage(by_document, "rare-word-ids")
+
+    def assemble(batches: Batches) -> Batches:
+        for batch in batches:
+            for part in arrays.parts(batch["size"].to_numpy(), _SLICE_BYTES):
+                ids = _place_ids(batch[part], frequent.value)
+                yield pa.record_batch({"doc_id": batch["doc_id"][part], **columns(ids)})
+
+    packed = corpus.mapInArrow(_compress, "doc_id long, size int, packed binary")
+    return packed.join(rare, "doc_id", "left").mapInArrow(assemble, f"doc_id long, {schema}")
 
 
 def encode(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -124,22 +168,8 @@ def encode(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text
     not UTF-8 are read as U+FFFD. Rows without an id are left out, rows that share an id count once with their greatest
     text, and other columns are ignored. An empty table gives an empty result.
     """
-    tokenizer = _load(tokenizer_path)
-    _require_independent_words(tokenizer)
-    corpus = texts(docs, id_column, text_column).withColumn("text", F.make_valid_utf8("text"))
-    with Scratch(docs.sparkSession, "word-table") as scratch:
-        frequent, rare_words = _split_by_frequency(scratch.stage(word_table(corpus, tokenizer)))
-        placed = scratch.stage(_rare_positions(corpus, frequent).join(rare_words, "word").drop("word"))
-        by_document = placed.groupBy("doc_id").agg(F.collect_list(F.struct("position", "ids")).alias("rare"))
-        rare = stage(by_document, "rare-word-ids")
-
-    def assemble(batches: Batches) -> Batches:
-        for batch in batches:
-            for part in arrays.parts(batch["size"].to_numpy(), _SLICE_BYTES):
-                yield _place_ids(batch[part], frequent.value)
-
-    packed = corpus.mapInArrow(_compress, "doc_id long, size int, packed binary")
-    return packed.join(rare, "doc_id", "left").mapInArrow(assemble, "doc_id long, ids array<int>")
+    corpus = texts(docs, id_column, text_column)
+    return _encoded(corpus, _load(tokenizer_path), lambda ids: {"ids": ids}, "ids array<int>")
 
 
 def piece_table(tokenizer: Tokenizer) -> pa.RecordBatch:
@@ -148,12 +178,18 @@ def piece_table(tokenizer: Tokenizer) -> pa.RecordBatch:
     return pa.record_batch({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
 
 
-def _join_pieces(ids: pa.ListArray, table: pa.RecordBatch) -> pa.ListArray:
-    """Inner-join every id to the piece table, keeping the rows and the order."""
-    matches = pc.index_in(ids.flatten(), table["id"])
-    bounds = arrays.bounds_of(pc.list_value_length(ids).fill_null(0).to_numpy())
-    unmatched = np.flatnonzero(arrays.flags(matches.is_null()))
-    return arrays.lists(bounds - np.searchsorted(unmatched, bounds), table["piece"].take(matches.drop_null()))
+def _speller(spark: SparkSession, tokenizer: Tokenizer) -> Callable[[pa.ListArray], pa.Array]:
+    """A function for tasks that inner-joins ids to the broadcast piece table, and puts each row's pieces together."""
+    decoder, table = tokenizer.decoder, spark.sparkContext.broadcast(piece_table(tokenizer))
+
+    def spell(ids: pa.ListArray) -> pa.Array:
+        matches = pc.index_in(ids.flatten(), table.value["id"])
+        bounds = arrays.bounds_of(pc.list_value_length(ids).fill_null(0).to_numpy())
+        bounds -= np.searchsorted(np.flatnonzero(arrays.flags(matches.is_null())), bounds)
+        pieces = arrays.lists(bounds, table.value["piece"].take(matches.drop_null()))
+        return pa.array(map(decoder.decode, pieces.to_pylist())) if decoder else pc.binary_join(pieces, " ")
+
+    return spell
 
 
 def decode(encoded: DataFrame, tokenizer_path: str, ids_column: str = "ids") -> DataFrame:
@@ -165,15 +201,30 @@ def decode(encoded: DataFrame, tokenizer_path: str, ids_column: str = "ids") ->
     Null or empty ids give an empty text, and an id that is null or not in the vocabulary is skipped. Every row is
     decoded on its own, repeated or not, and keeps its columns, except that an existing `decoded` is replaced.
     """
+    spell = _speller(encoded.sparkSession, _load(tokenizer_path))
+
+    def spell_in_parts(ids: pa.Array) -> pa.Array:
+        lengths = pc.list_value_length(ids).fill_null(0).to_numpy()
+        return pa.concat_arrays([spell(ids[part]) for part in arrays.parts(lengths, _SLICE_TOKENS)])
+
+    return encoded.withColumn("decoded", F.arrow_udf(spell_in_parts, "string")(F.col(ids_column).cast("array<int>")))
+
+
+def round_trip(
+    docs: DataFrame, tokenizer_path: str, as_bytes: bool = False, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """`encode` and then `decode` within one Python worker: rows (`doc_id`, `ids`, `n_tokens`, `decoded`).
+
+    With `as_bytes`, the ids are little-endian unsigned 32-bit integers in one binary value, as trainers read them.
+    Odd rows are treated as by `encode`.
+    """
     tokenizer = _load(tokenizer_path)
-    decoder, table = tokenizer.decoder, encoded.sparkSession.sparkContext.broadcast(piece_table(tokenizer))
+    spell = _speller(docs.sparkSession, tokenizer)
 
-    def spell(ids: pa.Array) -> pa.Array:
-        decoded = []
-        for part in arrays.parts(pc.list_value_length(ids).fill_null(0).to_numpy(), _SLICE_TOKENS):
-            pieces = _join_pieces(ids[part], table.value)
-            text = pa.array(map(decoder.decode, pieces.to_pylist())) if decoder else pc.binary_join(pieces, " ")
-            decoded.append(text)
-        return pa.concat_arrays(decoded)
+    def columns(ids: pa.ListArray) -> dict:
+        bounds = ids.offsets.to_numpy().astype(np.int64)
+        stored = arrays.binary_array(ids.values.to_numpy().astype("<u4"), 4 * bounds) if as_bytes else ids
+        return {"ids": stored, "n_tokens": np.diff(bounds), "decoded": spell(ids)}
 
-    return encoded.withColumn("decoded", F.arrow_udf(spell, "string")(F.col(ids_column).cast("array<int>")))
+    schema = f"ids {'binary' if as_bytes else 'array<int>'}, n_tokens long, decoded string"
+    return _encoded(texts(docs, id_column, text_column), tokenizer, columns, schema)

@@ -1,8 +1,5 @@
 """The corpus operators as named queries over a folder of tables, with production parameters."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,18 +47,10 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _ids_sha256(ids: pa.Array) -> pa.Array:
-    digests = (hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids)
-    return pa.array(digests, pa.string())
-
-
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number of BPE tokens, and digests of their ids and of the text decoded from them."""
-    path = tokenizer_file(WORD_TOKENIZER)
-    decoded = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), path), path)
-    digested = decoded.select("doc_id", "ids", _sha256("decoded").alias("decoded_sha256"))
-    ids_sha256 = F.arrow_udf(_ids_sha256, "string")("ids")
-    return digested.select("doc_id", _count("ids").alias("n_tokens"), ids_sha256.alias("ids_sha256"), "decoded_sha256")
+    coded = bpe.round_trip(read_table(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER), as_bytes=True)
+    return coded.select("doc_id", "n_tokens", *(_sha256(name).alias(f"{name}_sha256") for name in ("ids", "decoded")))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
