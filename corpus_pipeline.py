@@ -74,8 +74,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's `doc_id`, token `ids`, `n_tokens` and the text `decoded` from them. A null text has no tokens."""
-    path = tokenizer_file(WORD_TOKENIZER)
-    return bpe.decode(bpe.encode(docs, path).withColumn("n_tokens", F.size("ids").cast("long")), path)
+    return bpe.round_trip(docs, tokenizer_file(WORD_TOKENIZER))
 
 
 STAGES = [
