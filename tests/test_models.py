@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import data_dir, read_pandas, rows, to_pandas, usable_readings
+from yieldloom.models import logistic, regimes
 from yieldloom.models.evaluation import score_metrics
-from yieldloom.models.features import UNDERSAMPLING, TrainingSet
+from yieldloom.models.features import UNDERSAMPLING, NotConvergedError, TrainingSet
 from yieldloom.models.importance import sensor_importance
 from yieldloom.models.linear_structure import stepwise_selection
 from yieldloom.models.normal_operation import NormalOperation
@@ -17,7 +18,7 @@ from yieldloom.models.training import MODEL_FAMILIES, select_model, train_and_te
 from yieldloom.plans import learning, streams
 from yieldloom.schema import sensor_names
 from yieldloom.session import small_frame
-from yieldloom.sources.tables import read_table
+from yieldloom.sources.tables import read_table, write_table
 
 SENSORS = sensor_names(12)
 
@@ -94,6 +95,25 @@ def test_forest_beats_the_best_single_reading_on_held_out_runs(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/metrics").first().auc == pytest.approx(auc)
 
 
+def test_forest_scores_depend_neither_on_the_files_nor_on_held_out_outcomes(spark, tmp_path):
+    runs = read_table(spark, data_dir("sf0.01"), "stored_runs")
+    scores = train_and_test(runs, "forest", f"{tmp_path}/first")
+    flipped = runs.join(scores.select("run_id", "score"), "run_id", "left")
+    flipped = flipped.withColumn("passed", F.expr("nvl2(score, 1 - passed, passed)")).drop("score")
+    again = train_and_test(write_table(flipped.repartition(16), f"{tmp_path}/runs"), "forest", f"{tmp_path}/second")
+    assert rows(again, "run_id", "score") == rows(scores, "run_id", "score")
+
+
+def test_a_fit_that_does_not_settle_is_an_error(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_ITERATIONS", 2)
+    monkeypatch.setattr(regimes, "MAX_STEPS", 1)
+    runs = read_table(spark, odd_dir, "stored_runs")
+    with pytest.raises(NotConvergedError):
+        logistic.LogisticModel.fit(TrainingSet.of(runs, SENSORS))
+    with pytest.raises(NotConvergedError):
+        find_regimes(runs, str(tmp_path), starts=1)
+
+
 @pytest.mark.parametrize("family", MODEL_FAMILIES)
 def test_scores_are_null_when_training_saw_no_failure(spark, odd_dir, tmp_path, family):
     runs = read_table(spark, odd_dir, "stored_runs")
@@ -139,6 +159,13 @@ def test_importance_finds_a_quiet_sensor_with_a_u_shaped_effect(spark):
     assert result["s14"].held_out_auc > 0.95
 
 
+def test_importance_uses_all_runs_and_ignores_their_files(spark, tmp_path):
+    raw = noise_export(spark, lambda raw: raw.s5 + raw.s9 > 12)
+    one, many = (write_table(raw.repartition(files), f"{tmp_path}/{files}") for files in (1, 16))
+    ranking = rows(sensor_importance(one), "column_name", "importance")
+    assert rows(sensor_importance(many, held_out_share=0.6), "column_name", "importance") == ranking
+
+
 def test_importance_admits_when_no_sensor_predicts_the_outcome(spark):
     unrelated = noise_export(spark, lambda raw: raw.index % 4 == 0)
     assert sensor_importance(unrelated.union(unrelated)).first().held_out_auc == pytest.approx(0.5, abs=0.12)

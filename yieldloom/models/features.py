@@ -10,16 +10,22 @@ from pyspark.sql import functions as F
 
 from yieldloom.config import DEFAULTS, Settings
 from yieldloom.functions.readings import SLOT, known_sql, long_readings
-from yieldloom.functions.stats import sample_variance
+from yieldloom.functions.stats import comparable, sample_variance
 from yieldloom.functions.times import month_start, wall_clock
 from yieldloom.operators.rolling import add_rolling_features, change_column, feature_columns
 from yieldloom.schema import RUN_ORDER, sensor_columns
-from yieldloom.session import leaves_cores_idle, spread
-from yieldloom.sources.scratch import checkpoint, stage
+from yieldloom.sources.scratch import stage
 
 WEIGHTING = "class_weighting"
 UNDERSAMPLING = "undersampling"
 
+MIN_FITTING_TASKS = 8
+VALUES_PER_FITTING_TASK = 10_000_000
+
+
+class NotConvergedError(RuntimeError):
+    """A fit reached its limit of iterations before it settled."""
+
 
 @dataclass(frozen=True)
 class Scaling:
@@ -63,13 +69,13 @@ class TrainingSet:
 
     @classmethod
     def of(cls, runs: DataFrame, features: Sequence[str]) -> "TrainingSet":
-        """Describe the runs in one pass."""
+        """Describe the runs in one pass. The scaling is rounded, so that the order of summing cannot reach a model."""
         reading, outcome = F.col("reading"), F.col("passed")
         per_feature = long_readings(runs, features, ["passed"]).groupBy(SLOT).agg(
             F.count_if(outcome == 1),
             F.count_if(outcome == 0),
-            F.zeroifnull(F.avg(reading)),
-            F.zeroifnull(F.sqrt(sample_variance(reading))),
+            F.zeroifnull(comparable(F.avg(reading))),
+            F.zeroifnull(comparable(F.sqrt(sample_variance(reading)))),
         )
         rows = sorted(per_feature.collect()) or [(slot, 0, 0, 0.0, 0.0) for slot in range(len(features))]
         _, passes, failures, means, scales = zip(*rows, strict=True)
@@ -94,12 +100,18 @@ class TrainingSet:
             runs = runs.where(hashed_share("run_id") < share).withColumn("weight", F.lit(1.0))
         else:
             raise ValueError(f"balancing must be {WEIGHTING!r} or {UNDERSAMPLING!r}, not {balancing!r}")
-        return ready_for_fitting(self.scaling.with_vector(runs, "label", "weight"))
+        ordered = in_fitting_order(runs, "run_id", (self.passes + self.failures) * len(self.scaling.features))
+        return self.scaling.with_vector(ordered, "label", "weight")
+
 
+def in_fitting_order(rows: DataFrame, key: str, values: int) -> DataFrame:
+    """Lay out rows by their `key` and the number of `values` in them, and by nothing else.
 
-def ready_for_fitting(examples: DataFrame) -> DataFrame:
-    """Spread a small input over the cores once. MLlib would repeat that shuffle for its training summary."""
-    return checkpoint(spread(examples)) if leaves_cores_idle(examples) else examples
+    MLlib draws its samples by partition and position, so a model would otherwise depend on files, cores and on the
+    rows that were held out.
+    """
+    tasks = max(MIN_FITTING_TASKS, -(-values // VALUES_PER_FITTING_TASK))
+    return rows.repartition(tasks, key).sortWithinPartitions(key)
 
 
 def balancing_weight(passes: int, failures: int) -> Column:

@@ -3,21 +3,22 @@
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from yieldloom.config import DEFAULTS, Settings
 from yieldloom.functions.readings import known_sql, passed
+from yieldloom.functions.stats import comparable
 from yieldloom.models.evaluation import score_metrics
-from yieldloom.models.features import balancing_weight, hashed_share, ready_for_fitting
+from yieldloom.models.features import balancing_weight, hashed_share, in_fitting_order
 from yieldloom.models.forest import failure_score, forest_estimator
 from yieldloom.operators.selection import profile_sensors, with_sensor_ids
-from yieldloom.session import small_frame
+from yieldloom.session import run_concurrently, small_frame
 
 # Few of the hundreds of sensors matter. Each split sees this share of them, so that it usually meets one that does.
 SENSOR_SHARE_PER_SPLIT = "0.15"
-HELD_OUT_SHARE = 0.2
 
 _SCHEMA = (
     "column_name string, importance double, importance_rank int, missing_fraction double, sensor_id string, "
@@ -25,18 +26,19 @@ _SCHEMA = (
 )
 
 
-def sensor_importance(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def sensor_importance(raw: DataFrame, settings: Settings = DEFAULTS, held_out_share: float = 0.2) -> DataFrame:
     """One row per raw sensor with its share of the forest's impurity reduction, and its rank by that share.
 
     Missing readings take the sensor's mean, and constant or empty sensors have importance 0. `sensor_id` is the
     name that selection by variance gives the sensor, so important sensors without one are those it throws away.
 
-    A forest ranks sensors even if none of them matters. `held_out_auc`, the same in every row, says how well it
-    predicts runs that it has not seen: near 0.5, the ranking is noise.
+    The ranking comes from a forest of all runs, and a forest ranks sensors even if none of them matters. A second one is
+    therefore grown without `held_out_share` of the runs. `held_out_auc`, the same in every row, says how well it predicts
+    those: near 0.5, the ranking is noise.
     """
-    profile = with_sensor_ids(profile_sensors(raw, settings=settings), settings=settings).collect()
-    profile.sort(key=lambda sensor: sensor.column_name)
-    shares, auc = _fit_and_test(raw, [sensor for sensor in profile if sensor.variance], settings)
+    profile = with_sensor_ids(profile_sensors(raw, settings=settings), settings=settings)
+    profile = sorted(profile.withColumn("mean", comparable(F.col("mean"))).collect(), key=lambda row: row.column_name)
+    shares, auc = _fit_and_test(raw, [sensor for sensor in profile if sensor.variance], settings, held_out_share)
     importance = {sensor.column_name: 0.0 for sensor in profile} | shares
 
     ranked = sorted(profile, key=lambda sensor: -importance[sensor.column_name])
@@ -47,24 +49,34 @@ def sensor_importance(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     return small_frame(raw.sparkSession, rows, _SCHEMA)
 
 
-def _fit_and_test(raw: DataFrame, sensors: Sequence[Row], settings: Settings) -> tuple[dict[str, float], float | None]:
+def _grow(runs: DataFrame, width: int) -> RandomForestClassificationModel | None:
+    """A forest of the runs, if they have both outcomes."""
+    passes, failures = runs.agg(F.count_if(F.col("passed") == 1), F.count_if(F.col("passed") == 0)).first()
+    if not (passes and failures):
+        return None
+    labels = {"label": 1.0 - F.col("passed"), "weight": balancing_weight(passes, failures)}
+    examples = in_fitting_order(runs, "content", (passes + failures) * width).withColumns(labels)
+    return forest_estimator(SENSOR_SHARE_PER_SPLIT).fit(examples)
+
+
+def _fit_and_test(
+    raw: DataFrame, sensors: Sequence[Row], settings: Settings, held_out_share: float
+) -> tuple[dict[str, float], float | None]:
     """Each profiled sensor's importance and the held-out AUC. There are neither if nothing can be learned."""
-    # Holding out whole times keeps both copies of a run that was listed twice on the same side.
-    held_out, outcome = hashed_share("run_time") < HELD_OUT_SHARE, passed(settings)
-    passes, failures = raw.where(~held_out).agg(F.count_if(outcome == 1), F.count_if(outcome == 0)).first()
-    if not (sensors and passes and failures):
+    if not sensors:
         return {}, None
-
     imputed = ", ".join(f"coalesce({known_sql(sensor.column_name)}, {sensor.mean!r}D)" for sensor in sensors)
-    examples = ready_for_fitting(
-        raw.select(
-            array_to_vector(F.expr(f"array({imputed})")).alias("features"),
-            outcome.alias("passed"),
-            (1.0 - outcome).alias("label"),
-            held_out.alias("held_out"),
-        ).withColumn("weight", balancing_weight(passes, failures))
+    runs = raw.select("run_time", F.expr(f"array({imputed}) AS readings"), passed(settings).alias("passed")).select(
+        array_to_vector(F.col("readings")).alias("features"),
+        "passed",
+        F.xxhash64("run_time", "readings", "passed").alias("content"),
+        # Holding out whole times keeps both copies of a run that was listed twice on the same side.
+        (hashed_share("run_time") < held_out_share).alias("held_out"),
     )
-    forest = forest_estimator(SENSOR_SHARE_PER_SPLIT).fit(examples.where(~F.col("held_out")))
-    scores = forest.transform(examples.where("held_out")).select("passed", failure_score())
-    shares = np.nan_to_num(forest.featureImportances.toArray()).tolist()
-    return dict(zip((sensor.column_name for sensor in sensors), shares, strict=True)), score_metrics(scores).first().auc
+    fits = [lambda: _grow(runs, len(sensors)), lambda: _grow(runs.where("NOT held_out"), len(sensors))]
+    whole, trial = run_concurrently(raw.sparkSession, fits)
+    if whole is None:
+        return {}, None
+    shares = np.nan_to_num(whole.featureImportances.toArray()).tolist()
+    auc = trial and score_metrics(trial.transform(runs.where("held_out")).select("passed", failure_score())).first().auc
+    return dict(zip((sensor.column_name for sensor in sensors), shares, strict=True)), auc

@@ -47,7 +47,7 @@ def stepwise_selection(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     if names and 0 < pass_rate < 1:
         labelled = raw.withColumn("pass_fail", passed(settings))
         scatter = scatter_matrix(labelled, [*names, "pass_fail"], [*(sensor.mean for sensor in usable), pass_rate])
-        steps = _forward_steps(to_correlation(scatter), settings.n_sensors)
+        steps = _forward_steps(to_correlation(scatter), settings.n_sensors or len(scatter))
     rows = [(step, names[slot], r_squared) for step, (slot, r_squared) in enumerate(steps, start=1)]
     return small_frame(raw.sparkSession, rows, "step int, column_name string, r_squared double")
 

@@ -6,7 +6,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldloom.models.features import WEIGHTING, Scaling, TrainingSet
+from yieldloom.models.features import WEIGHTING, NotConvergedError, Scaling, TrainingSet
 from yieldloom.session import small_frame
 from yieldloom.sources.tables import write_table
 
@@ -39,6 +39,8 @@ class LogisticModel:
             tol=CONVERGENCE_TOLERANCE,
             maxIter=MAX_ITERATIONS,
         ).fit(training.examples(balancing))
+        if fitted.summary.totalIterations >= MAX_ITERATIONS:
+            raise NotConvergedError(f"the logistic model did not settle in {MAX_ITERATIONS} iterations")
         return cls(training.scaling, tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
 
     @classmethod

@@ -1,126 +1,74 @@
 """Operating regimes: k-means clusters of the standardised readings.
 
-One start of k-means often ends in a poor local optimum, and MLlib's estimator can neither restart cheaply nor
-take starting centres. Many starts are therefore tried on a small weighted sample, and only the best is refined
-on all runs, with one aggregation per step. That usually takes two or three passes.
+One start of k-means often ends in a poor local optimum, so MLlib fits several on all runs, and the best is kept.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
-import numpy as np
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldloom.analysis.failures import outcome_counts
 from yieldloom.functions.readings import constant_array
 from yieldloom.functions.stats import percentage
-from yieldloom.models.features import TrainingSet, hashed_share
+from yieldloom.models.features import NotConvergedError, TrainingSet, in_fitting_order
 from yieldloom.schema import sensor_columns
+from yieldloom.session import run_concurrently
 from yieldloom.sources.tables import write_table
 
-SEED_SAMPLE_ROWS = 5000
-SEED_STARTS = 30
-MAX_STEPS = 100
-# Refining stops once no centre moves by more than this squared distance, in standard deviations.
-SETTLED_SHIFT = 1e-5
-# A run closer than this to a centre coincides with it but for rounding.
-SAME_POINT_DISTANCE = 1e-18
+MAX_STEPS = 500
+# A start has settled once no centre moves by more than this many standard deviations.
+SETTLED_SHIFT = 0.003
+# More rounds of seeding than MLlib's two, so that a few far-out runs that deserve a cluster are not missed.
+SEEDING_ROUNDS = 4
 
 
-def find_regimes(runs: DataFrame, summary_path: str, regimes: int = 4) -> DataFrame:
+def find_regimes(runs: DataFrame, summary_path: str, regimes: int = 4, starts: int = 8) -> DataFrame:
     """Give each run its `regime`, numbered from the largest, and its `squared_distance` to that regime's mean.
 
     Each regime's size, failure rate and mean readings are written to `summary_path`.
     """
     sensors = sensor_columns(runs)
     history = TrainingSet.of(runs, sensors)
-    points, axes = history.scaling.with_axes(runs), history.scaling.axes
-    labelled, means = _refine(points, axes, _seed_centres(points, axes, history, regimes), regimes)
+    axes = history.scaling.axes
+    assigned = (
+        history.scaling.with_axes(runs)
+        .withColumn("_distances", _squared_distances(axes, _best_centres(history, regimes, starts)))
+        .withColumn("cluster", F.array_position("_distances", F.array_min("_distances")))
+    )
+    clusters = assigned.groupBy("cluster").agg(F.count("*").alias("size"), F.array(*map(F.avg, axes)).alias("mean"))
+    clusters = clusters.orderBy(F.desc("size"), "cluster").take(regimes)
+    regime = F.array_position(constant_array([row.cluster for row in clusters], "long"), F.col("cluster"))
+    labelled = assigned.withColumn("regime", regime.cast("int"))
 
     summary = labelled.groupBy("regime").agg(*outcome_counts(), *(F.avg(sensor).alias(sensor) for sensor in sensors))
     write_table(summary.withColumn("failure_rate_pct", percentage(F.col("failures"), F.col("runs"))), summary_path)
-    distance = F.get(_squared_distances(axes, means), F.col("regime") - 1)
+    distance = F.get(_squared_distances(axes, [row.mean for row in clusters]), F.col("regime") - 1)
     return labelled.select("run_id", "regime", distance.alias("squared_distance"))
 
 
-def _refine(points: DataFrame, axes: Sequence[str], centres: np.ndarray, regimes: int) -> tuple[DataFrame, np.ndarray]:
-    """Lloyd's steps over all runs. Returns the runs with their `regime`, and the regimes' means in that order."""
-    mean = F.array(*map(F.avg, axes)).alias("mean")
-    for _ in range(MAX_STEPS):
-        assigned = _assign(points, axes, centres)
-        clusters = assigned.groupBy("cluster").agg(F.count("*").alias("size"), mean).collect()
-        clusters.sort(key=lambda row: (-row.size, row.cluster))
-        largest_first = [row.cluster for row in clusters]
-        means = np.array([row.mean for row in clusters]).reshape(-1, len(axes))
-        extra = _farthest_point(points, axes, means) if 0 < len(means) < regimes else []
-        if not extra and np.square(means - centres[largest_first]).sum(axis=1).max(initial=0) <= SETTLED_SHIFT:
-            break
-        centres = np.vstack([means, *extra])
-    regime = F.array_position(constant_array(largest_first, "int"), F.col("cluster")).cast("int")
-    return assigned.withColumn("regime", regime), means
-
-
-def _squared_distances(axes: Sequence[str], centres: np.ndarray) -> Column:
+def _best_centres(history: TrainingSet, regimes: int, starts: int) -> list[list[float]]:
+    """The centres of the start with the least sum of squared distances."""
+    values = (history.passes + history.failures) * len(history.scaling.features)
+    if not values:
+        return []
+    points = history.scaling.with_vector(in_fitting_order(history.runs, "run_id", values)).persist()
+    estimator = partial(KMeans, k=regimes, initSteps=SEEDING_ROUNDS, tol=SETTLED_SHIFT, maxIter=MAX_STEPS)
+    try:
+        fits = [partial(estimator(seed=seed).fit, points) for seed in range(starts)]
+        best = min(run_concurrently(points.sparkSession, fits), key=lambda model: model.summary.trainingCost)
+    finally:
+        points.unpersist()
+    if best.summary.numIter >= MAX_STEPS:
+        raise NotConvergedError(f"the regimes did not settle in {MAX_STEPS} steps")
+    return [centre.tolist() for centre in best.clusterCenters()]
+
+
+def _squared_distances(axes: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
     """An array of a run's squared distance to each centre."""
     sums = (
-        " + ".join(f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(axes, centre, strict=True))
-        for centre in centres.tolist()
+        " + ".join(f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(axes, centre, strict=True)) for centre in centres
     )
     return F.expr(f"CAST(array({', '.join(sums)}) AS ARRAY<DOUBLE>)")
-
-
-def _assign(points: DataFrame, axes: Sequence[str], centres: np.ndarray) -> DataFrame:
-    """Add the index of the nearest centre as `cluster`, and the squared `distance` to it."""
-    return (
-        points.withColumn("_distances", _squared_distances(axes, centres))
-        .withColumn("distance", F.array_min("_distances"))
-        .withColumn("cluster", (F.array_position("_distances", F.col("distance")) - 1).cast("int"))
-    )
-
-
-def _farthest_point(points: DataFrame, axes: Sequence[str], centres: np.ndarray) -> list[list[float]]:
-    """The run that is farthest from all centres, to start a missing cluster. Empty if every run is a centre."""
-    apart = _assign(points, axes, centres).where(F.col("distance") > SAME_POINT_DISTANCE)
-    return [list(row) for row in apart.orderBy(F.desc("distance"), "run_id").select(*axes).take(1)]
-
-
-def _seed_centres(points: DataFrame, axes: Sequence[str], history: TrainingSet, regimes: int) -> np.ndarray:
-    """The best of many k-means starts on a sample of about `SEED_SAMPLE_ROWS` runs.
-
-    Half of a run's chance to be sampled grows with its squared distance from the overall mean, and its weight
-    is the inverse of that chance. A few far-out runs that deserve a cluster are then not missed (Bachem, Lucic
-    and Krause, "Scalable k-Means Clustering via Lightweight Coresets", 2018).
-    """
-    varying = max(1, np.count_nonzero(history.scaling.scales))
-    remoteness = F.expr(" + ".join(f"{axis} * {axis}" for axis in axes)) / int(varying)
-    chance = F.least(F.lit(1.0), (1 + remoteness) / 2 * SEED_SAMPLE_ROWS / max(1, history.passes + history.failures))
-    sample = points.withColumn("chance", chance).where(hashed_share("run_id") < F.col("chance"))
-    table = sample.select("run_id", "chance", *axes).toArrow().sort_by("run_id")
-    if not table.num_rows:
-        return np.zeros((1, len(axes)))
-    coordinates, weights = np.column_stack([table[axis].to_numpy() for axis in axes]), 1 / table["chance"].to_numpy()
-    random = np.random.default_rng(0)
-    starts = (_weighted_k_means(coordinates, weights, regimes, random) for _ in range(SEED_STARTS))
-    return min(starts, key=lambda start: start[0])[1]
-
-
-def _weighted_k_means(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and centres of one k-means++ start."""
-    centres, odds, nearest = [], weights, np.inf
-    while len(centres) < k and odds.any():
-        centres.append(points[random.choice(len(points), p=odds / odds.sum())])
-        nearest = np.minimum(nearest, np.square(points - centres[-1]).sum(axis=1))
-        odds = weights * nearest
-
-    centres, labels = np.array(centres), None
-    for _ in range(MAX_STEPS):
-        previous = labels
-        closest = (np.square(centres).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
-        _, labels = np.unique(closest, return_inverse=True)
-        if np.array_equal(labels, previous):
-            break
-        members = (labels == np.arange(labels.max() + 1)[:, None]) * weights
-        centres = members @ points / members.sum(axis=1, keepdims=True)
-    return float(weights @ np.square(points - centres[labels]).sum(axis=1)), centres

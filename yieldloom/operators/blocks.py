@@ -132,7 +132,7 @@ def _sample_cuts(keys: DataFrame, lookback: int, lookahead: int) -> _Cuts:
 
     per_block = max(MIN_SAMPLES_PER_BLOCK, (lookback + lookahead) / MAX_OVERLAP_SHARE)
     in_order = Window.orderBy(*keys.columns)
-    ranked = keys.sample(min(1.0, blocks * per_block / total), seed=0).select(
+    ranked = keys.sample(fraction=min(1.0, blocks * per_block / total), seed=0).select(
         (F.row_number().over(in_order) - 1).cast("long").alias("rank"),
         F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("size"),
         F.struct(*keys.columns).alias("key"),

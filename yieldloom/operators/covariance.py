@@ -55,7 +55,7 @@ def to_correlation(scatter: np.ndarray) -> np.ndarray:
 
 def _typical_readings(runs: DataFrame, sensors: Sequence[str]) -> list[float]:
     """Each sensor's median over a small sample. It serves as an origin and does not enter any result."""
-    sample = runs.sample(min(1.0, CENTRE_SAMPLE_ROWS / max(1, runs.count())), seed=0)
+    sample = runs.sample(fraction=min(1.0, CENTRE_SAMPLE_ROWS / max(1, runs.count())), seed=0)
     medians = dict(long_readings(sample, sensors).groupBy(SLOT).agg(F.median("reading")).collect())
     return [medians.get(slot) or 0.0 for slot in range(len(sensors))]
 
