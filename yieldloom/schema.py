@@ -8,6 +8,9 @@ from pyspark.sql.types import NumericType
 # Production order. The run id settles the order of runs that share a time.
 RUN_ORDER = ("run_time", "run_id")
 
+# The order in which the feed was received.
+ARRIVAL_ORDER = ("arrived_at", "run_id")
+
 # The columns of a raw export that describe the run rather than measure it.
 RUN_COLUMNS = ("run_id", "run_time", "pass_fail")
 

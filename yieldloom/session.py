@@ -34,6 +34,14 @@ def build_session(app_name: str = "yieldloom", options: dict[str, str] | None =
     return SparkSession.builder.appName(app_name).config(map=defaults | (options or {})).getOrCreate()
 
 
+def own_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings as `spark`, in which they can be changed without affecting it."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
 def rows_per_task(spark: SparkSession) -> int:
     """How many rows of an ordered series one task should sort and window."""
     return int(spark.conf.get(ROWS_PER_TASK_KEY, str(DEFAULT_ROWS_PER_TASK)))

@@ -1,5 +1,7 @@
 """Jobs that keep a summary current as runs stream in, however late and in whatever order they come."""
 
+from collections.abc import Iterable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,9 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from yieldloom.analysis.failures import outcome_counts
-from yieldloom.functions.readings import has, passed, per_sensor
+from yieldloom.functions.readings import SLOT, has, known, passed, slot_name
 from yieldloom.functions.stats import rounded_percentage
-from yieldloom.functions.times import period_label
 from yieldloom.operators.gaps import activity_spans, gaps_between
 from yieldloom.operators.joins import latest_per_key
 from yieldloom.operators.selection import profile_sensors, with_sensor_ids
@@ -75,7 +76,7 @@ class QualityCounters(StreamJob):
     """A daily log of duplicate times and missing readings.
 
     Telling a duplicate needs every time seen so far, which is too much for streaming state. The times are a table
-    instead, of which a batch reads only the months that it touches. Each batch stores its increments.
+    instead, of which a batch reads only the days that it touches. Each batch stores its increments.
     """
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -87,38 +88,33 @@ class QualityCounters(StreamJob):
 
     def process_batch(self, runs: DataFrame, batch_id: int) -> None:
         """Count a batch of timed runs. Every run is a duplicate except one for each time not seen before."""
-        distinct = runs.select("run_time").distinct().withColumn("month", period_label(F.col("run_time")))
+        sensors = sensor_columns(runs)
+        checks = [DUPLICATE_CHECK, *(NULL_CHECK_PREFIX + sensor for sensor in sensors)]
+        cases = F.array(F.count("*"), *(F.count_if(known(sensor).isNull()) for sensor in sensors)).alias("cases")
         # Staged times have a known size. If they are few, Spark broadcasts them and the seen ones are not shuffled.
-        times = stage(distinct, "batch-times")
-        increments = _missing_by_day(runs).unionByName(_duplicates_by_day(runs, self._unseen(times, batch_id)))
-        self._table("increments").write(batch_id, increments.where(F.col("cases") > 0))
+        times = stage(runs.groupBy("run_time").agg(cases), "batch-times")
+        times = times.withColumn("run_day", F.col("run_time").cast("date"))
+        seen = self.seen_times([day for (day,) in times.select("run_day").distinct().collect()], batch_id)
+        unseen = times.drop("cases").join(seen.join(times, "run_time", "left_semi"), "run_time", "left_anti")
+        unseen = stage(unseen, "new-times")
+
+        signed = times.select("run_day", F.posexplode("cases").alias(SLOT, "cases"))
+        signed = signed.union(unseen.select("run_day", F.lit(0), F.lit(-1)))
+        totals = signed.groupBy("run_day", SLOT).agg(F.sum("cases").alias("cases")).where(F.col("cases") > 0)
+        self._table("increments").write(batch_id, totals.withColumn("check_name", slot_name(checks)).drop(SLOT))
         # The table is only ever asked whether it holds a time, so a replay that appends again does no harm.
-        times.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(
-            self._seen_path, mode="append", partitionBy="month"
+        ordered = unseen.repartitionByRange("run_time").sortWithinPartitions("run_day", "run_time")
+        ordered.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(
+            self._seen_path, mode="append", partitionBy="run_day"
         )
 
-    def _unseen(self, times: DataFrame, batch_id: int) -> DataFrame:
-        """The `times` that no earlier batch had."""
-        touched = {f"month={row.month}" for row in times.select("month").distinct().collect()}
-        stored = sorted(touched.intersection(files.child_names(self.spark, self._seen_path)))
-        if not stored:
-            return times
+    def seen_times(self, days: Iterable[date], batch_id: int) -> DataFrame:
+        """The times on the given days that the batches before `batch_id` had. No other day's files are opened."""
+        stored = {f"run_day={day}" for day in days}.intersection(files.child_names(self.spark, self._seen_path))
         reader = self.spark.read.schema("run_time timestamp_ntz, batch_id long")
-        seen = reader.parquet(*(f"{self._seen_path}/{month}" for month in stored)).where(F.col("batch_id") < batch_id)
-        return times.join(seen.join(times, "run_time", "left_semi"), "run_time", "left_anti")
+        seen = reader.parquet(*(f"{self._seen_path}/{day}" for day in sorted(stored)))
+        return seen.where(F.col("batch_id") < batch_id)
 
     @property
     def _seen_path(self) -> str:
         return f"{self.root}/seen_times"
-
-
-def _missing_by_day(runs: DataFrame) -> DataFrame:
-    dated = runs.withColumn("run_day", F.col("run_time").cast("date"))
-    counts = per_sensor(dated, sensor_columns(runs), {"cases": "count_if({} IS NULL)"}, ["run_day"])
-    return counts.select("run_day", F.concat(F.lit(NULL_CHECK_PREFIX), "sensor_id").alias("check_name"), "cases")
-
-
-def _duplicates_by_day(runs: DataFrame, new_times: DataFrame) -> DataFrame:
-    signed = runs.selectExpr("run_time", "1 AS sign").union(new_times.selectExpr("run_time", "-1 AS sign"))
-    days = signed.groupBy(F.col("run_time").cast("date").alias("run_day"))
-    return days.agg(F.lit(DUPLICATE_CHECK).alias("check_name"), F.sum("sign").alias("cases"))

@@ -8,19 +8,19 @@ from yieldloom.functions.readings import has, without_nans
 from yieldloom.operators.blocks import cut_into_blocks, own_rows
 from yieldloom.operators.neighbours import Neighbours, add_neighbours, gather_with_known_edges
 from yieldloom.operators.rolling import feature_expressions
-from yieldloom.schema import sensor_columns
+from yieldloom.schema import ARRIVAL_ORDER, sensor_columns
 from yieldloom.sources.versioned import VERSION
 from yieldloom.streaming.job import StreamJob
 
-ARRIVAL_ORDER = ("arrived_at", "run_id")
-
 
 class LiveFeatures(StreamJob):
     """Each tool's forward-filled readings and rolling features, in order of arrival. Rows are never revised.
 
     A per-key state function would put a busy tool's whole batch through one task. Instead each tool's last few
     output rows are carried in a table and put in front of the next batch, which is cut into blocks as usual.
-    Batches must be delivered in order of `arrived_at`.
+
+    A run that should have come before one that its tool has already emitted cannot be placed without revising rows.
+    It goes to the quarantine, as does a run without a time of arrival.
     """
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -31,12 +31,17 @@ class LiveFeatures(StreamJob):
     def read(self) -> DataFrame:
         return self._table("features").read().drop(VERSION)
 
+    def quarantined(self) -> DataFrame:
+        """The runs that were delivered out of order."""
+        return self._table("quarantine").read().drop(VERSION)
+
     def process_batch(self, runs: DataFrame, batch_id: int) -> None:
         """Append a batch's features, then store the rows that the next batch has to look back on."""
         features, recent = self._table("features"), self._table("recent_runs")
         sensors = sensor_columns(runs)
         lookback = self.settings.lookback
         carried = recent.read_one(batch_id - 1) if batch_id else runs.limit(0)
+        runs = self._in_order(runs, carried, batch_id)
 
         series = runs.withColumn("is_new", F.lit(True)).unionByName(carried.withColumn("is_new", F.lit(False)))
         blocks = cut_into_blocks(series, ARRIVAL_ORDER, ["tool_id"], lookback=lookback)
@@ -49,3 +54,12 @@ class LiveFeatures(StreamJob):
         age = F.row_number().over(Window.partitionBy("tool_id").orderBy(*map(F.desc, ARRIVAL_ORDER)))
         emitted = features.read_one(batch_id).select(*runs.columns).unionByName(carried)
         recent.write(batch_id, emitted.withColumn("age", age).where(F.col("age") <= lookback).drop("age"))
+
+    def _in_order(self, runs: DataFrame, carried: DataFrame, batch_id: int) -> DataFrame:
+        """Quarantine the runs that do not follow their tool's carried ones, and return the others."""
+        place, quarantine = F.struct(*ARRIVAL_ORDER), self._table("quarantine")
+        latest = carried.groupBy("tool_id").agg(F.max(place).alias("latest"))
+        misplaced = runs.join(latest, "tool_id", "left").where(~has("arrived_at") | (place <= F.col("latest")))
+        quarantine.write(batch_id, misplaced.select(*runs.columns))
+        stored = quarantine.read_one(batch_id)
+        return runs if stored.isEmpty() else runs.join(stored, "run_id", "left_anti")

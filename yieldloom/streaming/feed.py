@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from yieldloom.config import DEFAULTS
 from yieldloom.schema import sensor_names
-from yieldloom.session import run_concurrently
+from yieldloom.session import own_session, run_concurrently
 from yieldloom.sources import files
 from yieldloom.sources.scratch import new_folder
 from yieldloom.streaming.job import StreamJob
@@ -24,9 +24,12 @@ def feed_schema(sensors: int = DEFAULTS.n_sensors) -> str:
 def read_feed(
     spark: SparkSession, inbox: str, schema: StructType | str, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow a folder, and its subfolders, into which Parquet files with the declared schema are delivered."""
+    """Follow a folder, and its subfolders, into which Parquet files with the declared schema are delivered.
+
+    The stream has a session of its own, so a job can tune it without affecting other queries.
+    """
     limit = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit).parquet(inbox)
+    return own_session(spark).readStream.schema(schema).options(recursiveFileLookup=True, **limit).parquet(inbox)
 
 
 def backfill(table: DataFrame, clock: str, job: StreamJob, instalments: int = 3) -> None:

@@ -29,17 +29,14 @@ class StreamJob(ABC):
         self.settings = settings
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Start from the checkpoint, with a trigger as for `DataStreamWriter.trigger`."""
-        writer = self._writer(stream).trigger(**trigger)
-        partitions = self.spark.conf.get(_PARTITIONS_KEY)
-        if not self.keeps_state or int(partitions) <= MAX_STATE_PARTITIONS:
-            return writer.start()
-        # A query copies the session's settings when it starts, so the session can have its own back at once.
-        self.spark.conf.set(_PARTITIONS_KEY, MAX_STATE_PARTITIONS)
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.set(_PARTITIONS_KEY, partitions)
+        """Start from the checkpoint, with a trigger as for `DataStreamWriter.trigger`.
+
+        A stream with a session of its own, as from `read_feed`, gets few state partitions. The job's is never changed.
+        """
+        session = stream.sparkSession
+        if self.keeps_state and session is not self.spark:
+            session.conf.set(_PARTITIONS_KEY, min(int(session.conf.get(_PARTITIONS_KEY)), MAX_STATE_PARTITIONS))
+        return self._writer(stream).trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything delivered so far, and stop."""
