@@ -18,7 +18,9 @@ TABLES = ("wide_runs", "csv_lines", "tool_runs", "run_updates", "stored_runs", "
 
 def data_dir(scale: str) -> str:
     """The folder of the sample tables at one scale."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(folder, scale))
 
 
 def at(text: str) -> datetime:

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from tests.support import data_dir, read_pandas, to_pandas, usable_readings
+from yieldloom.analysis.extremes import settled_fences
 from yieldloom.plans import control, quality, sensors
 from yieldloom.schema import sensor_names
 
@@ -35,8 +36,17 @@ def test_ewma_follows_the_recurrence(spark, plant_dir):
 
 
 def test_iterative_fences_settle_where_repeated_trimming_does(spark, plant_dir):
-    feed = read_pandas(plant_dir, "tool_runs")
-    result = {row.sensor_id: tuple(row[1:]) for row in quality.iterative_outlier_fences(spark, plant_dir).collect()}
+    assert_settled(quality.iterative_outlier_fences(spark, plant_dir), read_pandas(plant_dir, "tool_runs"))
+
+
+def test_iterative_fences_widen_their_margins_for_heavy_tails(spark):
+    random = np.random.default_rng(0)
+    feed = pd.DataFrame({sensor: random.standard_t(0.25 * slot, 3000) for slot, sensor in enumerate(SENSORS, start=1)})
+    assert_settled(settled_fences(spark.createDataFrame(feed)), feed)
+
+
+def assert_settled(settled, feed: pd.DataFrame) -> None:
+    result = {row.sensor_id: tuple(row[1:]) for row in settled.collect()}
     for sensor in SENSORS:
         kept, trims, fences = feed[sensor].dropna(), 0, (None, None)
         while len(kept):

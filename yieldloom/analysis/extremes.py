@@ -4,7 +4,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldloom.config import DEFAULTS, Settings
@@ -13,9 +13,13 @@ from yieldloom.functions.times import micros_between
 from yieldloom.operators.blocks import cut_into_blocks, own_rows
 from yieldloom.operators.ordering import running_totals
 from yieldloom.operators.outliers import classify_readings, exact_fences, fence_limits, outlier_conditions
+from yieldloom.operators.quantiles import BRACKET_SKETCH_K, join_sensor_table, sketch_quantile, sketch_readings
 from yieldloom.schema import RUN_ORDER, sensor_columns
 from yieldloom.session import small_frame
-from yieldloom.sources.scratch import stage
+from yieldloom.sources.scratch import checkpoint, stage
+
+# The share of a sensor's readings that is first ranked one by one in each tail, and on each side of a quartile.
+TRIMMING_MARGIN = 1 / 64
 
 
 def outlier_readings(feed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -86,24 +90,18 @@ class _Trimming:
 def settled_fences(feed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Recompute each sensor's fences without its outliers until nothing more falls outside.
 
-    The kept readings are always one range of the sorted readings. These are therefore counted by value and
-    ranked once, and each repetition only looks up a few rows of that sorted table instead of rescanning the runs.
+    The kept readings are always one range of the sorted readings, and outliers are few, so the quartiles move little.
+    Only the tails and the readings near the quartiles are therefore ranked, once. A repetition reads four of those
+    rows per sensor, and the tails beyond its fences. A sensor that needs more is ranked again with wider margins.
     """
     sensors = sensor_columns(feed)
-    values = stage(long_readings(feed, sensors).dropna().groupBy(SLOT, "reading").count(), "reading-counts")
-    ranked = running_totals(values, ["reading"], {"stop": F.col("count")}, [SLOT])
-    ranked = stage(ranked.withColumn("start", F.col("stop") - F.col("count")).drop("count"), "reading-ranks")
-
-    totals = dict(values.groupBy(SLOT).sum("count").collect())
+    sketches = checkpoint(sketch_readings(feed, sensors, BRACKET_SKETCH_K))
+    totals = dict(sketches.select(SLOT, "known_count").collect())
     states = [_Trimming(known=totals.get(slot, 0), stop=totals.get(slot, 0)) for slot in range(len(sensors))]
-    unsettled = {slot: states[slot] for slot in totals}
+    unsettled, margin = {slot: state for slot, state in enumerate(states) if state.known}, TRIMMING_MARGIN
     while unsettled:
-        quartiles = _values_at(ranked, {slot: state.quartile_positions() for slot, state in unsettled.items()})
-        for slot, state in unsettled.items():
-            state.fences = fence_limits(*quartiles[slot], settings)
-        inside = _ranks_between(ranked, {slot: state.fences for slot, state in unsettled.items()})
-        trimmed = {slot for slot, state in unsettled.items() if state.trim_to(*inside.get(slot, (0, 0)))}
-        unsettled = {slot: states[slot] for slot in trimmed if states[slot].kept}
+        ranked = _rank_margins(feed, sensors, sketches.where(F.col(SLOT).isin(*unsettled)), margin)
+        unsettled, margin = _trim(ranked, unsettled, settings), 4 * margin
 
     return small_frame(
         feed.sparkSession,
@@ -112,29 +110,79 @@ def settled_fences(feed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
+def _rank_margins(feed: DataFrame, sensors: Sequence[str], sketches: DataFrame, margin: float) -> DataFrame:
+    """The sketched sensors' readings as sorted rows from `low` to `high` that hold the ranks `start` up to `stop`.
+
+    Within `margin` of the ends and the quartiles a row is one value. The three stretches between are one row each.
+    """
+    lumps = [(low + margin, high - margin) for low, high in ((0, 0.25), (0.25, 0.75), (0.75, 1))]
+    lumps = [lump for lump in lumps if lump[0] < lump[1]]
+    edges = sketches.select(SLOT, F.array(*(sketch_quantile(share) for lump in lumps for share in lump)).alias("edges"))
+    reading, edge = F.col("reading"), F.col("edges")
+    inside = (F.when((reading > edge[2 * n]) & (reading < edge[2 * n + 1]), n) for n in range(len(lumps)))
+    lump = F.coalesce(*inside, F.lit(-1))
+    cells = join_sensor_table(long_readings(feed, sensors).dropna(), edges)
+    rows = cells.groupBy(SLOT, lump, F.when(lump < 0, reading)).agg(
+        F.min(reading).alias("low"), F.max(reading).alias("high"), F.count("*").alias("count")
+    )
+    rows = stage(rows.select(SLOT, "low", "high", "count"), "reading-counts")
+    ranked = running_totals(rows, ["low"], {"stop": F.col("count")}, [SLOT])
+    return stage(ranked.withColumn("start", F.col("stop") - F.col("count")).drop("count"), "reading-ranks")
+
+
+def _trim(ranked: DataFrame, unsettled: Mapping[int, _Trimming], settings: Settings) -> dict[int, _Trimming]:
+    """Trim the sensors until they settle. Return those whose next step needs the readings inside a lump."""
+    stuck = {}
+    while unsettled:
+        quartiles = _values_at(ranked, {slot: state.quartile_positions() for slot, state in unsettled.items()})
+        fences = {slot: fence_limits(*pair, settings) for slot, pair in quartiles.items()}
+        tails, trimmed = _tail_sizes(ranked, fences), {}
+        for slot, state in unsettled.items():
+            if slot not in tails:
+                stuck[slot] = state
+                continue
+            state.fences, (below, above) = fences[slot], tails[slot]
+            if state.trim_to(below, state.known - above) and state.kept:
+                trimmed[slot] = state
+        unsettled = trimmed
+    return stuck
+
+
 def _values_at(ranked: DataFrame, positions: Mapping[int, Sequence[float]]) -> dict[int, list[float]]:
-    """Interpolate each slot's sorted readings at fractional positions."""
+    """Interpolate each slot's sorted readings at fractional positions, unless one of these lies in a lump."""
     wanted = " OR ".join(
         f"({SLOT} = {slot} AND start <= {math.ceil(position)} AND stop > {math.floor(position)})"
         for slot in positions
         for position in positions[slot]
     )
     rows = ranked.where(wanted).collect()
+    lumped = {row[SLOT] for row in rows if row.low < row.high}
 
     def value(slot: int, position: float) -> float:
         below, above = (
-            next(row.reading for row in rows if row[SLOT] == slot and row.start <= rank < row.stop)
+            next(row.low for row in rows if row[SLOT] == slot and row.start <= rank < row.stop)
             for rank in (math.floor(position), math.ceil(position))
         )
         return below + (above - below) * (position % 1)
 
-    return {slot: [value(slot, position) for position in positions[slot]] for slot in positions}
+    return {slot: [value(slot, position) for position in positions[slot]] for slot in positions.keys() - lumped}
 
 
-def _ranks_between(ranked: DataFrame, fences: Mapping[int, tuple[float, float]]) -> dict[int, tuple[int, int]]:
-    """The range of ranks that each slot's readings within its fences occupy."""
-    inside = " OR ".join(
-        f"({SLOT} = {slot} AND reading BETWEEN {low!r}D AND {high!r}D)" for slot, (low, high) in fences.items()
-    )
-    ranges = ranked.where(inside).groupBy(SLOT).agg(F.min("start"), F.max("stop"))
-    return {slot: (start, stop) for slot, start, stop in ranges.collect()}
+def _tail_sizes(ranked: DataFrame, fences: Mapping[int, tuple[float, float]]) -> dict[int, tuple[int, int]]:
+    """How many of each slot's readings lie below and above its fences, unless a fence cuts through a lump."""
+    if not fences:
+        return {}
+
+    def any_slot(condition: str) -> Column:
+        cases = (f"({SLOT} = {slot} AND {condition.format(*map(repr, limits))})" for slot, limits in fences.items())
+        return F.expr(" OR ".join(cases))
+
+    size = F.col("stop") - F.col("start")
+    sides = (F.sum(F.when(any_slot(side), size).otherwise(0)) for side in ("high < {0}D", "low > {1}D"))
+    sizes = dict.fromkeys(fences, (0, 0))
+    tails = ranked.where(any_slot("(low < {0}D OR high > {1}D)")).groupBy(SLOT).agg(F.sum(size), *sides)
+    for slot, touched, below, above in tails.collect():
+        sizes[slot] = (below, above)
+        if touched > below + above:
+            del sizes[slot]
+    return sizes

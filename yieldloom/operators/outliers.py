@@ -14,6 +14,7 @@ from yieldloom.operators.quantiles import (
     sketch_quantile,
     sketch_readings,
 )
+from yieldloom.session import small_frame
 from yieldloom.sources.scratch import checkpoint
 
 FENCE_COLUMNS = ("q1", "q3", "lower_fence", "upper_fence")
@@ -21,6 +22,9 @@ FENCE_COLUMNS = ("q1", "q3", "lower_fence", "upper_fence")
 # With this k a sketch's ranks are within 0.04% at 99% confidence.
 APPROXIMATE_SKETCH_K = 8000
 
+# Beyond this many sensors, their separate aggregates outgrow what Spark generates code for.
+_SENSORS_SIDE_BY_SIDE = 40
+
 _OUTER_QUARTILES = {name: QUARTILES[name] for name in ("q1", "q3")}
 
 
@@ -65,6 +69,8 @@ def classify_readings(
 
 def count_outliers(runs: DataFrame, sensors: Sequence[str], fences: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group and `sensor_id`, the fences with `known_count`, `null_count` and `outlier_count`."""
+    if not by and len(sensors) <= _SENSORS_SIDE_BY_SIDE:
+        return _count_side_by_side(runs, sensors, fences)
     reading = F.col("reading")
     counts = (
         classify_readings(runs, sensors, fences, by)
@@ -85,6 +91,23 @@ def outlier_conditions(fences: DataFrame, sensors: Sequence[str]) -> dict[str, C
     return {sensor: ~known(sensor).between(*limits.get(sensor, (None, None))) for sensor in sensors}
 
 
+def _count_side_by_side(runs: DataFrame, sensors: Sequence[str], fences: DataFrame) -> DataFrame:
+    """`count_outliers` for plant-wide fences, in one aggregate over the runs as they are."""
+    rows = fences.select(SLOT, *FENCE_COLUMNS).collect()
+    counts = [F.count("*")]
+    for row in rows:
+        reading = known(sensors[row[SLOT]])
+        counts += [F.count(reading), F.count_if(~reading.between(row.lower_fence, row.upper_fence))]
+    total, *found = runs.agg(*counts).first()
+    figures = [
+        (known_count, total - known_count, *limits, outliers, sensors[slot])
+        for (slot, *limits), known_count, outliers in zip(rows, found[0::2], found[1::2], strict=True)
+    ]
+    limits = ", ".join(f"{name} double" for name in FENCE_COLUMNS)
+    schema = f"known_count long, null_count long, {limits}, outlier_count long, sensor_id string"
+    return small_frame(runs.sparkSession, figures, schema)
+
+
 def _with_limits(quartiles: DataFrame, by: Sequence[str], settings: Settings) -> DataFrame:
     lower, upper = fence_limits(F.col("q1"), F.col("q3"), settings)
     return quartiles.select(*by, SLOT, "q1", "q3", lower.alias("lower_fence"), upper.alias("upper_fence"))
