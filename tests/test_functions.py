@@ -64,7 +64,7 @@ def test_only_real_times_in_the_exact_format_are_times(spark):
 
 @pytest.mark.parametrize(
     "option",
-    [{"n_sensors": 0}, {"n_sensors": 64}, {"max_missing": 2}, {"gap_threshold": timedelta(0)}, {"min_periods": 11}],
+    [{"n_sensors": 0}, {"min_sensors": 13}, {"max_missing": 2}, {"gap_threshold": timedelta(0)}, {"min_periods": 11}],
 )
 def test_impossible_settings_are_rejected(option):
     with pytest.raises(ValueError, match=next(iter(option))):

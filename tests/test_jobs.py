@@ -2,18 +2,22 @@
 
 from datetime import timedelta
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, at, rows, run_sql, stop_at
-from yieldloom import Settings
+from tests.support import assert_same_table, at, rows, run_sql, stop_at, to_pandas
+from yieldloom import Settings, cli
 from yieldloom.jobs import etl
 from yieldloom.jobs.incremental import Coverage, IncrementalFacts, periods_needed
+from yieldloom.jobs.stages import ingest_runs, transform_feed
 from yieldloom.jobs.upsert import CorrectableRuns, MergeCounts
 from yieldloom.operators.transform import fill_and_derive, recode_feed
 from yieldloom.plans import loads_sql
-from yieldloom.session import small_frame
-from yieldloom.sources.csv_export import ExportFormat, write_export
+from yieldloom.session import ROWS_PER_TASK_KEY, small_frame
+from yieldloom.sources.csv_export import ExportFormat, UnreadableTimesError, write_export
+from yieldloom.sources.publication import Publication
 from yieldloom.sources.store import Store
 from yieldloom.sources.tables import read_table
 
@@ -49,6 +53,104 @@ def test_a_csv_load_skips_columns_with_stray_text_and_reads_missing_marks_as_mis
     assert rows(store.read().fact, "sensor_02", "sensor_01") == [(5, 1), (6, 2), (7, 3), (8, 3)]
 
 
+@pytest.mark.parametrize(
+    "times",
+    [
+        ("07/19/2008 11:55", "7/2/2008 9:05:00"),
+        ("19/07/2008 11:55", "02/07/2008 09:05"),
+        ("2008/07/19 11:55:00", "2008/07/02 09:05:00"),
+        ("19.7.2008 11:55", "2.7.2008 9:05"),
+    ],
+)
+def test_a_csv_load_works_out_the_time_format(spark, tmp_path, times):
+    (tmp_path / "runs.csv").write_text(f"Time,0,Pass/Fail\n{times[0]},1,-1\n{times[1]},2,1\n")
+    store = Store(spark, f"{tmp_path}/store")
+    assert etl.load_export(f"{tmp_path}/runs.csv", store).quarantined == 0
+    assert rows(store.read().fact, "run_time") == [(at("2008-07-02 09:05"),), (at("2008-07-19 11:55"),)]
+
+
+@pytest.mark.parametrize("source_format", ["csv", "mixed-csv"])
+def test_wholly_unreadable_times_fail_and_keep_the_previous_load(spark, tmp_path, source_format):
+    store = Store(spark, f"{tmp_path}/store")
+    etl.load_table(hourly_runs(spark, "2024-01-01", [4, 5, 6]), store)
+    (tmp_path / "runs.csv").write_text("Time,0,Pass/Fail\nMonday,1,-1\nTuesday,2,1\n")
+    assert cli.main(["load", f"{tmp_path}/runs.csv", store.root, "--format", source_format]) == 1
+    assert store.read().fact.count() == 3
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_overlong_lines_are_quarantined_whole_and_decide_nothing(spark, tmp_path, multiline):
+    # The broken lines are made up for the test.
+    good = ['2008-07-24 11:55:00,1,"a, b",-1', '2008-07-25 11:55:00,2,"short, but, fine"']
+    overlong = ["2008-07-26 11:55:00,3,5,26,-1", "2008-07-27 11:55:00,OVER,x,-1,"]
+    (tmp_path / "runs.csv").write_text("\n".join(["Time,0,Note,Pass/Fail", *overlong, *good, "never,4,x,1"]))
+    store = Store(spark, f"{tmp_path}/store")
+    assert etl.load_export(f"{tmp_path}/runs.csv", store, ExportFormat(multiline=multiline)).quarantined == 3
+    assert rows(store.read().fact, "sensor_01", "passed") == [(1, 1), (2, 0)]
+    set_aside = [("missing run_time", None), *(("overlong_line", line) for line in overlong)]
+    assert rows(store.quarantined(), "reason", "line_text") == set_aside
+
+
+def test_each_delivered_file_gets_its_own_time_format(spark, tmp_path, caplog):
+    def delivery(**files: list[str]):
+        lines = [(name, text) for name, times in files.items() for text in ["Time,0", *times]]
+        numbered = [(number, *line) for number, line in enumerate(lines)]
+        return small_frame(spark, numbered, "line_id long, file_name string, line_text string")
+
+    lines = delivery(a=["03/04/2024 10:00,1", "13/04/2024 10:00,1,2"], b=["03/04/2024 10:00,x", "13/04/2024 10:00"])
+    assert rows(ingest_runs(lines, str(tmp_path)), "file_name", "time_format", "run_time", "readings") == [
+        ("a", 1, at("2024-03-04 10:00"), [("0", 1)]),
+        ("b", 3, at("2024-04-03 10:00"), [("0", None)]),
+        ("b", 3, at("2024-04-13 10:00"), [("0", None)]),
+    ]
+    assert "times of a fit" in caplog.text and "times of b" not in caplog.text
+    with pytest.raises(UnreadableTimesError):
+        ingest_runs(delivery(c=["soon,1"]), str(tmp_path))
+    assert Publication(spark, str(tmp_path)).current().read("runs").count() == 3
+
+
+def test_a_hundred_sensors_are_filled_across_blocks(spark, tmp_path, configure):
+    configure({ROWS_PER_TASK_KEY: 20})
+    random = np.random.default_rng(0)
+    times = pd.Timestamp("2024-01-01") + pd.to_timedelta(random.integers(1, 90, 60).cumsum(), "min")
+    readings = pd.DataFrame(random.normal(size=(60, 110)), times).add_prefix("s").mask(random.random((60, 110)) < 0.2)
+    records = [(number, *row, -1) for number, row in enumerate(readings.itertuples())]
+    sensors = ", ".join(f"{name} double" for name in readings)
+    raw = small_frame(spark, records, f"run_id long, run_time timestamp_ntz, {sensors}, pass_fail int")
+    store = Store(spark, str(tmp_path))
+    selection = etl.load_table(raw, store, Settings(n_sensors=100, max_missing=0.9)).selection
+    stored = to_pandas(store.read().fact.orderBy("run_id"))[selection.sensor_ids]
+    assert stored.shape == (60, 100)
+    np.testing.assert_allclose(stored, readings[selection.source_columns].interpolate("time").bfill(), atol=1e-9)
+
+
+@pytest.mark.parametrize("series", [(), ("tool_id",)])
+def test_the_transform_quarantines_runs_that_have_no_place(spark, tmp_path, series):
+    runs = [(1, at("2024-01-01"), 1, -1, 7), (2, None, 2, -1, 7), (3, at("2024-01-02"), 3, -1, None)]
+    fact = transform_feed(small_frame(spark, runs, f"{FEED_SCHEMA}, tool_id long"), str(tmp_path), series)
+    set_aside = rows(Publication(spark, str(tmp_path)).current().read("quarantine"), "run_id", "reason")
+    assert set_aside == [(2, "missing run_time"), (3, "missing tool_id")][: 1 + len(series)]
+    assert fact.count() == 3 - len(set_aside)
+
+
+def test_a_failed_load_publishes_no_analyses(spark, tmp_path):
+    with pytest.raises(etl.TooFewSensorsError):
+        etl.load_and_analyse(hourly_runs(spark, "2024-01-01", [7, 7]), Store(spark, f"{tmp_path}/s"), str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
+def test_a_store_removes_the_loads_that_it_wrote_and_replaced_and_no_others(spark, tmp_path):
+    earlier_process, store = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
+    etl.load_table(hourly_runs(spark, "2020-05-01", [1, 2]), earlier_process)
+    foreign, tables = earlier_process.current().folder, earlier_process.read()
+    (tmp_path / "notes.txt").write_text("someone else's")
+    store.load(tables)
+    with stop_at("dim_sensor"):
+        store.load(tables)
+    store.load(tables)
+    assert set(map(str, tmp_path.iterdir())) == {foreign, store.current().folder, f"{tmp_path}/notes.txt"}
+
+
 def test_an_export_loads_the_same_without_its_schema(spark, odd_dir, tmp_path):
     export, store = ExportFormat(id_column="run_id", multiline=True), Store(spark, f"{tmp_path}/store")
     # The recipes are all digits, so only a schema could tell them from a sensor.
@@ -127,6 +229,46 @@ def test_a_late_run_rewrites_only_the_periods_it_changes(spark, tmp_path):
         facts.load_batch(0, late)
 
 
+def test_a_retry_with_more_runs_keeps_nothing_of_the_stopped_attempt(spark, tmp_path):
+    def week(first_id: int, start: str, count: int) -> list[tuple]:
+        return [(first_id + n, at(start) + timedelta(hours=n), n, -1) for n in range(count)]
+
+    facts, first = IncrementalFacts(spark, str(tmp_path)), week(0, "2024-01-05", 12)
+    with stop_at("fact_process_readings"):
+        facts.load_batch(1, small_frame(spark, first, FEED_SCHEMA))
+    facts.load_batch(1, small_frame(spark, [*first, *week(100, "2024-03-01", 20), (200, None, 1, 1)], FEED_SCHEMA))
+    facts.load_batch(2, small_frame(spark, week(300, "2024-03-02", 1), FEED_SCHEMA))
+    assert (facts.read().count(), rows(facts.quarantined(), "run_id")) == (33, [(200,)])
+
+
+def test_new_runs_of_a_loaded_quarter_are_refused(spark, tmp_path):
+    runs = [(n, at("2024-01-05"), n, -1, at("2024-01-06")) for n in range(3)]
+    feed, facts = small_frame(spark, runs, f"{FEED_SCHEMA}, arrived_at timestamp_ntz"), IncrementalFacts(spark, str(tmp_path))
+    for _ in range(2):
+        facts.load_by_arrival_quarter(feed.where("run_id < 2"))
+    with pytest.raises(ValueError, match="1 new runs"):
+        facts.load_by_arrival_quarter(feed)
+
+
+def test_corrections_move_their_neighbours_and_may_empty_a_period(spark, tmp_path):
+    def updates(*versions: tuple):
+        schema = f"{FEED_SCHEMA}, withdrawn boolean, update_id long, issued_at timestamp_ntz"
+        return small_frame(spark, [(*version, at("2024-06-01")) for version in versions], schema)
+
+    days = [(day, at(f"2024-01-0{day}"), reading, -1) for day, reading in enumerate([0, None, 10, 6, 8], start=1)]
+    facts = IncrementalFacts(spark, str(tmp_path), period_days=1, settings=Settings(window_rows=1))
+    facts.load_batch(0, small_frame(spark, days, FEED_SCHEMA))
+    issued = updates((3, None, None, None, True, 20), (9, at("2024-01-09"), 1, 1, False, 21), (*days[4], False, 22))
+    assert rows(facts.correct(1, issued), "run_id", "change_type", "sensor_01", "sensor_01_rate_of_change") == [
+        (2, "revised", 2, 2),
+        (3, "deleted", None, None),
+        (4, "revised", 6, 4),
+        (9, "inserted", 1, -7),
+    ]
+    assert facts.correct(2, issued).isEmpty() and facts.correct(3, updates((*days[2], False, 19))).isEmpty()
+    assert rows(facts.read(), "run_id", "sensor_01") == [(1, 0), (2, 2), (4, 6), (5, 8), (9, 1)]
+
+
 def test_a_period_needs_its_lookback_and_the_nearest_period_of_each_sensor():
     known = ["xy", "xy", "x", "x", "xy", "x", "", "y", "x", "xy"]
     coverage = {str(period): Coverage(5, frozenset(sensors)) for period, sensors in enumerate(known)}

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.support import data_dir
+from yieldloom.analysis.trends import trend_points
 from yieldloom.plans import loads, outcomes, sensors, series
+from yieldloom.sources.tables import read_table
 
 
 def executed_plan(frame: DataFrame) -> str:
@@ -42,6 +44,22 @@ def test_a_time_range_prunes_months_and_pushes_its_bounds_down(spark):
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(run_time", plan)
 
 
+def test_ad_hoc_sql_prunes_months(spark):
+    plan = executed_plan(outcomes.sql_period_comparison(spark, data_dir("sf0.001")))
+    assert re.search(r"PartitionFilters: \[.*>= 2023-03.*<= 2023-04.* OR .*>= 2023-11.*<= 2023-12", plan)
+
+
+def test_the_snapshot_of_corrected_runs_is_not_shuffled_even_without_broadcasts(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 30})
+    plan = executed_plan(loads.upsert_run_updates(spark, data_dir("sf0.001")))
+    snapshot_side = plan[plan.index("LeftAnti") : plan.index("Bucketed: true")]
+    assert "Exchange" not in snapshot_side and "Broadcast" not in plan
+
+
+def test_the_trend_chart_is_a_plain_projection(spark):
+    assert "Exchange" not in executed_plan(trend_points(read_table(spark, data_dir("sf0.001"), "stored_runs")))
+
+
 def test_the_monthly_rate_reads_two_columns(spark):
     plan = executed_plan(outcomes.monthly_failure_rate(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<run_time:timestamp_ntz,passed:int>" in plan

@@ -5,15 +5,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, at, rows, run_sql, stop_at
+from yieldloom.models.features import Scaling
+from yieldloom.models.logistic import LogisticModel
 from yieldloom.plans import loads_sql, streams_sql
 from yieldloom.session import small_frame
 from yieldloom.sources.tables import read_table
-from yieldloom.streaming.aggregates import DailyFailureRate, QualityCounters, ToolPauses
+from yieldloom.streaming.aggregates import DailyFailureRate, QualityCounters, SensorSelection, ToolPauses
 from yieldloom.streaming.corrections import Corrections
 from yieldloom.streaming.features import LiveFeatures
 from yieldloom.streaming.feed import read_feed
 from yieldloom.streaming.job import MAX_STATE_PARTITIONS, StreamJob
-from yieldloom.streaming.per_run import RunIngest
+from yieldloom.streaming.per_run import FailureScoring, OutlierAlerts, RunIngest
 
 EARLY = "arrived_at < TIMESTAMP_NTZ '2024-03-12'"
 
@@ -64,12 +66,59 @@ def test_ingest_lands_a_replayed_batch_once_and_quarantines_untimed_runs(spark,
     assert rows(job.quarantined(), "run_id") == rows(feed.where("run_time IS NULL"), "run_id")
 
 
+def replay_first_of_two(job: StreamJob, runs: DataFrame, tmp_path) -> DataFrame:
+    deliver(job, runs.where("run_id < 100"))
+    forget_commit(tmp_path, 0)
+    deliver(job, runs.where("run_id >= 100"))
+    return job.read()
+
+
+def test_sensor_selection_counts_a_replayed_batch_once(spark, odd_dir, tmp_path):
+    profile = replay_first_of_two(SensorSelection(spark, str(tmp_path)), read_table(spark, odd_dir, "wide_runs"), tmp_path)
+    expected = run_sql(streams_sql.STREAM_SENSOR_SELECTION, odd_dir)
+    assert_same_table(profile.select(expected.column_names).toArrow(), expected)
+
+
+def test_a_replayed_batch_raises_its_alerts_once(spark, odd_dir, tmp_path):
+    job = OutlierAlerts(spark, str(tmp_path))
+    job.fix_fences(read_table(spark, odd_dir, "stored_runs"))
+    alerts = replay_first_of_two(job, read_table(spark, odd_dir, "tool_runs"), tmp_path)
+    assert_same_table(alerts.toArrow(), run_sql(streams_sql.STREAM_OUTLIER_ALERTS, odd_dir))
+
+
+def test_a_replayed_batch_is_scored_once(spark, odd_dir, tmp_path):
+    LogisticModel(Scaling(("sensor_01",), (0.0,), (1.0,)), (0.0,), 0.0).save(spark, f"{tmp_path}/model")
+    feed = read_table(spark, odd_dir, "tool_runs")
+    scores = replay_first_of_two(FailureScoring(spark, str(tmp_path), f"{tmp_path}/model"), feed, tmp_path)
+    assert rows(scores, "run_id", "failure_probability") == rows(feed.select("run_id", F.lit(0.5)))
+
+
+def test_counters_read_only_the_days_of_a_batch_and_keep_each_time_once(spark, tmp_path):
+    job, schema = QualityCounters(spark, str(tmp_path)), "run_time timestamp_ntz, sensor_01 double"
+    deliver(job, small_frame(spark, [(at(f"2024-01-0{day} 08:00"), 1) for day in (1, 2, 3)], schema))
+    for other_day in tmp_path.glob("seen_times/run_day=2024-01-0[13]/*.parquet"):
+        other_day.write_text("made up for the test: opening this file fails")
+    deliver(job, small_frame(spark, [(at("2024-01-02 08:00"), None), (at("2024-01-02 09:00"), 1)], schema))
+    assert rows(job.read(), "check_name", "finding_count") == [("duplicate_timestamps", 1), ("null_sensor_01", 1)]
+    assert job.seen_times([at("2024-01-02").date()], 2).count() == 2
+
+
+def test_live_features_quarantine_a_run_that_is_delivered_out_of_order(spark, tmp_path):
+    job, schema = LiveFeatures(spark, str(tmp_path)), "run_id long, tool_id long, arrived_at timestamp_ntz, sensor_01 double"
+    deliver(job, small_frame(spark, [(1, 7, at("2024-01-05"), 4)], schema))
+    later = [(2, 7, at("2024-01-04"), 100), (3, 7, at("2024-01-06"), None), (4, 8, at("2024-01-01"), 9)]
+    deliver(job, small_frame(spark, later, schema))
+    assert rows(job.read(), "run_id", "sensor_01_roll_mean_10") == [(1, 4), (3, 4), (4, 9)]
+    assert rows(job.quarantined(), "run_id") == [(2,)]
+
+
 def test_corrections_may_arrive_newest_first_and_twice(spark, odd_dir, tmp_path):
     job, updates = Corrections(spark, str(tmp_path)), read_table(spark, odd_dir, "run_updates")
     job.target.initialise(read_table(spark, odd_dir, "tool_runs").drop("arrived_at"))
     deliver(job, updates.where(F.hour("issued_at") > 3))
     deliver(job, updates)
     assert_same_table(job.read().toArrow(), run_sql(loads_sql.UPSERT_RUN_UPDATES, odd_dir))
+    assert len(list(tmp_path.glob("runs/snapshots/version=*"))) > 1
 
 
 def test_small_state_gets_few_partitions_and_the_session_keeps_its_own(spark, odd_dir, tmp_path, configure):

@@ -17,9 +17,9 @@ from yieldloom.functions.times import (
 )
 from yieldloom.operators.blocks import cut_into_blocks, own_rows
 from yieldloom.operators.gaps import activity_spans, gaps_between, span_order, with_idle_time
-from yieldloom.operators.ordering import gather_with_totals
+from yieldloom.operators.ordering import gather_with_totals, running_maxima
 from yieldloom.operators.quantiles import exact_quantiles
-from yieldloom.schema import RUN_ORDER, sensor_columns
+from yieldloom.schema import ARRIVAL_ORDER, RUN_ORDER, sensor_columns
 
 # 2^14 registers give a standard error of about 0.8%.
 DISTINCT_SKETCH_BITS = 14
@@ -41,6 +41,14 @@ def production_order(feed: DataFrame) -> DataFrame:
     return own_rows(numbered).drop("untimed")
 
 
+def overtaken_runs(feed: DataFrame) -> DataFrame:
+    """The runs that were received after a later run of their tool, with the `latest_time` that had been seen by then."""
+    runs = feed.where(has("tool_id", "run_time")).select("run_id", "tool_id", "run_time", "arrived_at")
+    time, latest = F.col("run_time"), F.col("latest_time")
+    seen = running_maxima(runs, ARRIVAL_ORDER, {"latest_time": time}, ["tool_id"])
+    return seen.where(time < latest).withColumn("behind_seconds", seconds_between(time, latest))
+
+
 def delays_by_tool(feed: DataFrame) -> DataFrame:
     """Per tool, the exact `DELAY_QUANTILES` of the time from a run to its receipt.
 

@@ -44,10 +44,15 @@ def crosscheck_rolling_mean(fact: DataFrame, sensor: str = LEADING_SENSOR, setti
     return own_rows(blocks.gather().withColumn(name, recomputed)).withColumn("agrees", agrees)
 
 
+def trend_points(runs: DataFrame, sensor: str = LEADING_SENSOR) -> DataFrame:
+    """A sensor's full series, each point labelled as passed or failed."""
+    return runs.select("run_id", outcome_label().alias("outcome"), "run_time", sensor)
+
+
 def trend_by_outcome(runs: DataFrame, sensor: str = LEADING_SENSOR) -> DataFrame:
-    """A sensor's full series split into passed and failed runs, numbered in time within each outcome."""
-    labelled = runs.select("run_id", "run_time", sensor, outcome_label().alias("outcome"))
-    return with_position(labelled, RUN_ORDER, ["outcome"]).select("run_id", "outcome", "position", "run_time", sensor)
+    """The `trend_points`, numbered in time within each outcome."""
+    numbered = with_position(trend_points(runs, sensor), RUN_ORDER, ["outcome"])
+    return numbered.select("run_id", "outcome", "position", "run_time", sensor)
 
 
 def thinned_trend(runs: DataFrame, points: int = 2000, sensor: str = LEADING_SENSOR) -> DataFrame:

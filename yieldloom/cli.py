@@ -15,7 +15,7 @@ from yieldloom.jobs.upsert import CorrectableRuns
 from yieldloom.models.training import MODEL_FAMILIES, train_and_test
 from yieldloom.plans import control, learning, loads, outcomes, quality, sensors, series, streams
 from yieldloom.session import build_session
-from yieldloom.sources.csv_export import STANDARD_FORMAT, ExportFormat
+from yieldloom.sources.csv_export import STANDARD_FORMAT, ExportFormat, UnreadableTimesError
 from yieldloom.sources.csv_lines import read_lines
 from yieldloom.sources.publication import Publication, PublicationError
 from yieldloom.sources.store import Store
@@ -58,7 +58,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("yieldloom").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except (etl.TooFewSensorsError, PublicationError, FileNotFoundError) as error:
+    except (etl.TooFewSensorsError, UnreadableTimesError, PublicationError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -85,6 +85,8 @@ def _load(arguments: argparse.Namespace) -> None:
         etl.load_delivery(read_lines(store.spark, arguments.source), store, export, settings)
     else:
         etl.load_table(store.spark.read.parquet(arguments.source), store, settings)
+    if arguments.analyses:
+        publish.publish_analyses(store.read(), arguments.analyses)
 
 
 def _reports(arguments: argparse.Namespace) -> None:
@@ -141,10 +143,8 @@ def _stream(arguments: argparse.Namespace) -> None:
 
 
 def _sql(arguments: argparse.Namespace) -> None:
-    """Run Spark SQL over the three tables of a store."""
-    spark = build_session()
-    Store(spark, arguments.store).read().register_views()
-    _deliver(spark.sql(arguments.statement), arguments.output)
+    """Run Spark SQL over the three tables of a store. A condition on the fact table's month skips other months."""
+    _deliver(Store(build_session(), arguments.store).sql(arguments.statement), arguments.output)
 
 
 def _query(arguments: argparse.Namespace) -> None:
@@ -165,6 +165,10 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(SHOWN_ROWS)
 
 
+def _count_or_all(text: str) -> int | None:
+    return None if text == "all" else int(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="yieldloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -193,9 +197,10 @@ def _add_store_commands(add: AddCommand) -> None:
     load.add_argument("--time-column", default=STANDARD_FORMAT.time_column)
     load.add_argument("--outcome-column", default=STANDARD_FORMAT.outcome_column)
     load.add_argument("--id-column", help="csv only: a unique integer run id; by default runs are numbered as read")
-    load.add_argument("--time-pattern", help="csv only: a Spark datetime pattern, such as 'd/M/yyyy H:mm'")
+    load.add_argument("--time-pattern", help="a Spark datetime pattern such as 'd/M/yyyy H:mm'; by default inferred")
     load.add_argument("--multiline", action="store_true", help="csv only: quoted fields may hold line breaks")
-    load.add_argument("--sensors", type=int, default=DEFAULTS.n_sensors, help="how many sensors to keep")
+    load.add_argument("--sensors", type=_count_or_all, default=DEFAULTS.n_sensors, help="how many to keep, or 'all'")
+    load.add_argument("--analyses", help="a folder in which to publish the reports and charts of this load")
     load.add_argument("--max-missing", type=float, default=DEFAULTS.max_missing, help="limit on the missing share")
     load.add_argument("--gap-hours", type=float, default=DEFAULTS.gap_threshold / timedelta(hours=1))
 

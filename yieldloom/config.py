@@ -3,16 +3,13 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-# Filling tracks which of a run's sensors are missing in the bits of one 64-bit integer.
-MAX_SENSORS = 63
-
 
 @dataclass(frozen=True)
 class Settings:
     """Thresholds shared by selection, validation and feature engineering.
 
     Attributes:
-        n_sensors: How many raw sensors selection keeps.
+        n_sensors: How many raw sensors selection keeps. None keeps all that qualify.
         min_sensors: A load stops with an error if fewer sensors than this qualify.
         max_missing: A sensor qualifies only if its missing share is strictly below this.
         gap_threshold: A pause strictly longer than this is a freshness gap.
@@ -22,9 +19,10 @@ class Settings:
         n_feature_sensors: How many of the leading sensors get rolling features.
         window_rows: Runs in a rolling frame, the current one included.
         min_periods: Known readings a frame needs before it yields a rolling mean.
+        record_fills: Whether every fact row lists the readings that filling supplied.
     """
 
-    n_sensors: int = 12
+    n_sensors: int | None = 12
     min_sensors: int = 1
     max_missing: float = 0.02
     gap_threshold: timedelta = timedelta(hours=6)
@@ -34,11 +32,12 @@ class Settings:
     n_feature_sensors: int = 4
     window_rows: int = 10
     min_periods: int = 1
+    record_fills: bool = False
 
     def __post_init__(self) -> None:
-        if not 1 <= self.n_sensors <= MAX_SENSORS:
-            raise ValueError(f"n_sensors must lie between 1 and {MAX_SENSORS}")
-        if not 0 <= self.min_sensors <= self.n_sensors:
+        if self.n_sensors is not None and self.n_sensors < 1:
+            raise ValueError("n_sensors must be positive")
+        if not 0 <= self.min_sensors <= (self.n_sensors or self.min_sensors):
             raise ValueError("min_sensors must lie between 0 and n_sensors")
         if self.n_feature_sensors < 0:
             raise ValueError("n_feature_sensors must not be negative")

@@ -8,7 +8,17 @@ MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
 
 # Spark's casts are more lenient than these: they also accept "Infinity", "1d" or a bare year.
 _DECIMAL = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
-_TIME = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+
+ISO_SECONDS = "yyyy-MM-dd HH:mm:ss"
+
+# Time patterns of fixed width: the shape of each, and how its parts are written in ISO order.
+_FIXED_TIMES = {
+    ISO_SECONDS: (r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", None),
+    "MM/dd/yyyy HH:mm": (r"(\d\d)/(\d\d)/(?!0000)(\d{4}) (\d\d:\d\d)", "$3-$1-$2 $4"),
+    "yyyy/MM/dd HH:mm:ss": (r"(?!0000)(\d{4})/(\d\d)/(\d\d) (\d\d:\d\d:\d\d)", "$1-$2-$3 $4"),
+    "dd/MM/yyyy HH:mm": (r"(\d\d)/(\d\d)/(?!0000)(\d{4}) (\d\d:\d\d)", "$3-$2-$1 $4"),
+}
+FIXED_TIME_PATTERNS = tuple(_FIXED_TIMES)
 
 
 def is_missing(field: Column) -> Column:
@@ -26,6 +36,15 @@ def to_number(field: Column) -> Column:
     return F.when(field.rlike(_DECIMAL), field.cast("double"))
 
 
-def to_time(field: Column) -> Column:
-    """A trimmed `yyyy-MM-dd HH:mm:ss` field as a wall-clock time, null unless that time exists."""
-    return F.when(field.rlike(_TIME), field.try_cast("timestamp_ntz"))
+def to_time(field: Column, pattern: str | None = ISO_SECONDS) -> Column:
+    """A trimmed field as a wall-clock time, null unless it fits the Spark datetime pattern and that time exists.
+
+    Without a pattern, any ISO-like time is read.
+    """
+    if pattern is None:
+        return field.try_cast("timestamp_ntz")
+    if pattern not in _FIXED_TIMES:
+        return F.from_csv(field, "time timestamp_ntz", {"timestampNTZFormat": pattern, "sep": "\t"})["time"]
+    shape, iso_order = _FIXED_TIMES[pattern]
+    iso = F.regexp_replace(field, shape, iso_order) if iso_order else field
+    return F.when(field.rlike(rf"^{shape}\z"), iso.try_cast("timestamp_ntz"))

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldloom.config import DEFAULTS, MAX_SENSORS, Settings
+from yieldloom.config import DEFAULTS, Settings
 from yieldloom.schema import quoted
 
 # In long form, the position of a reading's sensor in the list that was unpivoted.
@@ -16,6 +16,9 @@ SLOT = "slot"
 # Leaves room for a few key columns under `spark.sql.codegen.maxFields`, which is 100.
 SENSORS_PER_SCAN = 90
 
+# The bits of a 64-bit integer, less the sign.
+SENSORS_PER_MASK = 63
+
 
 def known_sql(column: str) -> str:
     """`known` as SQL text, for expressions that span hundreds of columns."""
@@ -47,11 +50,13 @@ def missing_readings(sensors: Sequence[str]) -> Column:
     return count_true([known(sensor).isNull() for sensor in sensors])
 
 
-def missing_mask(sensors: Sequence[str]) -> Column:
-    """An integer in which bit i is set if the i-th sensor's reading is null."""
-    if len(sensors) > MAX_SENSORS:
-        raise ValueError(f"at most {MAX_SENSORS} sensors can be filled at once, not {len(sensors)}")
-    return F.expr(" | ".join(f"nvl2({quoted(sensor)}, 0L, {1 << bit}L)" for bit, sensor in enumerate(sensors)))
+def missing_masks(sensors: Sequence[str], width: int = SENSORS_PER_MASK) -> list[Column]:
+    """For every `width` sensors, an integer in which bit i is set if the i-th one's reading is null."""
+
+    def mask(names: Sequence[str]) -> Column:
+        return F.expr(" | ".join(f"nvl2({quoted(sensor)}, 0L, {1 << bit}L)" for bit, sensor in enumerate(names)))
+
+    return [mask(sensors[start : start + width]) for start in range(0, len(sensors), width)]
 
 
 def passed(settings: Settings = DEFAULTS) -> Column:

@@ -1,10 +1,13 @@
 """The load-first variant of the batch job: land the raw feed untouched and clean it inside the store."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldloom.config import DEFAULTS, Settings
-from yieldloom.operators.fill import filled_flag
+from yieldloom.functions.readings import SLOT, long_readings, slot_name
+from yieldloom.operators.fill import FILLED_SLOTS
 from yieldloom.operators.transform import fill_and_derive, recode_feed, split_unplaceable
 from yieldloom.schema import sensor_columns
 from yieldloom.sources.publication import Publication
@@ -21,24 +24,18 @@ def build_layers(feed: DataFrame, root: str, settings: Settings = DEFAULTS) -> D
     """
     with Publication(feed.sparkSession, root).new_edition() as edition:
         timed, _ = split_unplaceable(edition.write(LANDED_TABLE, feed))
-        cleaned = edition.monthly(CLEANED_TABLE)
-        cleaned.write(fill_and_derive(recode_feed(timed, settings=settings), settings=settings, flag_fills=True))
+        cleaned, runs = edition.monthly(CLEANED_TABLE), recode_feed(timed, settings=settings)
+        cleaned.write(fill_and_derive(runs, settings=replace(settings, record_fills=True)))
         return edition.write(MART_TABLE, monthly_fill_effect(cleaned.read_with_month()))
 
 
 def monthly_fill_effect(cleaned: DataFrame) -> DataFrame:
     """Per sensor and month, how many readings were missing, and the mean before and after filling them."""
-    cells = ", ".join(
-        f"struct('{sensor}' AS sensor_id, {sensor} AS reading, {filled_flag(sensor)} AS filled)"
-        for sensor in sensor_columns(cleaned)
-    )
-    return (
-        cleaned.selectExpr("month", f"inline(array({cells}))")
-        .groupBy("sensor_id", "month")
-        .agg(
-            F.count("*").alias("runs"),
-            F.count_if("filled").alias("missing_count"),
-            F.avg(F.when(~F.col("filled"), F.col("reading"))).alias("known_mean"),
-            F.avg("reading").alias("filled_mean"),
-        )
+    sensors, filled = sensor_columns(cleaned), F.array_contains(FILLED_SLOTS, F.col(SLOT))
+    figures = long_readings(cleaned, sensors, ["month", FILLED_SLOTS]).groupBy(SLOT, "month").agg(
+        F.count("*").alias("runs"),
+        F.count_if(filled).alias("missing_count"),
+        F.avg(F.when(~filled, F.col("reading"))).alias("known_mean"),
+        F.avg("reading").alias("filled_mean"),
     )
+    return figures.withColumn(SLOT, slot_name(sensors)).withColumnRenamed(SLOT, "sensor_id")

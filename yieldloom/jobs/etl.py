@@ -8,14 +8,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from yieldloom.config import DEFAULTS, Settings
-from yieldloom.functions.readings import per_sensor
+from yieldloom.functions.readings import SLOT, long_readings, per_sensor, slot_name
 from yieldloom.jobs.extract import Extract, extract, extract_delivery, extract_untyped
+from yieldloom.jobs.publish import publish_analyses
+from yieldloom.operators.fill import FILLED_SLOTS
 from yieldloom.operators.selection import Selection
 from yieldloom.operators.transform import fill_and_derive, split_unplaceable
 from yieldloom.operators.validate import NULL_CHECK_PREFIX, quality_log
 from yieldloom.schema import sensor_columns
 from yieldloom.session import run_concurrently
-from yieldloom.sources.csv_export import STANDARD_FORMAT, ExportFormat, read_export, text_schema
+from yieldloom.sources.csv_export import (
+    OVERLONG_LINE,
+    STANDARD_FORMAT,
+    ExportFormat,
+    UnreadableTimesError,
+    read_records,
+    text_schema,
+    well_formed,
+)
 from yieldloom.sources.csv_lines import parse_delivery
 from yieldloom.sources.scratch import checkpoint, stage
 from yieldloom.sources.store import StarSchema, Store
@@ -29,12 +39,13 @@ class TooFewSensorsError(ValueError):
 
 @dataclass(frozen=True)
 class LoadSummary:
-    """What a load found: the sensors it kept, how many runs passed and failed, and the count of each check."""
+    """What a load found: its sensors, its passed and failed runs, each check's count and the rows set aside."""
 
     selection: Selection
     passes: int
     failures: int
     findings: dict[str, int]
+    quarantined: int
 
 
 def load_export(
@@ -46,9 +57,10 @@ def load_export(
 ) -> LoadSummary:
     """Replace the store's tables with a load of the CSV file or folder at `source`.
 
-    Without a `schema`, a column is numeric if it holds only numbers and missing marks.
+    Without a `schema`, a column is numeric if it holds only numbers and missing marks. Lines with too many fields or
+    without a readable time go to the quarantine. If that leaves no run, the load stops and the store stays as it is.
     """
-    raw = read_export(store.spark, source, export, schema or text_schema(store.spark, source, export))
+    raw = read_records(store.spark, source, export, schema or text_schema(store.spark, source, export))
     extracted = extract(raw, settings, columnar=False) if schema else extract_untyped(raw, settings)
     return _load(extracted, store, settings)
 
@@ -58,11 +70,20 @@ def load_table(raw: DataFrame, store: Store, settings: Settings = DEFAULTS) -> L
     return _load(extract(raw, settings), store, settings)
 
 
+def load_and_analyse(
+    raw: DataFrame, store: Store, folder: str, settings: Settings = DEFAULTS
+) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Load a wide table, then publish the reports and the charts of what it stored. A failed load publishes nothing."""
+    load_table(raw, store, settings)
+    return publish_analyses(store.read(), folder)
+
+
 def load_delivery(
     lines: DataFrame, store: Store, export: ExportFormat = STANDARD_FORMAT, settings: Settings = DEFAULTS
 ) -> LoadSummary:
     """Replace the store's tables with a load of dirty CSV lines. Unreadable lines go to the quarantine."""
     delivery = parse_delivery(lines, export)
+    _require_timed_runs(delivery.runs, delivery.quarantine)
     return _load(extract_delivery(delivery, settings), store, settings, delivery.quarantine)
 
 
@@ -74,43 +95,75 @@ def audit_sensors(tables: StarSchema) -> DataFrame:
         "lowest": "min({})",
         "highest": "max({})",
     }
-    stored = per_sensor(tables.fact, sensor_columns(tables.fact), measures)
+    stored = _beside_log(tables, per_sensor(tables.fact, sensor_columns(tables.fact), measures))
+    return stored.select("sensor_id", "source_column", "fact_rows", "logged_nulls", "stored_nulls", "lowest", "highest")
+
+
+def audit_fills(tables: StarSchema) -> DataFrame:
+    """Per sensor of a load with `Settings.record_fills`, its stored readings beside those that filling supplied."""
+    sensors = sensor_columns(tables.fact)
+    supplied = F.when(F.array_contains(FILLED_SLOTS, F.col(SLOT)), F.col("reading"))
+    figures = long_readings(tables.fact, sensors, [FILLED_SLOTS]).groupBy(SLOT).agg(
+        F.count("reading").alias("stored_readings"),
+        F.avg("reading").alias("stored_mean"),
+        F.avg(supplied).alias("supplied_mean"),
+    )
+    stored = _beside_log(tables, figures.withColumn("sensor_id", slot_name(sensors)))
+    return stored.select("source_column", "sensor_id", "stored_readings", "stored_mean", "logged_nulls", "supplied_mean")
+
+
+def _beside_log(tables: StarSchema, figures: DataFrame) -> DataFrame:
+    """Figures per `sensor_id` with the sensor's row of the dimension and its `logged_nulls`."""
     null_check = F.col("check_name") == F.concat(F.lit(NULL_CHECK_PREFIX), "sensor_id")
-    logged_nulls = F.zeroifnull("finding_count").alias("logged_nulls")
-    joined = tables.sensors.join(stored, "sensor_id").join(tables.quality_log, null_check, "left")
-    return joined.select("sensor_id", "source_column", "fact_rows", logged_nulls, "stored_nulls", "lowest", "highest")
+    joined = tables.sensors.join(figures, "sensor_id").join(tables.quality_log, null_check, "left")
+    return joined.withColumn("logged_nulls", F.zeroifnull("finding_count"))
 
 
-def _staged(extracted: Extract, settings: Settings) -> Extract:
-    """Store the narrow extract. This fixes its run ids, and later passes need not parse the wide source again."""
-    found = len(extracted.selection.sensors)
-    if found < settings.min_sensors:
+def _require_sensors(selection: Selection, settings: Settings) -> None:
+    if len(selection.sensors) < settings.min_sensors:
         raise TooFewSensorsError(
-            f"{found} sensors qualify, but the load needs {settings.min_sensors}: a sensor must be numeric, "
-            f"not constant and under {settings.max_missing:.1%} missing"
+            f"{len(selection.sensors)} sensors qualify, but the load needs {settings.min_sensors}: a sensor must be "
+            f"numeric, not constant and under {settings.max_missing:.1%} missing"
         )
-    return replace(extracted, runs=stage(extracted.runs, "extract"))
+
+
+def _require_timed_runs(timed: DataFrame, quarantine: DataFrame) -> None:
+    if timed.isEmpty() and not quarantine.isEmpty():
+        raise UnreadableTimesError("no run has a readable time, so nothing was loaded; declare the time pattern")
+
+
+def _set_aside(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The runs that can be placed in time, and the others and any overlong lines with a `reason`."""
+    timed, quarantine = split_unplaceable(well_formed(staged))
+    if OVERLONG_LINE in staged.columns:
+        lines = staged.select("run_id", F.lit(OVERLONG_LINE).alias("reason"), F.col(OVERLONG_LINE).alias("line_text"))
+        quarantine = quarantine.unionByName(lines.where(F.col("line_text").isNotNull()), allowMissingColumns=True)
+    return timed, quarantine
 
 
 def _load(extracted: Extract, store: Store, settings: Settings, rejected: DataFrame | None = None) -> LoadSummary:
-    """Validate, transform and store. The quarantine takes the source's `rejected` lines, or else the untimed runs."""
-    extracted = _staged(extracted, settings)
-    sensors = extracted.selection.sensor_ids
-    timed, untimed = split_unplaceable(extracted.runs)
-    quarantine = untimed if rejected is None else rejected
-    (passes, failures), findings, fact = run_concurrently(
+    """Validate, transform and store. The quarantine takes the source's `rejected` lines, or else the unusable runs."""
+    _require_sensors(extracted.selection, settings)
+    # Storing the narrow extract fixes its run ids, and later passes need not parse the wide source again.
+    staged = stage(extracted.runs, "extract")
+    extracted = replace(extracted, runs=well_formed(staged))
+    timed, unusable = _set_aside(staged)
+    quarantine = unusable if rejected is None else rejected
+    _, (passes, failures), findings, fact = run_concurrently(
         store.spark,
         [
+            lambda: _require_timed_runs(timed, quarantine),
             extracted.report,
-            lambda: checkpoint(quality_log(extracted.runs, sensors, settings=settings)),
+            lambda: checkpoint(quality_log(extracted.runs, extracted.selection.sensor_ids, settings=settings)),
             lambda: fill_and_derive(timed, settings=settings),
         ],
     )
     store.load(StarSchema(fact, extracted.selection.dimension(store.spark), findings), quarantine)
 
-    counts = {}
+    counts, quarantined = {}, store.quarantined().count()
     # The log has at most two rows per sensor and two more.
     for finding in sorted(findings.collect()):
         log.info("[%s] %s: %d, %s", finding.severity, finding.check_name, finding.finding_count, finding.action_text)
         counts[finding.check_name] = finding.finding_count
-    return LoadSummary(extracted.selection, passes, failures, counts)
+    log.log(logging.WARNING if quarantined else logging.INFO, "Quarantined %d rows", quarantined)
+    return LoadSummary(extracted.selection, passes, failures, counts, quarantined)

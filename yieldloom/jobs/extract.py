@@ -12,7 +12,7 @@ from yieldloom.functions.fields import is_missing, to_number
 from yieldloom.functions.readings import SLOT, constant_array, known, passed, slot_name, unknown_outcome
 from yieldloom.operators.selection import Selection, profile_sensors, reading_moments, select_sensors, with_eligibility
 from yieldloom.schema import RUN_COLUMNS, quoted, sensor_names
-from yieldloom.sources.csv_export import marks_missing
+from yieldloom.sources.csv_export import OVERLONG_LINE, marks_missing, well_formed
 from yieldloom.sources.csv_lines import Delivery, named_field
 from yieldloom.sources.scratch import checkpoint
 
@@ -23,7 +23,8 @@ log = logging.getLogger(__name__)
 class Extract:
     """Runs with `run_id`, `run_time`, one column per sensor slot and `passed`, and the selection behind them.
 
-    Slots that selection left unused are null, so the schema is the same from load to load.
+    Slots that selection left unused are null, so the schema is the same from load to load. The overlong lines of a
+    CSV export take no part in the selection, but stay among the runs with their mark until these are stored.
     """
 
     runs: DataFrame
@@ -38,7 +39,7 @@ class Extract:
 
 def extract(raw: DataFrame, settings: Settings = DEFAULTS, columnar: bool = True) -> Extract:
     """Extract from a wide table, whose numeric columns other than the run's own are the candidate sensors."""
-    selection = select_sensors(profile_sensors(raw, settings=settings, columnar=columnar), settings)
+    selection = select_sensors(profile_sensors(well_formed(raw), settings=settings, columnar=columnar), settings)
     return _reduce(raw, selection, map(known, selection.source_columns), settings)
 
 
@@ -47,9 +48,10 @@ def extract_untyped(raw: DataFrame, settings: Settings = DEFAULTS) -> Extract:
 
     Parsing is the main cost of a load, so one pass both finds the numeric columns and profiles them.
     """
-    names = [name for name in raw.columns if name not in RUN_COLUMNS]
+    whole = well_formed(raw)
+    names = [name for name in whole.columns if name not in RUN_COLUMNS]
     fields = f"CAST(array({', '.join(map(quoted, names))}) AS ARRAY<STRING>)"
-    cells = raw.selectExpr(f"posexplode_outer({fields}) AS ({SLOT}, field)").withColumn("field", F.trim("field"))
+    cells = whole.selectExpr(f"posexplode_outer({fields}) AS ({SLOT}, field)").withColumn("field", F.trim("field"))
     columns = _field_moments(cells, SLOT, marks_missing(F.col("field"))).withColumn("column_name", slot_name(names))
     numeric = columns.where("is_numeric").withColumnRenamed("fields", "runs")
     selection = select_sensors(with_eligibility(numeric, settings), settings)
@@ -95,7 +97,8 @@ def _field_moments(cells: DataFrame, column: str, missing: Column) -> DataFrame:
 
 
 def _reduce(raw: DataFrame, selection: Selection, readings: Iterable[Column], settings: Settings) -> Extract:
-    slots = dict.fromkeys(sensor_names(settings.n_sensors), F.lit(None).cast("double"))
+    slots = dict.fromkeys(sensor_names(settings.n_sensors or 1), F.lit(None).cast("double"))
     slots |= zip(selection.sensor_ids, readings, strict=True)
     named = (reading.alias(name) for name, reading in slots.items())
-    return Extract(raw.select("run_id", "run_time", *named, passed(settings).alias("passed")), selection)
+    marks = [name for name in raw.columns if name == OVERLONG_LINE]
+    return Extract(raw.select("run_id", "run_time", *named, passed(settings).alias("passed"), *marks), selection)

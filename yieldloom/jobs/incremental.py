@@ -2,28 +2,34 @@
 
 A late run changes more than its own row: it may become the neighbour from which stored readings were
 interpolated, and it shifts the rolling frames after it. Each batch therefore recomputes the periods that it can
-reach, and rewrites those in which something did change.
+reach, and rewrites those in which something did change. Corrections and withdrawals are carried through likewise.
 """
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+import uuid
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldloom.config import DEFAULTS, Settings
 from yieldloom.functions.readings import known_sql
-from yieldloom.operators.fill import filled_flag
+from yieldloom.jobs.upsert import PRECEDENCE
+from yieldloom.operators.fill import FILLED_SLOTS
+from yieldloom.operators.joins import latest_per_key
 from yieldloom.operators.rolling import feature_columns
 from yieldloom.operators.transform import fill_and_derive, recode_feed, split_unplaceable
 from yieldloom.schema import RUN_ORDER, sensor_columns
 from yieldloom.session import run_concurrently, small_frame
-from yieldloom.sources.scratch import checkpoint, stage
+from yieldloom.sources.scratch import stage
 from yieldloom.sources.versioned import VERSION, VersionedTable
 
 log = logging.getLogger(__name__)
 
+# A reading or feature that moves by no more than this is not reported as revised.
+CHANGE_TOLERANCE = 1e-6
+
 _COVERAGE_SCHEMA = "period string, runs long, known array<string>"
 
 
@@ -59,12 +65,29 @@ def periods_needed(period: str, coverage: Mapping[str, Coverage], lookback: int)
     return needed
 
 
-def plan_refresh(stored: dict[str, Coverage], added: dict[str, Coverage], lookback: int) -> tuple[set[str], set[str]]:
-    """The periods that the added runs may change, and the stored periods to read for recomputing those."""
-    coverage = {period: stored.get(period, Coverage()) + added.get(period, Coverage()) for period in stored | added}
-    needs = {period: periods_needed(period, coverage, lookback) for period in coverage}
-    reached = {period for period, needed in needs.items() if needed & added.keys()}
-    return reached, set().union(*(needs[period] for period in reached)) & stored.keys()
+def plan_refresh(
+    before: Mapping[str, Coverage], after: Mapping[str, Coverage], touched: set[str], lookback: int
+) -> tuple[set[str], set[str]]:
+    """The periods that may change with the runs of the `touched` ones, and the stored periods to read for those."""
+    needs = {period: periods_needed(period, after, lookback) for period in after}
+    reached = {period for period, needed in needs.items() if needed & touched}
+    reached |= {period for period in before.keys() & after.keys() if periods_needed(period, before, lookback) & touched}
+    return reached, set().union(*(needs[period] for period in reached)) & before.keys()
+
+
+def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows that were `inserted`, `deleted` or `revised` between two states of a fact table, with their new values."""
+    old, new = before.alias("old"), after.alias("new")
+    values = [column for column in after.columns if column not in RUN_ORDER]
+    moved = (
+        f"coalesce(abs(new.{name} - old.{name}) > {CHANGE_TOLERANCE}D, NOT new.{name} <=> old.{name})" for name in values
+    )
+    change_type = f"""CASE WHEN old.run_time IS NULL THEN 'inserted'
+                           WHEN new.run_time IS NULL THEN 'deleted'
+                           WHEN new.run_time <> old.run_time OR {" OR ".join(moved)} THEN 'revised' END"""
+    compared = old.join(new, "run_id", "full").withColumn("change_type", F.expr(change_type))
+    changed = compared.where(F.col("change_type").isNotNull())
+    return changed.select("run_id", "change_type", *(f"new.{name}" for name in ("run_time", *values)))
 
 
 class IncrementalFacts:
@@ -84,24 +107,29 @@ class IncrementalFacts:
         day = F.col("run_time").cast("date")
         self._period = F.date_sub(day, F.pmod(F.unix_date(day), F.lit(period_days))).cast("string")
         self._facts = VersionedTable(spark, f"{root}/fact_process_readings")
-        self._coverage = VersionedTable(spark, f"{root}/coverage")
-        self._quarantine = VersionedTable(spark, f"{root}/quarantine")
+        self._coverage, self._quarantine, self._applied, self._changes = (
+            VersionedTable(spark, f"{root}/{name}", committed_by=self._facts)
+            for name in ("coverage", "quarantine", "applied_updates", "changes")
+        )
 
     def read(self) -> DataFrame:
         """The current fact table."""
-        facts = self._facts.latest_partitions("period")
-        return facts.drop(*map(filled_flag, sensor_columns(facts)))
+        return self._stored(self._stored_coverage().keys()).drop(FILLED_SLOTS)
 
     def quarantined(self) -> DataFrame:
         """The received runs that had no time, with the `batch` that brought them."""
-        return self._quarantine.read(self._facts.versions()).withColumnRenamed(VERSION, "batch")
+        return self._quarantine.read().withColumnRenamed(VERSION, "batch")
 
     def load_by_arrival_quarter(self, feed: DataFrame) -> None:
-        """Load a feed by quarter of `arrived_at`, oldest first. A quarter is loaded once, so pass only whole ones."""
-        batch_id = F.expr("year(date(arrived_at)) * 10 + quarter(date(arrived_at))")
-        pending = feed.withColumn("batch", batch_id).where(~F.col("batch").isin(self._facts.versions()))
+        """Load a feed by quarter of `arrived_at`, oldest first. New runs of a quarter that is loaded are an error."""
+        numbered = feed.withColumn("batch", F.expr("year(date(arrived_at)) * 10 + quarter(date(arrived_at))"))
+        loaded = self._facts.versions()
+        if loaded:
+            received = self.read().select("run_id").union(self.quarantined().select("run_id"))
+            if unseen := numbered.where(F.col("batch").isin(loaded)).join(received, "run_id", "left_anti").count():
+                raise ValueError(f"{unseen} new runs arrived in quarters that are loaded; add them with load_batch")
         # One pass divides the feed, so that the passes of a batch read only its own runs.
-        batches = stage(pending, "arrivals", partition_by="batch")
+        batches = stage(numbered.where(~F.col("batch").isin(loaded)), "arrivals", partition_by="batch")
         for (number,) in sorted(batches.select("batch").distinct().collect()):
             self.load_batch(number, batches.where(F.col("batch") == number).drop("batch"))
         if not self._facts.versions():
@@ -110,59 +138,123 @@ class IncrementalFacts:
     def load_batch(self, batch_id: int, feed: DataFrame) -> list[str]:
         """Add a batch of new runs and return the first days of the periods written. A loaded id is skipped.
 
-        The facts are written last, in one step. A batch that stops before that can simply be loaded again.
+        All that a batch writes is committed in one step. One that stops can be loaded again, also with other runs.
         """
+        return self._apply(batch_id, feed) if self._is_due(batch_id) else []
+
+    def correct(self, batch_id: int, updates: DataFrame) -> DataFrame:
+        """Apply each run's winning update, unless a newer one was applied before, and return the stored `fact_changes`.
+
+        An update holds all of a run's columns, `withdrawn` and the `PRECEDENCE` columns. The table must exist.
+        """
+        if self._is_due(batch_id):
+            winners = latest_per_key(updates, ["run_id"], PRECEDENCE)
+            if self._applied.versions():
+                applied = self._applied.read().select(F.col("run_id").alias("run"), F.struct(*PRECEDENCE).alias("was"))
+                stale = (F.col("run") == F.col("run_id")) & (F.col("was") >= F.struct(*PRECEDENCE))
+                winners = winners.join(applied, stale, "left_anti")
+            winners = stage(winners, "winning-updates")
+            self._apply(batch_id, winners.where("NOT withdrawn").drop("withdrawn", *PRECEDENCE), winners)
+        return self._changes.read_one(batch_id)
+
+    def _is_due(self, batch_id: int) -> bool:
         loaded = self._facts.versions()
-        if batch_id in loaded:
-            return []
-        if loaded and batch_id < loaded[-1]:
+        if loaded and batch_id < loaded[-1] and batch_id not in loaded:
             raise ValueError(f"batch {batch_id} is older than batch {loaded[-1]}, which is loaded already")
+        return batch_id not in loaded
 
+    def _apply(self, batch_id: int, feed: DataFrame, updates: DataFrame | None = None) -> list[str]:
+        """Take out the stored runs that have `updates`, add the feed's, and commit the periods that change."""
+        attempt, before = str(uuid.uuid4()), self._stored_coverage()
         timed, untimed = split_unplaceable(feed)
         runs = recode_feed(timed, settings=self._settings)
-        added, stored, _ = run_concurrently(
+        added, (vacated, left), _ = run_concurrently(
+            self._spark,
+            [
+                lambda: self._measure(runs),
+                lambda: self._coverage_without(before, updates),
+                lambda: self._quarantine.write(batch_id, untimed, attempt=attempt),
+            ],
+        )
+        after = {period: left.get(period, Coverage()) + added.get(period, Coverage()) for period in left | added}
+        reached, inputs = plan_refresh(before, after, vacated | added.keys(), self._settings.lookback)
+        rows = [(period, covered.runs, sorted(covered.known)) for period, covered in after.items()]
+        coverage = small_frame(self._spark, rows, _COVERAGE_SCHEMA).coalesce(1)
+        revised, _ = run_concurrently(
             self._spark,
             [
-                lambda: self._record_coverage(batch_id, runs),
-                lambda: _total_coverage(self._coverage.read(loaded).drop(VERSION).collect() if loaded else []),
-                lambda: self._quarantine.write(batch_id, untimed),
+                lambda: self._recompute(runs, inputs, updates, reached),
+                lambda: self._coverage.write(batch_id, coverage, attempt=attempt),
             ],
         )
-        reached, inputs = plan_refresh(stored, added, self._settings.lookback)
-        revised = checkpoint(self._recompute(runs, inputs).where(F.col("period").isin(sorted(reached))))
-        changed = sorted(row.period for row in revised.where("changed").select("period").distinct().collect())
-        rewritten = revised.where(F.col("period").isin(changed)).drop("changed")
+        differing = {row.period for row in revised.where("changed").select("period").distinct().collect()}
+        changed = sorted(differing | vacated & after.keys())
+        rewritten = revised.where(F.col("period").isin(changed))
+        if updates is not None:
+            self._record_changes(batch_id, attempt, rewritten, (differing | vacated) & before.keys(), updates)
         # Written without partitions, a batch that has no rows still records the table's schema.
-        self._facts.write(batch_id, rewritten.sortWithinPartitions("period", *RUN_ORDER), "period" if changed else None)
-        log.info("Batch %d wrote %d of %d periods", batch_id, len(changed), len(stored | added))
+        ordered = rewritten.drop("changed").sortWithinPartitions("period", *RUN_ORDER)
+        self._facts.write(batch_id, ordered, "period" if changed else None, attempt)
+        log.info("Batch %d wrote %d of %d periods", batch_id, len(changed), len(after))
         return changed
 
-    def _record_coverage(self, batch_id: int, runs: DataFrame) -> dict[str, Coverage]:
+    def _record_changes(self, batch_id: int, attempt: str, rows: DataFrame, periods: set[str], updates: DataFrame) -> None:
+        """Store the applied updates and what they changed. Only rows that may differ are compared."""
+        after = rows.where("changed").drop("changed", "period", FILLED_SLOTS)
+        affected = after.select("run_id").union(updates.select("run_id"))
+        before = self._stored(periods).join(affected, "run_id", "left_semi")
+        self._changes.write(batch_id, fact_changes(before, after), attempt=attempt)
+        self._applied.write(batch_id, updates.select("run_id", *PRECEDENCE), attempt=attempt)
+
+    def _stored(self, periods: Collection[str]) -> DataFrame:
+        if not periods:
+            return self._facts.latest().drop("period").limit(0)
+        return self._facts.latest_partitions("period", periods)
+
+    def _stored_coverage(self) -> dict[str, Coverage]:
+        return _as_coverage(self._coverage.latest().collect() if self._facts.versions() else [])
+
+    def _measure(self, runs: DataFrame) -> dict[str, Coverage]:
         names = ", ".join(f"if(count({known_sql(sensor)}) > 0, '{sensor}', NULL)" for sensor in sensor_columns(runs))
-        rows = runs.groupBy(self._period).agg(F.count("*"), F.expr(f"array_compact(array({names}))")).collect()
-        self._coverage.write(batch_id, small_frame(self._spark, rows, _COVERAGE_SCHEMA).coalesce(1))
-        return _total_coverage(rows)
-
-    def _recompute(self, new_runs: DataFrame, stored_periods: set[str]) -> DataFrame:
-        """Transform the new runs together with stored periods, and mark the rows that are new or `changed`."""
-        sensors = sensor_columns(new_runs)
-        fingerprint = self._fingerprint(sensors)
+        periods = runs.groupBy(self._period).agg(F.count("*"), F.expr(f"array_compact(array({names}))"))
+        return _as_coverage(periods.collect())
+
+    def _coverage_without(
+        self, coverage: dict[str, Coverage], updates: DataFrame | None
+    ) -> tuple[set[str], dict[str, Coverage]]:
+        """The stored periods that hold updated runs, and the table's coverage without those runs."""
+        if updates is None:
+            return set(), coverage
+        found = self._stored(coverage).join(updates, "run_id", "left_semi").select(self._period).distinct()
+        vacated = {period for (period,) in found.collect()}
+        remaining = self._measure(_as_received(self._stored(vacated)).join(updates, "run_id", "left_anti"))
+        return vacated, {period: coverage[period] for period in coverage.keys() - vacated} | remaining
+
+    def _recompute(self, new_runs: DataFrame, inputs: set[str], updates: DataFrame | None, reached: set[str]) -> DataFrame:
+        """Transform the new runs with the stored `inputs`, and stage the `reached` periods with a mark on `changed` rows."""
+        fingerprint = self._fingerprint(sensor_columns(new_runs))
         runs = new_runs.withColumn("stored_as", F.lit(None).cast("long"))
-        if stored_periods:
-            stored = self._facts.latest_partitions("period", stored_periods).withColumn("stored_as", fingerprint)
-            measured = {sensor: F.expr(f"if({filled_flag(sensor)}, NULL, {sensor})") for sensor in sensors}
-            runs = runs.unionByName(stored.withColumns(measured).select(*runs.columns))
-        facts = fill_and_derive(runs, settings=self._settings, flag_fills=True)
-        changed = ~fingerprint.eqNullSafe(F.col("stored_as"))
-        return facts.withColumns({"period": self._period, "changed": changed}).drop("stored_as")
+        if inputs:
+            stored = _as_received(self._stored(inputs).withColumn("stored_as", fingerprint)).select(*runs.columns)
+            runs = runs.union(stored if updates is None else stage(stored.join(updates, "run_id", "left_anti"), "kept"))
+        facts = fill_and_derive(runs, settings=replace(self._settings, record_fills=True))
+        marks = {"changed": ~fingerprint.eqNullSafe(F.col("stored_as")), "period": self._period}
+        revised = facts.withColumns(marks).drop("stored_as").where(F.col("period").isin(sorted(reached)))
+        return stage(revised, "revised", partition_by="period")
 
     def _fingerprint(self, sensors: Sequence[str]) -> Column:
         """A 64-bit hash of everything that the transform computes for a row."""
         return F.xxhash64(*sensors, *feature_columns(sensors[: self._settings.n_feature_sensors], self._settings))
 
 
-def _total_coverage(rows: Iterable[Sequence]) -> dict[str, Coverage]:
-    totals: dict[str, Coverage] = {}
-    for period, runs, known in rows:
-        totals[period] = totals.get(period, Coverage()) + Coverage(runs, frozenset(known))
-    return totals
+def _as_received(facts: DataFrame) -> DataFrame:
+    """Stored rows with their supplied readings missing again."""
+    blanked = {
+        sensor: F.expr(f"if(array_contains({FILLED_SLOTS}, {slot}), NULL, {sensor})")
+        for slot, sensor in enumerate(sensor_columns(facts))
+    }
+    return facts.withColumns(blanked)
+
+
+def _as_coverage(rows: Iterable[Sequence]) -> dict[str, Coverage]:
+    return {period: Coverage(runs, frozenset(known)) for period, runs, known in rows}

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldloom.analysis import failures, findings, sensors, trends
+from yieldloom.functions.times import period_label
 from yieldloom.operators.ordering import number_few
 from yieldloom.schema import RUN_ORDER
 from yieldloom.session import run_concurrently
@@ -44,7 +45,7 @@ def publish_charts(tables: StarSchema, folder: str) -> dict[str, DataFrame]:
     Returns the datasets as stored, by name.
     """
     charts = {
-        "trend": lambda: trends.trend_by_outcome(tables.fact),
+        "trend": lambda: trends.trend_points(tables.fact),
         "correlation": lambda: sensors.outcome_correlation(tables.fact),
         "timeline": lambda: failures.failure_timeline(tables.fact),
         "quality": lambda: findings.totals_by_category(tables.quality_log),
@@ -55,6 +56,28 @@ def publish_charts(tables: StarSchema, folder: str) -> dict[str, DataFrame]:
     return stored
 
 
+def publish_analyses(tables: StarSchema, folder: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Replace the reports under `<folder>/reports` and the chart datasets under `<folder>/charts`, and return both."""
+    jobs = [partial(publish_reports, tables, f"{folder}/reports"), partial(publish_charts, tables, f"{folder}/charts")]
+    return tuple(run_concurrently(tables.fact.sparkSession, jobs))
+
+
+def failure_digest(reports: Mapping[str, DataFrame], charts: Mapping[str, DataFrame]) -> DataFrame:
+    """The lines of `publish_analyses` that bear on failures: the trend, ranking, correlations and timeline."""
+    selected = charts["correlation"].join(reports["sensors"], "sensor_id", "left_semi")
+    figures = {
+        "trend": (charts["trend"], F.col("run_id"), "sensor_01"),
+        "ranking": (reports["ranking"], F.col("run_id"), "sensor_01_rank_among_failures"),
+        "correlation": (selected, F.col("sensor_id"), "r"),
+        "timeline": (charts["timeline"], period_label(F.col("month_end")), "failure_rate_pct"),
+    }
+    lines = (
+        table.select(F.lit(name), item.cast("string"), _typed(measure, "double")).toDF("report", "item", "measure")
+        for name, (table, item, measure) in figures.items()
+    )
+    return reduce(DataFrame.unionByName, lines)
+
+
 def report_digest(reports: Mapping[str, DataFrame]) -> DataFrame:
     """All lines of `publish_reports` in one table, each with its run or label and its main figure."""
     figures = {

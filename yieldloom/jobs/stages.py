@@ -1,5 +1,6 @@
 """Single steps of the batch job, run on their own. Each replaces its earlier output under `folder`."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,12 +11,16 @@ from yieldloom.operators.transform import fill_and_derive, recode_feed, split_un
 from yieldloom.operators.validate import quality_log
 from yieldloom.schema import sensor_columns
 from yieldloom.session import run_concurrently
-from yieldloom.sources.csv_export import STANDARD_FORMAT, ExportFormat
+from yieldloom.sources.csv_export import STANDARD_FORMAT, ExportFormat, UnreadableTimesError
 from yieldloom.sources.csv_lines import parse_delivery
 from yieldloom.sources.publication import Publication
 from yieldloom.sources.store import QUALITY_TABLE, QUARANTINE_TABLE, SENSOR_TABLE
 
+log = logging.getLogger(__name__)
+
 READINGS_TABLE = "readings"
+RUNS_TABLE = "runs"
+FILES_TABLE = "files"
 
 
 def ingest_delivery(
@@ -27,6 +32,25 @@ def ingest_delivery(
     return Publication(lines.sparkSession, folder).replace(tables)[READINGS_TABLE]
 
 
+def ingest_runs(
+    lines: DataFrame, folder: str, export: ExportFormat = STANDARD_FORMAT, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store dirty CSV lines as typed runs, with a quarantine and a table of how each file was read. Returns the runs.
+
+    If no line has a readable time, this raises an error and the earlier output stays current.
+    """
+    delivery = parse_delivery(lines, export)
+    if delivery.runs.isEmpty():
+        raise UnreadableTimesError("no line of the delivery has a readable time; the previous load is kept")
+    tables = {RUNS_TABLE: delivery.typed_runs(settings), QUARANTINE_TABLE: delivery.quarantine}
+    stored = Publication(lines.sparkSession, folder).replace(tables | {FILES_TABLE: delivery.headers})
+    log.info("Quarantined %d lines", stored[QUARANTINE_TABLE].count())
+    if not export.time_pattern:
+        for (name,) in stored[FILES_TABLE].where("is_ambiguous").select("file_name").toLocalIterator():
+            log.warning("The times of %s fit more than one format", name)
+    return stored[RUNS_TABLE]
+
+
 def catalog_sensors(raw: DataFrame, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Select the sensors of a wide export, and store and return the dimension that says which and why."""
     selection = select_sensors(profile_sensors(raw, settings=settings), settings)

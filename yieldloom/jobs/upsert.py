@@ -22,6 +22,8 @@ log = logging.getLogger(__name__)
 PRECEDENCE = ("issued_at", "update_id")
 
 MERGES_PER_DIGEST = 32
+# Compaction is due once the changes are this share of the snapshot, so its cost per change is bounded.
+COMPACTION_SHARE = 0.1
 
 
 class MergeCounts(NamedTuple):
@@ -39,6 +41,8 @@ class CorrectableRuns:
     rewrite nearly everything. A merge instead writes only the updates that take effect, and reading lays them
     over the snapshot. Withdrawn runs stay as tombstones, so that an older update cannot bring them back.
 
+    The snapshot is stored in sorted buckets of `run_id`, so it is never shuffled, however many the changes are.
+
     After every `merges_per_digest` merges, all changes since the snapshot are folded into one digest. A stream of
     small batches therefore does not make each merge open more files than the last.
     """
@@ -56,7 +60,7 @@ class CorrectableRuns:
             "update_id": F.lit(None).cast("long"),
             "withdrawn": F.lit(False),
         }
-        self._snapshots.write(0, without_nans(runs, sensor_columns(runs)).withColumns(original))
+        self._snapshots.write_bucketed(0, without_nans(runs, sensor_columns(runs)).withColumns(original), "run_id")
 
     def read(self) -> DataFrame:
         """The current runs, each with the `update_id` that gave its values, null for an original."""
@@ -67,13 +71,11 @@ class CorrectableRuns:
 
         An update holds all of a run's columns, `withdrawn` and the `PRECEDENCE` columns.
         """
-        current = self._current()
-        candidates = without_nans(updates, sensor_columns(updates)).select(*current.columns)
-        # Staged winners have a known size. If they are few, Spark broadcasts them and the runs are not shuffled.
+        snapshot = self._snapshot()
+        candidates = without_nans(updates, sensor_columns(updates)).select(*snapshot.columns)
+        # Staged winners have a known size. If they are few, Spark broadcasts them.
         winners = stage(latest_per_key(candidates, ["run_id"], PRECEDENCE), "winning-updates")
-        # Run ids rise with receipt, so this range lets recent corrections skip the files of older runs.
-        in_reach = current.where(F.col("run_id").between(*winners.agg(F.min("run_id"), F.max("run_id")).first()))
-        stored = in_reach.join(winners, "run_id", "left_semi").select(
+        stored = self._stored_versions(snapshot, winners.select("run_id")).select(
             "run_id", F.struct(*PRECEDENCE).alias("stored_version"), (~F.col("withdrawn")).alias("was_present")
         )
         is_newer = F.coalesce(F.struct(*PRECEDENCE) > F.col("stored_version"), F.lit(True))
@@ -86,14 +88,36 @@ class CorrectableRuns:
 
         effects = dict(changes.groupBy("effect").count().collect())
         if effects:
-            self._append(changes.select(*current.columns))
+            self._append(changes.select(*snapshot.columns))
         counts = MergeCounts(**{name: count for name, count in effects.items() if name})
         log.info("Merged updates: %d inserted, %d replaced, %d removed", *counts)
         return counts
 
     def compact(self) -> None:
         """Fold the merged changes into a new snapshot, so that reading needs no join."""
-        self._snapshots.write(self._last_version(), self._current())
+        self._snapshots.write_bucketed(self._last_version(), self._current(), "run_id")
+
+    def compact_if_due(self) -> None:
+        """`compact` if the changes have reached `COMPACTION_SHARE` of the snapshot."""
+        changes = self._changes_since_snapshot()
+        if changes is not None and changes.count() >= COMPACTION_SHARE * self._snapshot().count():
+            self.compact()
+
+    def _stored_versions(self, snapshot: DataFrame, runs: DataFrame) -> DataFrame:
+        """The current version of each of the runs that has one.
+
+        A change always beats the snapshot, which is therefore asked only about the runs that have none. Run ids rise
+        with receipt, so the range of those lets recent corrections skip the row groups of older runs.
+        """
+        version, logged = ["run_id", *PRECEDENCE, "withdrawn"], []
+        if (changes := self._changes_since_snapshot()) is not None:
+            logged = [latest_per_key(changes.select(version).join(runs, "run_id", "left_semi"), ["run_id"], PRECEDENCE)]
+            runs = runs.join(changes, "run_id", "left_anti")
+        in_reach = snapshot.where(F.col("run_id").between(*runs.agg(F.min("run_id"), F.max("run_id")).first()))
+        return reduce(DataFrame.union, logged, in_reach.select(version).join(runs, "run_id", "left_semi"))
+
+    def _snapshot(self) -> DataFrame:
+        return self._snapshots.read_bucketed(self._snapshot_version())
 
     def _append(self, changes: DataFrame) -> None:
         version = self._last_version() + 1
@@ -117,7 +141,7 @@ class CorrectableRuns:
         return reduce(DataFrame.unionByName, parts) if parts else None
 
     def _current(self) -> DataFrame:
-        snapshot, changes = self._snapshots.read_one(self._snapshot_version()), self._changes_since_snapshot()
+        snapshot, changes = self._snapshot(), self._changes_since_snapshot()
         if changes is None:
             return snapshot
         untouched = snapshot.join(changes.select("run_id"), "run_id", "left_anti")

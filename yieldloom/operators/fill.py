@@ -10,12 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from yieldloom.functions.readings import SLOT, long_readings, missing_mask
+from yieldloom.functions.readings import SENSORS_PER_MASK, SLOT, long_readings, missing_masks
 from yieldloom.functions.times import MICROS_PER_SECOND
-from yieldloom.operators.blocks import BLOCK, Blocks
+from yieldloom.operators.blocks import BLOCK, HOME, Blocks
 from yieldloom.operators.neighbours import Neighbours, add_neighbours
 from yieldloom.schema import quoted
 
+# The column that lists which of a run's readings were missing before filling, by sensor position from 0.
+FILLED_SLOTS = "filled_slots"
+
 _CELL = Neighbours("reading")
 
 # The first rule that fits decides a missing reading's value. Nothing is extrapolated.
@@ -30,11 +33,6 @@ _FILLED = """CASE fill_rule WHEN 'leading' THEN {v1}
                             WHEN 'linear' THEN {line} END"""
 
 
-def filled_flag(sensor: str) -> str:
-    """The name of the column that says whether a sensor's reading was missing before filling."""
-    return f"{sensor}_filled"
-
-
 def missing_cells(gathered: DataFrame, blocks: Blocks, sensors: Sequence[str]) -> DataFrame:
     """One row per missing reading: the run's other columns, `slot`, `fill_rule`, `filled` and `span_seconds`.
 
@@ -42,17 +40,23 @@ def missing_cells(gathered: DataFrame, blocks: Blocks, sensors: Sequence[str]) -
     """
     time, _ = blocks.order
     identity = [column for column in gathered.columns if column not in sensors]
-    beside = F.lag("_missing", 1, 0).over(blocks.window).bitwiseOR(F.lead("_missing", 1, 0).over(blocks.window))
-    missing_at_time = F.bit_or("_missing").over(Window.partitionBy(BLOCK, *blocks.series, time))
+    masks = {f"_missing_{number}": mask for number, mask in enumerate(missing_masks(sensors))}
+    beside = {
+        f"{mask}_beside": F.lag(mask, 1, 0).over(blocks.window).bitwiseOR(F.lead(mask, 1, 0).over(blocks.window))
+        for mask in masks
+    }
+    at_time = {f"{mask}_at_time": F.bit_or(mask).over(Window.partitionBy(BLOCK, *blocks.series, time)) for mask in masks}
     # A known reading matters if it is next to a missing one, or closes a time at which one is missing.
+    matters = [f"{mask} | {mask}_beside | if(_next_time = {time}, 0L, {mask}_at_time)" for mask in masks]
     runs = (
-        gathered.withColumn("_missing", missing_mask(sensors))
-        .withColumns({"_beside": beside, "_next_time": F.lead(time).over(blocks.window)})
-        .withColumn("_at_time", missing_at_time)
-        .withColumn("_matters", F.expr(f"_missing | _beside | if(_next_time = {time}, 0L, _at_time)"))
-        .where("_matters <> 0")
+        gathered.withColumns(masks)
+        .withColumns(beside | {"_next_time": F.lead(time).over(blocks.window)})
+        .withColumns(at_time)
+        .where(f"({' | '.join(matters)}) <> 0")
+        .withColumn("_matters", F.expr(f"array({', '.join(matters)})"))
     )
-    cells = long_readings(runs, sensors, [*identity, "_matters"]).where(f"getbit(_matters, {SLOT}) = 1")
+    cells = long_readings(runs, sensors, [*identity, "_matters"], columnar=False)
+    cells = cells.where(f"getbit(_matters[int({SLOT} div {SENSORS_PER_MASK})], {SLOT} % {SENSORS_PER_MASK}) = 1")
     return (
         add_neighbours(cells, blocks, ["reading"], [SLOT])
         .where("reading IS NULL")
@@ -68,10 +72,14 @@ def missing_cells(gathered: DataFrame, blocks: Blocks, sensors: Sequence[str]) -
 
 
 def interpolate(gathered: DataFrame, blocks: Blocks, sensors: Sequence[str]) -> DataFrame:
-    """The runs of `gather_with_known_edges` with their missing readings filled, and a `filled_flag` per sensor."""
+    """The runs of `gather_with_known_edges` with their missing readings filled, and with `FILLED_SLOTS`."""
     identity = {column: f"_patch_{column}" for column in gathered.columns if column not in sensors}
-    values = ", ".join(f"max(if({SLOT} = {slot}, filled, NULL))" for slot in range(len(sensors)))
-    patches = missing_cells(gathered, blocks, sensors).groupBy(*identity).agg(F.expr(f"array({values}) AS _patch"))
+    # The known points that other blocks have lent are no runs of this one, and need no filling.
+    cells = missing_cells(gathered, blocks, sensors).where(F.col(HOME).isNotNull())
+    # A list would skip a null, so a reading that cannot be filled is listed as NaN.
+    values = F.collect_list(F.coalesce("filled", F.lit(float("nan")))).alias("_values")
+    patches = cells.groupBy(*identity).agg(F.collect_list(SLOT).alias("_slots"), values)
+    supplied = "nanvl(get(_values, int(array_position(_slots, {})) - 1), NULL)"
 
     # The sort key alone identifies a run. Matching on the other columns too means that both sides of the join
     # need the same columns of `gathered`, so Spark serves them from one shuffle.
@@ -81,6 +89,6 @@ def interpolate(gathered: DataFrame, blocks: Blocks, sensors: Sequence[str]) ->
     patched = gathered.join(patches.withColumnsRenamed(identity).hint("merge"), F.expr(" AND ".join(same_run)), "left")
     return patched.selectExpr(
         *map(quoted, identity),
-        *(f"coalesce({sensor}, _patch[{slot}]) AS {sensor}" for slot, sensor in enumerate(sensors)),
-        *(f"{sensor} IS NULL AS {filled_flag(sensor)}" for sensor in sensors),
+        *(f"coalesce({sensor}, {supplied.format(slot)}) AS {sensor}" for slot, sensor in enumerate(sensors)),
+        f"sort_array(coalesce(_slots, array())) AS {FILLED_SLOTS}",
     )

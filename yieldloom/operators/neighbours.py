@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldloom.functions.readings import SLOT, has, missing_mask, readings_array
+from yieldloom.functions.readings import SLOT, has, missing_masks, readings_array
 from yieldloom.functions.times import epoch_micros
 from yieldloom.operators.blocks import BLOCK, HOME, LAST, Blocks
 from yieldloom.schema import quoted
@@ -21,6 +21,8 @@ from yieldloom.sources.scratch import checkpoint
 
 _MICROS = "_micros"
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+# Few enough that most runs miss the same ones of them, if any.
+_SENSORS_PER_PATTERN = 16
 
 
 @dataclass(frozen=True)
@@ -125,13 +127,21 @@ def _edge_readings(blocks: Blocks, sensors: Sequence[str]) -> DataFrame:
     """
     time, run = blocks.order
     stretch = [*blocks.series, HOME, LAST]
-    packed = F.struct(F.col(time).alias("at"), F.col(run).alias("id"), readings_array(sensors).alias("readings"))
+    firsts = range(0, len(sensors), _SENSORS_PER_PATTERN)
+
+    def pattern(first: int, missing: Column) -> Column:
+        readings = readings_array(sensors[first : first + _SENSORS_PER_PATTERN]).alias("readings")
+        packed = F.struct(F.col(time).alias("at"), F.col(run).alias("id"), readings)
+        return F.struct(F.lit(first).alias("first"), missing.alias("missing"), packed.alias("run"))
+
+    patterns = F.array(*map(pattern, firsts, missing_masks(sensors, _SENSORS_PER_PATTERN)))
     return (
-        blocks.rows.select(*stretch, missing_mask(sensors).alias("missing"), packed.alias("run"))
-        .groupBy(*stretch, "missing")
+        blocks.rows.select(*stretch, F.inline_outer(patterns))
+        .groupBy(*stretch, "first", "missing")
         .agg(F.expr("array(min(run), max(run), min_by(run, struct(run.at, ~run.id))) AS extremes"))
-        .selectExpr(*stretch, "inline_outer(extremes)")
-        .selectExpr(*stretch, "at", "id", f"posexplode_outer(readings) AS ({SLOT}, reading)")
+        .selectExpr(*stretch, "first", "inline_outer(extremes)")
+        .selectExpr(*stretch, "first", "at", "id", "posexplode_outer(readings) AS (offset, reading)")
+        .withColumn(SLOT, F.col("first") + F.col("offset"))
         .groupBy(*stretch, SLOT)
         .agg(
             F.expr("min(nvl2(reading, struct(at, id, reading), NULL)) AS head"),

@@ -1,6 +1,6 @@
 """Positions, ranks and running totals over series of any length."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,28 +10,44 @@ from yieldloom.operators.joins import join_lookup, join_null_safe
 from yieldloom.sources.scratch import checkpoint
 
 
-def gather_with_totals(blocks: Blocks, weights: Mapping[str, Column]) -> DataFrame:
-    """Gather the blocks and add, for each weight, its total from the start of the series up to the row.
+def _gather_running(
+    blocks: Blocks,
+    values: Mapping[str, Column],
+    aggregate: Callable[[Column | str], Column],
+    combine: Callable[[str, str], Column],
+) -> DataFrame:
+    """Gather the blocks and add, for each value, its `aggregate` from the start of the series up to the row.
 
-    A row's total is the running sum within its block plus the sum of the series' earlier blocks. Only a series
-    that crosses a cut has earlier blocks, so the broadcast table of offsets has fewer rows than there are blocks.
+    `combine` joins the running result within a block to that of the series' earlier blocks. Only a series that crosses
+    a cut has earlier blocks, so the broadcast table of their results has fewer rows than there are blocks.
     """
-    offsets = {name: f"_before_{name}" for name in weights}
-    sums = blocks.rows.groupBy(*blocks.series, F.col(HOME).alias(BLOCK)).agg(
-        *(F.sum(weight).alias(name) for name, weight in weights.items())
+    offsets = {name: f"_before_{name}" for name in values}
+    per_block = blocks.rows.groupBy(*blocks.series, F.col(HOME).alias(BLOCK)).agg(
+        *(aggregate(value).alias(name) for name, value in values.items())
     )
     earlier = Window.partitionBy(*blocks.series).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carried = sums.select(
-        *blocks.series, BLOCK, *(F.sum(name).over(earlier).alias(offset) for name, offset in offsets.items())
+    carried = per_block.select(
+        *blocks.series, BLOCK, *(aggregate(name).over(earlier).alias(offset) for name, offset in offsets.items())
     ).dropna(how="all", subset=list(offsets.values()))
 
     so_far = blocks.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = blocks.gather().withColumns(
-        {name: F.sum(F.when(is_own_row(), weight)).over(so_far) for name, weight in weights.items()}
+        {name: aggregate(F.when(is_own_row(), value)).over(so_far) for name, value in values.items()}
     )
     joined = join_null_safe(local, F.broadcast(carried), [BLOCK, *blocks.series], "left")
-    totals = {name: F.zeroifnull(name) + F.zeroifnull(offset) for name, offset in offsets.items()}
-    return joined.withColumns(totals).drop(*offsets.values())
+    return joined.withColumns({name: combine(name, offset) for name, offset in offsets.items()}).drop(*offsets.values())
+
+
+def gather_with_totals(blocks: Blocks, weights: Mapping[str, Column]) -> DataFrame:
+    """Gather the blocks and add, for each weight, its total from the start of the series up to the row."""
+    return _gather_running(blocks, weights, F.sum, lambda own, before: F.zeroifnull(own) + F.zeroifnull(before))
+
+
+def running_maxima(
+    rows: DataFrame, order: Sequence[str], values: Mapping[str, Column], series: Sequence[str] = ()
+) -> DataFrame:
+    """Add the greatest so far of each value along `order`, which must be unique within a series."""
+    return own_rows(_gather_running(cut_into_blocks(rows, order, series), values, F.max, F.greatest))
 
 
 def running_totals(

@@ -118,7 +118,7 @@ def with_sensor_ids(profile: DataFrame, by: Sequence[str] = (), settings: Settin
     """Add the `sensor_id` that selection gives each profiled sensor, null if it is not kept."""
     # A window partition here holds one row per column of the export.
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("eligible"), merit_order()))
-    kept = F.col("eligible") & (rank <= settings.n_sensors)
+    kept = F.col("eligible") & (settings.n_sensors is None or rank <= settings.n_sensors)
     return profile.withColumn("sensor_id", F.when(kept, F.format_string("sensor_%02d", rank)))
 
 
@@ -126,7 +126,8 @@ def select_sensors(profile: DataFrame, settings: Settings = DEFAULTS) -> Selecti
     """Fetch the selection from an ungrouped profile. It must be known before the extract can be planned."""
     # However many names differing headers bring, few are nearly complete: hardly more than an average run has.
     eligible = F.sort_array(F.collect_list(F.when(F.col("eligible"), merit_order())))
-    candidates, best = profile.agg(F.count("*"), F.slice(eligible, 1, settings.n_sensors)).first()
+    candidates, qualifying = profile.agg(F.count("*"), eligible).first()
+    best = qualifying[: settings.n_sensors]
     named = zip(sensor_names(len(best)), best, strict=True)
     kept = tuple(SelectedSensor(sensor_id, sensor.column_name, sensor.variance) for sensor_id, sensor in named)
     return Selection(kept, SELECTION_RULE.format(percent=settings.max_missing * 100, candidates=candidates))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from yieldloom.config import DEFAULTS, Settings
 from yieldloom.functions.readings import has, passed, without_nans
 from yieldloom.operators.blocks import cut_into_blocks, own_rows
-from yieldloom.operators.fill import filled_flag, interpolate
+from yieldloom.operators.fill import FILLED_SLOTS, interpolate
 from yieldloom.operators.neighbours import gather_with_known_edges
 from yieldloom.operators.rolling import feature_expressions
 from yieldloom.schema import RUN_ORDER, sensor_columns
@@ -26,9 +26,7 @@ def recode_feed(feed: DataFrame, series: Sequence[str] = (), settings: Settings
     return feed.select("run_id", *series, "run_time", *sensor_columns(feed), passed(settings).alias("passed"))
 
 
-def fill_and_derive(
-    runs: DataFrame, series: Sequence[str] = (), settings: Settings = DEFAULTS, flag_fills: bool = False
-) -> DataFrame:
+def fill_and_derive(runs: DataFrame, series: Sequence[str] = (), settings: Settings = DEFAULTS) -> DataFrame:
     """Interpolate missing readings by time, then add rolling features for the leading sensors.
 
     Both steps share one shuffle. The rows that a block borrows for its first rolling frames are filled along
@@ -37,12 +35,11 @@ def fill_and_derive(
     Args:
         runs: Runs that all have a time and a series. Columns other than `sensor_01` onward pass through.
         series: Columns that tell independent series apart, such as the tool.
-        settings: Frame length and number of feature sensors.
-        flag_fills: Whether to add a `filled_flag` column per sensor.
+        settings: Frame length, number of feature sensors, and whether to add `FILLED_SLOTS`.
     """
     sensors = sensor_columns(runs)
     blocks = cut_into_blocks(without_nans(runs, sensors), RUN_ORDER, series, lookback=settings.lookback)
     features = feature_expressions(sensors[: settings.n_feature_sensors], blocks.window, settings)
     derived = interpolate(gather_with_known_edges(blocks, sensors), blocks, sensors).withColumns(features)
-    flags = map(filled_flag, sensors) if flag_fills else ()
-    return own_rows(derived).select(*runs.columns, *features, *flags)
+    fills = [FILLED_SLOTS] if settings.record_fills else []
+    return own_rows(derived).select(*runs.columns, *features, *fills)

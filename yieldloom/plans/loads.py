@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldloom.config import Settings
+from yieldloom.functions.fields import ISO_SECONDS
 from yieldloom.jobs import elt, etl, stages
 from yieldloom.jobs.extract import extract, summarise_export
 from yieldloom.jobs.incremental import IncrementalFacts
@@ -19,11 +20,14 @@ from yieldloom.sources.scratch import new_folder
 from yieldloom.sources.store import StarSchema
 from yieldloom.sources.tables import MonthlyTable, in_time_ranges, read_table
 
+# The plant's CSV deliveries have one agreed time format, and a line in any other is rejected.
+_DELIVERED = ExportFormat(time_pattern=ISO_SECONDS)
+
 
 def etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the wide runs as CSV, load that folder with the whole batch job, and return the stored fact table."""
     source, store = new_folder(spark, "export"), new_store(spark)
-    export = ExportFormat(id_column="run_id", multiline=True)
+    export = ExportFormat(id_column="run_id", time_pattern="yyyy-MM-dd HH:mm:ss.SSSSSS", multiline=True)
     schema = write_export(spread(read_table(spark, data_dir, "wide_runs")), source, export)
     etl.load_export(source, store, export, schema)
     return store.read().fact
@@ -36,10 +40,17 @@ def etl_quality_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().quality_log.orderBy("severity", "check_name")
 
 
+def etl_all_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every usable raw sensor with the whole batch job, and describe each one's stored and supplied readings."""
+    store = new_store(spark)
+    etl.load_table(read_table(spark, data_dir, "wide_runs"), store, Settings(n_sensors=None, record_fills=True))
+    return etl.audit_fills(store.read())
+
+
 def etl_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the dirty CSV files with the whole batch job, and return each stored reading with its source column."""
     store = new_store(spark)
-    etl.load_delivery(read_table(spark, data_dir, "csv_lines"), store, settings=Settings(min_sensors=0))
+    etl.load_delivery(read_table(spark, data_dir, "csv_lines"), store, _DELIVERED, Settings(min_sensors=0))
     tables = store.read()
     sensors = sensor_columns(tables.fact)
     readings = tables.fact.unpivot(["run_id", "run_time", "passed"], sensors, "sensor_id", "reading")
@@ -92,22 +103,22 @@ def time_range_scan(
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dirty CSV files as typed readings, with unreadable lines in a quarantine, and return the readings."""
-    return stages.ingest_delivery(read_table(spark, data_dir, "csv_lines"), new_folder(spark, "ingest"))
+    return stages.ingest_delivery(read_table(spark, data_dir, "csv_lines"), new_folder(spark, "ingest"), _DELIVERED)
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered line that a load would reject, whole and with the reason, to send back to its supplier."""
-    return parse_delivery(read_table(spark, data_dir, "csv_lines")).quarantine
+    return parse_delivery(read_table(spark, data_dir, "csv_lines"), _DELIVERED).quarantine
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of every delivered file before loading it."""
-    return parse_delivery(read_table(spark, data_dir, "csv_lines")).audit()
+    return parse_delivery(read_table(spark, data_dir, "csv_lines"), _DELIVERED).audit()
 
 
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """One schema across all delivered files, showing which columns stray text keeps from being sensors."""
-    return parse_delivery(read_table(spark, data_dir, "csv_lines")).column_types()
+    return parse_delivery(read_table(spark, data_dir, "csv_lines"), _DELIVERED).column_types()
 
 
 def upsert_run_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,6 +143,13 @@ def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.read()
 
 
+def fact_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the feed's fact table, carry the corrections through to it, and return every row that they changed."""
+    facts = IncrementalFacts(spark, new_folder(spark, "corrected-facts"))
+    facts.load_batch(0, read_table(spark, data_dir, "tool_runs"))
+    return facts.correct(1, read_table(spark, data_dir, "run_updates"))
+
+
 def elt_monthly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the feed untouched, clean it in the store, and return monthly figures that show what filling changed."""
     return elt.build_layers(read_table(spark, data_dir, "tool_runs"), new_folder(spark, "layers"))

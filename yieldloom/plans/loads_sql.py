@@ -4,13 +4,16 @@ from yieldloom.plans.quality_sql import quality_log
 from yieldloom.plans.shared_sql import (
     EXTRACTED,
     FAILURES,
+    LEADING,
     MONTH,
     PASSED,
     ROUNDED_FAILURE_RATE,
     TIMED_FEED,
     TOOL_FEED,
     UPDATED_FEED,
+    WIDE_CELLS,
     cells,
+    each,
     fact_table,
     filled_cells,
     wide_profile,
@@ -124,3 +127,25 @@ ELT_MONTHLY_MART = f"""
 SELECT sensor_id, {MONTH} AS month, count(*) AS runs, count(*) - count(reading) AS missing_count,
        avg(reading) AS known_mean, avg(filled) AS filled_mean
 FROM {filled_cells(cells(TIMED_FEED))} GROUP BY 1, 2"""
+
+ETL_ALL_SENSORS = f"""
+WITH kept AS (
+    SELECT raw.*, printf('sensor_%02d', merit) AS sensor_id
+    FROM {WIDE_CELLS} AS raw JOIN {wide_profile()} USING (column_name) WHERE eligible)
+SELECT column_name AS source_column, sensor_id, count(filled) AS stored_readings, avg(filled) AS stored_mean,
+       count(*) - count(reading) AS logged_nulls, avg(filled) FILTER (reading IS NULL) AS supplied_mean
+FROM {filled_cells("kept")} GROUP BY 1, 2"""
+
+_CORRECTED_FEED = f"(SELECT *, {PASSED} AS passed FROM {UPDATED_FEED} WHERE run_time IS NOT NULL)"
+_FIGURES = f"[{each('t.{s}')}, t.passed, {each('t.{s}_roll_mean_10, t.{s}_rate_of_change', LEADING)}] AS figures"
+
+FACT_CHANGE_FEED = f"""
+SELECT run_id,
+       CASE WHEN was.run_time IS NULL THEN 'inserted' WHEN now.run_time IS NULL THEN 'deleted'
+            ELSE 'revised' END AS change_type,
+       now.* EXCLUDE (run_id, figures)
+FROM (SELECT *, {_FIGURES} FROM ({TRANSFORM_RUNS}) AS t) AS was
+FULL JOIN (SELECT *, {_FIGURES} FROM ({fact_table(_CORRECTED_FEED)}) AS t) AS now USING (run_id)
+WHERE was.run_time IS DISTINCT FROM now.run_time OR list_bool_or([
+    coalesce(abs(pair[1] - pair[2]) > 1e-6, pair[1] IS DISTINCT FROM pair[2])
+    FOR pair IN list_zip(was.figures, now.figures)])"""

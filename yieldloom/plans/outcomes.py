@@ -1,12 +1,17 @@
 """Failure rates and rankings, and the standard reports and charts."""
 
+from dataclasses import replace
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldloom.analysis import failures
-from yieldloom.jobs import publish
-from yieldloom.plans.workspace import stored_tables
+from yieldloom.analysis.periods import Period, comparison_sql
+from yieldloom.jobs import etl, publish
+from yieldloom.plans.workspace import new_store, stored_tables
+from yieldloom.schema import sensor_columns
 from yieldloom.sources.scratch import new_folder
-from yieldloom.sources.tables import read_table
+from yieldloom.sources.tables import in_time_ranges, read_table
 
 
 def sql_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +24,24 @@ def chart_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.chart_digest(publish.publish_charts(stored_tables(spark, data_dir), new_folder(spark, "charts")))
 
 
+def export_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the wide runs, publish all reports and charts of what was stored, and return those that bear on failures."""
+    raw = read_table(spark, data_dir, "wide_runs")
+    return publish.failure_digest(*etl.load_and_analyse(raw, new_store(spark), new_folder(spark, "analyses")))
+
+
+def sql_period_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    baseline: Period = Period(datetime(2023, 3, 1), datetime(2023, 4, 10, 12)),
+    suspect: Period = Period(datetime(2023, 11, 27, 6), datetime(2023, 12, 5)),
+) -> DataFrame:
+    """Store the history, and compare a suspect period with a baseline in ad hoc SQL that reads only their months."""
+    store, tables = new_store(spark), stored_tables(spark, data_dir)
+    store.load(replace(tables, fact=in_time_ranges(tables.fact)))
+    return store.sql(comparison_sql({"baseline": baseline, "suspect": suspect}, sensor_columns(tables.fact)))
+
+
 def monthly_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs, failures and the failure rate of each production month."""
     return failures.monthly_failure_rate(read_table(spark, data_dir, "stored_runs")).orderBy("month")

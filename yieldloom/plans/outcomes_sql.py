@@ -2,6 +2,7 @@
 
 from yieldloom.plans import quality_sql, sensors_sql, series_sql
 from yieldloom.plans.shared_sql import (
+    EXTRACTED,
     FAILURES,
     FEED,
     MONTH,
@@ -9,6 +10,7 @@ from yieldloom.plans.shared_sql import (
     ROUNDED_FAILURE_RATE,
     TIMED_FEED,
     cells,
+    fact_table,
     fenced_cells,
     with_elapsed,
 )
@@ -95,3 +97,28 @@ FROM stored_runs
 UNION ALL SELECT 'correlation', sensor_id, NULL, r FROM ({sensors_sql.OUTCOME_CORRELATION})
 UNION ALL SELECT 'timeline', CAST(month_end AS TEXT), NULL, failure_rate_pct FROM ({FAILURE_TIMELINE})
 UNION ALL SELECT 'quality', category, NULL, total FROM ({quality_sql.QUALITY_BY_CATEGORY})"""
+
+EXPORT_TO_REPORTS = f"""
+WITH fact AS MATERIALIZED ({fact_table(EXTRACTED)})
+SELECT 'trend' AS report, CAST(run_id AS TEXT) AS item, sensor_01 AS measure FROM fact
+UNION ALL
+    SELECT 'ranking', CAST(run_id AS TEXT), sensor_01_rank_among_failures
+    FROM ({FAILURE_RANKING.replace("stored_runs", "fact")})
+UNION ALL
+    SELECT 'correlation', sensor_id, if(isfinite(corr(reading, passed)), corr(reading, passed), NULL)
+    FROM {cells("fact")} WHERE reading IS NOT NULL GROUP BY sensor_id
+UNION ALL
+    SELECT 'timeline', strftime(month_end, '%Y-%m'), failure_rate_pct
+    FROM ({FAILURE_TIMELINE.replace("stored_runs", "fact")})"""
+
+SQL_PERIOD_COMPARISON = f"""
+SELECT tool_id, sensor_id,
+       count(*) FILTER (baseline) AS baseline_runs, count(*) FILTER (baseline AND passed = 0) AS baseline_failures,
+       avg(reading) FILTER (baseline) AS baseline_mean,
+       count(*) FILTER (suspect) AS suspect_runs, count(*) FILTER (suspect AND passed = 0) AS suspect_failures,
+       avg(reading) FILTER (suspect) AS suspect_mean
+FROM (
+    SELECT *, run_time >= '2023-03-01' AND run_time < '2023-04-10 12:00:00' AS baseline,
+           run_time >= '2023-11-27 06:00:00' AND run_time < '2023-12-05' AS suspect
+    FROM {cells("stored_runs")})
+WHERE baseline OR suspect GROUP BY tool_id, sensor_id"""

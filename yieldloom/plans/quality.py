@@ -44,6 +44,11 @@ def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.delays_by_tool(read_table(spark, data_dir, "tool_runs"))
 
 
+def out_of_order_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs that were received after a later run of the same tool, which sorting before the fill would hide."""
+    return timeline.overtaken_runs(read_table(spark, data_dir, "tool_runs"))
+
+
 def frozen_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of five or more runs in which a tool's sensor repeated one value, as a stuck gauge does."""
     return frozen.frozen_stretches(read_table(spark, data_dir, "tool_runs"))

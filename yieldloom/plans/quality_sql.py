@@ -107,3 +107,10 @@ SELECT tool_id, loaded_at, load_id, check_name, previous_total, total,
             WHEN total > previous_total THEN 'worse' ELSE 'better' END AS trend
 FROM compared JOIN (SELECT DISTINCT tool_id, nth, loaded_at, load_id FROM entries) USING (tool_id, nth)
 WHERE nth > 1 AND total <> previous_total"""
+
+OUT_OF_ORDER_RUNS = """
+SELECT run_id, tool_id, run_time, arrived_at, max(run_time) OVER received AS latest_time,
+       (epoch_us(latest_time) - epoch_us(run_time)) / 1e6 AS behind_seconds
+FROM tool_runs WHERE tool_id IS NOT NULL AND run_time IS NOT NULL
+WINDOW received AS (PARTITION BY tool_id ORDER BY arrived_at, run_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+QUALIFY run_time < latest_time"""

@@ -3,22 +3,43 @@
 For deliveries whose files have differing headers or broken lines, see `csv_lines`.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, NumericType, StringType, StructField, StructType
 
-from yieldloom.functions.fields import is_missing, is_number
+from yieldloom.functions.fields import is_missing, is_number, to_time
 from yieldloom.schema import RUN_COLUMNS, quoted
 
+log = logging.getLogger(__name__)
+
 # Keeps written files small enough for one task, since a file with quoted line breaks cannot be split.
 ROWS_PER_FILE = 50_000
 
 # Further marks of a missing reading that spreadsheets and dataframe libraries write.
 OTHER_MISSING_TOKENS = ("#N/A", "#N/A N/A", "#NA", "<NA>", "n/a", "None", "-NaN", "-nan")
 
+# The time patterns that are tried on an export that declares none, in order of preference. None is any ISO-like time.
+COMMON_TIME_PATTERNS = (
+    None,
+    "M/d/yyyy[ H:mm[:ss[.SSSSSS]]]",
+    "yyyy/M/d[ H:mm[:ss[.SSSSSS]]]",
+    "d/M/yyyy[ H:mm[:ss[.SSSSSS]]]",
+    "d.M.yyyy[ H:mm[:ss[.SSSSSS]]]",
+    "M/d/yyyy h:mm[:ss] a",
+)
+
+# In the rows of `read_records`, the whole line if it has more fields than the header, else null.
+OVERLONG_LINE = "overlong_line"
+
 _DIALECT = {"header": True, "escape": '"'}
+_QUOTED_FIELD = '(?<=^|,)"(?:[^"]++|"")*+"'
+
+
+class UnreadableTimesError(ValueError):
+    """Not one run of a source has a readable time."""
 
 
 @dataclass(frozen=True)
@@ -29,7 +50,7 @@ class ExportFormat:
         time_column: Header of the run time.
         outcome_column: Header of the raw outcome code.
         id_column: Header of a unique integer run id. Without one, runs are numbered as they are read.
-        time_pattern: A Spark datetime pattern. By default times are ISO-like, with an optional fraction.
+        time_pattern: A Spark datetime pattern. By default it is inferred, at the cost of one more pass.
         multiline: Whether quoted fields may hold line breaks. Spark cannot split such files between tasks.
     """
 
@@ -54,28 +75,47 @@ def read_export(
 ) -> DataFrame:
     """Read a file or folder as raw runs: `run_id`, `run_time`, the other columns and `pass_fail`.
 
-    A time that cannot be read becomes null. A file whose header differs from the others is an error. Passing
-    the `schema` from `write_export`, `infer_schema` or `text_schema` saves a pass over the files.
+    A time that cannot be read becomes null, and a line with too many fields is left out. A file whose header differs
+    from the others is an error. Passing the `schema` from `write_export`, `infer_schema` or `text_schema` saves a pass
+    over the files.
 
     Ids that are given on reading differ from one pass to the next, so store the runs before relying on them.
     """
+    return well_formed(read_records(spark, path, export, schema))
+
+
+def well_formed(records: DataFrame) -> DataFrame:
+    """Rows without those that `read_records` marked as overlong, whose values may be in the wrong columns."""
+    return records.where(F.col(OVERLONG_LINE).isNull()).drop(OVERLONG_LINE) if OVERLONG_LINE in records.columns else records
+
+
+def read_records(
+    spark: SparkSession, path: str, export: ExportFormat = STANDARD_FORMAT, schema: StructType | None = None
+) -> DataFrame:
+    """`read_export` with every line, and with the column `OVERLONG_LINE`."""
     schema = schema or infer_schema(spark, path, export)
-    rows = _reader(spark, export).option("enforceSchema", False).schema(schema).csv(path)
     others = [name for name in schema.names if name not in export.headers.values()]
-    if clashing := set(others) & set(RUN_COLUMNS):
+    if clashing := set(others) & {*RUN_COLUMNS, OVERLONG_LINE}:
         raise ValueError(f"the export's columns {sorted(clashing)} have reserved names; declare them in ExportFormat")
-
-    text = F.trim(F.col("run_time"))
-    if export.time_pattern:
-        time = F.from_csv(text, "time timestamp_ntz", {"timestampNTZFormat": export.time_pattern, "sep": "\t"})["time"]
-    else:
-        time = text.try_cast("timestamp_ntz")
-    return rows.selectExpr(
+    pattern = export.time_pattern or infer_time_pattern(spark, path, export)
+    return _records(spark, path, export, schema).selectExpr(
         f"{quoted(export.id_column) if export.id_column else 'monotonically_increasing_id()'} AS run_id",
         f"{quoted(export.time_column)} AS run_time",
         *map(quoted, others),
         f"{quoted(export.outcome_column)} AS pass_fail",
-    ).withColumn("run_time", time)
+        OVERLONG_LINE,
+    ).withColumn("run_time", to_time(F.trim("run_time"), pattern))
+
+
+def infer_time_pattern(spark: SparkSession, path: str, export: ExportFormat = STANDARD_FORMAT) -> str | None:
+    """The one of `COMMON_TIME_PATTERNS` that reads most of all the times. Dates that fit both are read month first."""
+    time = F.trim(quoted(export.time_column))
+    counts = _read_text(spark, path, export).agg(*(F.count(to_time(time, option)) for option in COMMON_TIME_PATTERNS))
+    counts = counts.first()
+    pattern, *rivals = (option for option, count in zip(COMMON_TIME_PATTERNS, counts) if count == max(counts))
+    if rivals and max(counts):
+        log.warning("The times in %s are read as %s, but would also fit %s", path, pattern, rivals[0])
+    return pattern
 
 
 def infer_schema(spark: SparkSession, path: str, export: ExportFormat = STANDARD_FORMAT) -> StructType:
@@ -83,7 +123,7 @@ def infer_schema(spark: SparkSession, path: str, export: ExportFormat = STANDARD
 
     Spark's own inference knows one missing mark, and would make text of a sensor that is empty or has an `NA`.
     """
-    text = _read_text(spark, path, export)
+    text = well_formed(_records(spark, path, export, _read_text(spark, path, export).schema))
     names = text.columns
     cells = text.selectExpr(f"posexplode_outer(array({', '.join(map(quoted, names))})) AS (position, field)")
     field = F.trim("field")
@@ -115,6 +155,16 @@ def _reader(spark: SparkSession, export: ExportFormat) -> DataFrameReader:
     return spark.read.options(**_DIALECT, multiLine=export.multiline)
 
 
+def _records(spark: SparkSession, path: str, export: ExportFormat, schema: StructType) -> DataFrame:
+    """The file's columns and `OVERLONG_LINE`. A parser that skipped unused columns would not see surplus fields."""
+    options = {"enforceSchema": False, "columnPruning": False, "columnNameOfCorruptRecord": OVERLONG_LINE}
+    with_line = StructType([*schema, StructField(OVERLONG_LINE, StringType())])
+    rows = _reader(spark, export).options(**options).schema(with_line).csv(path)
+    # Spark also gives the line if it is short or has an unreadable number.
+    fields = F.size(F.split(F.regexp_replace(OVERLONG_LINE, _QUOTED_FIELD, ""), ","))
+    return rows.withColumn(OVERLONG_LINE, F.when(fields > len(schema), F.col(OVERLONG_LINE)))
+
+
 def _read_text(spark: SparkSession, path: str, export: ExportFormat) -> DataFrame:
     text = _reader(spark, export).csv(path)
     if absent := [header for header in export.headers.values() if header not in text.columns]:

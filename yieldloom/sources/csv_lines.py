@@ -7,13 +7,14 @@ file's header. Lines are never grouped by file, so a huge file is spread over ta
 Commas separate fields, nothing is quoted, and spaces around a field mean nothing.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yieldloom.config import DEFAULTS, Settings
-from yieldloom.functions.fields import is_missing, is_number, to_number, to_time
+from yieldloom.functions.fields import FIXED_TIME_PATTERNS, is_missing, is_number, to_number, to_time
 from yieldloom.functions.readings import passed
 from yieldloom.operators.joins import join_lookup
 from yieldloom.session import spread
@@ -54,7 +55,8 @@ class Delivery:
     """The files of one delivery, split into fields. Build one with `parse_delivery`.
 
     Attributes:
-        headers: One row per `file_name`, with its `header` as an array of names.
+        headers: One row per `file_name`, with its `header` as an array of names. If the times were inferred, also with
+            its `time_format`, an index into `FIXED_TIME_PATTERNS`, and whether that `is_ambiguous`.
         lines: Every later line, with `header`, `fields`, `run_time`, `pass_fail` and `status`.
         export: The names of the time and outcome columns.
     """
@@ -94,6 +96,17 @@ class Delivery:
         measured = cells.where(self.is_measured)
         return measured.select("line_id", "column_name", "file_name", "run_time", reading, "passed")
 
+    def typed_runs(self, settings: Settings = DEFAULTS) -> DataFrame:
+        """One row per run, with any inferred `time_format` and its `readings` as (`column_name`, `reading`)."""
+        own = (self.export.time_column, self.export.outcome_column)
+
+        def cell(name: Column, field: Column) -> Column:
+            return F.struct(name.alias("column_name"), to_number(F.trim(field)).alias("reading"))
+
+        readings = F.filter(F.zip_with("header", "fields", cell), lambda typed: ~typed["column_name"].isin(*own))
+        described = ["line_id", "file_name", *(() if self.export.time_pattern else ["time_format"]), "run_time"]
+        return self.runs.select(*described, passed(settings).alias("passed"), readings.alias("readings"))
+
     def audit(self) -> DataFrame:
         """Per file, its header width, how many lines have each status, and the period that its runs cover."""
         counts = {f"{status}s": F.count_if(F.col("status") == status) for status in REJECTED + ACCEPTED}
@@ -125,6 +138,8 @@ def parse_delivery(lines: DataFrame, export: ExportFormat = STANDARD_FORMAT) ->
     """Read every line by the header of its own file, which is the file's line with the lowest id.
 
     A line is a run unless it has more fields than the header or no real time. A short line lacks its last fields.
+    Unless the export declares a time pattern, each file takes the first of `FIXED_TIME_PATTERNS` that reads most of
+    its times.
     """
     firsts = lines.groupBy("file_name").agg(
         F.min("line_id").alias("header_id"), F.min_by("line_text", "line_id").alias("text")
@@ -132,8 +147,15 @@ def parse_delivery(lines: DataFrame, export: ExportFormat = STANDARD_FORMAT) ->
     names = F.transform(F.split("text", ","), lambda name: F.trim(name))
     headers = checkpoint(firsts.select("file_name", "header_id", names.alias("header")))
 
-    body = join_lookup(spread(lines), headers, ["file_name"]).where(F.col("line_id") != F.col("header_id"))
-    surplus = F.size("fields") - F.size("header")
+    surplus, time_field = F.size("fields") - F.size("header"), named_field(export.time_column)
+    if export.time_pattern:
+        time = to_time(time_field, export.time_pattern)
+    else:
+        options = [to_time(time_field, pattern) for pattern in FIXED_TIME_PATTERNS]
+        formats = _best_time_formats(_split_lines(lines, headers).where(surplus <= 0), options)
+        headers = checkpoint(headers.join(formats, "file_name", "left"))
+        time = F.coalesce(*(F.when(F.col("time_format") == number, option) for number, option in enumerate(options)))
+
     status = (
         F.when(F.trim("line_text") == "", "blank_line")
         .when(surplus > 0, "overlong_line")
@@ -142,10 +164,25 @@ def parse_delivery(lines: DataFrame, export: ExportFormat = STANDARD_FORMAT) ->
         .otherwise("whole_run")
     )
     parsed = (
-        # As a generator's output the split is computed once. A plain column would be inlined into every filter.
-        body.withColumn("fields", F.explode(F.array(F.split("line_text", ","))))
-        .withColumn("run_time", F.when(surplus <= 0, to_time(named_field(export.time_column))))
+        _split_lines(lines, headers)
+        .withColumn("run_time", F.when(surplus <= 0, time))
         .withColumn("pass_fail", to_number(named_field(export.outcome_column)))
         .withColumn("status", status)
     )
     return Delivery(headers, parsed, export)
+
+
+def _split_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    body = join_lookup(spread(lines), headers, ["file_name"]).where(F.col("line_id") != F.col("header_id"))
+    # As a generator's output the split is computed once. A plain column would be inlined into every filter.
+    return body.withColumn("fields", F.explode(F.array(F.split("line_text", ","))))
+
+
+def _best_time_formats(lines: DataFrame, options: Sequence[Column]) -> DataFrame:
+    counts = lines.groupBy("file_name").agg(F.array(*map(F.count, options)).alias("counts"))
+    most = F.array_max("counts")
+    return counts.select(
+        "file_name",
+        (F.array_position("counts", most) - 1).cast("int").alias("time_format"),
+        ((most > 0) & (F.size(F.filter("counts", lambda count: count == most)) > 1)).alias("is_ambiguous"),
+    )

@@ -10,7 +10,7 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from typing import ClassVar
 
@@ -59,6 +59,7 @@ class Publication:
 
     spark: SparkSession
     root: str
+    _own_folders: list[str] = field(default_factory=list, init=False, repr=False, compare=False)
 
     # Tables that one edition may have and the next may lack.
     optional_tables: ClassVar[frozenset[str]] = frozenset()
@@ -69,6 +70,7 @@ class Publication:
         number = 1 + max((int(_EDITION_NAME.fullmatch(name)["number"]) for name in self._edition_names()), default=0)
         # The random part keeps two runs that start together out of each other's folder.
         edition = Edition(self.spark, f"{self.root}/edition-{number:08d}-{uuid.uuid4().hex[:8]}")
+        self._own_folders.append(edition.folder)
         yield edition
         self._refuse_to_drop_tables(edition)
         files.write_text(self.spark, f"{edition.folder}/{_PUBLISHED_MARK}", "")
@@ -90,6 +92,14 @@ class Publication:
         current = self.current().folder
         return [folder for name in self._edition_names() if (folder := f"{self.root}/{name}") < current]
 
+    def retire_own_editions(self) -> None:
+        """Remove the superseded editions that this object itself created. Nothing found by listing is ever removed."""
+        current = self.current().folder
+        for folder in [folder for folder in self._own_folders if folder < current]:
+            file_system, location = files.locate(self.spark, folder)
+            file_system.delete(location, True)
+            self._own_folders.remove(folder)
+
     def _refuse_to_drop_tables(self, edition: Edition) -> None:
         """A mistyped root must not turn another job's tables into superseded ones, which retention would remove."""
         previous = self._newest_published()

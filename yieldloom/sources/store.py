@@ -17,15 +17,16 @@ QUARANTINE_TABLE = "quarantine"
 
 @dataclass(frozen=True)
 class StarSchema:
-    """The three tables of one load."""
+    """The three tables of one load. `monthly_fact` is the fact table with the `month` by which it is stored."""
 
     fact: DataFrame
     sensors: DataFrame
     quality_log: DataFrame
+    monthly_fact: DataFrame | None = None
 
     def register_views(self) -> None:
-        """Make the tables available to `spark.sql` under their stored names."""
-        self.fact.createOrReplaceTempView(FACT_TABLE)
+        """Make the tables available to `spark.sql` under their stored names, a stored fact table with its `month`."""
+        (self.fact if self.monthly_fact is None else self.monthly_fact).createOrReplaceTempView(FACT_TABLE)
         self.sensors.createOrReplaceTempView(SENSOR_TABLE)
         self.quality_log.createOrReplaceTempView(QUALITY_TABLE)
 
@@ -33,7 +34,9 @@ class StarSchema:
 class Store(Publication):
     """A folder that holds the star schema of the latest finished load.
 
-    A load that stops halfway changes nothing for readers, and running it again needs no clean-up.
+    A load that stops halfway changes nothing for readers, and running it again needs no clean-up. A finished load
+    removes the earlier loads, finished or stopped, that this same object wrote. Those of other processes are left to
+    retention.
     """
 
     optional_tables = frozenset([QUARANTINE_TABLE])
@@ -49,11 +52,18 @@ class Store(Publication):
             if quarantine is not None:
                 writes.append(partial(edition.write, QUARANTINE_TABLE, quarantine))
             run_concurrently(self.spark, writes)
+        self.retire_own_editions()
 
     def read(self) -> StarSchema:
         """The tables of the latest finished load."""
         edition = self.current()
-        return StarSchema(edition.monthly(FACT_TABLE).read(), edition.read(SENSOR_TABLE), edition.read(QUALITY_TABLE))
+        fact = edition.monthly(FACT_TABLE).read_with_month()
+        return StarSchema(fact.drop("month"), edition.read(SENSOR_TABLE), edition.read(QUALITY_TABLE), fact)
+
+    def sql(self, statement: str) -> DataFrame:
+        """Ad hoc SQL over the tables by name. A condition on the fact table's `month` (yyyy-MM) skips other months."""
+        self.read().register_views()
+        return self.spark.sql(statement)
 
     def quarantined(self) -> DataFrame:
         """The rows that the latest finished load set aside, each with a `reason`."""

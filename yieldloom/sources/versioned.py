@@ -1,18 +1,22 @@
 """Parquet output for jobs that write batch after batch and may be stopped at any moment."""
 
+import json
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yieldloom.session import rows_per_task
 from yieldloom.sources import files
 
 VERSION = "version"
 
-_SUCCESS_MARK = re.compile(rf"(?P<folder>.*/{VERSION}=(?P<version>\d+)/attempt=[^/]+)/_SUCCESS")
+_SUCCESS_MARK = re.compile(rf"(?P<folder>.*/{VERSION}=(?P<version>\d+)/attempt=(?P<attempt>[^/]+))/_SUCCESS")
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_LAYOUT_SUFFIX = ".layout.json"
 
 
 @dataclass(frozen=True)
@@ -22,23 +26,47 @@ class VersionedTable:
     An attempt that stops halfway stays invisible, and its retry gets a folder of its own. A batch that is
     replayed after it finished is skipped. Nothing is ever changed or deleted, so a batch can safely read the
     ones before it. There must be only one writer.
+
+    Several tables commit together if all but one are `committed_by` that one. They are written first, under the same
+    `attempt`, and count only once that very attempt has finished in the committing table.
     """
 
     spark: SparkSession
     path: str
+    committed_by: "VersionedTable | None" = None
 
     def versions(self) -> list[int]:
         """The finished versions in ascending order."""
         return sorted(self._folders())
 
-    def write(self, version: int, frame: DataFrame, partition_by: str | None = None) -> bool:
+    def write(self, version: int, frame: DataFrame, partition_by: str | None = None, attempt: str = "") -> bool:
         """Store a batch's output unless that version is already finished, and say whether it was written."""
         if self._folders(str(version)):
             return False
-        folder = f"{self.path}/{VERSION}={version}/attempt={uuid.uuid4()}"
-        frame.write.options(**_WRITE_OPTIONS).parquet(folder, partitionBy=partition_by)
+        frame.write.options(**_WRITE_OPTIONS).parquet(self._new_folder(version, attempt), partitionBy=partition_by)
         return True
 
+    def write_bucketed(self, version: int, frame: DataFrame, key: str) -> None:
+        """`write` in sorted buckets of `key`, so that `read_bucketed` can be joined on it without a shuffle."""
+        if self._folders(str(version)):
+            return
+        folder = self._new_folder(version)
+        buckets = max(frame.count() // rows_per_task(self.spark) + 1, self.spark.sparkContext.defaultParallelism)
+        files.write_text(self.spark, f"{folder}{_LAYOUT_SUFFIX}", json.dumps([frame.schema.toDDL(), key, buckets]))
+        writer = frame.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+        with self._catalog_name() as name:
+            writer.options(**_WRITE_OPTIONS, path=folder).saveAsTable(name, "parquet")
+
+    def read_bucketed(self, version: int) -> DataFrame:
+        """The rows of a version that `write_bucketed` stored, with their layout known to the planner."""
+        if not (folder := self._folders(str(version)).get(version)):
+            raise FileNotFoundError(f"{self.path} holds no finished version {version}")
+        columns, key, buckets = json.loads(files.read_text(self.spark, f"{folder}{_LAYOUT_SUFFIX}"))
+        layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS"
+        with self._catalog_name() as name:
+            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {folder!r}")
+            return self.spark.table(name)
+
     def read(self, versions: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given finished versions, by default all, with their `version`."""
         folders = self._folders()
@@ -68,7 +96,25 @@ class VersionedTable:
             raise FileNotFoundError(f"{self.path} holds no finished batch with such rows")
         return self.spark.read.option("basePath", self.path).parquet(*folders).drop("attempt")
 
+    def _new_folder(self, version: int, attempt: str = "") -> str:
+        return f"{self.path}/{VERSION}={version}/attempt={attempt or uuid.uuid4()}"
+
+    @contextmanager
+    def _catalog_name(self) -> Iterator[str]:
+        """A new name for an external table, since only the catalog can describe buckets. Dropping it keeps the files."""
+        name = f"yieldloom_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+    def _finished(self, version_pattern: str) -> dict[tuple[int, str], str]:
+        marks = files.matching_paths(self.spark, f"{self.path}/{VERSION}={version_pattern}/attempt=*/_SUCCESS")
+        matches = filter(None, map(_SUCCESS_MARK.fullmatch, marks))
+        return {(int(match["version"]), match["attempt"]): match["folder"] for match in matches}
+
     def _folders(self, version_pattern: str = "*") -> dict[int, str]:
         """The folder of each finished version."""
-        marks = files.matching_paths(self.spark, f"{self.path}/{VERSION}={version_pattern}/attempt=*/_SUCCESS")
-        return {int(match["version"]): match["folder"] for match in map(_SUCCESS_MARK.fullmatch, marks) if match}
+        finished = self._finished(version_pattern)
+        committed = self.committed_by._finished(version_pattern) if self.committed_by else finished
+        return {version: folder for (version, attempt), folder in finished.items() if (version, attempt) in committed}

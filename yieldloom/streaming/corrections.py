@@ -20,7 +20,11 @@ class Corrections(StreamJob):
         return CorrectableRuns(self.spark, f"{self.root}/runs")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self._checkpointed(stream).foreachBatch(lambda updates, _: self.target.merge(updates))
+        return self._checkpointed(stream).foreachBatch(self._merge)
+
+    def _merge(self, updates: DataFrame, _batch_id: int) -> None:
+        if any(self.target.merge(updates)):
+            self.target.compact_if_due()
 
     def read(self) -> DataFrame:
         return self.target.read()
