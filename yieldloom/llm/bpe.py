@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from yieldloom.llm import arrays
 from yieldloom.llm.arrays import Batches
 from yieldloom.llm.corpus import texts
-from yieldloom.llm.staging import Scratch, stage
+from yieldloom.llm.staging import Scratch, stage, with_small_batches
 from yieldloom.session import broadcast_bytes
 
 _SLICE_BYTES = 1 << 20
@@ -49,9 +49,16 @@ def _require_independent_words(tokenizer: Tokenizer) -> None:
 
 
 def _count_words(batches: Batches) -> Batches:
-    for batch in arrays.slices(batches, _COUNTING_BYTES):
-        counts = pc.value_counts(pc.ascii_split_whitespace(batch["text"]).flatten())
-        yield pa.record_batch({"word": counts.field("values"), "count": counts.field("counts")})
+    """Count words slice by slice, and add up the counts of many slices before they become rows."""
+
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.RecordBatch.from_struct_array(pc.value_counts(pc.ascii_split_whitespace(batch["text"]).flatten()))
+
+    for counts in arrays.buffered(map(count, arrays.slices(batches, 4 * _SLICE_BYTES)), _COUNTING_BYTES):
+        words = counts["values"].dictionary_encode()
+        totals = np.bincount(words.indices, counts["counts"]).astype(np.int64)
+        summed = pa.record_batch({"word": words.dictionary, "count": totals})
+        yield from (summed[part] for part in arrays.parts(pc.binary_length(summed["word"]).to_numpy(), _SLICE_BYTES))
 
 
 def word_table(corpus: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -127,17 +134,19 @@ def _compress(batches: Batches) -> Batches:
 
 
 def _place_ids(batch: pa.RecordBatch, frequent: pa.RecordBatch) -> pa.ListArray:
-    """Line up the ids of each document's words, taking those of rare words from their joined positions."""
+    """Line up the ids of each document's words, with those of its rare words, which come in order, in between."""
     text = pa.array(map(zstandard.ZstdDecompressor().decompress, batch["packed"].to_pylist()), pa.binary())
     bounds, words, ids = _split(text.view(pa.string()), frequent)
-    entries, rare = words.indices.to_numpy().copy(), batch["rare"].flatten()
-    places = bounds[arrays.list_rows(batch["rare"])] + rare.field("position").to_numpy()
-    entries[places] = len(ids) + np.arange(len(rare))
-    by_word = pa.concat_arrays([ids, rare.field("ids").cast(ids.type)]).take(entries)
+    entries, sizes = words.indices.to_numpy().copy(), batch["rare_sizes"].flatten().to_numpy()
+    entries[arrays.flags(ids.is_null().take(entries))] = len(ids) + np.arange(len(sizes))
+    rare = arrays.lists(arrays.bounds_of(sizes), batch["rare_ids"].flatten())
+    by_word = pa.concat_arrays([ids, rare.cast(ids.type)]).take(entries)
     return arrays.lists(by_word.offsets.to_numpy()[bounds], by_word.values)
 
 
-def _encoded(corpus: DataFrame, tokenizer: Tokenizer, columns: Callable[[pa.ListArray], dict], schema: str) -> DataFrame:
+def _encoded(
+    corpus: DataFrame, tokenizer: Tokenizer, columns: Callable[[pa.ListArray], dict], schema: str
+) -> DataFrame:
     """Per document, its `doc_id` and the `columns` that are made from its ids."""
     _require_independent_words(tokenizer)
     corpus = corpus.withColumn("text", F.make_valid_utf8("text"))
@@ -145,8 +154,9 @@ def _encoded(corpus: DataFrame, tokenizer: Tokenizer, columns: Callable[[pa.List
         words = scratch.stage(word_table(corpus, tokenizer))
         frequent = _frequent_words(words)
         placed = scratch.stage(_rare_positions(corpus, frequent).join(words, "word").drop("word", "count"))
-        by_document = placed.groupBy("doc_id").agg(F.collect_list(F.struct("position", "ids")).alias("rare"))
-        rare = stage(by_document, "rare-word-ids")
+        in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"].alias("words")
+        flat = F.transform("words", lambda ids: F.size(ids)).alias("rare_sizes"), F.flatten("words").alias("rare_ids")
+        rare = stage(placed.groupBy("doc_id").agg(in_order).select("doc_id", *flat), "rare-word-ids")
 
     def assemble(batches: Batches) -> Batches:
         for batch in batches:
@@ -154,8 +164,9 @@ def _encoded(corpus: DataFrame, tokenizer: Tokenizer, columns: Callable[[pa.List
                 ids = _place_ids(batch[part], frequent.value)
                 yield pa.record_batch({"doc_id": batch["doc_id"][part], **columns(ids)})
 
-    packed = corpus.mapInArrow(_compress, "doc_id long, size int, packed binary")
-    return packed.join(rare, "doc_id", "left").mapInArrow(assemble, f"doc_id long, {schema}")
+    packed = with_small_batches(corpus).mapInArrow(_compress, "doc_id long, size int, packed binary")
+    # A broadcast join would put both Python steps into one task, and so double the executor's Python workers.
+    return packed.join(rare.hint("merge"), "doc_id", "left").mapInArrow(assemble, f"doc_id long, {schema}")
 
 
 def encode(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -1,32 +1,39 @@
 """Intermediate tables in the cluster's shared folder, which cut lineage and outlive any executor."""
 
 import itertools
-from collections.abc import Iterator
-from contextlib import contextmanager
+import uuid
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yieldloom.session import own_session
 from yieldloom.sources import files
 from yieldloom.sources.scratch import new_folder
 
 _SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
 
 
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle space when the query ends, not at some later garbage collection."""
-    previous = spark.conf.get(_SHUFFLE_CLEANUP_KEY)
-    spark.conf.set(_SHUFFLE_CLEANUP_KEY, "true")
+def with_small_batches(frame: DataFrame) -> DataFrame:
+    """The same rows in a session of their own, which passes them to Python a few megabytes at a time.
+
+    The usual batch of ten thousand documents is held several times over, by the JVM and by Python.
+    """
+    session, name = own_session(frame.sparkSession), f"yieldloom_{uuid.uuid4().hex}"
+    session.conf.set(_BATCH_BYTES_KEY, _BATCH_BYTES)
+    frame.createGlobalTempView(name)
     try:
-        yield
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_KEY, previous)
+        session.catalog.dropGlobalTempView(name)
 
 
 def _write(frame: DataFrame, path: str) -> DataFrame:
-    with _releasing_shuffles(frame.sparkSession):
-        frame.write.parquet(path, compression="zstd")
+    tuned = with_small_batches(frame)
+    # Free the shuffle space when the write ends, not at some later garbage collection.
+    tuned.sparkSession.conf.set(_SHUFFLE_CLEANUP_KEY, "true")
+    tuned.write.parquet(path, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
