@@ -148,7 +148,9 @@ def shared_stretches(corpus: DataFrame, windows: ByteWindows | WordWindows, scra
     def emit(batches: Batches) -> Batches:
         return (_fragment_records(batch, windows) for batch in arrays.slices(batches))
 
-    steps, schema = [_shared_spans, spans.merge_records], f"doc_id long, {spans.SPANS}"
+    steps = [_shared_spans, spans.merge_records]
     buckets = int(total_bytes(corpus) / windows.spacing / _FRAGMENTS_PER_BUCKET) + 1
-    shared = scratch.stage(through_buckets(corpus, emit, steps, schema, buckets, _mark_shared))
-    return scratch.stage(corpus.join(shared, "doc_id").mapInArrow(_cut_stretches, "doc_id long, start long, text binary"))
+    ordered = corpus.sortWithinPartitions("doc_id")
+    shared = scratch.stage(through_buckets(ordered, emit, steps, spans.BY_DOCUMENT, buckets, _mark_shared))
+    stretches = corpus.join(shared, "doc_id").mapInArrow(_cut_stretches, "doc_id long, start long, text binary")
+    return scratch.stage(stretches)

@@ -10,7 +10,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from yieldloom.llm.arrays import Batches, buffered, mix, run_starts
 
@@ -19,7 +20,7 @@ Step = Callable[[pa.RecordBatch], pa.RecordBatch]
 
 MAX_FAN_OUT = 1024
 _BUFFER_BYTES = 16 << 20
-_PACKED = "bucket long, records binary"
+_PACKED = "bucket int, records binary"
 
 
 def _pack(records: pa.RecordBatch, buckets: int, stride: int, sender: int) -> pa.RecordBatch:
@@ -37,7 +38,7 @@ def _pack(records: pa.RecordBatch, buckets: int, stride: int, sender: int) -> pa
             writer.write_batch(records.slice(first, last - first))
         payloads.append(sink.getvalue().to_pybytes())
     firsts = runs[cuts].astype(np.int64) * stride
-    destinations = firsts + sender % np.minimum(stride, buckets - firsts)
+    destinations = (firsts + sender % np.minimum(stride, buckets - firsts)).astype(np.int32)
     return pa.record_batch({"bucket": destinations, "records": pa.array(payloads, pa.binary())})
 
 
@@ -47,11 +48,18 @@ def _unpack(rows: pa.Table) -> pa.RecordBatch:
     return pa.concat_batches([stream.read_next_batch() for stream in streams])
 
 
+def _by_bucket(packed: DataFrame, buckets: int) -> GroupedData:
+    """Give every bucket a task of its own. Hashing would leave some tasks several buckets and others none."""
+    return packed.repartitionById(buckets, F.col("bucket")).groupBy("bucket")
+
+
 def _forward(packed: DataFrame, step: Step, buckets: int, stride: int) -> DataFrame:
     def repack(rows: pa.Table) -> pa.Table:
-        return pa.table(_pack(step(_unpack(rows)), buckets, stride, rows["bucket"][0].as_py()))
+        # Rows arrive in any order, and a task that is run again has to send every record where it went before.
+        records = _unpack(rows.sort_by("records"))
+        return pa.table(_pack(step(records), buckets, stride, rows["bucket"][0].as_py()))
 
-    return packed.groupBy("bucket").applyInArrow(repack, _PACKED)
+    return _by_bucket(packed, buckets).applyInArrow(repack, _PACKED)
 
 
 def _unchanged(records: pa.RecordBatch) -> pa.RecordBatch:
@@ -74,7 +82,8 @@ def through_buckets(
 
     With more buckets than `fan_out`, records travel in several hops, so that packed rows stay large however many
     buckets there are. `combine` sees the emitted records before each hop. If it leaves one record under each key and
-    salts the rest, a key reaches its bucket about `fan_out` times at most, however hot it is.
+    salts the rest, a key reaches its bucket about `fan_out` times at most, however hot it is. Salts depend on the order
+    of the rows, so each partition of `frame` must come in a repeatable order, as from a stored table or a sort.
     """
     strides = [1]
     while strides[0] * fan_out < buckets:
@@ -92,7 +101,7 @@ def through_buckets(
     packed = deliver(frame.mapInArrow(send, _PACKED), combine)
     for step in steps[:-1]:
         packed = deliver(_forward(packed, step, buckets, strides[0]), _unchanged)
-    return packed.groupBy("bucket").applyInArrow(lambda rows: pa.table(steps[-1](_unpack(rows))), schema)
+    return _by_bucket(packed, buckets).applyInArrow(lambda rows: pa.table(steps[-1](_unpack(rows))), schema)
 
 
 def salted(records: pa.RecordBatch, chosen: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:

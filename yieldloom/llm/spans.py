@@ -2,10 +2,15 @@
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from yieldloom.llm.arrays import binary_array, bounds_of, list_rows, lists, ranges, run_starts, structs
+from yieldloom.llm.buckets import through_buckets
 
 SPANS = "spans array<struct<start: int, end: int>>"
+BY_DOCUMENT = f"doc_id long, {SPANS}"
+
+_SPANS_PER_BUCKET = 500_000
 
 
 def merge(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -26,6 +31,11 @@ def merge_records(records: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"doc_id": doc_ids[firsts], "spans": spans})
 
 
+def merge_table(records: DataFrame, expected_rows: int) -> DataFrame:
+    """`merge_records` for a table of any size."""
+    return through_buckets(records, iter, [merge_records], BY_DOCUMENT, expected_rows // _SPANS_PER_BUCKET + 1)
+
+
 def locate(spans: pa.ListArray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row of each span, and its start and end in the flat bytes of all rows."""
     rows, flat = list_rows(spans), spans.flatten()

@@ -30,7 +30,6 @@ MAX_SEED_BYTES = 32
 FRAGMENTS_PER_BLOCK = 4096
 _BUCKET_BYTES = 24 << 20
 _HOT_VARIANTS = 64
-_SPANS_PER_BUCKET = 500_000
 _RANK_BITS_PER_TASK = 36
 
 
@@ -247,9 +246,7 @@ def _repeated_spans(corpus: DataFrame, min_bytes: int) -> DataFrame:
         windows = _later_windows(fragments.where(F.col("text").isNotNull()), min_bytes, scratch)
         copies = fragments.where(F.col("text").isNull()).select(windows.columns)
         covered = windows.union(copies).withColumnRenamed("doc_id", "key")
-        buckets = fragments.count() // _SPANS_PER_BUCKET + 1
-        merged = through_buckets(covered, iter, [spans.merge_records], f"doc_id long, {spans.SPANS}", buckets)
-        return stage(merged, "repeated-bytes")
+        return stage(spans.merge_table(covered, fragments.count()), "repeated-bytes")
 
 
 def _to_character_start(data: np.ndarray, positions: np.ndarray, direction: int) -> np.ndarray:

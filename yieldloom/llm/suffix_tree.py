@@ -8,6 +8,7 @@ a document, and chain into its maximal repeated spans.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -74,8 +75,8 @@ class _Partitioning:
     shortest: int
     crowded: Broadcast
 
-    def route(self, suffixes: _Suffixes) -> pa.RecordBatch:
-        """Key each suffix by its shortest prefix that is not crowded. If it has none, it is `hot`."""
+    def route(self, suffixes: _Suffixes, wave: int, waves: int) -> pa.RecordBatch:
+        """One wave's suffixes, each keyed by its shortest prefix that is not crowded. If it has none, it is `hot`."""
         keys, pending = np.zeros(len(suffixes.firsts), np.int32), np.arange(len(suffixes.firsts))
         crowded = self.crowded.value
         for length, prefixes in enumerate(suffixes.prefix_hashes(), 1):
@@ -85,8 +86,10 @@ class _Partitioning:
                 pending = pending[np.searchsorted(crowded, found, "right") > np.searchsorted(crowded, found)]
         hot, later = np.zeros((2, len(keys)), bool)
         hot[pending] = True
-        places = {"doc_id": suffixes.doc_ids, "start": suffixes.starts}
-        return pa.record_batch({"key": keys, **places, "path": suffixes.paths(), "hot": hot, "later": later})
+        due = keys % waves == wave
+        leaves = {"key": keys, "doc_id": suffixes.doc_ids, "start": suffixes.starts, "hot": hot, "later": later}
+        paths = suffixes._replace(firsts=suffixes.firsts[due]).paths()
+        return pa.record_batch(leaves).filter(due).append_column("path", paths)
 
 
 def _thin_hot_nodes(leaves: pa.RecordBatch) -> pa.RecordBatch:
@@ -157,19 +160,22 @@ def _repeats(leaves: pa.RecordBatch, depth: int) -> pa.RecordBatch:
     return pa.record_batch({"key": doc_ids[later], "start": starts[later], "end": ends[later]})
 
 
-def _repeated_spans(corpus: DataFrame, depth: int, group_size: int) -> DataFrame:
+def _repeated_spans(corpus: DataFrame, depth: int, group_size: int, waves: int) -> DataFrame:
     with Scratch(corpus.sparkSession, "suffix-trees") as scratch:
         stretches = shared_stretches(corpus, WordWindows(depth), scratch)
-        n_suffixes = stretches.select("text").mapInArrow(_count_words, "words long").agg(F.sum("words")).first()[0] or 0
+        n_words = stretches.select("text").mapInArrow(_count_words, "words long").agg(F.sum("words")).first()[0] or 0
+        groups = n_words // (group_size * waves) + 1
         partitioning = _partition_prefixes(stretches, depth, max(group_size // _SUBTREES_PER_GROUP, 1), scratch)
 
-        def emit(batches: Batches) -> Batches:
-            return (partitioning.route(_suffixes(batch, depth)) for batch in arrays.slices(batches))
+        def grow(wave: int) -> DataFrame:
+            def emit(batches: Batches) -> Batches:
+                return (partitioning.route(_suffixes(batch, depth), wave, waves) for batch in arrays.slices(batches))
 
-        steps = [lambda leaves: _repeats(leaves, depth), spans.merge_records]
-        groups = n_suffixes // group_size + 1
-        found = through_buckets(stretches, emit, steps, f"doc_id long, {spans.SPANS}", groups, _thin_hot_nodes)
-        return stage(found, "repeated-words")
+            steps = [lambda leaves: _repeats(leaves, depth), spans.merge_records]
+            return scratch.stage(through_buckets(stretches, emit, steps, spans.BY_DOCUMENT, groups, _thin_hot_nodes))
+
+        found = reduce(DataFrame.union, map(grow, range(waves))).select(F.col("doc_id").alias("key"), F.inline("spans"))
+        return stage(spans.merge_table(found, found.count()), "repeated-words")
 
 
 def _remove(batches: Batches) -> Batches:
@@ -192,6 +198,7 @@ def remove_repeated_words(
     docs: DataFrame,
     min_words: int = 13,
     suffixes_per_task: int = 150_000,
+    waves: int = 2,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -199,15 +206,16 @@ def remove_repeated_words(
 
     Words are the runs between ASCII white space, and are compared exactly. Repeats are judged on the input, and a
     repeat within one document stays. The result has one row per document: `doc_id`, the remaining `text`, `n_words`,
-    `n_removed` and the removed `spans` as UTF-8 byte offsets into the input.
+    `n_removed` and the removed `spans` as UTF-8 byte offsets into the input. The subtrees are built in `waves`, one
+    after the other, which divides the shuffle space needed at any one time.
 
     A null text is empty. A text with fewer than `min_words` words stays whole, and a long one is searched to its end.
     Of equal texts, the one with the smallest id stays. Rows without an id are left out, rows that share an id count
     once with their greatest text, and other columns are ignored. An empty table gives an empty result.
     """
-    if min_words < 1 or suffixes_per_task < 1:
-        raise ValueError("min_words and suffixes_per_task must be positive")
+    if min(min_words, suffixes_per_task, waves) < 1:
+        raise ValueError("min_words, suffixes_per_task and waves must be positive")
     corpus = texts(docs, id_column, text_column)
-    marked = corpus.join(_repeated_spans(corpus, min_words, suffixes_per_task), "doc_id", "left")
+    marked = corpus.join(_repeated_spans(corpus, min_words, suffixes_per_task, waves), "doc_id", "left")
     schema = f"doc_id long, text string, n_words long, n_removed long, {spans.SPANS}"
     return marked.withColumn("spans", F.coalesce("spans", F.array())).mapInArrow(_remove, schema)
