@@ -243,7 +243,8 @@ def test_a_retry_with_more_runs_keeps_nothing_of_the_stopped_attempt(spark, tmp_
 
 def test_new_runs_of_a_loaded_quarter_are_refused(spark, tmp_path):
     runs = [(n, at("2024-01-05"), n, -1, at("2024-01-06")) for n in range(3)]
-    feed, facts = small_frame(spark, runs, f"{FEED_SCHEMA}, arrived_at timestamp_ntz"), IncrementalFacts(spark, str(tmp_path))
+    feed = small_frame(spark, runs, f"{FEED_SCHEMA}, arrived_at timestamp_ntz")
+    facts = IncrementalFacts(spark, str(tmp_path))
     for _ in range(2):
         facts.load_by_arrival_quarter(feed.where("run_id < 2"))
     with pytest.raises(ValueError, match="1 new runs"):

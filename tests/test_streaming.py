@@ -74,7 +74,8 @@ def replay_first_of_two(job: StreamJob, runs: DataFrame, tmp_path) -> DataFrame:
 
 
 def test_sensor_selection_counts_a_replayed_batch_once(spark, odd_dir, tmp_path):
-    profile = replay_first_of_two(SensorSelection(spark, str(tmp_path)), read_table(spark, odd_dir, "wide_runs"), tmp_path)
+    job = SensorSelection(spark, str(tmp_path))
+    profile = replay_first_of_two(job, read_table(spark, odd_dir, "wide_runs"), tmp_path)
     expected = run_sql(streams_sql.STREAM_SENSOR_SELECTION, odd_dir)
     assert_same_table(profile.select(expected.column_names).toArrow(), expected)
 
@@ -104,7 +105,8 @@ def test_counters_read_only_the_days_of_a_batch_and_keep_each_time_once(spark, t
 
 
 def test_live_features_quarantine_a_run_that_is_delivered_out_of_order(spark, tmp_path):
-    job, schema = LiveFeatures(spark, str(tmp_path)), "run_id long, tool_id long, arrived_at timestamp_ntz, sensor_01 double"
+    job = LiveFeatures(spark, str(tmp_path))
+    schema = "run_id long, tool_id long, arrived_at timestamp_ntz, sensor_01 double"
     deliver(job, small_frame(spark, [(1, 7, at("2024-01-05"), 4)], schema))
     later = [(2, 7, at("2024-01-04"), 100), (3, 7, at("2024-01-06"), None), (4, 8, at("2024-01-01"), 9)]
     deliver(job, small_frame(spark, later, schema))

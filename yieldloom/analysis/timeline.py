@@ -42,7 +42,7 @@ def production_order(feed: DataFrame) -> DataFrame:
 
 
 def overtaken_runs(feed: DataFrame) -> DataFrame:
-    """The runs that were received after a later run of their tool, with the `latest_time` that had been seen by then."""
+    """The runs that were received after a later run of their tool, with the `latest_time` seen by then."""
     runs = feed.where(has("tool_id", "run_time")).select("run_id", "tool_id", "run_time", "arrived_at")
     time, latest = F.col("run_time"), F.col("latest_time")
     seen = running_maxima(runs, ARRIVAL_ORDER, {"latest_time": time}, ["tool_id"])

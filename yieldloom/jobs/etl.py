@@ -108,8 +108,9 @@ def audit_fills(tables: StarSchema) -> DataFrame:
         F.avg("reading").alias("stored_mean"),
         F.avg(supplied).alias("supplied_mean"),
     )
-    stored = _beside_log(tables, figures.withColumn("sensor_id", slot_name(sensors)))
-    return stored.select("source_column", "sensor_id", "stored_readings", "stored_mean", "logged_nulls", "supplied_mean")
+    return _beside_log(tables, figures.withColumn("sensor_id", slot_name(sensors))).select(
+        "source_column", "sensor_id", "stored_readings", "stored_mean", "logged_nulls", "supplied_mean"
+    )
 
 
 def _beside_log(tables: StarSchema, figures: DataFrame) -> DataFrame:

@@ -76,11 +76,12 @@ def plan_refresh(
 
 
 def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The rows that were `inserted`, `deleted` or `revised` between two states of a fact table, with their new values."""
+    """The rows `inserted`, `deleted` or `revised` between two states of a fact table, with their new values."""
     old, new = before.alias("old"), after.alias("new")
     values = [column for column in after.columns if column not in RUN_ORDER]
     moved = (
-        f"coalesce(abs(new.{name} - old.{name}) > {CHANGE_TOLERANCE}D, NOT new.{name} <=> old.{name})" for name in values
+        f"coalesce(abs(new.{name} - old.{name}) > {CHANGE_TOLERANCE}D, NOT new.{name} <=> old.{name})"
+        for name in values
     )
     change_type = f"""CASE WHEN old.run_time IS NULL THEN 'inserted'
                            WHEN new.run_time IS NULL THEN 'deleted'
@@ -198,7 +199,9 @@ class IncrementalFacts:
         log.info("Batch %d wrote %d of %d periods", batch_id, len(changed), len(after))
         return changed
 
-    def _record_changes(self, batch_id: int, attempt: str, rows: DataFrame, periods: set[str], updates: DataFrame) -> None:
+    def _record_changes(
+        self, batch_id: int, attempt: str, rows: DataFrame, periods: set[str], updates: DataFrame
+    ) -> None:
         """Store the applied updates and what they changed. Only rows that may differ are compared."""
         after = rows.where("changed").drop("changed", "period", FILLED_SLOTS)
         affected = after.select("run_id").union(updates.select("run_id"))
@@ -230,8 +233,10 @@ class IncrementalFacts:
         remaining = self._measure(_as_received(self._stored(vacated)).join(updates, "run_id", "left_anti"))
         return vacated, {period: coverage[period] for period in coverage.keys() - vacated} | remaining
 
-    def _recompute(self, new_runs: DataFrame, inputs: set[str], updates: DataFrame | None, reached: set[str]) -> DataFrame:
-        """Transform the new runs with the stored `inputs`, and stage the `reached` periods with a mark on `changed` rows."""
+    def _recompute(
+        self, new_runs: DataFrame, inputs: set[str], updates: DataFrame | None, reached: set[str]
+    ) -> DataFrame:
+        """Transform the new runs with the stored `inputs`, and stage the `reached` periods, marking `changed` rows."""
         fingerprint = self._fingerprint(sensor_columns(new_runs))
         runs = new_runs.withColumn("stored_as", F.lit(None).cast("long"))
         if inputs:

@@ -32,9 +32,9 @@ def sensor_importance(raw: DataFrame, settings: Settings = DEFAULTS, held_out_sh
     Missing readings take the sensor's mean, and constant or empty sensors have importance 0. `sensor_id` is the
     name that selection by variance gives the sensor, so important sensors without one are those it throws away.
 
-    The ranking comes from a forest of all runs, and a forest ranks sensors even if none of them matters. A second one is
-    therefore grown without `held_out_share` of the runs. `held_out_auc`, the same in every row, says how well it predicts
-    those: near 0.5, the ranking is noise.
+    The ranking comes from a forest of all runs, and a forest ranks sensors even if none of them matters. A second one
+    is therefore grown without `held_out_share` of the runs. `held_out_auc`, the same in every row, says how well it
+    predicts those: near 0.5, the ranking is noise.
     """
     profile = with_sensor_ids(profile_sensors(raw, settings=settings), settings=settings)
     profile = sorted(profile.withColumn("mean", comparable(F.col("mean"))).collect(), key=lambda row: row.column_name)

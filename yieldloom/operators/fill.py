@@ -45,7 +45,8 @@ def missing_cells(gathered: DataFrame, blocks: Blocks, sensors: Sequence[str]) -
         f"{mask}_beside": F.lag(mask, 1, 0).over(blocks.window).bitwiseOR(F.lead(mask, 1, 0).over(blocks.window))
         for mask in masks
     }
-    at_time = {f"{mask}_at_time": F.bit_or(mask).over(Window.partitionBy(BLOCK, *blocks.series, time)) for mask in masks}
+    same_time = Window.partitionBy(BLOCK, *blocks.series, time)
+    at_time = {f"{mask}_at_time": F.bit_or(mask).over(same_time) for mask in masks}
     # A known reading matters if it is next to a missing one, or closes a time at which one is missing.
     matters = [f"{mask} | {mask}_beside | if(_next_time = {time}, 0L, {mask}_at_time)" for mask in masks]
     runs = (

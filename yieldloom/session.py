@@ -2,10 +2,12 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -38,7 +40,9 @@ def own_session(spark: SparkSession) -> SparkSession:
     """A session with the same settings as `spark`, in which they can be changed without affecting it."""
     session = spark.newSession()
     for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
+        # Settings of the whole application cannot be set on a session, and need not be.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
     return session
 
 

@@ -86,7 +86,9 @@ def read_export(
 
 def well_formed(records: DataFrame) -> DataFrame:
     """Rows without those that `read_records` marked as overlong, whose values may be in the wrong columns."""
-    return records.where(F.col(OVERLONG_LINE).isNull()).drop(OVERLONG_LINE) if OVERLONG_LINE in records.columns else records
+    if OVERLONG_LINE not in records.columns:
+        return records
+    return records.where(F.col(OVERLONG_LINE).isNull()).drop(OVERLONG_LINE)
 
 
 def read_records(

@@ -101,7 +101,7 @@ class VersionedTable:
 
     @contextmanager
     def _catalog_name(self) -> Iterator[str]:
-        """A new name for an external table, since only the catalog can describe buckets. Dropping it keeps the files."""
+        """A new name for an external table, as only the catalog describes buckets. Dropping it keeps the files."""
         name = f"yieldloom_{uuid.uuid4().hex}"
         try:
             yield name
