@@ -48,7 +48,8 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
         survivors.append(sorted(row.doc_id for row in docs.select("doc_id").collect()))
     assert survivors == [[1, 2, 3, 4, 5, 6, 10, 11], [1, 4, 5, 6, 10, 11], [1, 4, 5, 6, 10], [1, 4, 5, 10]]
     expected = {1: base, 4: texts[4], 5: texts[5].removeprefix(passage), 10: texts[10]}
-    assert by_id(docs.select("doc_id", "text", "n_chars")) == {key: (key, text, len(text)) for key, text in expected.items()}
+    cleaned = by_id(docs.select("doc_id", "text", "n_chars"))
+    assert cleaned == {key: (key, text, len(text)) for key, text in expected.items()}
 
     tokenizer = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
     encoded = by_id(corpus_pipeline.tokenize(spark, docs, str(tmp_path)))

@@ -70,7 +70,8 @@ def test_shards_of_fixed_capacity_keep_groups_whole(spark, tmp_path):
 
     write_shards(frame(spark, rows), assignment, str(tmp_path / "shards"))
     written = spark.read.parquet(str(tmp_path / "shards")).collect()
-    assert {(row.shard, row.slot): row.text or "" for row in written} == table.set_index(["shard", "slot"]).text.to_dict()
+    expected = table.set_index(["shard", "slot"]).text.to_dict()
+    assert {(row.shard, row.slot): row.text or "" for row in written} == expected
 
 
 def test_a_group_column_decides_what_stays_together(spark):

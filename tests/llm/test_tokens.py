@@ -89,7 +89,8 @@ def test_each_rule_settles_overlapping_and_odd_sections(spark, rule):
 
 
 def test_fields_are_counted_within_their_joined_text(spark):
-    records = small_frame(spark, [(1, "Hello", None, "big world")], "doc_id long, title string, note string, body string")
+    schema = "doc_id long, title string, note string, body string"
+    records = small_frame(spark, [(1, "Hello", None, "big world")], schema)
     joined = join_fields(records, ["title", "note", "body"], " ")
     assert summary(count_tokens(joined, tokenizer_file(BYTE_RANKS), "sections").first()) == (4, 0, 1, [1, 0, 2])
 

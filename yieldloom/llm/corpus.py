@@ -18,8 +18,8 @@ def unique_rows(frame: DataFrame, id_column: str, *precedence: str) -> DataFrame
     rows = frame.where(F.col(id_column).isNotNull())
     if rows.groupBy(F.col(id_column).alias("id")).count().where("count > 1").isEmpty():
         return rows
-    winners = rows.groupBy(F.col(id_column).alias("id")).agg(F.max_by(F.struct("*"), F.struct(*precedence)).alias("row"))
-    return winners.select("row.*")
+    greatest = F.max_by(F.struct("*"), F.struct(*precedence)).alias("row")
+    return rows.groupBy(F.col(id_column).alias("id")).agg(greatest).select("row.*")
 
 
 def texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

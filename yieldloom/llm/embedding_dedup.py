@@ -64,7 +64,9 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _deal_to_cells(distinct: DataFrame, block_size: int, sample_size: int, scratch: Scratch) -> tuple[DataFrame, _Cells]:
+def _deal_to_cells(
+    distinct: DataFrame, block_size: int, sample_size: int, scratch: Scratch
+) -> tuple[DataFrame, _Cells]:
     """Add each vector's `cell`, and measure the cells. The sample shapes the cells, but never the result."""
     count, width = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
     sample = distinct.where(F.pmod(F.xxhash64("vec_id"), F.lit(count)) < 2 * sample_size).limit(sample_size)

@@ -109,7 +109,7 @@ def _prior(batch: pa.RecordBatch, classes: Sequence[str], corpus_votes: np.ndarr
 
 
 def _declaration_likelihood(batch: pa.RecordBatch, by_declared: np.ndarray, smoothing: float) -> np.ndarray:
-    """P(declared | language), from how the other documents of each language are declared. No declaration says nothing."""
+    """P(declared | language), from how the other documents of each language are declared. It is 1 without any."""
     own, declared = _matrix(batch, "vote"), batch["declared_class"].to_numpy()
     n_classes = own.shape[1]
     expected = _DECLARED_RIGHT * (declared[:, None] == np.arange(n_classes)) + (1 - _DECLARED_RIGHT) / n_classes

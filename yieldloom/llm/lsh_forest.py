@@ -27,7 +27,8 @@ def shingle_hashes(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     padded = np.zeros(bounds[-1], np.uint64)
     padded[arrays.ranges(bounds[:-1], lengths)] = words.hashes()
     counts = np.maximum(lengths - size + 1, lengths > 0)
-    return np.repeat(np.arange(len(texts)), counts), arrays.hash_ngrams(padded, size)[arrays.ranges(bounds[:-1], counts)]
+    firsts = arrays.ranges(bounds[:-1], counts)
+    return np.repeat(np.arange(len(texts)), counts), arrays.hash_ngrams(padded, size)[firsts]
 
 
 def distinct_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
