@@ -32,15 +32,16 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in no identifiable language, such as null, empty and letterless texts.
 
-    The text model learns from a bounded sample of the documents' own `lang` labels. Each label also counts as a declared
-    language, and each `source` as a host; either may be null. If nothing is labelled, nothing can be judged, and all stay.
+    The text model learns from a bounded sample of the documents' own `lang` labels. Each label also counts as a
+    declared language, and each `source` as a host; either may be null. If nothing is labelled, nothing can be judged,
+    and all documents stay.
     """
     docs = _documents(docs)
     model = fit_language_model(docs)
     if not model.languages:
         return docs
-    verdicts = identify_languages(docs, model, url_column="source", declared_column="lang")
-    return _without(docs, verdicts.where("NOT accepted"))
+    identified = identify_languages(docs, model, url_column="source", declared_column="lang")
+    return _without(docs, identified.where("NOT accepted"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
