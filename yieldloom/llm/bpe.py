@@ -165,8 +165,10 @@ def _encoded(
                 yield pa.record_batch({"doc_id": batch["doc_id"][part], **columns(ids)})
 
     packed = with_small_batches(corpus).mapInArrow(_compress, "doc_id long, size int, packed binary")
-    # A broadcast join would put both Python steps into one task, and so double the executor's Python workers.
-    return packed.join(rare.hint("merge"), "doc_id", "left").mapInArrow(assemble, f"doc_id long, {schema}")
+    # If rare words are few or none, Spark drops the join's shuffle. Both Python steps would then share a task, and the
+    # executor would keep twice as many Python workers from there on.
+    joined = packed.repartition("doc_id").join(rare, "doc_id", "left")
+    return joined.mapInArrow(assemble, f"doc_id long, {schema}")
 
 
 def encode(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
