@@ -12,10 +12,12 @@ import numpy as np
 
 from yieldloom.llm import arrays
 
-# Distances derived from dot products are this uncertain at worst. Bounds are widened by it, so they never decide wrongly.
+# Distances derived from dot products are this uncertain at worst. Every bound is widened by it.
 SLACK = 1e-6
-_ROWS_PER_PRODUCT = 256
+_ROWS_PER_PRODUCT = 512
 _FINEST_SCALE = 1 / 64
+# No radius exceeds four, so the terms of a product in `_touching` add up to less than this in size.
+_LARGEST_TERMS = 20
 
 
 class Level(NamedTuple):
@@ -110,10 +112,15 @@ class _Side:
 
 
 def _touching(ours: np.ndarray, our_radii: np.ndarray, theirs: np.ndarray, their_radii: np.ndarray) -> np.ndarray:
-    """Which balls around unit vectors touch. `|a - b| <= r + s` is squared and written as one matrix product."""
-    left = np.column_stack([ours, our_radii, (our_radii**2 - 1) / 2, np.ones(len(ours))])
-    right = np.column_stack([theirs, their_radii, np.ones(len(theirs)), (their_radii**2 - 1) / 2])
-    return left @ right.T >= 0
+    """Which balls around unit vectors may touch. `|a - b| <= r + s` is squared and written as one matrix product.
+
+    That is the bulk of all work, so it is done in single precision, and allows for the worst error of that.
+    """
+    left = np.column_stack([ours, our_radii, (our_radii**2 - 1) / 2, np.ones(len(ours))]).astype(np.float32)
+    right = np.empty((len(theirs), left.shape[1]), np.float32)
+    right[:, :-3], right[:, -3], right[:, -2], right[:, -1] = theirs, their_radii, 1, (their_radii**2 - 1) / 2
+    error = _LARGEST_TERMS * (left.shape[1] + 2) * np.finfo(np.float32).eps
+    return left @ right.T >= -error
 
 
 def close_pairs(left: CoverTree, right: CoverTree, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -127,7 +134,8 @@ def close_pairs(left: CoverTree, right: CoverTree, threshold: float) -> Iterator
     def descend(depth: int, rows: np.ndarray, columns: np.ndarray, undecided: np.ndarray):
         (a, a_radii), (b, b_radii) = ours.balls(depth, rows), theirs.balls(depth, columns)
         undecided &= _touching(a, a_radii + limit + SLACK, b, b_radii)
-        small = undecided & (a_radii < limit + SLACK)[:, None] & (b_radii < limit + SLACK)
+        small = undecided & (b_radii < limit + SLACK)
+        small[a_radii >= limit + SLACK] = False
         i, j = np.flatnonzero(small.any(axis=1)), np.flatnonzero(small.any(axis=0))
         if depth == len(left.levels) - 1:
             products = ours.vectors[rows[i]] @ theirs.vectors[columns[j]].T
@@ -147,10 +155,12 @@ def close_pairs(left: CoverTree, right: CoverTree, threshold: float) -> Iterator
         child_rows, parents = ours.children(depth, rows[open_rows])
         for first in range(0, len(child_rows), _ROWS_PER_PRODUCT):
             part = slice(first, first + _ROWS_PER_PRODUCT)
-            inherited = undecided[open_rows[parents[part]]]
+            distinct, repeats = np.unique(parents[part], return_inverse=True)
+            inherited = undecided[open_rows[distinct]]
             open_columns = np.flatnonzero(inherited.any(axis=0))
             child_columns, sources = theirs.children(depth, columns[open_columns])
-            yield from descend(depth + 1, child_rows[part], child_columns, inherited.take(open_columns[sources], 1))
+            inherited = inherited.take(open_columns[sources], axis=1)[repeats]
+            yield from descend(depth + 1, child_rows[part], child_columns, inherited)
 
     root = np.zeros(1, np.int64)
     return descend(0, root, root, np.ones((1, 1), bool))
