@@ -4,10 +4,13 @@ Spark sums up the groups and counts how many there are of each size. The packing
 many groups of each size each shard takes. Spark then numbers the groups of each size and joins them to their shards.
 """
 
+from collections import Counter
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldloom.llm.bin_packing import best_fit_decreasing, smallest_capacity
+from yieldloom.llm.bin_packing import Placement, best_fit_decreasing, smallest_capacity
 from yieldloom.llm.corpus import unique_rows
 from yieldloom.llm.numbering import number_rows
 from yieldloom.llm.staging import Scratch
@@ -24,6 +27,22 @@ def _size_class(size: Column) -> Column:
     return F.call_function("shiftleft", F.call_function("shiftright", size - 1, spare_bits) + 1, spare_bits)
 
 
+def _join_placements(groups: DataFrame, placements: Sequence[Placement]) -> DataFrame:
+    """Each `group` with its `shard`, by the placement that holds its number.
+
+    The numbers of a size are cut into as many pieces as it has placements, so that a group meets only about two.
+    """
+    spark, per_size = groups.sparkSession, Counter(placement.size for placement in placements)
+    widths = {size: -(-after // per_size[size]) for size, _, after, _ in placements}
+    plan = small_frame(spark, placements, "size_class long, first long, after long, shard int")
+    cuts = small_frame(spark, widths.items(), "size_class long, width long")
+    pieces = F.explode(F.expr("sequence(first div width, (after - 1) div width)"))
+    plan = plan.join(F.broadcast(cuts), "size_class").withColumn("piece", pieces).drop("width")
+    located = groups.join(F.broadcast(cuts), "size_class").withColumn("piece", F.expr("number div width"))
+    matched = join_lookup(located, plan, ["size_class", "piece"]).where("first <= number AND number < after")
+    return matched.select("group", "shard")
+
+
 def assign_shards(
     docs: DataFrame,
     capacity: int | None = None,
@@ -66,9 +85,9 @@ def assign_shards(
         groups = number_rows(groups, ["size_class"], ["group"], "number")
         counts = dict(groups.groupBy("size_class").count().collect())
         placements = best_fit_decreasing(counts, capacity or smallest_capacity(counts, n_shards))
-        plan = small_frame(docs.sparkSession, placements, "size_class long, first long, after long, shard int")
-        placed = join_lookup(groups, plan, ["size_class"]).where("first <= number AND number < after")
-        sharded = join_lookup(members, scratch.stage(placed.select("group", "shard")), ["group"])
+        placed = _join_placements(groups, placements)
+        # Stored on its own, the join leaves adaptive execution free to split the partition of a very large group.
+        sharded = scratch.stage(members.join(placed, "group"))
         return number_rows(sharded, ["shard"], ["group", "doc_id"], "slot").drop("group")
 
 
