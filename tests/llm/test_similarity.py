@@ -9,6 +9,7 @@ from tests.llm import brute_force
 from tests.llm.samples import awkward_rows, by_id, documents, edited, frame, prose, sample_documents
 from tests.support import data_dir, read_pandas
 from yieldloom.llm import cover_tree, queries
+from yieldloom.llm import jaccard_join as jaccard_module
 from yieldloom.llm.embedding_dedup import link_embeddings
 from yieldloom.llm.jaccard_join import jaccard_join
 from yieldloom.llm.lsh_forest import Forest
@@ -31,6 +32,22 @@ def test_jaccard_links_match_brute_force(spark, threshold, block_documents):
     assert_classes(result, documents(rows), threshold)
 
 
+def test_a_large_group_of_close_copies_is_counted_and_not_compared(spark, monkeypatch):
+    compared, verify = spark.sparkContext.accumulator(0), jaccard_module._verify
+
+    def counting_verify(tile, *parameters):
+        compared.add(len(tile))
+        return verify(tile, *parameters)
+
+    monkeypatch.setattr(jaccard_module, "_verify", counting_verify)
+    base = prose(1, 400)
+    rows = [(seed, edited(base, seed, 9 if seed < 4 else 1)) for seed in range(200)]
+    rows.append((200, rows[9][1]))
+    assert_classes(jaccard_join(frame(spark, rows), block_documents=10), documents(rows), 0.8)
+    # All pairs of its twenty blocks would put each document into twenty tasks.
+    assert compared.value < 4 * len(rows)
+
+
 def test_the_near_duplicate_query_matches_brute_force(spark):
     assert_classes(queries.near_duplicate_classes(spark, data_dir("sf0.001")), sample_documents(), 0.8)
 
@@ -47,7 +64,8 @@ def test_the_prefix_shortens_with_the_threshold_the_recall_and_missed_probes():
 
 def cosine_classes(vectors: dict[int, list], threshold: float) -> dict[int, tuple]:
     arrays = {key: np.array(vector or [], float) for key, vector in vectors.items()}
-    usable = {key: np.pad(row, (0, 64 - len(row))) for key, row in arrays.items() if np.isfinite(row).all() and row.any()}
+    padded = {key: np.pad(row, (0, 64 - len(row))) for key, row in arrays.items()}
+    usable = {key: row for key, row in padded.items() if np.isfinite(row).all() and row.any()}
     norms = {key: np.linalg.norm(row) for key, row in usable.items()}
     pairs = [(a, b) for a, b in combinations(usable, 2) if usable[a] @ usable[b] / (norms[a] * norms[b]) >= threshold]
     return {key: (key, links, root, key == root) for key, (root, links) in brute_force.classes(vectors, pairs).items()}
@@ -62,7 +80,8 @@ def test_embedding_links_match_brute_force(spark, width, block_size):
     odd = [None, [], [0.0] * width, [np.nan, 1.0], [np.inf, 1.0], [None, 1.0], [1.0], [19.0, 6.0, 1.0, 1.0, 1.0]]
     listed = [*clustered.tolist(), *tight.tolist(), *[centres[1].tolist()] * 5, (2 * centres[1]).tolist(), *odd, *odd]
     vectors = dict(zip(chance.permutation(len(listed)).tolist(), listed, strict=True))
-    table = small_frame(spark, [*vectors.items(), (0, vectors[0]), (None, [1.0])], "vec_id long, embedding array<double>")
+    rows = [*vectors.items(), (0, vectors[0]), (None, [1.0])]
+    table = small_frame(spark, rows, "vec_id long, embedding array<double>")
     result = link_embeddings(table.selectExpr("*", "1 AS vector", "2 AS cell"), 0.95, block_size, sample_size=50)
     assert by_id(result) == cosine_classes(vectors, 0.95)
 

@@ -3,65 +3,128 @@
 Equal texts take part once. Pairs never become rows: the documents of overlapping trie nodes meet in a neighbourhood,
 and a task verifies the candidates among them and returns one count and one link per document. A large neighbourhood is
 cut into blocks, and a task gets two of them.
+
+Jaccard distance is a metric, so documents within half the allowed distance of one pivot are all linked. In a large
+neighbourhood such a clique is counted, not compared, which keeps a huge group of close copies linear.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldloom.llm import arrays
+from yieldloom.llm.arrays import Batches
 from yieldloom.llm.components import link_classes, local_roots
 from yieldloom.llm.corpus import texts
 from yieldloom.llm.lsh_forest import Forest, distinct_pairs, shingle_hashes
 from yieldloom.llm.staging import Scratch
+from yieldloom.operators.joins import join_lookup
 
 BLOCK_DOCUMENTS = 1024
 _BLOCK_BYTES = 2 << 20
 # A shingle that more pairs than this share is counted by a matrix product, not pair by pair.
 _DENSE_PAIRS = 64
 _SHINGLES_PER_PRODUCT = 4096
+_ROUNDING = 1e-12
 
 
 def _neighbourhoods(matches: DataFrame, scratch: Scratch) -> DataFrame:
-    """Per document that shares a trie node, its `nodes`: their `tree`, their `leader` and their `hub`.
+    """Per document that shares a trie node, its `nodes`: their `tree`, `leader`, `hub` and `size`.
 
     A node's leader is its smallest document. Its hub is the smallest leader of that document's own nodes, and names the
     neighbourhood. The many nodes of one group of copies thus have one hub, and the texts travel once.
     """
     nodes = matches.groupBy("tree", "prefix").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
     members = matches.join(scratch.stage(nodes.where("size > 1")), ["tree", "prefix"])
-    members = scratch.stage(members.select("doc_id", "tree", "leader"))
+    members = scratch.stage(members.drop("prefix"))
     hubs = scratch.stage(members.groupBy("doc_id").agg(F.min("leader").alias("hub")).toDF("leader", "hub"))
-    listed = F.collect_list(F.struct("tree", "leader", "hub")).alias("nodes")
+    listed = F.collect_list(F.struct("tree", "leader", "hub", "size")).alias("nodes")
     return members.join(hubs, "leader").groupBy("doc_id").agg(listed)
 
 
-def _block_pairs(members: DataFrame, block_documents: int, scratch: Scratch) -> DataFrame:
-    """Per document, the `tiles` that it takes part in: a `hub`, its own `block` there, and a `low` and `high` block."""
-    placed = members.withColumn("hub", F.explode(F.array_distinct("nodes.hub")))
-    load = F.greatest(F.count("*") / block_documents, F.sum(F.least("n_bytes", F.lit(_BLOCK_BYTES))) / _BLOCK_BYTES)
-    sizes = scratch.stage(placed.groupBy("hub").agg(F.ceil(load).alias("blocks")))
-    placed = placed.join(sizes, "hub").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+def _blocks_for(counted: Column, block_documents: int) -> Column:
+    """Aggregate: the blocks that the `counted` documents need."""
+    n_bytes = F.zeroifnull(F.sum(F.when(counted, F.least("n_bytes", F.lit(_BLOCK_BYTES)))))
+    return F.ceil(F.greatest(F.count_if(counted) / block_documents, n_bytes / _BLOCK_BYTES))
+
+
+def _by_hub(members: DataFrame) -> DataFrame:
+    return members.withColumn("hub", F.explode(F.array_distinct("nodes.hub")))
+
+
+def _pivots(members: DataFrame, block_documents: int) -> DataFrame:
+    """For each `hub` of more than one block, its most typical document as `pivot`: the one in the fullest nodes."""
+    typicality = F.aggregate("nodes.size", F.lit(0).cast("long"), lambda total, size: total + size)
+    pivot = F.max_by("doc_id", F.struct("typicality", "doc_id")).alias("pivot")
+    placed = _by_hub(members.withColumn("typicality", typicality))
+    hubs = placed.groupBy("hub").agg(pivot, _blocks_for(F.lit(True), block_documents).alias("blocks"))
+    return hubs.where("blocks > 1").drop("blocks")
+
+
+def _similarities(left: pa.Array, right: pa.Array, shingle_words: int) -> np.ndarray:
+    """The Jaccard similarity of each left text to the right one beside it."""
+    rows, hashes = shingle_hashes(pa.concat_arrays([left, right]), shingle_words)
+    rows, shingles = distinct_pairs(rows, arrays.codes(hashes))
+    unions = np.bincount(distinct_pairs(rows % len(left), shingles)[0])
+    return np.bincount(rows % len(left)) / unions - 1
+
+
+def _cliques(members: DataFrame, pivots: DataFrame, forest: Forest, threshold: float, scratch: Scratch) -> DataFrame:
+    """Rows (`doc_id`, `copies`, `clique`) for the documents that are within half the allowed distance of a pivot."""
 
-    def tile(other):
+    def keep_close(batches: Batches) -> Batches:
+        for batch in batches:
+            similarities = _similarities(batch["text"], batch["centre"], forest.shingle_words)
+            yield batch.select(["doc_id", "copies", "clique"]).filter(similarities > (1 + threshold) / 2 + _ROUNDING)
+
+    chosen = _by_hub(members).join(pivots, "hub").groupBy("doc_id").agg(F.min("pivot").alias("clique"))
+    centres = members.join(pivots, F.col("doc_id") == F.col("pivot"), "left_semi")
+    centres = scratch.stage(centres.selectExpr("doc_id AS clique", "text AS centre"))
+    paired = join_lookup(members.select("doc_id", "copies", "text").join(chosen, "doc_id"), centres, ["clique"])
+    return scratch.stage(paired.mapInArrow(keep_close, "doc_id long, copies long, clique long"))
+
+
+def _clique_links(cliques: DataFrame, scratch: Scratch) -> DataFrame:
+    totals = scratch.stage(cliques.groupBy("clique").agg(F.min("doc_id").alias("root"), F.sum("copies").alias("total")))
+    return join_lookup(cliques, totals, ["clique"]).selectExpr("doc_id", "root", "total - copies AS links")
+
+
+def _block_pairs(members: DataFrame, pivots: DataFrame, block_documents: int, scratch: Scratch) -> DataFrame:
+    """Per document, the `tiles` that it takes part in: a `hub`, its own `block` there, and a `low` and `high` block.
+
+    The clique of the hub's pivot has the last blocks to itself, and these never meet each other.
+    """
+    placed, inner = _by_hub(members).join(pivots, "hub", "left"), F.col("is_inner")
+    placed = scratch.stage(placed.selectExpr("doc_id", "n_bytes", "hub", "coalesce(clique = pivot, false) AS is_inner"))
+    counts = _blocks_for(~inner, block_documents).alias("n_outer"), _blocks_for(inner, block_documents).alias("n_inner")
+    placed = placed.join(scratch.stage(placed.groupBy("hub").agg(*counts)), "hub").selectExpr(
+        "doc_id",
+        "hub",
+        "if(is_inner, n_outer + pmod(xxhash64(doc_id), n_inner), pmod(xxhash64(doc_id), n_outer)) AS block",
+        "if(is_inner, n_outer, n_outer + n_inner) AS partners",
+    )
+
+    def tile(other: Column) -> Column:
         return F.struct("hub", "block", F.least("block", other).alias("low"), F.greatest("block", other).alias("high"))
 
-    tiles = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), tile)
-    return placed.groupBy("doc_id").agg(F.flatten(F.collect_list(tiles)).alias("tiles"))
+    tiles = F.transform(F.sequence(F.lit(0), F.col("partners") - 1), tile)
+    return placed.where("partners > 0").groupBy("doc_id").agg(F.flatten(F.collect_list(tiles)).alias("tiles"))
 
 
 def _candidates(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Which pairs share a trie node and are this neighbourhood's to verify. The first tree that they share decides."""
+    """Which pairs share a trie node but no clique, and are verified here. The first tree that they share decides."""
     doc_ids, nodes = tile["doc_id"].to_numpy(), tile["nodes"].combine_chunks()
     rows = arrays.list_rows(nodes)
-    trees, leaders, hubs = (field.to_numpy() for field in nodes.flatten().flatten())
+    trees, leaders, hubs, _ = (field.to_numpy() for field in nodes.flatten().flatten())
     leader, here = np.tile(doc_ids, (trees.max() + 1, 1)), np.zeros((trees.max() + 1, len(tile)), bool)
     leader[trees, rows], here[trees, rows] = leaders, hubs == tile["hub"][0].as_py()
     chosen = np.zeros((len(left), len(right)), bool)
     for ours, theirs, owned in zip(leader[::-1, left, None], leader[::-1, right], here[::-1, left, None], strict=True):
         np.copyto(chosen, owned, where=ours == theirs)
-    return chosen & (left[:, None] < right)
+    cliques, apart = tile["clique"].fill_null(0).to_numpy(), tile["clique"].is_null().to_numpy()
+    unsettled = (cliques[left, None] != cliques[right]) | apart[left, None] | apart[right]
+    return chosen & unsettled & (left[:, None] < right)
 
 
 def _overlaps(shingles: np.ndarray, rows: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -111,6 +174,18 @@ def _verify(tile: pa.Table, shingle_words: int, threshold: float) -> pa.Table:
     return linked.filter(links > 0)
 
 
+def _links(members: DataFrame, forest: Forest, threshold: float, block_documents: int, scratch: Scratch) -> DataFrame:
+    """Rows (`doc_id`, `root`, `links`) that count every link between the members once for each of its ends."""
+    pivots = scratch.stage(_pivots(members, block_documents))
+    cliques = _cliques(members, pivots, forest, threshold, scratch)
+    members = members.join(cliques.drop("copies"), "doc_id", "left")
+    tiled = members.join(_block_pairs(members, pivots, block_documents, scratch), "doc_id")
+    tiles = tiled.select("doc_id", "copies", "clique", "nodes", "text", F.inline("tiles")).groupBy("hub", "low", "high")
+    schema = "doc_id long, root long, links long"
+    verified = scratch.stage(tiles.applyInArrow(lambda tile: _verify(tile, forest.shingle_words, threshold), schema))
+    return verified.union(_clique_links(cliques, scratch))
+
+
 def jaccard_join(
     docs: DataFrame,
     threshold: float = 0.8,
@@ -143,11 +218,7 @@ def jaccard_join(
         matches = scratch.stage(forest.matches(forest.tries(signed.join(originals, "doc_id", "left_semi")), length))
 
         members = _neighbourhoods(matches, scratch).join(originals.select("doc_id", "n_bytes", "copies"), "doc_id")
-        members = scratch.stage(members)
-        tiled = members.join(_block_pairs(members, block_documents, scratch), "doc_id").join(corpus, "doc_id")
-        tiles = tiled.select("doc_id", "copies", "nodes", "text", F.inline("tiles")).groupBy("hub", "low", "high")
-        schema = "doc_id long, root long, links long"
-        links = scratch.stage(tiles.applyInArrow(lambda tile: _verify(tile, forest.shingle_words, threshold), schema))
+        links = _links(scratch.stage(members.join(corpus, "doc_id")), forest, threshold, block_documents, scratch)
         weighted = originals.select("doc_id", "digest", "copies")
         classes = link_classes(signed.select("doc_id", "digest"), weighted, links, scratch)
     return classes.withColumnRenamed("id", "doc_id")
