@@ -18,7 +18,8 @@ PAGES = "doc_id long, text string, url string, tag string"
 @pytest.fixture(scope="module")
 def twin_model(spark) -> LanguageModel:
     """Two languages that are equally likely to say "taxi"."""
-    return fit_language_model(small_frame(spark, [("und der taxi", "de"), ("how why taxi", "EN-gb")], "text string, lang string"))
+    labelled = [("und der taxi", "de"), ("how why taxi", "EN-gb")]
+    return fit_language_model(small_frame(spark, labelled, "text string, lang string"))
 
 
 def test_held_out_documents_are_identified_from_their_text_alone(spark):
@@ -84,6 +85,10 @@ def test_markup_and_addresses_are_read(spark):
     ]
 
 
-def test_the_page_query_finds_the_languages_that_the_paths_name(spark):
-    table = to_pandas(queries.page_languages(spark, data_dir("sf0.01"))).merge(read_pandas(data_dir("sf0.01"), "pages"))
-    assert len(table) == 250 and (table.language == table.url.str.split("/").str[3]).mean() > 0.97
+def test_the_query_finds_the_languages_that_the_paths_and_labels_name(spark):
+    folder = data_dir("sf0.01")
+    result = to_pandas(queries.corpus_languages(spark, folder))
+    pages, docs = result.merge(read_pandas(folder, "pages")), result.merge(read_pandas(folder, "documents"))
+    assert (len(result), len(pages), len(docs)) == (1250, 250, 1000)
+    assert (pages.language == pages.url.str.split("/").str[3]).mean() > 0.97
+    assert (docs.language == docs.lang).mean() > 0.98

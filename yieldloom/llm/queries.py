@@ -63,13 +63,19 @@ def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_embeddings(read_table(spark, data_dir, "embeddings"), threshold=0.95)
 
 
-def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every web page from its text, markup and address. The text model learns from the documents."""
-    model = fit_language_model(read_table(spark, data_dir, "documents"))
+def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page from its text, markup and address, and of every document from its text and source.
+
+    A row has either a `page_id` or a `doc_id`. The text model learns from a bounded sample of the documents' labels.
+    """
+    docs = read_table(spark, data_dir, "documents")
     pages = read_table(spark, data_dir, "pages").select(
         "page_id", "url", visible_text("html").alias("text"), declared_language("html").alias("declared")
     )
-    return identify_languages(pages, model, id_column="page_id", url_column="url", declared_column="declared")
+    model = fit_language_model(docs)
+    of_pages = identify_languages(pages, model, id_column="page_id", url_column="url", declared_column="declared")
+    both = identify_languages(docs, model, url_column="source").unionByName(of_pages, allowMissingColumns=True)
+    return both.select("doc_id", *of_pages.columns)
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
