@@ -10,7 +10,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldloom.llm.arrays import Batches, buffered, mix, run_starts
@@ -48,18 +48,13 @@ def _unpack(rows: pa.Table) -> pa.RecordBatch:
     return pa.concat_batches([stream.read_next_batch() for stream in streams])
 
 
-def _by_bucket(packed: DataFrame, buckets: int) -> GroupedData:
-    """Give every bucket a task of its own. Hashing would leave some tasks several buckets and others none."""
-    return packed.repartitionById(buckets, F.col("bucket")).groupBy("bucket")
-
-
 def _forward(packed: DataFrame, step: Step, buckets: int, stride: int) -> DataFrame:
     def repack(rows: pa.Table) -> pa.Table:
         # Rows arrive in any order, and a task that is run again has to send every record where it went before.
         records = _unpack(rows.sort_by("records"))
         return pa.table(_pack(step(records), buckets, stride, rows["bucket"][0].as_py()))
 
-    return _by_bucket(packed, buckets).applyInArrow(repack, _PACKED)
+    return packed.groupBy("bucket").applyInArrow(repack, _PACKED)
 
 
 def _unchanged(records: pa.RecordBatch) -> pa.RecordBatch:
@@ -98,10 +93,11 @@ def through_buckets(
             packed = _forward(packed, on_the_way, buckets, stride)
         return packed
 
-    packed = deliver(frame.mapInArrow(send, _PACKED), combine)
+    # The first step has the most records, so each of its buckets gets a task. Hashing would give some tasks several.
+    packed = deliver(frame.mapInArrow(send, _PACKED), combine).repartitionById(buckets, F.col("bucket"))
     for step in steps[:-1]:
         packed = deliver(_forward(packed, step, buckets, strides[0]), _unchanged)
-    return _by_bucket(packed, buckets).applyInArrow(lambda rows: pa.table(steps[-1](_unpack(rows))), schema)
+    return packed.groupBy("bucket").applyInArrow(lambda rows: pa.table(steps[-1](_unpack(rows))), schema)
 
 
 def salted(records: pa.RecordBatch, chosen: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:

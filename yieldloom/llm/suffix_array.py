@@ -31,6 +31,8 @@ FRAGMENTS_PER_BLOCK = 4096
 _BUCKET_BYTES = 24 << 20
 _HOT_VARIANTS = 64
 _RANK_BITS_PER_TASK = 36
+_RANKED = np.dtype([("place", "<i4"), ("rank", "<i8")])
+_RANKED_BUFFER_BYTES = 8 << 20
 
 
 def doubling_plan(min_bytes: int) -> tuple[int, list[int]]:
@@ -133,7 +135,8 @@ class _Block:
     def rank_pairs(self, ranked: pa.Table, offsets: Sequence[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Suffixes with their ranks and those `offsets[0]` bytes on. If either has dropped out, the pair is unique."""
         ranks = np.full(self.bounds[-1], -1)
-        ranks[pc.list_flatten(ranked["places"]).to_numpy()] = pc.list_flatten(ranked["ranks"]).to_numpy()
+        received = np.frombuffer(b"".join(ranked["ranks"].to_pylist()), _RANKED)
+        ranks[received["place"]] = received["rank"]
         places = self.places(offsets[1:])
         places = places[(ranks[places] >= 0) & (ranks[places + offsets[0]] >= 0)]
         return places, ranks[places], ranks[places + offsets[0]]
@@ -205,17 +208,19 @@ def _rerank(batches: Batches) -> Batches:
 
 
 def _back_to_blocks(batches: Batches) -> Batches:
-    for ranked in arrays.buffered(_rerank(batches), 8 << 20):
-        ranked = ranked.take(np.argsort(ranked["block"].to_numpy(), kind="stable"))
-        firsts = arrays.run_starts(ranked["block"].to_numpy())
-        places, ranks = (arrays.lists(np.append(firsts, len(ranked)), ranked[name]) for name in ("place", "rank"))
-        yield pa.record_batch({"block": ranked["block"].take(firsts), "places": places, "ranks": ranks})
+    """The new ranks as a few packed rows per block."""
+    for ranked in arrays.buffered(_rerank(batches), _RANKED_BUFFER_BYTES):
+        order = np.argsort(ranked["block"].to_numpy(), kind="stable")
+        blocks, places, ranks = (column.to_numpy()[order] for column in ranked.columns)
+        firsts, records = arrays.run_starts(blocks), np.rec.fromarrays([places, ranks], _RANKED)
+        packed = arrays.binary_array(records.view(np.uint8), np.append(firsts, len(records)) * _RANKED.itemsize)
+        yield pa.record_batch({"block": blocks[firsts], "ranks": packed})
 
 
 def _sort_and_rank(rows: DataFrame, *key: str) -> DataFrame:
     """Rank suffixes by the key. Only equality of ranks matters, so each partition has a range of ranks to itself."""
     ordered = rows.repartition(*key).sortWithinPartitions(*key)
-    return ordered.mapInArrow(_back_to_blocks, "block long, places array<int>, ranks array<long>")
+    return ordered.mapInArrow(_back_to_blocks, "block long, ranks binary")
 
 
 def _later_windows(blocks: DataFrame, min_bytes: int, scratch: Scratch) -> DataFrame:
