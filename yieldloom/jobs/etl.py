@@ -83,8 +83,10 @@ def load_delivery(
 ) -> LoadSummary:
     """Replace the store's tables with a load of dirty CSV lines. Unreadable lines go to the quarantine."""
     delivery = parse_delivery(lines, export)
-    _require_timed_runs(delivery.runs, delivery.quarantine)
-    return _load(extract_delivery(delivery, settings), store, settings, delivery.quarantine)
+    rejected = stage(delivery.quarantine, "rejected-lines")
+    # Without runs no sensor qualifies either, and that error would hide the cause.
+    _count_quarantined(rejected, delivery.runs)
+    return _load(extract_delivery(delivery, settings), store, settings, rejected)
 
 
 def audit_sensors(tables: StarSchema) -> DataFrame:
@@ -128,9 +130,12 @@ def _require_sensors(selection: Selection, settings: Settings) -> None:
         )
 
 
-def _require_timed_runs(timed: DataFrame, quarantine: DataFrame) -> None:
-    if timed.isEmpty() and not quarantine.isEmpty():
+def _count_quarantined(quarantine: DataFrame, timed: DataFrame) -> int:
+    """The number of rows set aside. It is an error if they are all there is."""
+    quarantined = quarantine.count()
+    if quarantined and timed.isEmpty():
         raise UnreadableTimesError("no run has a readable time, so nothing was loaded; declare the time pattern")
+    return quarantined
 
 
 def _set_aside(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -150,10 +155,10 @@ def _load(extracted: Extract, store: Store, settings: Settings, rejected: DataFr
     extracted = replace(extracted, runs=well_formed(staged))
     timed, unusable = _set_aside(staged)
     quarantine = unusable if rejected is None else rejected
-    _, (passes, failures), findings, fact = run_concurrently(
+    quarantined, (passes, failures), findings, fact = run_concurrently(
         store.spark,
         [
-            lambda: _require_timed_runs(timed, quarantine),
+            lambda: _count_quarantined(quarantine, timed),
             extracted.report,
             lambda: checkpoint(quality_log(extracted.runs, extracted.selection.sensor_ids, settings=settings)),
             lambda: fill_and_derive(timed, settings=settings),
@@ -161,7 +166,7 @@ def _load(extracted: Extract, store: Store, settings: Settings, rejected: DataFr
     )
     store.load(StarSchema(fact, extracted.selection.dimension(store.spark), findings), quarantine)
 
-    counts, quarantined = {}, store.quarantined().count()
+    counts = {}
     # The log has at most two rows per sensor and two more.
     for finding in sorted(findings.collect()):
         log.info("[%s] %s: %d, %s", finding.severity, finding.check_name, finding.finding_count, finding.action_text)

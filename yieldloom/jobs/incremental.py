@@ -188,7 +188,11 @@ class IncrementalFacts:
                 lambda: self._coverage.write(batch_id, coverage, attempt=attempt),
             ],
         )
-        differing = {row.period for row in revised.where("changed").select("period").distinct().collect()}
+        # A period with new runs is sure to change. Only if there are others, or a change feed, are the rows read twice.
+        differing = reached
+        if updates is not None or reached != added.keys():
+            revised = stage(revised, "revised", partition_by="period")
+            differing = {row.period for row in revised.where("changed").select("period").distinct().collect()}
         changed = sorted(differing | vacated & after.keys())
         rewritten = revised.where(F.col("period").isin(changed))
         if updates is not None:
@@ -236,7 +240,7 @@ class IncrementalFacts:
     def _recompute(
         self, new_runs: DataFrame, inputs: set[str], updates: DataFrame | None, reached: set[str]
     ) -> DataFrame:
-        """Transform the new runs with the stored `inputs`, and stage the `reached` periods, marking `changed` rows."""
+        """Transform the new runs with the stored `inputs`, and keep the `reached` periods, marking `changed` rows."""
         fingerprint = self._fingerprint(sensor_columns(new_runs))
         runs = new_runs.withColumn("stored_as", F.lit(None).cast("long"))
         if inputs:
@@ -244,8 +248,7 @@ class IncrementalFacts:
             runs = runs.union(stored if updates is None else stage(stored.join(updates, "run_id", "left_anti"), "kept"))
         facts = fill_and_derive(runs, settings=replace(self._settings, record_fills=True))
         marks = {"changed": ~fingerprint.eqNullSafe(F.col("stored_as")), "period": self._period}
-        revised = facts.withColumns(marks).drop("stored_as").where(F.col("period").isin(sorted(reached)))
-        return stage(revised, "revised", partition_by="period")
+        return facts.withColumns(marks).drop("stored_as").where(F.col("period").isin(sorted(reached)))
 
     def _fingerprint(self, sensors: Sequence[str]) -> Column:
         """A 64-bit hash of everything that the transform computes for a row."""
