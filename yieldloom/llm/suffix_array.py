@@ -70,11 +70,11 @@ def _originals(fragments: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     order = order[original[order]]
     original[order] = arrays.is_first(arrays.codes(fragments["text"].take(order)))
     anchors = arrays.codes(fragments["key"])
-    return original, np.bincount(anchors, original)[anchors]
+    return original, np.bincount(anchors, original).astype(np.int32)[anchors]
 
 
-def _only(texts: pa.Array, kept: np.ndarray) -> pa.Array:
-    return texts.take(pa.array(np.arange(len(kept)), mask=~kept))
+def _only(values: pa.Array, kept: np.ndarray) -> pa.Array:
+    return values.take(pa.array(np.arange(len(kept)), mask=~kept))
 
 
 def _thin(fragments: pa.RecordBatch) -> pa.RecordBatch:
@@ -91,14 +91,18 @@ def _thin(fragments: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _copies_and_contested(fragments: pa.RecordBatch) -> pa.RecordBatch:
-    """The copies without text, and the contested fragments. These are sorted by anchor, so that many keys combine."""
+    """The copies without text, and the contested fragments. These are sorted by anchor, so that many keys combine.
+
+    A contested fragment has its `anchor`, and how many `variants` share that, or 0 if some went to other buckets.
+    """
     original, variants = _originals(fragments)
     anchors = fragments["key"].to_numpy()
     elsewhere = np.isin(anchors, anchors[arrays.flags(fragments["contested"])])
     contested = np.flatnonzero(original & ((variants > 1) | elsewhere))
     chosen = np.append(contested[np.argsort(anchors[contested])], np.flatnonzero(~original))
-    places = fragments.select(["doc_id", "start", "end"])
-    return places.append_column("text", _only(fragments["text"], original)).take(chosen)
+    details = {"text": fragments["text"], "anchor": fragments["key"], "variants": pa.array(variants * ~elsewhere)}
+    places = {name: fragments[name] for name in ("doc_id", "start", "end")}
+    return pa.record_batch(places | {name: _only(column, original) for name, column in details.items()}).take(chosen)
 
 
 def _fragments(corpus: DataFrame, windows: ByteWindows, scratch: Scratch) -> DataFrame:
@@ -110,9 +114,9 @@ def _fragments(corpus: DataFrame, windows: ByteWindows, scratch: Scratch) -> Dat
 
     stretches = shared_stretches(corpus, windows, scratch)
     buckets = int(total_bytes(stretches) / windows.spacing * windows.size / _BUCKET_BYTES) + 1
-    schema = "doc_id long, start int, end int, text binary"
+    schema = "doc_id long, start int, end int, text binary, anchor long, variants int"
     fragments = through_buckets(stretches, emit, [_copies_and_contested], schema, buckets, _thin)
-    numbered = fragments.withColumn("number", F.monotonically_increasing_id())
+    numbered = fragments.withColumn("number", F.when(F.col("text").isNotNull(), F.monotonically_increasing_id()))
     return scratch.stage(numbered.withColumn("block", F.expr(f"number div {FRAGMENTS_PER_BLOCK}")))
 
 
@@ -142,8 +146,15 @@ class _Block:
         return places, ranks[places], ranks[places + offsets[0]]
 
     def sort_rows(self, places: np.ndarray, kinds: np.ndarray, **key: np.ndarray | pa.Array) -> pa.Table:
-        """One row per distinct key with all its places. A key can thus have no more rows than there are blocks."""
-        order, bounds = np.argsort(kinds), arrays.bounds_of(np.bincount(kinds))
+        """One row per distinct key with all its places. A key can thus have no more rows than there are blocks.
+
+        A suffix that is alone with its key drops out at once if all fragments with its anchor are in this block.
+        """
+        anchors = arrays.codes(self.fragments["anchor"].to_numpy())
+        reaches_out = np.bincount(anchors)[anchors] != self.fragments["variants"].to_numpy()
+        undecided = (np.bincount(kinds)[kinds] > 1) | np.repeat(reaches_out, np.diff(self.bounds))[places]
+        order = np.flatnonzero(undecided)[np.argsort(kinds[undecided])]
+        bounds = np.append(arrays.run_starts(kinds[order]), len(order))
         firsts = order[bounds[:-1]]
         return pa.table(
             {
