@@ -1,13 +1,19 @@
 """Removal of repeated words by suffix trees, and of repeated bytes by prefix doubling."""
 
 import random
+import re
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm import brute_force
 from tests.llm.samples import awkward_rows, by_id, documents, frame, prose, sample_documents
 from tests.support import data_dir
 from yieldloom.llm import queries, suffix_array
+from yieldloom.llm.anchors import ByteWindows, WordWindows, in_pieces
+from yieldloom.llm.arrays import SLICE_BYTES
 from yieldloom.llm.suffix_array import doubling_plan, remove_repeated_bytes
 from yieldloom.llm.suffix_tree import remove_repeated_words
 from yieldloom.session import BROADCAST_BYTES_KEY
@@ -59,6 +65,31 @@ def test_a_line_in_very_many_contexts_is_spread_and_still_matched(spark, monkeyp
     assert_bytes_match(spark, rows, 100)
 
 
+@pytest.mark.parametrize(("kind", "unit"), [(ByteWindows, rb"(?s)."), (WordWindows, rb"\S+")])
+@settings(deadline=None, database=None)
+@given(texts=st.lists(st.text("aé \n", max_size=60), max_size=6), size=st.integers(1, 6), step=st.integers(1, 30))
+def test_pieces_hold_every_window_once(kind, unit, texts, size, step):
+    def windows(batches):
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            units = list(re.finditer(unit, row["text"]))
+            for first, last in zip(units, units[size - 1 :], strict=False):
+                yield row["doc_id"], row["start"] + first.start(), row["text"][first.start() : last.end()]
+
+    ids = pa.array(range(len(texts)), pa.int64())
+    whole = pa.record_batch({"doc_id": ids, "start": ids, "text": pa.array(texts, pa.binary())})
+    assert sorted(windows(in_pieces([whole], kind(size), step))) == sorted(windows([whole]))
+
+
+def test_repeats_are_found_across_the_pieces_of_long_texts(spark):
+    text = prose(7, 80_000)
+    assert len(text.encode()) > 2 * SLICE_BYTES
+    around_a_cut = text.encode()[SLICE_BYTES - 90 : SLICE_BYTES + 90].decode(errors="ignore")
+    rows = [(1, around_a_cut), (2, text), (3, f"{prose(8, 50)} {text} {prose(9, 50)}")]
+    assert_bytes_match(spark, rows, 100)
+    kept = {key: brute_force.split(row.text) for key, row in by_id(remove_repeated_words(frame(spark, rows))).items()}
+    assert kept == brute_force.kept_words(documents(rows), 13)
+
+
 def test_doubling_ends_early_when_all_ranks_are_unique(spark):
     assert_bytes_match(spark, [(seed, prose(seed, 80)) for seed in range(5)], 400)
 

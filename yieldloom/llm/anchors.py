@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from yieldloom.llm import arrays, spans
 from yieldloom.llm.arrays import Batches
@@ -77,6 +78,12 @@ class ByteWindows:
         hashes = arrays.hash_ranges(data, anchors, anchors + self.anchor)
         return Fragments(rows, starts - bounds[rows], ends - bounds[rows], hashes)
 
+    def pieces(self, text: pa.Array, step: int) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and ends of byte ranges of one text, `step` bytes apart, that hold each of its windows once."""
+        length = pc.binary_length(text)[0].as_py()
+        starts = np.arange(0, length - self.size + 1, step)
+        return starts, np.minimum(starts + step + self.size - 1, length)
+
 
 @dataclass(frozen=True)
 class WordWindows:
@@ -103,6 +110,29 @@ class WordWindows:
         origins = words.text_bounds[rows]
         return Fragments(rows, words.starts[firsts] - origins, words.ends[afters - 1] - origins, hashes[anchors])
 
+    def pieces(self, text: pa.Array, step: int) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and ends of byte ranges of one text, about `step` bytes apart, that hold each window once."""
+        words = arrays.split_words(text)
+        ends = words.ends[self.size - 1 :]
+        edges = np.append(arrays.run_starts(words.starts[: len(ends)] // step), len(ends))
+        return words.starts[edges[:-1]], ends[edges[1:] - 1]
+
+
+def in_pieces(stretches: Batches, windows: ByteWindows | WordWindows, step: int = arrays.SLICE_BYTES) -> Batches:
+    """Rows (`doc_id`, `start`, `text`) in batches of about `step` bytes, with each window in exactly one row.
+
+    A longer text is cut into overlapping pieces, because the work on windows takes many times their size in memory.
+    """
+    for batch in arrays.slices(stretches, step):
+        is_long = pc.binary_length(batch["text"]).to_numpy() > step
+        if not is_long.all():
+            yield batch.filter(~is_long)
+        for row in (batch.slice(index, 1) for index in np.flatnonzero(is_long)):
+            data, _ = arrays.flat_bytes(row["text"])
+            for start, end in zip(*windows.pieces(row["text"], step), strict=True):
+                text = arrays.binary_array(data[start:end], np.array([0, end - start]))
+                yield pa.record_batch({"doc_id": row["doc_id"], "start": row["start"].to_numpy() + start, "text": text})
+
 
 def _fragment_records(batch: pa.RecordBatch, windows: ByteWindows | WordWindows) -> pa.RecordBatch:
     rows, starts, ends, anchors = windows.fragments(batch["text"])
@@ -111,7 +141,7 @@ def _fragment_records(batch: pa.RecordBatch, windows: ByteWindows | WordWindows)
             "key": anchors.view(np.int64),
             "shared": np.zeros(len(rows), bool),
             "doc_id": batch["doc_id"].take(rows),
-            "start": starts.astype(np.int32),
+            "start": (batch["start"].to_numpy()[rows] + starts).astype(np.int32),
             "length": (ends - starts).astype(np.int32),
         }
     )
@@ -146,11 +176,11 @@ def shared_stretches(corpus: DataFrame, windows: ByteWindows | WordWindows, scra
     """
 
     def emit(batches: Batches) -> Batches:
-        return (_fragment_records(batch, windows) for batch in arrays.slices(batches))
+        return (_fragment_records(batch, windows) for batch in in_pieces(batches, windows))
 
     steps = [_shared_spans, spans.merge_records]
     buckets = int(total_bytes(corpus) / windows.spacing / _FRAGMENTS_PER_BUCKET) + 1
-    ordered = corpus.sortWithinPartitions("doc_id")
+    ordered = corpus.sortWithinPartitions("doc_id").withColumn("start", F.lit(0))
     shared = scratch.stage(through_buckets(ordered, emit, steps, spans.BY_DOCUMENT, buckets, _mark_shared))
     stretches = corpus.join(shared, "doc_id").mapInArrow(_cut_stretches, "doc_id long, start long, text binary")
     return scratch.stage(stretches)

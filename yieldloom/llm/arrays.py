@@ -12,6 +12,8 @@ Batches = Iterator[pa.RecordBatch]
 
 # Small enough that the per-byte work arrays of a slice stay in the processor's cache.
 SLICE_BYTES = 1 << 18
+# From this mean length on, ranges are copied one by one, which needs no index of eight bytes for every byte.
+_LONG_RANGE_BYTES = 256
 
 # The increment and the multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -125,7 +127,10 @@ def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
 
 def take_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
     """A copy of each byte range."""
-    return binary_array(data[ranges(starts, ends - starts)], bounds_of(ends - starts))
+    bounds = bounds_of(ends - starts)
+    if bounds[-1] > _LONG_RANGE_BYTES * len(starts):
+        return binary_array(np.concatenate([data[start:end] for start, end in zip(starts, ends, strict=True)]), bounds)
+    return binary_array(data[ranges(starts, ends - starts)], bounds)
 
 
 def octets(data: np.ndarray) -> np.ndarray:

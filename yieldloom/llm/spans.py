@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from yieldloom.llm.arrays import binary_array, bounds_of, list_rows, lists, ranges, run_starts, structs
+from yieldloom.llm.arrays import binary_array, bounds_of, list_rows, lists, run_starts, structs
 from yieldloom.llm.buckets import through_buckets
 
 SPANS = "spans array<struct<start: int, end: int>>"
@@ -45,6 +45,6 @@ def locate(spans: pa.ListArray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
 def cut_out(data: np.ndarray, bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
     """What is left of each text without the given sorted, disjoint ranges of the flat bytes."""
     starts, ends = starts[starts < ends], ends[starts < ends]
-    kept = np.ones(len(data), bool)
-    kept[ranges(starts, ends - starts)] = False
+    lengths = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(data))
+    kept = np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)
     return binary_array(data[kept], bounds - bounds_of(ends - starts)[np.searchsorted(starts, bounds)])

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldloom.llm import arrays, spans
-from yieldloom.llm.anchors import ByteWindows, shared_stretches
+from yieldloom.llm.anchors import ByteWindows, in_pieces, shared_stretches
 from yieldloom.llm.arrays import Batches
 from yieldloom.llm.buckets import salted, through_buckets
 from yieldloom.llm.corpus import texts, total_bytes
@@ -109,7 +109,7 @@ def _fragments(corpus: DataFrame, windows: ByteWindows, scratch: Scratch) -> Dat
     """The copies, and with their `text` the fragments that have to be sorted, each with a `number` and a `block`."""
 
     def emit(batches: Batches) -> Batches:
-        for batch in arrays.slices(batches):
+        for batch in in_pieces(batches, windows):
             yield from _fragment_records(batch, windows)
 
     stretches = shared_stretches(corpus, windows, scratch)

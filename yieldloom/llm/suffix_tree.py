@@ -7,6 +7,7 @@ all longer repeats lie below such a node, so the trees are grown no deeper. The
 a document, and chain into its maximal repeated spans.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldloom.llm import arrays, spans
-from yieldloom.llm.anchors import WordWindows, shared_stretches
+from yieldloom.llm.anchors import WordWindows, in_pieces, shared_stretches
 from yieldloom.llm.arrays import Batches
 from yieldloom.llm.buckets import salted, through_buckets
 from yieldloom.llm.corpus import texts
@@ -55,12 +56,13 @@ class _Suffixes(NamedTuple):
         return arrays.take_ranges(words.data, words.starts[self.firsts], words.ends[self.firsts + self.depth - 1])
 
 
-def _suffixes(stretches: pa.RecordBatch, depth: int) -> _Suffixes:
-    words = arrays.split_words(stretches["text"])
-    counts = np.maximum(np.diff(words.word_bounds) - depth + 1, 0)
-    firsts = arrays.ranges(words.word_bounds[:-1], counts)
-    starts = words.starts[firsts] + np.repeat(stretches["start"].to_numpy() - words.text_bounds[:-1], counts)
-    return _Suffixes(words, firsts, np.repeat(stretches["doc_id"].to_numpy(), counts), starts.astype(np.int32), depth)
+def _suffixes(stretches: Batches, depth: int) -> Iterator[_Suffixes]:
+    for batch in in_pieces(stretches, WordWindows(depth)):
+        words = arrays.split_words(batch["text"])
+        counts = np.maximum(np.diff(words.word_bounds) - depth + 1, 0)
+        firsts = arrays.ranges(words.word_bounds[:-1], counts)
+        starts = words.starts[firsts] + np.repeat(batch["start"].to_numpy() - words.text_bounds[:-1], counts)
+        yield _Suffixes(words, firsts, np.repeat(batch["doc_id"].to_numpy(), counts), starts.astype(np.int32), depth)
 
 
 def _count_words(batches: Batches) -> Batches:
@@ -112,8 +114,7 @@ def _partition_prefixes(stretches: DataFrame, depth: int, subtree_size: int, scr
     stride = max(subtree_size // _PROBES_PER_SUBTREE, 1)
 
     def probe(batches: Batches) -> Batches:
-        for batch in arrays.slices(batches):
-            suffixes = _suffixes(batch, depth)
+        for suffixes in _suffixes(batches, depth):
             places = arrays.mix(arrays.mix(suffixes.doc_ids) + suffixes.starts.astype(np.uint64))
             probes = suffixes._replace(firsts=suffixes.firsts[places % np.uint64(stride) == 0])
             lengths = np.repeat(np.arange(1, depth + 1), len(probes.firsts))
@@ -169,7 +170,7 @@ def _repeated_spans(corpus: DataFrame, depth: int, group_size: int, waves: int)
 
         def grow(wave: int) -> DataFrame:
             def emit(batches: Batches) -> Batches:
-                return (partitioning.route(_suffixes(batch, depth), wave, waves) for batch in arrays.slices(batches))
+                return (partitioning.route(suffixes, wave, waves) for suffixes in _suffixes(batches, depth))
 
             steps = [lambda leaves: _repeats(leaves, depth), spans.merge_records]
             return scratch.stage(through_buckets(stretches, emit, steps, spans.BY_DOCUMENT, groups, _thin_hot_nodes))
