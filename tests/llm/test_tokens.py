@@ -1,8 +1,12 @@
 """BPE encoding and decoding, and token counts per section."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tests.llm.brute_force import sha256
 from tests.llm.samples import awkward_rows, by_id, documents, frame, sample_documents
@@ -12,12 +16,20 @@ from yieldloom.llm.token_counts import RULES, count_tokens, join_fields, lead_an
 from yieldloom.llm.vocabularies import BYTE_RANKS, WORD_TOKENIZER, load_ranks, tokenizer_file
 from yieldloom.session import BROADCAST_BYTES_KEY, small_frame
 
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+AWKWARD_PIECES = st.sampled_from([*"  \n\t\r\x0b\x1c\x85\xa0\u2003\u2028\u3000a1é。.", "'s", "the", "<|endoftext|>"])
+
 
 @pytest.fixture(scope="module")
 def tokenizer() -> Tokenizer:
     return Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
 
 
+@pytest.fixture(scope="module")
+def byte_tokenizer() -> Tokenizer:
+    return Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER))
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 5000, 1 << 25], ids=["all joined", "some broadcast", "all broadcast"])
 def test_encoding_and_decoding_equal_the_tokenizer(spark, configure, tokenizer, broadcast_bytes):
     configure({BROADCAST_BYTES_KEY: broadcast_bytes})
@@ -37,9 +49,30 @@ def test_decoding_skips_null_and_unknown_ids(spark, tokenizer):
     assert [result[key].decoded for key in (1, 2, 3)] == ["", "", "a</w> <|endoftext|>"]
 
 
-def test_a_tokenizer_that_encodes_spaces_is_refused(spark):
+def test_byte_level_bpe_equals_the_tokenizer_and_gives_every_text_back(spark, configure, byte_tokenizer):
+    configure({BROADCAST_BYTES_KEY: 5000})
+    rows = awkward_rows()
+    result = by_id(bpe.round_trip(frame(spark, rows), tokenizer_file(BYTE_TOKENIZER)))
+    assert {key: (row.ids, row.decoded) for key, row in result.items()} == {
+        key: (byte_tokenizer.encode(text, add_special_tokens=False).ids, text) for key, text in documents(rows).items()
+    }
+
+
+@settings(deadline=None, database=None, max_examples=1000)
+@given(texts=st.lists(st.lists(AWKWARD_PIECES, max_size=20).map("".join), min_size=1, max_size=4))
+def test_words_encode_as_they_do_within_their_text(tokenizer, byte_tokenizer, texts):
+    for model in (tokenizer, byte_tokenizer):
+        for text, words in zip(texts, bpe.word_splitter(model)(pa.array(texts)).to_pylist(), strict=True):
+            by_word = [token for word in words for token in model.encode(word, add_special_tokens=False).ids]
+            assert by_word == model.encode(text, add_special_tokens=False).ids
+
+
+def test_a_tokenizer_that_marks_the_start_of_a_text_is_refused(spark, tmp_path):
+    prefixing, path = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER)), str(tmp_path / "prefixing.json")
+    prefixing.pre_tokenizer = ByteLevel(add_prefix_space=True)
+    prefixing.save(path)
     with pytest.raises(ValueError, match="white space"):
-        bpe.encode(frame(spark, []), tokenizer_file("byte_bpe_50k.json"))
+        bpe.encode(frame(spark, []), path)
 
 
 def test_the_round_trip_query_digests_ids_and_text(spark, tokenizer):

@@ -7,6 +7,7 @@ leaves no hot key, and only the rare words take a shuffle join.
 
 import os
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +24,14 @@ from yieldloom.llm.corpus import texts
 from yieldloom.llm.staging import Scratch, stage, with_small_batches
 from yieldloom.session import broadcast_bytes
 
+WordSplitter = Callable[[pa.Array], pa.ListArray]
+
 _SLICE_BYTES = 1 << 20
 _COUNTING_BYTES = 16 << 20
 _SLICE_TOKENS = 1 << 19
 _SPACING_PROBE = " it's a\tsmall,  spaced\r\ntest \x0b1 2\x0c"
+# The last two UTF-8 bytes of each white space character beyond ASCII.
+_WIDE_BLANK_ENDINGS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
 # Counts are compared on a logarithmic scale with this many steps per doubling, which bounds their histogram.
 _STEPS_PER_DOUBLING = 16
 # A hash and two offsets.
@@ -40,19 +45,36 @@ def _load(path: str) -> Tokenizer:
     return tokenizer
 
 
-def _require_independent_words(tokenizer: Tokenizer) -> None:
+def _split_before_blanks(text: pa.Array) -> pa.ListArray:
+    """Each text's words with the white space before them. Nothing is lost, and no run of white space is divided."""
+    words = arrays.split_words(text)
+    endings = words.data[words.ends - 2].astype(np.int64) << 8 | words.data[words.ends - 1]
+    cuts = np.union1d(words.ends[~np.isin(endings, _WIDE_BLANK_ENDINGS)], words.text_bounds)
+    pieces = arrays.binary_array(words.data, cuts).view(pa.string())
+    return arrays.lists(np.searchsorted(cuts, words.text_bounds), pieces)
+
+
+def word_splitter(tokenizer: Tokenizer) -> WordSplitter:
+    """The way to cut texts into words that the tokenizer encodes independently, found by trying it on a probe.
+
+    BPE with word ends drops white space, whereas byte-level BPE encodes it with the word that follows.
+    """
+
     def encode(text: str) -> list[int]:
         return tokenizer.encode(text, add_special_tokens=False).ids
 
-    if encode(_SPACING_PROBE) != [token for word in _SPACING_PROBE.split() for token in encode(word)]:
-        raise ValueError("the tokenizer encodes white space, so its words cannot be encoded one by one")
+    for split in (pc.ascii_split_whitespace, _split_before_blanks):
+        words = split(pa.array([_SPACING_PROBE]))[0].as_py()
+        if encode(_SPACING_PROBE) == [token for word in words for token in encode(word)]:
+            return split
+    raise ValueError("the tokenizer encodes a word differently on its own than after white space")
 
 
-def _count_words(batches: Batches) -> Batches:
+def _count_words(batches: Batches, split: WordSplitter) -> Batches:
     """Count words slice by slice, and add up the counts of many slices before they become rows."""
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.RecordBatch.from_struct_array(pc.value_counts(pc.ascii_split_whitespace(batch["text"]).flatten()))
+        return pa.RecordBatch.from_struct_array(pc.value_counts(split(batch["text"]).flatten()))
 
     for counts in arrays.buffered(map(count, arrays.slices(batches, 4 * _SLICE_BYTES)), _COUNTING_BYTES):
         words = counts["values"].dictionary_encode()
@@ -72,7 +94,8 @@ def word_table(corpus: DataFrame, tokenizer: Tokenizer) -> DataFrame:
             encodings = shared.value.encode_batch_fast(batch["word"].to_pylist(), add_special_tokens=False)
             yield batch.append_column("ids", pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())))
 
-    counts = corpus.select("text").mapInArrow(_count_words, "word string, count long")
+    count = partial(_count_words, split=word_splitter(tokenizer))
+    counts = corpus.select("text").mapInArrow(count, "word string, count long")
     words = counts.groupBy("word").agg(F.sum("count").alias("count"))
     return words.mapInArrow(encode, "word string, count long, ids array<int>")
 
@@ -104,19 +127,18 @@ def _look_up(words: pa.Array, frequent: pa.RecordBatch) -> pa.ListArray:
     return frequent["ids"].take(pa.array(entries, mask=absent))
 
 
-def _split(text: pa.Array, frequent: pa.RecordBatch) -> tuple[np.ndarray, pa.DictionaryArray, pa.ListArray]:
+def _match(split: pa.ListArray, frequent: pa.RecordBatch) -> tuple[np.ndarray, pa.DictionaryArray, pa.ListArray]:
     """The boundaries between the texts' words, those words, and the ids of the distinct ones that are frequent."""
-    split = pc.ascii_split_whitespace(text)
     words = split.flatten().dictionary_encode()
     return split.offsets.to_numpy(), words, _look_up(words.dictionary, frequent)
 
 
-def _rare_positions(corpus: DataFrame, frequent: Broadcast) -> DataFrame:
+def _rare_positions(corpus: DataFrame, split: WordSplitter, frequent: Broadcast) -> DataFrame:
     """Each occurrence of a word that is not frequent, by document and position."""
 
     def emit(batches: Batches) -> Batches:
         for batch in arrays.slices(batches, _SLICE_BYTES):
-            bounds, words, ids = _split(batch["text"], frequent.value)
+            bounds, words, ids = _match(split(batch["text"]), frequent.value)
             rare = np.flatnonzero(arrays.flags(ids.is_null().take(words.indices)))
             rows, word = arrays.owners(bounds, rare), words.take(rare).dictionary_decode()
             doc_ids, positions = batch["doc_id"].take(rows), (rare - bounds[rows]).astype(np.int32)
@@ -133,10 +155,10 @@ def _compress(batches: Batches) -> Batches:
         yield pa.record_batch({"doc_id": batch["doc_id"], "size": pc.binary_length(batch["text"]), "packed": packed})
 
 
-def _place_ids(batch: pa.RecordBatch, frequent: pa.RecordBatch) -> pa.ListArray:
+def _place_ids(batch: pa.RecordBatch, split: WordSplitter, frequent: pa.RecordBatch) -> pa.ListArray:
     """Line up the ids of each document's words, with those of its rare words, which come in order, in between."""
     text = pa.array(map(zstandard.ZstdDecompressor().decompress, batch["packed"].to_pylist()), pa.binary())
-    bounds, words, ids = _split(text.view(pa.string()), frequent)
+    bounds, words, ids = _match(split(text.view(pa.string())), frequent)
     entries, sizes = words.indices.to_numpy().copy(), batch["rare_sizes"].flatten().to_numpy()
     entries[arrays.flags(ids.is_null().take(entries))] = len(ids) + np.arange(len(sizes))
     rare = arrays.lists(arrays.bounds_of(sizes), batch["rare_ids"].flatten())
@@ -148,12 +170,12 @@ def _encoded(
     corpus: DataFrame, tokenizer: Tokenizer, columns: Callable[[pa.ListArray], dict], schema: str
 ) -> DataFrame:
     """Per document, its `doc_id` and the `columns` that are made from its ids."""
-    _require_independent_words(tokenizer)
+    split = word_splitter(tokenizer)
     corpus = corpus.withColumn("text", F.make_valid_utf8("text"))
     with Scratch(corpus.sparkSession, "word-table") as scratch:
         words = scratch.stage(word_table(corpus, tokenizer))
         frequent = _frequent_words(words)
-        placed = scratch.stage(_rare_positions(corpus, frequent).join(words, "word").drop("word", "count"))
+        placed = scratch.stage(_rare_positions(corpus, split, frequent).join(words, "word").drop("word", "count"))
         in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"].alias("words")
         flat = F.transform("words", lambda ids: F.size(ids)).alias("rare_sizes"), F.flatten("words").alias("rare_ids")
         rare = stage(placed.groupBy("doc_id").agg(in_order).select("doc_id", *flat), "rare-word-ids")
@@ -161,7 +183,7 @@ def _encoded(
     def assemble(batches: Batches) -> Batches:
         for batch in batches:
             for part in arrays.parts(batch["size"].to_numpy(), _SLICE_BYTES):
-                ids = _place_ids(batch[part], frequent.value)
+                ids = _place_ids(batch[part], split, frequent.value)
                 yield pa.record_batch({"doc_id": batch["doc_id"][part], **columns(ids)})
 
     packed = with_small_batches(corpus).mapInArrow(_compress, "doc_id long, size int, packed binary")
@@ -174,11 +196,12 @@ def _encoded(
 def encode(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The token `ids` of every document, as the tokenizer gives them without special tokens, truncation or padding.
 
-    The file is in the format of the `tokenizers` package, and must drop white space, as BPE with word ends does. The
-    result has one row (`doc_id`, `ids`) per document.
+    The file is in the format of the `tokenizers` package, and holds a byte-level BPE or one with word ends. A tokenizer
+    that marks the start of a text, as with a prefix space, is refused. The result has one row (`doc_id`, `ids`) per
+    document.
 
-    A null, empty or blank text has no ids, a long one is encoded whole, and equal texts get equal ids. Bytes that are
-    not UTF-8 are read as U+FFFD. Rows without an id are left out, rows that share an id count once with their greatest
+    A null or empty text has no ids, a long one is encoded whole, and equal texts get equal ids. Bytes that are not
+    UTF-8 are read as U+FFFD. Rows without an id are left out, rows that share an id count once with their greatest
     text, and other columns are ignored. An empty table gives an empty result.
     """
     corpus = texts(docs, id_column, text_column)
