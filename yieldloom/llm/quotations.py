@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldloom.llm.arrays import Batches, slices
@@ -27,23 +27,47 @@ DEFAULT_ROLE = "user"
 _LINE_BREAK = re.compile(r"\r\n?|\n")
 _QUOTE_MARKS = re.compile(r"(?: {0,3}>)*+")
 _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|schrieb|a écrit|escribió)\b[^:]{0,80}:\s*$", re.IGNORECASE)
+# What mail programs write above a message that they append without quote marks, in English, German, French and Spanish.
+_SEPARATOR = re.compile(
+    r"\s*+--++\s*(?:original message|ursprüngliche nachricht|message d'origine|mensaje original)\s*--", re.IGNORECASE
+)
+_HEADER = re.compile(
+    r"\s*+(?:from|sent|date|to|cc|subject|von|gesendet|an|betreff|de|envoyé|à|objet|enviado|para|asunto)\s?:",
+    re.IGNORECASE,
+)
 _SENTENCE_END = re.compile(r"[.!?]\s|[。！？]|\n\s*\n")
 _WORD = re.compile(r"\w+")
 _CODE_FENCE = "```"
+_CONTROL_TOKEN_START = r"<(?=\|\w++\|>)"
 _PASSAGES = pa.list_(pa.struct([("level", pa.int32()), ("digest", pa.binary()), ("length", pa.int32())]))
 
 
+def _levelled_lines(text: str) -> Iterator[tuple[int, str]]:
+    separators, in_code, in_header = [], False, False
+    for line in _LINE_BREAK.split(text):
+        marks = "" if in_code else _QUOTE_MARKS.match(line).group()
+        n_marks, content = marks.count(">"), line[len(marks) :]
+        while separators and separators[-1] > n_marks:
+            separators.pop()
+            in_header = False
+        if not in_code and _SEPARATOR.match(content):
+            separators.append(n_marks)
+            in_header = True
+        elif not (in_header and _HEADER.match(content)):
+            level, in_header = n_marks + len(separators), False
+            in_code ^= level == 0 and content.count(_CODE_FENCE) % 2 == 1
+            yield level, content
+
+
 def quote_levels(text: str) -> list[tuple[int, str]]:
     """Each line's quote level, and the line without its marks.
 
-    A line such as "Kim wrote:" that introduces a deeper quote is dropped. A `>` in the writer's own fenced code is no
-    quote mark.
+    Each `>` is one level. So is a separator such as "--- Original Message ---", up to the end of the message or quote
+    that it stands in. The separator and its header fields are dropped, as is a line such as "Kim wrote:" that
+    introduces a deeper quote. Nothing in the writer's own fenced code marks a quote.
     """
-    lines, in_code, last_filled = [], False, None
-    for line in _LINE_BREAK.split(text):
-        marks = "" if in_code else _QUOTE_MARKS.match(line).group()
-        level, content = marks.count(">"), line[len(marks) :]
-        in_code ^= level == 0 and content.count(_CODE_FENCE) % 2 == 1
+    lines, last_filled = [], None
+    for level, content in _levelled_lines(text):
         if content.strip():
             if last_filled is not None and lines[last_filled][0] < level and _ATTRIBUTION.search(lines[last_filled][1]):
                 del lines[last_filled]
@@ -137,21 +161,42 @@ def link_quotations(messages: DataFrame) -> DataFrame:
         return number_rows(linked.withColumns(rooted), ["thread_id"], ["depth", "sent", "message_id"], "turn")
 
 
+def _defused(value: Column) -> Column:
+    return F.regexp_replace(value, _CONTROL_TOKEN_START, "< ")
+
+
 def format_chats(linked: DataFrame, turns_per_part: int = 256, template: str = CHATML_TURN) -> DataFrame:
     """Render the threads of `link_quotations` with a template that takes a role and a text.
 
-    The result has the columns `thread_id`, `part`, `channel`, `n_turns`, `message_ids` and `text`. A thread longer than
-    `turns_per_part` continues in further parts, so no row grows without bound and no turn is lost. A message without a
-    role is the user's, and one that was nothing but quotes is listed but adds no text.
+    The result has the columns `thread_id`, `part`, `channel`, `n_turns`, `message_ids`, `text` and `spans`. A span has
+    the `role`, `start` and `end` of one message in characters of the text, so that a trainer can mask the loss by role.
+    A thread longer than `turns_per_part` continues in further parts, so no row grows without bound and no turn is lost.
+
+    A message without a role is the user's, and one that was nothing but quotes is listed but has no text or span. A
+    control token such as `<|im_end|>` in a message or role gets a space after its `<`, so that it cannot forge a turn.
     """
-    rendered = F.when(F.col("text") != "", F.format_string(template, F.coalesce("role", F.lit(DEFAULT_ROLE)), "text"))
-    turns = F.sort_array(F.collect_list(F.struct("turn", "message_id", rendered.alias("text")))).alias("turns")
-    parts = linked.groupBy("thread_id", F.expr(f"turn div {turns_per_part:d}").alias("part"), "channel").agg(turns)
-    return parts.select(
+    if turns_per_part < 1 or template.count("%") != 2 or template.count("%s") != 2:
+        raise ValueError("turns_per_part must be positive, and the template needs %s twice and no other %")
+    part, closing = ["thread_id", "part", "channel"], template.rpartition("%s")[2]
+    messages = linked.select(
         "thread_id",
-        "part",
+        F.expr(f"turn div {turns_per_part:d}").alias("part"),
         "channel",
+        "turn",
+        "message_id",
+        _defused(F.coalesce("role", F.lit(DEFAULT_ROLE))).alias("role"),
+        _defused(F.col("text")).alias("text"),
+    )
+    has_text = F.col("text") != ""
+    rendered = F.when(has_text, F.format_string(template, "role", "text"))
+    end = F.sum(F.length(rendered)).over(Window.partitionBy(*part).orderBy("turn")) - len(closing)
+    span = F.when(has_text, F.struct("role", (F.col("end") - F.length("text")).alias("start"), "end"))
+    turn = F.struct("turn", "message_id", rendered.alias("text"), span.alias("span"))
+    parts = messages.withColumn("end", end).groupBy(*part).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    return parts.select(
+        *part,
         F.size("turns").cast("long").alias("n_turns"),
         F.col("turns.message_id").alias("message_ids"),
         F.array_join("turns.text", "").alias("text"),
+        F.array_compact("turns.span").alias("spans"),
     )
