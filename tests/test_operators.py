@@ -97,6 +97,21 @@ def test_quantiles_are_exact_where_the_sketches_are_not(spark, configure, limits
         assert row[2:] == pytest.approx((len(known), *np.percentile(known, [0, 25, 50, 75, 100])), rel=1e-12)
 
 
+def test_small_groups_get_the_same_quantiles_with_and_without_a_large_one_beside_them(spark):
+    readings = {None: [2.0, 1.0], 1: [None, float("nan")], 2: [7.0], 3: [4.0, 4.0, None, -1.0, 0.5, 9.0, 4.0]}
+    cells = [(tool, value) for tool, values in readings.items() for value in values]
+    small = small_frame(spark, cells, "tool long, level double")
+    mixed = small.union(spark.range(3000).selectExpr("9L AS tool", "double(id) AS level"))
+    alone, beside = (rows(exact_quantiles(runs, ["level"], FIVE_NUMBERS, ["tool"])) for runs in (small, mixed))
+    assert alone == beside[:-1]
+    assert alone == [
+        (None, 0, 2, 1.0, 1.25, 1.5, 1.75, 2.0),
+        (1, 0, 0, None, None, None, None, None),
+        (2, 0, 1, 7.0, 7.0, 7.0, 7.0, 7.0),
+        (3, 0, 6, -1.0, 1.375, 4.0, 4.0, 9.0),
+    ]
+
+
 def test_a_rank_outside_its_bracket_is_an_error_rather_than_a_wrong_value(spark):
     result = order_statistics(spark.range(20_000), ["id"], {"stray": F.lit(100)}, [Fraction(1, 2)])
     with pytest.raises(Exception, match="error margin"):

@@ -60,6 +60,11 @@ def test_the_trend_chart_is_a_plain_projection(spark):
     assert "Exchange" not in executed_plan(trend_points(read_table(spark, data_dir("sf0.001"), "stored_runs")))
 
 
+def test_small_daily_groups_are_sorted_after_one_shuffle_without_a_join(spark):
+    plan = executed_plan(series.daily_trend_bands(spark, data_dir("sf0.001")))
+    assert plan.count("- Exchange") == 1 and "Join" not in plan
+
+
 def test_the_monthly_rate_reads_two_columns(spark):
     plan = executed_plan(outcomes.monthly_failure_rate(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<run_time:timestamp_ntz,passed:int>" in plan

@@ -4,6 +4,8 @@ Spark's `percentile` keeps every distinct value of a group in one buffer. Here a
 KLL sketches, which bracket each wanted rank within about one percent of the readings. A second pass counts
 the readings: by value inside a bracket, in one lump between brackets. The running total of those few counts
 then locates the exact order statistics. The sketches decide only how much is shuffled, never the result.
+
+A sketch cannot narrow down a group that it holds whole. If all groups are that small, each is simply sorted.
 """
 
 from collections.abc import Mapping, Sequence
@@ -71,12 +73,16 @@ def order_statistics(
     """Per group and sensor slot, `known_count` and the sorted known readings at the given ranks.
 
     Args:
-        runs: A stored table or a cheap, deterministic view of one. It is scanned twice.
+        runs: A stored table or a cheap, deterministic view of one. It is scanned more than once.
         sensors: The columns to describe. Null and NaN are skipped.
         ranks: By output column, a rank counted from 0, as an expression over `known_count`.
         near: Shares of `known_count`. Every rank must lie within one reading of one of them.
         by: Grouping columns.
     """
+    small = min(BRACKET_SKETCH_K, rows_per_task(runs.sparkSession))
+    if by and runs.groupBy(*by).agg(F.count("*").alias("_runs")).where(F.col("_runs") > small).isEmpty():
+        return _from_sorted_groups(runs, sensors, ranks, by)
+
     group = [*by, SLOT]
     brackets = checkpoint(_brackets(runs, sensors, near, by))
     cells = join_sensor_table(long_readings(runs, sensors, by), brackets, by)
@@ -120,6 +126,21 @@ def exact_quantiles(
     return statistics.select(*by, SLOT, "known_count", *quantiles)
 
 
+def _from_sorted_groups(
+    runs: DataFrame, sensors: Sequence[str], ranks: Mapping[str, Column], by: Sequence[str]
+) -> DataFrame:
+    """`order_statistics` for groups that are known to be small, in one shuffle of at most one row per run."""
+
+    def sort_side_by_side(names: Sequence[str]) -> DataFrame:
+        lists = ", ".join(f"sort_array(collect_list({known_sql(name)}))" for name in names)
+        wide = runs.groupBy(*by).agg(F.expr(f"array({lists}) AS _lists"))
+        return wide.select(*by, F.posexplode_outer("_lists").alias(SLOT, "_sorted"))
+
+    groups = in_sensor_slices(sensors, sort_side_by_side).withColumn("known_count", F.size("_sorted").cast("long"))
+    picks = (F.get("_sorted", rank.cast("int")).alias(name) for name, rank in ranks.items())
+    return groups.select(*by, SLOT, "known_count", *picks)
+
+
 def _brackets(runs: DataFrame, sensors: Sequence[str], near: Sequence[Fraction], by: Sequence[str]) -> DataFrame:
     """The value range around each share, ascending. A small group's ranges are unbounded."""
 
