@@ -8,7 +8,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.samples import awkward_rows, by_id, documents, edited, frame, prose, sample_documents
 from tests.support import data_dir, read_pandas
-from yieldloom.llm import cover_tree, queries
+from yieldloom.llm import cover_tree, queries, staging
 from yieldloom.llm import jaccard_join as jaccard_module
 from yieldloom.llm.embedding_dedup import link_embeddings
 from yieldloom.llm.jaccard_join import jaccard_join
@@ -86,6 +86,22 @@ def test_embedding_links_match_brute_force(spark, width, block_size):
     assert by_id(result) == cosine_classes(vectors, 0.95)
 
 
+def test_trees_meet_their_partners_without_being_shuffled(spark, monkeypatch):
+    plans, write = [], staging._write
+
+    def recording_write(table, path, **options):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return write(table, path, **options)
+
+    monkeypatch.setattr(staging, "_write", recording_write)
+    scattered = np.random.default_rng(3).normal(size=(60, 64))
+    vectors = dict(enumerate([*scattered.tolist(), *(scattered[:20] + 0.1).tolist()]))
+    table = small_frame(spark, vectors.items(), "vec_id long, embedding array<double>")
+    assert by_id(link_embeddings(table, block_size=10)) == cosine_classes(vectors, 0.95)
+    (pairing,) = [plan for plan in plans if "FileScan parquet [block" in plan]
+    assert "Exchange" not in pairing
+
+
 def test_the_embedding_query_matches_brute_force(spark):
     table = read_pandas(data_dir("sf0.001"), "embeddings")
     vectors = {key: vector.tolist() for key, vector in zip(table.vec_id, table.embedding, strict=True)}

@@ -152,6 +152,8 @@ def close_pairs(left: CoverTree, right: CoverTree, threshold: float) -> Iterator
         open_rows = np.flatnonzero(undecided.any(axis=1))
         if len(open_rows) == 0:
             return
+        # A wide node leaves most columns open. With those kept together, the products of the others stay small.
+        open_rows = open_rows[np.argsort(a_radii[open_rows] >= limit, kind="stable")]
         child_rows, parents = ours.children(depth, rows[open_rows])
         for first in range(0, len(child_rows), _ROWS_PER_PRODUCT):
             part = slice(first, first + _ROWS_PER_PRODUCT)

@@ -3,7 +3,8 @@
 The top level of the tree is a net of centres chosen from a sample, and Spark deals every vector to its nearest centre's
 cell. A cell is cut into blocks of bounded size, and each block gets the subtree over its vectors. Pairs of cells are
 pruned by their covering radii. Each remaining pair of blocks is traversed in a task, which returns one count and one
-link per vector, never the pairs.
+link per vector, never the pairs. The trees are stored once, and Spark pairs them by a product of their files. A shuffle
+would need a copy of each tree for every block that it meets.
 
 Pruning depends on the data lying in clusters or near few dimensions. On directions that are uniformly random in many
 dimensions no metric bound prunes much, and the work grows with the square of the number of distinct vectors.
@@ -20,11 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from yieldloom.llm import arrays, cover_tree
+from yieldloom.llm.arrays import Batches
 from yieldloom.llm.components import link_classes, local_roots
 from yieldloom.llm.corpus import unique_rows
 from yieldloom.llm.cover_tree import CoverTree, Level
-from yieldloom.llm.staging import Scratch
+from yieldloom.llm.staging import Scratch, with_settings
 
+# A task pairs the trees of two splits, and holds one of those in memory.
+_TREE_SPLITS = {"spark.sql.files.maxPartitionBytes": 32 << 20}
 _NUMBERS = pa.list_(pa.int64())
 _TREE = pa.schema(
     {
@@ -115,9 +119,9 @@ def _unpack(row: pa.StructScalar) -> tuple[np.ndarray, np.ndarray, CoverTree]:
     return ids, copies, CoverTree(np.frombuffer(row["vectors"].as_py()).reshape(len(ids), -1), levels)
 
 
-def _traverse(pair: pa.Table, threshold: float) -> pa.Table:
+def _traverse(pair: list[pa.StructScalar], threshold: float) -> pa.RecordBatch:
     """For each linked vector of one or two blocks: its `links` there, and the `root` that they connect it to."""
-    blocks = [_unpack(row) for row in pair.to_struct_array()]
+    blocks = [_unpack(row) for row in pair]
     ids, copies = (np.concatenate([block[field] for block in blocks]) for field in (0, 1))
     shift, totals = len(ids) - len(blocks[-1][0]), arrays.bounds_of(copies)
     found = list(cover_tree.close_pairs(blocks[0][2], blocks[-1][2], threshold))
@@ -133,17 +137,32 @@ def _traverse(pair: pa.Table, threshold: float) -> pa.Table:
     links = over_ranges(*ours, totals[theirs[1]] - totals[theirs[0]]) - with_itself * copies
     chained = np.flatnonzero(over_ranges(ours[0], ours[1] - 1))
     roots = local_roots(ids, np.append(ours[0], chained), np.append(theirs[0], chained + 1))
-    return pa.table({"vec_id": ids, "root": roots, "links": links}).filter(links > 0)
+    return pa.record_batch({"vec_id": ids, "root": roots, "links": links}).filter(links > 0)
+
+
+def _block_pairs(trees: DataFrame) -> DataFrame:
+    """One row with the trees `low` and `high` for every two blocks that have to meet, and for each with itself."""
+    trees, tree = with_settings(trees, _TREE_SPLITS), F.struct(*trees.drop("partners").columns)
+    low, high = trees.select(tree.alias("low"), "partners"), trees.select(tree.alias("high"))
+    meet = F.expr("low.block <= high.block AND array_contains(partners, high.block)")
+    return low.join(high.hint("shuffle_replicate_nl"), meet).drop("partners")
 
 
 def _links(distinct: DataFrame, threshold: float, block_size: int, sample_size: int, scratch: Scratch) -> DataFrame:
     schema = "vec_id long, root long, links long"
     if distinct.isEmpty():
         return distinct.sparkSession.createDataFrame([], schema)
-    trees = scratch.stage(_trees(*_deal_to_cells(distinct, block_size, sample_size, scratch), threshold))
-    met = trees.withColumn("partner", F.explode("partners")).drop("partners")
-    pairs = met.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    return scratch.stage(pairs.groupBy("low", "high").applyInArrow(lambda pair: _traverse(pair, threshold), schema))
+
+    def traverse(batches: Batches) -> Batches:
+        for batch in batches:
+            for low, high in zip(batch["low"], batch["high"], strict=True):
+                yield _traverse([low] if low["block"] == high["block"] else [low, high], threshold)
+
+    with Scratch(distinct.sparkSession, "block-trees") as for_trees:
+        with Scratch(distinct.sparkSession, "cells") as for_cells:
+            placed, cells = _deal_to_cells(distinct, block_size, sample_size, for_cells)
+            trees = for_trees.stage(_trees(placed, cells, threshold), maxRecordsPerFile=1)
+        return scratch.stage(_block_pairs(trees).mapInArrow(traverse, schema))
 
 
 def link_embeddings(

@@ -15,13 +15,11 @@ _BATCH_BYTES_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 << 20
 
 
-def with_small_batches(frame: DataFrame) -> DataFrame:
-    """The same rows in a session of their own, which passes them to Python a few megabytes at a time.
-
-    The usual batch of ten thousand documents is held several times over, by the JVM and by Python.
-    """
+def with_settings(frame: DataFrame, settings: dict[str, int]) -> DataFrame:
+    """The same rows in a session of their own, which has these settings."""
     session, name = own_session(frame.sparkSession), f"yieldloom_{uuid.uuid4().hex}"
-    session.conf.set(_BATCH_BYTES_KEY, _BATCH_BYTES)
+    for key, value in settings.items():
+        session.conf.set(key, value)
     frame.createGlobalTempView(name)
     try:
         return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
@@ -29,11 +27,19 @@ def with_small_batches(frame: DataFrame) -> DataFrame:
         session.catalog.dropGlobalTempView(name)
 
 
-def _write(frame: DataFrame, path: str) -> DataFrame:
+def with_small_batches(frame: DataFrame) -> DataFrame:
+    """The same rows in a session of their own, which passes them to Python a few megabytes at a time.
+
+    The usual batch of ten thousand documents is held several times over, by the JVM and by Python.
+    """
+    return with_settings(frame, {_BATCH_BYTES_KEY: _BATCH_BYTES})
+
+
+def _write(frame: DataFrame, path: str, **options: int) -> DataFrame:
     tuned = with_small_batches(frame)
     # Free the shuffle space when the write ends, not at some later garbage collection.
     tuned.sparkSession.conf.set(_SHUFFLE_CLEANUP_KEY, "true")
-    tuned.write.parquet(path, compression="zstd")
+    tuned.write.options(**options).parquet(path, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -57,6 +63,6 @@ class Scratch:
         file_system, location = files.locate(self._spark, self._folder)
         file_system.delete(location, True)
 
-    def stage(self, frame: DataFrame) -> DataFrame:
-        """Write a table and return it as stored."""
-        return _write(frame, f"{self._folder}/{next(self._numbers)}")
+    def stage(self, frame: DataFrame, **options: int) -> DataFrame:
+        """Write a table, with any `options` of Spark's writer, and return it as stored."""
+        return _write(frame, f"{self._folder}/{next(self._numbers)}", **options)
