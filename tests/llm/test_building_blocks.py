@@ -31,6 +31,15 @@ def test_buckets_lose_no_record_and_spread_a_hot_key(spark, fan_out):
     assert sum(len(set(values) - {0}) for values in buckets) == 500
 
 
+def test_a_buffer_is_held_once_while_it_is_worked_on():
+    parts = (pa.record_batch({"value": pa.repeat(number, 8192)}) for number in range(150))
+    before, rows = pa.total_allocated_bytes(), 0
+    for whole in arrays.buffered(parts, 4 << 20):
+        assert pa.total_allocated_bytes() - before < 1.2 * whole.nbytes
+        rows += len(whole)
+    assert rows == 150 * 8192
+
+
 def test_components_of_chains_and_hubs_match_brute_force(spark):
     nodes = random.Random(0).sample(range(1000), 90)
     edges = [*zip(nodes[:39], nodes[1:40], strict=True), *((nodes[40], node) for node in nodes[40:80])]

@@ -98,17 +98,34 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Batche
         yield from (batch[part] for part in parts(pc.binary_length(batch["text"]).to_numpy(), size))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Python workers outlive their tasks, and Arrow and NumPy have an allocator each. Left alone, a worker would keep the
+    sum of the two peaks of everything that it has ever run.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _drain(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    whole = pa.concat_batches(held)
+    held.clear()
+    release_memory()
+    return whole
+
+
 def buffered(batches: Iterable[pa.RecordBatch], size: int) -> Batches:
-    """Small batches put together until they hold `size` bytes."""
+    """Small batches put together until they hold `size` bytes. The parts are let go before the whole is worked on."""
     held, total = [], 0
     for batch in batches:
         held.append(batch)
         total += batch.nbytes
         if total >= size:
-            yield pa.concat_batches(held)
-            held, total = [], 0
+            yield _drain(held)
+            total = 0
     if held:
-        yield pa.concat_batches(held)
+        yield _drain(held)
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

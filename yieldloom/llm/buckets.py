@@ -13,13 +13,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldloom.llm.arrays import Batches, buffered, mix, run_starts
+from yieldloom.llm.arrays import Batches, buffered, mix, release_memory, run_starts
 
 Emit = Callable[[Batches], Iterator[pa.RecordBatch]]
 Step = Callable[[pa.RecordBatch], pa.RecordBatch]
 
 MAX_FAN_OUT = 1024
-_BUFFER_BYTES = 16 << 20
+# Combining and packing records takes about ten times their size.
+_BUFFER_BYTES = 8 << 20
 _PACKED = "bucket int, records binary"
 
 
@@ -43,6 +44,7 @@ def _pack(records: pa.RecordBatch, buckets: int, stride: int, sender: int) -> pa
 
 
 def _unpack(rows: pa.Table) -> pa.RecordBatch:
+    release_memory()
     options = pa.ipc.IpcReadOptions(use_threads=False)
     streams = (pa.ipc.open_stream(payload.as_buffer(), options=options) for payload in rows["records"])
     return pa.concat_batches([stream.read_next_batch() for stream in streams])

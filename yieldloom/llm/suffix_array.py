@@ -28,7 +28,7 @@ from yieldloom.llm.staging import Scratch, stage
 
 MAX_SEED_BYTES = 32
 FRAGMENTS_PER_BLOCK = 4096
-_BUCKET_BYTES = 24 << 20
+_BUCKET_BYTES = 12 << 20
 _HOT_VARIANTS = 64
 _RANK_BITS_PER_TASK = 36
 _RANKED = np.dtype([("place", "<i4"), ("rank", "<i8")])
