@@ -46,6 +46,17 @@ def pairwise_auc(scores, passed) -> float:
     return (np.sign(scores[passed == 0, None] - scores[passed == 1]).mean() + 1) / 2
 
 
+def counting_reads(runs: DataFrame, column: str):
+    """The same runs, and a counter of the values of `column` that get computed."""
+    reads = runs.sparkSession.sparkContext.accumulator(0)
+
+    def read(value):
+        reads.add(1)
+        return value
+
+    return runs.withColumn(column, F.udf(read, runs.schema[column].dataType)(column)), reads
+
+
 def history(folder: str) -> pd.DataFrame:
     runs = read_pandas(folder, "stored_runs").sort_values(["run_time", "run_id"])
     return runs.assign(month=runs.run_time.dt.strftime("%Y-%m"))
@@ -166,6 +177,13 @@ def test_importance_uses_all_runs_and_ignores_their_files(spark, tmp_path):
     assert rows(sensor_importance(many, held_out_share=0.6), "column_name", "importance") == ranking
 
 
+def test_importance_shuffles_the_runs_once_per_forest(spark):
+    raw, reads = counting_reads(noise_export(spark, lambda raw: raw.s5 > 12), "run_time")
+    assert sensor_importance(raw).first().column_name == "s5"
+    # Each forest's shuffle reads the times, and so does the hold-out filter for counting, fitting and scoring.
+    assert reads.value <= 5 * raw.count()
+
+
 def test_importance_admits_when_no_sensor_predicts_the_outcome(spark):
     unrelated = noise_export(spark, lambda raw: raw.index % 4 == 0)
     assert sensor_importance(unrelated.union(unrelated)).first().held_out_auc == pytest.approx(0.5, abs=0.12)

@@ -114,6 +114,16 @@ def in_fitting_order(rows: DataFrame, key: str, values: int) -> DataFrame:
     return rows.repartition(tasks, key).sortWithinPartitions(key)
 
 
+def shuffled_once(examples: DataFrame) -> DataFrame:
+    """The same rows in the same layout, with one shuffle that serves every later pass.
+
+    MLlib plans several queries over its input, and each would shuffle all rows anew. Queries over one RDD share its
+    shuffle files. The RDD is the JVM's, so no row passes through Python.
+    """
+    spark, rows = examples.sparkSession, examples._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(rows.rdd(), rows.schema()), spark)
+
+
 def balancing_weight(passes: int, failures: int) -> Column:
     """A weight per run that averages 1 and gives each outcome half of the total."""
     return (passes + failures) / 2 / _own_outcome_count(passes, failures)

@@ -12,7 +12,7 @@ from yieldloom.config import DEFAULTS, Settings
 from yieldloom.functions.readings import known_sql, passed
 from yieldloom.functions.stats import comparable
 from yieldloom.models.evaluation import score_metrics
-from yieldloom.models.features import balancing_weight, hashed_share, in_fitting_order
+from yieldloom.models.features import balancing_weight, hashed_share, in_fitting_order, shuffled_once
 from yieldloom.models.forest import failure_score, forest_estimator
 from yieldloom.operators.selection import profile_sensors, with_sensor_ids
 from yieldloom.session import run_concurrently, small_frame
@@ -56,7 +56,7 @@ def _grow(runs: DataFrame, width: int) -> RandomForestClassificationModel | None
         return None
     labels = {"label": 1.0 - F.col("passed"), "weight": balancing_weight(passes, failures)}
     examples = in_fitting_order(runs, "content", (passes + failures) * width).withColumns(labels)
-    return forest_estimator(SENSOR_SHARE_PER_SPLIT).fit(examples)
+    return forest_estimator(SENSOR_SHARE_PER_SPLIT).fit(shuffled_once(examples))
 
 
 def _fit_and_test(
