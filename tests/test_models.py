@@ -141,6 +141,15 @@ def test_model_selection_keeps_the_candidate_with_the_best_mean_auc(spark, tmp_p
     assert len(MODEL_FAMILIES[winner.model].load(spark, f"{tmp_path}/{winner.model}").scaling.features) == 20
 
 
+def test_all_model_families_share_one_shuffle_of_their_examples(spark):
+    runs = spark.range(400).selectExpr("id AS run_id", "int(id % 10 > 0) AS passed", "sin(id) + id % 10 AS sensor_01")
+    runs, reads = counting_reads(runs, "run_id")
+    training = TrainingSet.of(runs, ["sensor_01"])
+    for family in MODEL_FAMILIES.values():
+        family.fit(training)
+    assert reads.value == 400
+
+
 def test_undersampling_keeps_all_failures_and_about_as_many_passes(spark):
     training = TrainingSet.of(read_table(spark, data_dir("sf0.01"), "stored_runs"), SENSORS)
     counts = dict(training.examples(UNDERSAMPLING).groupBy("label").count().collect())

@@ -1,7 +1,7 @@
 """Model inputs: engineered features, time-ordered splits, scaling and the two ways of balancing outcomes."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, datetime, time
 
 from pyspark.ml.feature import VectorAssembler
@@ -66,6 +66,7 @@ class TrainingSet:
     passes: int
     failures: int
     scaling: Scaling
+    _examples: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def of(cls, runs: DataFrame, features: Sequence[str]) -> "TrainingSet":
@@ -91,7 +92,13 @@ class TrainingSet:
 
         `WEIGHTING` keeps all runs and gives each outcome half of the total weight. `UNDERSAMPLING` keeps the
         rarer outcome and about as many runs of the other, chosen by a hash so that a retried task picks the same.
+        The rows are shuffled on the first call, and every model that is fitted to them shares that shuffle.
         """
+        if balancing not in self._examples:
+            self._examples[balancing] = shuffled_once(self._balanced(balancing))
+        return self._examples[balancing]
+
+    def _balanced(self, balancing: str) -> DataFrame:
         runs = self.runs.withColumn("label", 1.0 - F.col("passed"))
         if balancing == WEIGHTING:
             runs = runs.withColumn("weight", balancing_weight(self.passes, self.failures))

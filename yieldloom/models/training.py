@@ -104,7 +104,11 @@ def select_model(runs: DataFrame, folder: str, months: int = 3, settings: Settin
     folds = _monthly_folds(table, months)
     described = run_concurrently(spark, [partial(TrainingSet.of, earlier, features) for earlier, _ in folds.values()])
     training = dict(zip(folds, described, strict=True))
-    candidates = list(product(MODEL_FAMILIES, (WEIGHTING, UNDERSAMPLING)))
+    balancings = (WEIGHTING, UNDERSAMPLING)
+    candidates = list(product(MODEL_FAMILIES, balancings))
+    # Laid out before the fits start side by side, a fold's examples serve all families.
+    learnable = [fold for fold in described if fold.has_both_outcomes]
+    run_concurrently(spark, [partial(fold.examples, balancing) for fold, balancing in product(learnable, balancings)])
 
     def score_fold(family: str, balancing: str, month: str) -> DataFrame:
         scores = MODEL_FAMILIES[family].fit(training[month], balancing).score(folds[month][1], "passed")
