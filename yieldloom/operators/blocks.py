@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from yieldloom.functions.readings import count_true
-from yieldloom.session import rows_per_task
+from yieldloom.session import rows_per_task, values_per_task
 
 HOME = "_home_block"
 FIRST = "_first_block"
@@ -91,11 +91,14 @@ def cut_into_blocks(
     Every block also receives at least the `lookback` rows before it and the `lookahead` rows after it. Those
     need no search: sampled keys belong to real rows, so reaching back over n sampled keys covers n rows or more.
 
+    A block is bounded in rows and in values, so the wider the rows are, the fewer of them a task gets.
+
     The key columns must be unique together. `rows` is read more than once, so it should be a stored table or
     a cheap, deterministic view of one.
     """
-    key = [*series, *order]
-    cuts = _sample_cuts(rows.select(*key), lookback, lookahead)
+    spark, key = rows.sparkSession, [*series, *order]
+    block_rows = min(rows_per_task(spark), math.ceil(values_per_task(spark) / len(rows.columns)))
+    cuts = _sample_cuts(rows.select(*key), block_rows, lookback, lookahead)
     located = _locate(rows.withColumn(_KEY, F.struct(*key)), cuts.shifted(0))
 
     early, late = (_key_array(located, cuts.shifted(shift)) for shift in (-lookback, lookahead))
@@ -122,11 +125,11 @@ class _Cuts:
         return max((math.ceil(overlap / (stop - start)) for start, stop in pairwise([0, *self.ranks])), default=0)
 
 
-def _sample_cuts(keys: DataFrame, lookback: int, lookahead: int) -> _Cuts:
+def _sample_cuts(keys: DataFrame, block_rows: int, lookback: int, lookahead: int) -> _Cuts:
     """Sort a bounded sample of the keys, and fetch only those at and around evenly spaced ranks."""
     spark, total = keys.sparkSession, keys.count()
     busy_cores = min(spark.sparkContext.defaultParallelism, total // MIN_BLOCK_ROWS)
-    blocks = min(max(busy_cores, math.ceil(total / rows_per_task(spark))), MAX_BLOCKS)
+    blocks = min(max(busy_cores, math.ceil(total / block_rows)), MAX_BLOCKS)
     if blocks <= 1:
         return _Cuts([], {})
 

@@ -16,6 +16,8 @@ T = TypeVar("T")
 
 ROWS_PER_TASK_KEY = "spark.yieldloom.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 2_000_000
+VALUES_PER_TASK_KEY = "spark.yieldloom.valuesPerTask"
+DEFAULT_VALUES_PER_TASK = 4_000_000
 BROADCAST_BYTES_KEY = "spark.yieldloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_CONCURRENT_JOBS = 8
@@ -51,6 +53,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_KEY, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def values_per_task(spark: SparkSession) -> int:
+    """How many values, rows times columns, of an ordered series one task should sort and window."""
+    return int(spark.conf.get(VALUES_PER_TASK_KEY, str(DEFAULT_VALUES_PER_TASK)))
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size at which a lookup table that grows with the data is still broadcast."""
     return int(spark.conf.get(BROADCAST_BYTES_KEY, str(DEFAULT_BROADCAST_BYTES)))
