@@ -1,8 +1,23 @@
 """What one task of an ordered job gets, and how often rows are written."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.support import rows
+from yieldloom.jobs import elt
 from yieldloom.operators.blocks import HOME, cut_into_blocks
+from yieldloom.session import VALUES_PER_TASK_KEY
+from yieldloom.sources.publication import Publication
+
+
+def ramp(spark, runs: int, missing: str = "false") -> DataFrame:
+    """A feed with a run every minute, whose one sensor reads the run's number unless `missing` holds."""
+    return spark.range(runs).selectExpr(
+        "id AS run_id",
+        "timestampadd(MINUTE, id, TIMESTAMP_NTZ '2024-01-01') AS run_time",
+        f"if({missing}, NULL, double(id)) AS sensor_01",
+        "-1 AS pass_fail",
+    )
 
 
 def test_wide_rows_are_cut_into_blocks_of_bounded_size(spark):
@@ -10,3 +25,11 @@ def test_wide_rows_are_cut_into_blocks_of_bounded_size(spark):
     sizes = cut_into_blocks(wide, ["id"]).rows.groupBy(HOME).count()
     total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
     assert total == 200_000 and largest * 200 < 6_000_000
+
+
+def test_the_cleaned_layer_is_built_in_bounded_blocks(spark, configure, tmp_path):
+    configure({VALUES_PER_TASK_KEY: 400})
+    mart = elt.build_layers(ramp(spark, 601, "id % 10 = 5"), str(tmp_path))
+    assert rows(mart) == [("sensor_01", "2024-01", 601, 60, 300, 300)]
+    cleaned = Publication(spark, str(tmp_path)).current().monthly(elt.CLEANED_TABLE).read()
+    assert cleaned.select(F.input_file_name().alias("file")).groupBy("file").count().where("count > 100").isEmpty()
