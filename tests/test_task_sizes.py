@@ -1,13 +1,15 @@
 """What one task of an ordered job gets, and how often rows are written."""
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import rows
-from yieldloom.jobs import elt
+from yieldloom.jobs import elt, incremental
 from yieldloom.operators.blocks import HOME, cut_into_blocks
 from yieldloom.session import VALUES_PER_TASK_KEY
 from yieldloom.sources.publication import Publication
+from yieldloom.sources.scratch import stage
 
 
 def ramp(spark, runs: int, missing: str = "false") -> DataFrame:
@@ -33,3 +35,24 @@ def test_the_cleaned_layer_is_built_in_bounded_blocks(spark, configure, tmp_path
     assert rows(mart) == [("sensor_01", "2024-01", 601, 60, 300, 300)]
     cleaned = Publication(spark, str(tmp_path)).current().monthly(elt.CLEANED_TABLE).read()
     assert cleaned.select(F.input_file_name().alias("file")).groupBy("file").count().where("count > 100").isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("missing", "written", "copies"),
+    [("id = 1438", ["2024-01-02"], []), ("id = 1439", ["2024-01-01", "2024-01-02"], ["revised"])],
+    ids=["complete", "incomplete"],
+)
+def test_a_batch_after_a_complete_run_is_written_once(spark, tmp_path, monkeypatch, missing, written, copies):
+    staged = []
+
+    def recording_stage(frame, label, **options):
+        staged.append(label)
+        return stage(frame, label, **options)
+
+    monkeypatch.setattr(incremental, "stage", recording_stage)
+    feed = ramp(spark, 1450, missing).where("run_id >= 1430")
+    facts = incremental.IncrementalFacts(spark, str(tmp_path), period_days=1)
+    facts.load_batch(1, feed.where("run_id < 1440"))
+    assert (facts.load_batch(2, feed.where("run_id >= 1440")), staged) == (written, copies)
+    expected = [(run, run, (max(run - 9, 1430) + run) / 2) for run in range(1430, 1450)]
+    assert rows(facts.read(), "run_id", "sensor_01", "sensor_01_roll_mean_10") == expected

@@ -66,12 +66,20 @@ def periods_needed(period: str, coverage: Mapping[str, Coverage], lookback: int)
 
 
 def plan_refresh(
-    before: Mapping[str, Coverage], after: Mapping[str, Coverage], touched: set[str], lookback: int
+    before: Mapping[str, Coverage],
+    after: Mapping[str, Coverage],
+    touched: set[str],
+    lookback: int,
+    settled: str = "",
 ) -> tuple[set[str], set[str]]:
-    """The periods that may change with the runs of the `touched` ones, and the stored periods to read for those."""
+    """The periods that may change with the runs of the `touched` ones, and the stored periods to read for those.
+
+    The periods up to and including `settled` are known to stay as they are.
+    """
     needs = {period: periods_needed(period, after, lookback) for period in after}
     reached = {period for period, needed in needs.items() if needed & touched}
     reached |= {period for period in before.keys() & after.keys() if periods_needed(period, before, lookback) & touched}
+    reached = {period for period in reached if period > settled}
     return reached, set().union(*(needs[period] for period in reached)) & before.keys()
 
 
@@ -178,7 +186,8 @@ class IncrementalFacts:
             ],
         )
         after = {period: left.get(period, Coverage()) + added.get(period, Coverage()) for period in left | added}
-        reached, inputs = plan_refresh(before, after, vacated | added.keys(), self._settings.lookback)
+        touched = vacated | added.keys()
+        reached, inputs = plan_refresh(before, after, touched, self._settings.lookback, self._settled(before, touched))
         rows = [(period, covered.runs, sorted(covered.known)) for period, covered in after.items()]
         coverage = small_frame(self._spark, rows, _COVERAGE_SCHEMA).coalesce(1)
         revised, _ = run_concurrently(
@@ -203,6 +212,18 @@ class IncrementalFacts:
         log.info("Batch %d wrote %d of %d periods", batch_id, len(changed), len(after))
         return changed
 
+    def _settled(self, stored: Collection[str], touched: set[str]) -> str:
+        """The stored period just before all `touched` ones if its last run has every reading, else an empty text.
+
+        No fill reaches across such a run and features only look back, so nothing up to it can change.
+        """
+        first = min(touched, default="")
+        period = max((other for other in stored if other < first), default="")
+        if not period:
+            return ""
+        last = self._stored([period]).select(*RUN_ORDER, F.size(FILLED_SLOTS).alias("missing"))
+        return "" if last.orderBy(last.columns, ascending=False).first().missing else period
+
     def _record_changes(
         self, batch_id: int, attempt: str, rows: DataFrame, periods: set[str], updates: DataFrame
     ) -> None:
