@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from tests.support import rows
 from yieldloom.jobs import elt, incremental
 from yieldloom.operators.blocks import HOME, cut_into_blocks
+from yieldloom.operators.neighbours import gather_with_known_edges
+from yieldloom.schema import RUN_ORDER, sensor_names
 from yieldloom.session import VALUES_PER_TASK_KEY
 from yieldloom.sources.publication import Publication
 from yieldloom.sources.scratch import stage
@@ -56,3 +58,12 @@ def test_a_batch_after_a_complete_run_is_written_once(spark, tmp_path, monkeypat
     assert (facts.load_batch(2, feed.where("run_id >= 1440")), staged) == (written, copies)
     expected = [(run, run, (max(run - 9, 1430) + run) / 2) for run in range(1430, 1450)]
     assert rows(facts.read(), "run_id", "sensor_01", "sensor_01_roll_mean_10") == expected
+
+
+def test_a_block_borrows_a_row_per_run_however_many_sensors_it_has(spark, configure):
+    configure({VALUES_PER_TASK_KEY: 2300})
+    sensors = sensor_names(20)
+    blocks = cut_into_blocks(ramp(spark, 600).withColumns(dict.fromkeys(sensors, F.col("sensor_01"))), RUN_ORDER)
+    borrowed = gather_with_known_edges(blocks, sensors).where(F.col(HOME).isNull()).collect()
+    assert (blocks.count, len(borrowed)) == (6, 10)
+    assert all(run[sensor] == run.run_id for run in borrowed for sensor in sensors)

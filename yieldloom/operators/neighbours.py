@@ -60,10 +60,13 @@ class Neighbours:
 
 
 def gather_with_known_edges(blocks: Blocks, sensors: Sequence[str]) -> DataFrame:
-    """Gather the blocks with the known points they need from outside, as runs that miss every other sensor.
+    """Gather the blocks with the known points they need from outside, as runs that hold only the lent readings.
 
     A stretch lends its `tail` forward up to the next stretch with a known reading, and its `head` and `tied`
     backward down to the previous one. The windows hold at most two rows per block.
+
+    Most sensors lend from the same few runs, and each of those becomes one row. A row per point would add to every
+    block a number of missing readings that grows with the square of the sensors.
     """
     if blocks.count == 1:
         return blocks.gather()
@@ -80,15 +83,18 @@ def gather_with_known_edges(blocks: Blocks, sensors: Sequence[str]) -> DataFrame
     )
     points = f"""CASE WHEN {BLOCK} < {HOME} THEN array(head, struct(tied.at, ~tied.id AS id, tied.reading))
                       WHEN {BLOCK} > {LAST} THEN array(tail) END"""
-    readings = (f"if({SLOT} = {slot}, reading, NULL) AS {quoted(sensor)}" for slot, sensor in enumerate(sensors))
+    lent_reading = "get(_values, int(array_position(_slots, {})) - 1)"
+    readings = (f"{lent_reading.format(slot)} AS {quoted(sensor)}" for slot, sensor in enumerate(sensors))
     lent = (
         edges.where("head IS NOT NULL")
         .selectExpr("*", f"explode(sequence(reach_from, reach_to)) AS {BLOCK}")
         .selectExpr(*blocks.series, BLOCK, SLOT, f"inline({points})")
-        .selectExpr(*blocks.series, BLOCK, f"at AS {time}", f"id AS {run}", *readings)
+        .groupBy(*blocks.series, BLOCK, "at", "id")
+        .agg(F.collect_list(SLOT).alias("_slots"), F.collect_list("reading").alias("_values"))
     )
+    lent_runs = checkpoint(lent).selectExpr(*blocks.series, BLOCK, f"at AS {time}", f"id AS {run}", *readings)
     # A later join would infer this filter for one of its sides only, and the two could then not share a shuffle.
-    return blocks.gather(checkpoint(lent)).where(has(*blocks.series))
+    return blocks.gather(lent_runs).where(has(*blocks.series))
 
 
 def add_neighbours(
