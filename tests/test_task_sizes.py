@@ -1,10 +1,13 @@
 """What one task of an ordered job gets, and how often rows are written."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import rows
+from yieldloom.analysis.missing import interpolation_errors
 from yieldloom.jobs import elt, incremental
 from yieldloom.operators.blocks import HOME, cut_into_blocks
 from yieldloom.operators.neighbours import gather_with_known_edges
@@ -67,3 +70,11 @@ def test_a_block_borrows_a_row_per_run_however_many_sensors_it_has(spark, config
     borrowed = gather_with_known_edges(blocks, sensors).where(F.col(HOME).isNull()).collect()
     assert (blocks.count, len(borrowed)) == (6, 10)
     assert all(run[sensor] == run.run_id for run in borrowed for sensor in sensors)
+
+
+def test_the_interpolation_backtest_runs_in_bounded_blocks(spark, configure):
+    configure({VALUES_PER_TASK_KEY: 400})
+    errors = interpolation_errors(ramp(spark, 600))
+    plan = errors._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange shufflepartitionidpassthrough\(.*, (\d+)\)", plan) == ["6"]
+    assert rows(errors) == [("sensor_01", 598, 0, 1)]
