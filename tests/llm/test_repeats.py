@@ -10,10 +10,12 @@ from hypothesis import strategies as st
 
 from tests.llm import brute_force
 from tests.llm.samples import awkward_rows, by_id, documents, frame, prose, sample_documents
-from tests.support import data_dir
-from yieldloom.llm import queries, suffix_array
+from tests.support import data_dir, shuffled_bytes, task_metrics
+from yieldloom.llm import queries, spans, suffix_array, suffix_tree
 from yieldloom.llm.anchors import ByteWindows, WordWindows, in_pieces
 from yieldloom.llm.arrays import SLICE_BYTES
+from yieldloom.llm.corpus import total_bytes
+from yieldloom.llm.staging import stage
 from yieldloom.llm.suffix_array import doubling_plan, remove_repeated_bytes
 from yieldloom.llm.suffix_tree import remove_repeated_words
 from yieldloom.session import BROADCAST_BYTES_KEY
@@ -35,6 +37,41 @@ def test_repeated_words_match_brute_force(spark, configure, min_words, suffixes_
         assert row.n_removed or row.text == docs[doc_id]
 
 
+def test_copies_of_a_passage_enter_the_trees_once(spark, monkeypatch):
+    partition_prefixes, entering = suffix_tree._partition_prefixes, []
+
+    def recording(stretches, *arguments):
+        entering.append(total_bytes(stretches))
+        return partition_prefixes(stretches, *arguments)
+
+    monkeypatch.setattr(suffix_tree, "_partition_prefixes", recording)
+    passage = prose(1, 3000)
+    rows = [(n, f"{prose(100 + n, n)} {passage} {prose(200 + n, 20)}") for n in range(40)]
+    kept = {key: brute_force.split(row.text) for key, row in by_id(remove_repeated_words(frame(spark, rows))).items()}
+    assert kept == brute_force.kept_words(documents(rows), 13)
+    assert len(passage.encode()) < sum(entering) < 4 * len(passage.encode())
+
+
+@pytest.mark.parametrize("operator", [remove_repeated_words, remove_repeated_bytes])
+def test_texts_without_repeats_are_not_shuffled(spark, configure, operator):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = [(n, prose(n % 195, 1000)) for n in range(200)]
+    docs = stage(frame(spark, rows), "corpus")
+    with task_metrics(spark) as tasks:
+        result = by_id(operator(docs))
+    assert {key: row.text for key, row in result.items()} == {n: text if n < 195 else "" for n, text in rows}
+    assert shuffled_bytes(tasks) < sum(len(text.encode()) for _, text in rows)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1, 1 << 20], ids=["crowded bitmap", "sparse bitmap"])
+def test_every_document_gets_its_spans_once(spark, configure, broadcast_bytes):
+    configure({BROADCAST_BYTES_KEY: broadcast_bytes})
+    corpus = spark.range(-300, 300).selectExpr("id AS doc_id", "'' AS text")
+    found = corpus.where("doc_id % 3 = 0").selectExpr("doc_id", "array(struct(0 AS start, doc_id AS end)) AS spans")
+    marked = sorted((row.doc_id, row.spans) for row in spans.attach(corpus, stage(found, "spans")).collect())
+    assert marked == [(n, [] if n % 3 else [(0, n)]) for n in range(-300, 300)]
+
+
 def assert_bytes_match(spark, rows, min_bytes):
     docs, result = documents(rows), by_id(remove_repeated_bytes(frame(spark, rows), min_bytes))
     assert result.keys() == docs.keys()

@@ -1,6 +1,8 @@
 """Helpers for building small inputs and comparing results."""
 
+import json
 import os
+import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
@@ -11,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 TABLES = ("wide_runs", "csv_lines", "tool_runs", "run_updates", "stored_runs", "quality_findings", "fab_tools")
 
@@ -89,3 +91,29 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, rtol: float = 1e-7,
             pairs = zip(actual.to_pylist(), expected.to_pylist(), strict=True)
             first = next((got, wanted) for got, wanted in pairs if got[name] != wanted[name])
             raise AssertionError(f"{name} differs, first in {first}")
+
+
+@contextmanager
+def task_metrics(spark: SparkSession) -> Iterator[list[dict]]:
+    """A list that holds, once the block has ended, the metrics of its tasks as Spark's event log has them."""
+    context, jvm, metrics = spark.sparkContext._jsc.sc(), spark._jvm, []
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        location = jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), location, plain)
+        log.start()
+        context.addSparkListener(log)
+        try:
+            yield metrics
+            context.listenerBus().waitUntilEmpty(60_000)
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
+        metrics.extend(event["Task Metrics"] for event in events if "Task Metrics" in event)
+    assert metrics
+
+
+def shuffled_bytes(metrics: list[dict]) -> int:
+    """What the tasks of `task_metrics` wrote to shuffles."""
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in metrics)

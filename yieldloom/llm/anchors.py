@@ -182,5 +182,6 @@ def shared_stretches(corpus: DataFrame, windows: ByteWindows | WordWindows, scra
     buckets = int(total_bytes(corpus) / windows.spacing / _FRAGMENTS_PER_BUCKET) + 1
     ordered = corpus.sortWithinPartitions("doc_id").withColumn("start", F.lit(0))
     shared = scratch.stage(through_buckets(ordered, emit, steps, spans.BY_DOCUMENT, buckets, _mark_shared))
-    stretches = corpus.join(shared, "doc_id").mapInArrow(_cut_stretches, "doc_id long, start long, text binary")
+    listed, _ = spans.sift(corpus, shared)
+    stretches = listed.join(shared, "doc_id").mapInArrow(_cut_stretches, "doc_id long, start long, text binary")
     return scratch.stage(stretches)

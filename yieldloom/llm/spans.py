@@ -3,14 +3,19 @@
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from yieldloom.llm.arrays import binary_array, bounds_of, list_rows, lists, run_starts, structs
 from yieldloom.llm.buckets import through_buckets
+from yieldloom.session import broadcast_bytes
 
 SPANS = "spans array<struct<start: int, end: int>>"
 BY_DOCUMENT = f"doc_id long, {SPANS}"
 
 _SPANS_PER_BUCKET = 500_000
+# With four bits set in a word of 64, about one in 16 of the documents without spans is taken for one with them.
+_IDS_PER_WORD = 4
+_BROADCAST_BYTES_PER_WORD = 48
 
 
 def merge(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -36,6 +41,28 @@ def merge_table(records: DataFrame, expected_rows: int) -> DataFrame:
     return through_buckets(records, iter, [merge_records], BY_DOCUMENT, expected_rows // _SPANS_PER_BUCKET + 1)
 
 
+def sift(corpus: DataFrame, by_document: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that may have a row in the stored table `by_document`, and those that certainly have none.
+
+    A broadcast bitmap of hashed ids tells them apart, so no text is shuffled. Its size is bounded, and a crowded one
+    only moves documents from the second part to the first.
+    """
+    room = broadcast_bytes(corpus.sparkSession) // _BROADCAST_BYTES_PER_WORD
+    word = F.pmod(F.shiftright(F.xxhash64("doc_id"), 6), min(by_document.count() // _IDS_PER_WORD, room) + 1)
+    bit = F.expr("shiftleft(1L, int(xxhash64(doc_id) & 63))")
+    bitmap = by_document.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    probed = corpus.join(F.broadcast(bitmap), word == F.col("word"), "left")
+    is_listed = F.coalesce("bits", F.lit(0)).bitwiseAND(bit) != 0
+    return probed.where(is_listed).select(corpus.columns), probed.where(~is_listed).select(corpus.columns)
+
+
+def attach(corpus: DataFrame, by_document: DataFrame) -> DataFrame:
+    """Every document with its `spans`, which may be none. Only the texts that may have some go through the join."""
+    listed, others = sift(corpus, by_document)
+    marked = listed.join(by_document, "doc_id", "left").unionByName(others, allowMissingColumns=True)
+    return marked.withColumn("spans", F.coalesce("spans", F.array()))
+
+
 def locate(spans: pa.ListArray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row of each span, and its start and end in the flat bytes of all rows."""
     rows, flat = list_rows(spans), spans.flatten()

@@ -306,6 +306,6 @@ def remove_repeated_bytes(
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     corpus = texts(docs, id_column, text_column)
-    marked = corpus.join(_repeated_spans(corpus, min_bytes), "doc_id", "left")
+    marked = spans.attach(corpus, _repeated_spans(corpus, min_bytes))
     schema = f"doc_id long, text string, kept_bytes binary, n_bytes long, {spans.SPANS}"
-    return marked.withColumn("spans", F.coalesce("spans", F.array())).mapInArrow(_remove, schema)
+    return marked.mapInArrow(_remove, schema)

@@ -5,6 +5,9 @@ it. Prefixes are therefore lengthened until each has few enough suffixes (Mansou
 "ERA", 2011), and tasks build the subtrees independently. An internal node that is `min_words` deep is a repeat, and
 all longer repeats lie below such a node, so the trees are grown no deeper. The occurrences of deep nodes overlap along
 a document, and chain into its maximal repeated spans.
+
+A suffix travels to its subtree with `min_words` words, so the suffixes of a text take many times its size. Copies of a
+passage would only add leaves to the same nodes, and the passage enters the trees from its first document alone.
 """
 
 from collections.abc import Iterator
@@ -23,7 +26,7 @@ from yieldloom.llm import arrays, spans
 from yieldloom.llm.anchors import WordWindows, in_pieces, shared_stretches
 from yieldloom.llm.arrays import Batches
 from yieldloom.llm.buckets import salted, through_buckets
-from yieldloom.llm.corpus import texts
+from yieldloom.llm.corpus import texts, total_bytes
 from yieldloom.llm.staging import Scratch, stage
 from yieldloom.session import broadcast_bytes
 
@@ -31,6 +34,9 @@ from yieldloom.session import broadcast_bytes
 _SUBTREES_PER_GROUP = 4
 # Sizes are estimated from enough suffixes to find this many in a subtree that is just full.
 _PROBES_PER_SUBTREE = 64
+# On average. Shorter passages are more often copies, but more of their text is overlap.
+_SUFFIXES_PER_PASSAGE = 12
+_TEXT_BYTES_PER_BUCKET = 4 << 20
 
 
 class _Suffixes(NamedTuple):
@@ -65,9 +71,49 @@ def _suffixes(stretches: Batches, depth: int) -> Iterator[_Suffixes]:
         yield _Suffixes(words, firsts, np.repeat(batch["doc_id"].to_numpy(), counts), starts.astype(np.int32), depth)
 
 
-def _count_words(batches: Batches) -> Batches:
-    for batch in arrays.slices(batches):
-        yield pa.record_batch({"words": [len(arrays.split_words(batch["text"]).starts)]})
+def _count_suffixes(stretches: DataFrame, depth: int) -> int:
+    def count(batches: Batches) -> Batches:
+        return (pa.record_batch({"suffixes": [len(suffixes.firsts)]}) for suffixes in _suffixes(batches, depth))
+
+    return stretches.mapInArrow(count, "suffixes long").agg(F.sum("suffixes")).first()[0] or 0
+
+
+def _cut_passages(suffixes: _Suffixes) -> pa.RecordBatch:
+    """Overlapping passages that hold each suffix once. The words decide where one begins, so copies are cut alike."""
+    words, firsts, doc_ids, offsets, depth = suffixes
+    begins = arrays.hash_ngrams(words.hashes(), depth) % np.uint64(_SUFFIXES_PER_PASSAGE) == 0
+    edges = np.append(np.flatnonzero(begins[firsts] | np.isin(firsts, words.word_bounds)), len(firsts))
+    heads, tails = edges[:-1], edges[1:] - 1
+    starts, ends = words.starts[firsts[heads]], words.ends[firsts[tails] + depth - 1]
+    return pa.record_batch(
+        {
+            "key": arrays.hash_ranges(words.data, starts, ends).astype(np.int32),
+            "doc_id": doc_ids[heads],
+            "start": offsets[heads],
+            "end": (offsets[heads] + ends - starts).astype(np.int32),
+            "text": arrays.take_ranges(words.data, starts, ends),
+        }
+    )
+
+
+def _settle_copies(passages: pa.RecordBatch) -> pa.RecordBatch:
+    """Take the text from the passages that an earlier document has among these records. They can go to any bucket."""
+    text = passages["text"]
+    is_copy = arrays.flags(text.is_null())
+    is_copy[~is_copy] = _after_first_document(arrays.codes(text.drop_null()), passages["doc_id"].to_numpy()[~is_copy])
+    return salted(passages, is_copy, text=text.take(pa.array(np.arange(len(text)), mask=is_copy)))
+
+
+def _passages(stretches: DataFrame, depth: int) -> DataFrame:
+    """The stretches as passages (`doc_id`, `start`, `end`, `text`). A text that an earlier document has is null."""
+
+    def emit(batches: Batches) -> Batches:
+        return map(_cut_passages, _suffixes(batches, depth))
+
+    steps = [lambda passages: _settle_copies(passages).drop_columns("key")]
+    schema = "doc_id long, start int, end int, text binary"
+    buckets = total_bytes(stretches) // _TEXT_BYTES_PER_BUCKET + 1
+    return through_buckets(stretches, emit, steps, schema, buckets, _settle_copies)
 
 
 @dataclass(frozen=True)
@@ -163,9 +209,10 @@ def _repeats(leaves: pa.RecordBatch, depth: int) -> pa.RecordBatch:
 
 def _repeated_spans(corpus: DataFrame, depth: int, group_size: int, waves: int) -> DataFrame:
     with Scratch(corpus.sparkSession, "suffix-trees") as scratch:
-        stretches = shared_stretches(corpus, WordWindows(depth), scratch)
-        n_words = stretches.select("text").mapInArrow(_count_words, "words long").agg(F.sum("words")).first()[0] or 0
-        groups = n_words // (group_size * waves) + 1
+        passages = scratch.stage(_passages(shared_stretches(corpus, WordWindows(depth), scratch), depth))
+        copies = passages.where("text IS NULL").select(F.col("doc_id").alias("key"), "start", "end")
+        stretches = passages.where("text IS NOT NULL").drop("end")
+        groups = _count_suffixes(stretches, depth) // (group_size * waves) + 1
         partitioning = _partition_prefixes(stretches, depth, max(group_size // _SUBTREES_PER_GROUP, 1), scratch)
 
         def grow(wave: int) -> DataFrame:
@@ -176,7 +223,8 @@ def _repeated_spans(corpus: DataFrame, depth: int, group_size: int, waves: int)
             return scratch.stage(through_buckets(stretches, emit, steps, spans.BY_DOCUMENT, groups, _thin_hot_nodes))
 
         found = reduce(DataFrame.union, map(grow, range(waves))).select(F.col("doc_id").alias("key"), F.inline("spans"))
-        return stage(spans.merge_table(found, found.count()), "repeated-words")
+        repeated = found.union(copies)
+        return stage(spans.merge_table(repeated, repeated.count()), "repeated-words")
 
 
 def _remove(batches: Batches) -> Batches:
@@ -217,6 +265,6 @@ def remove_repeated_words(
     if min(min_words, suffixes_per_task, waves) < 1:
         raise ValueError("min_words, suffixes_per_task and waves must be positive")
     corpus = texts(docs, id_column, text_column)
-    marked = corpus.join(_repeated_spans(corpus, min_words, suffixes_per_task, waves), "doc_id", "left")
+    marked = spans.attach(corpus, _repeated_spans(corpus, min_words, suffixes_per_task, waves))
     schema = f"doc_id long, text string, n_words long, n_removed long, {spans.SPANS}"
-    return marked.withColumn("spans", F.coalesce("spans", F.array())).mapInArrow(_remove, schema)
+    return marked.mapInArrow(_remove, schema)
