@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import rows
+from tests.support import rows, task_metrics
 from yieldloom.analysis.missing import interpolation_errors
 from yieldloom.jobs import elt, incremental
 from yieldloom.operators.blocks import HOME, cut_into_blocks
@@ -78,3 +78,18 @@ def test_the_interpolation_backtest_runs_in_bounded_blocks(spark, configure):
     plan = errors._jdf.queryExecution().executedPlan().toString()
     assert re.findall(r"Exchange shufflepartitionidpassthrough\(.*, (\d+)\)", plan) == ["6"]
     assert rows(errors) == [("sensor_01", 598, 0, 1)]
+
+
+def scan_memory(tasks: list[dict], runs: int) -> int:
+    """The most memory that a task took which read all the runs."""
+    return max(task["Peak Execution Memory"] for task in tasks if task["Input Metrics"]["Records Read"] >= runs)
+
+
+def test_the_cleaned_layer_takes_no_more_memory_for_a_larger_file(spark, tmp_path):
+    memory = []
+    for runs in (4001, 40_001):
+        with task_metrics(spark) as tasks:
+            mart = elt.build_layers(ramp(spark, runs, "id % 10 = 5").coalesce(1), str(tmp_path))
+        assert rows(mart) == [("sensor_01", "2024-01", runs, runs // 10, runs // 2, runs // 2)]
+        memory.append(scan_memory(tasks, runs))
+    assert memory[1] <= memory[0]

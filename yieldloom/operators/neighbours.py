@@ -13,9 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldloom.functions.readings import SLOT, has, missing_masks, readings_array
+from yieldloom.functions.readings import SLOT, has, long_readings, missing_masks, readings_array
 from yieldloom.functions.times import epoch_micros
 from yieldloom.operators.blocks import BLOCK, HOME, LAST, Blocks
+from yieldloom.operators.joins import join_lookup
 from yieldloom.schema import quoted
 from yieldloom.sources.scratch import checkpoint
 
@@ -122,6 +123,24 @@ def add_neighbours(
     return gathered
 
 
+def _rows_at_edges(blocks: Blocks, sensors: Sequence[str]) -> DataFrame:
+    """The rows at the times at which a stretch begins, or first or last knows a sensor, and any without a time.
+
+    Spark finds the extremes of whole rows by sorting all that a task reads, but those of times in a hash table of one
+    entry per stretch and sensor. A stuck clock can leave many rows, so each block's go to a task of their own.
+    """
+    time, _ = blocks.order
+    stretch, known_at = [*blocks.series, HOME, LAST], f"nvl2(reading, {time}, NULL)"
+    times = (
+        long_readings(blocks.rows, sensors, [*stretch, time], columnar=False)
+        .groupBy(*stretch, SLOT)
+        .agg(F.expr(f"array(NULL, min({time}), min({known_at}), max({known_at})) AS _times"))
+        .selectExpr(*blocks.series, f"explode(_times) AS {time}")
+        .distinct()
+    )
+    return join_lookup(blocks.rows, checkpoint(times), times.columns).repartitionById(blocks.count, F.col(HOME))
+
+
 def _edge_readings(blocks: Blocks, sensors: Sequence[str]) -> DataFrame:
     """For each sensor and stretch (the rows of a series that go to the same blocks), three known points.
 
@@ -142,7 +161,8 @@ def _edge_readings(blocks: Blocks, sensors: Sequence[str]) -> DataFrame:
 
     patterns = F.array(*map(pattern, firsts, missing_masks(sensors, _SENSORS_PER_PATTERN)))
     return (
-        blocks.rows.select(*stretch, F.inline_outer(patterns))
+        _rows_at_edges(blocks, sensors)
+        .select(*stretch, F.inline_outer(patterns))
         .groupBy(*stretch, "first", "missing")
         .agg(F.expr("array(min(run), max(run), min_by(run, struct(run.at, ~run.id))) AS extremes"))
         .selectExpr(*stretch, "first", "inline_outer(extremes)")
