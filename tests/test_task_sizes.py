@@ -93,3 +93,16 @@ def test_the_cleaned_layer_takes_no_more_memory_for_a_larger_file(spark, tmp_pat
         assert rows(mart) == [("sensor_01", "2024-01", runs, runs // 10, runs // 2, runs // 2)]
         memory.append(scan_memory(tasks, runs))
     assert memory[1] <= memory[0]
+
+
+@pytest.mark.parametrize("stuck", [False, True], ids=["running clock", "stuck clock"])
+def test_the_interpolation_backtest_takes_no_more_memory_for_a_larger_file(spark, stuck):
+    memory = []
+    for runs in (4000, 40_000):
+        feed = ramp(spark, runs).coalesce(1)
+        if stuck:
+            feed = feed.withColumn("run_time", F.expr("least(run_time, TIMESTAMP_NTZ '2024-01-01 00:10:00')"))
+        with task_metrics(spark) as tasks:
+            assert rows(interpolation_errors(stage(feed, "feed"))) == [("sensor_01", 9 if stuck else runs - 2, 0, 1)]
+        memory.append(scan_memory(tasks, runs))
+    assert memory[1] <= memory[0]
