@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import rows, task_metrics
-from yieldloom.analysis.missing import interpolation_errors
+from yieldloom.analysis.missing import carried_readings, interpolation_errors
 from yieldloom.jobs import elt, incremental
 from yieldloom.operators.blocks import HOME, cut_into_blocks
 from yieldloom.operators.neighbours import gather_with_known_edges
@@ -106,3 +106,18 @@ def test_the_interpolation_backtest_takes_no_more_memory_for_a_larger_file(spark
             assert rows(interpolation_errors(stage(feed, "feed"))) == [("sensor_01", 9 if stuck else runs - 2, 0, 1)]
         memory.append(scan_memory(tasks, runs))
     assert memory[1] <= memory[0]
+
+
+def window_memory(spark, frame: DataFrame) -> int:
+    """The most memory that a task took which received a whole block of `frame`."""
+    with task_metrics(spark) as tasks:
+        frame.write.format("noop").mode("append").save()
+    blocks = [task for task in tasks if task["Shuffle Read Metrics"]["Total Records Read"] > 1000]
+    return max(task["Peak Execution Memory"] for task in blocks)
+
+
+@pytest.mark.parametrize("analysis", [interpolation_errors, carried_readings])
+def test_looking_both_ways_takes_the_memory_of_sorting_a_block_once(spark, analysis):
+    feed = ramp(spark, 8000, "id % 10 = 5").withColumns(dict.fromkeys(sensor_names(12), F.col("sensor_01")))
+    in_order = cut_into_blocks(feed, RUN_ORDER).gather().sortWithinPartitions(*RUN_ORDER)
+    assert window_memory(spark, analysis(feed)) < 1.1 * window_memory(spark, in_order)

@@ -103,20 +103,27 @@ def add_neighbours(
 ) -> DataFrame:
     """Add what `Neighbours` needs for each of `columns`, optionally `within` further partition columns.
 
-    Spark prunes the window expressions that end up unused.
+    A block is sorted once, before any column is added, and both directions are read from that order. The sort thus
+    holds only the values by which the block was sized. Spark prunes the window expressions that end up unused.
     """
     time, run = blocks.order
-    partition = "PARTITION BY " + ", ".join((BLOCK, *blocks.series, *within))
-    # Looking ahead is written as looking back in reverse order: Spark recomputes a frame that ends at
+    groups = (BLOCK, *blocks.series, *within)
+    partition = "PARTITION BY " + ", ".join(groups)
+    # Looking ahead takes `lead`, which passes over the rows once. Spark recomputes a frame that ends at
     # UNBOUNDED FOLLOWING for every row, which is quadratic.
-    later = f" OVER ({partition} ORDER BY {time} DESC, {run} DESC {_EARLIER_ROWS})"
+    later = f" IGNORE NULLS OVER ({partition} ORDER BY {time}, {run})"
     earlier = f" OVER ({partition} ORDER BY {time}, {run} {_EARLIER_ROWS})"
     same_time = f" OVER ({partition}, {time})"
     passes = (
-        ("last({v}, true)" + later + " AS {v1}", "min(nvl2({v}, {t}, NULL))" + later + " AS {t1}"),
-        ("last({v}, true)" + earlier + " AS {v0}", "max(nvl2({v}, {t}, NULL))" + earlier + " AS {t0}"),
+        (
+            "lead({v})" + later + " AS {v1}",
+            "lead(nvl2({v}, {t}, NULL))" + later + " AS {t1}",
+            "last({v}, true)" + earlier + " AS {v0}",
+            "max(nvl2({v}, {t}, NULL))" + earlier + " AS {t0}",
+        ),
         ("max_by({v}, nvl2({v}, " + run + ", NULL))" + same_time + " AS {tied}",),
     )
+    gathered = gathered.sortWithinPartitions(*groups, time, run)
     gathered = gathered.withColumn(_MICROS, epoch_micros(F.col(time)).cast("double"))
     for templates in passes:
         gathered = gathered.selectExpr("*", *(Neighbours(column).sql(sql) for sql in templates for column in columns))
