@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support import at, rows
+from yieldloom.analysis.missing import interpolation_errors
 from yieldloom.analysis.trends import crosscheck_rolling_mean
 from yieldloom.plans import outcomes, quality, series
 from yieldloom.session import small_frame
@@ -86,3 +87,10 @@ def test_the_crosscheck_finds_a_wrong_and_a_missing_stored_mean(spark):
     schema = "run_id long, sensor_01 double, sensor_01_roll_mean_10 double, run_time timestamp_ntz"
     fact = small_frame(spark, [(*run, on_day("08:00")) for run in runs], schema)
     assert rows(crosscheck_rolling_mean(fact), "run_id", "agrees") == [(1, True), (2, False), (3, False), (4, True)]
+
+
+def test_the_backtest_scores_neither_copy_of_a_run_that_comes_twice(spark):
+    runs = [(1, 0.0), (2, 10.0), (2, 10.0), (3, 4.0), (4, 6.0)]
+    schema = "run_id long, run_time timestamp_ntz, sensor_01 double"
+    feed = small_frame(spark, [(run, on_day(f"{run:02d}:00"), reading) for run, reading in runs], schema)
+    assert rows(interpolation_errors(feed)) == [("sensor_01", 1, 4, 6)]
